@@ -40,7 +40,8 @@ def data_root():
 
 @pytest.fixture(scope="session")
 def word_tables(spark):
-    return frame(spark, schemas.LEXICON, LEXICON.items()), frame(spark, schemas.WORD_MODIFIERS, MODIFIERS)
+    lexicon = frame(spark, schemas.LEXICON, LEXICON.items())
+    return lexicon, frame(spark, schemas.WORD_MODIFIERS, MODIFIERS)
 
 
 @pytest.fixture(scope="session")

@@ -68,7 +68,8 @@ def reaction(post_id, to, ref_type="replied_to", text="", **columns):
 
 
 def wire_line(text, minutes=0):
-    return json.dumps({"text": text, "created_at": None if minutes is None else at(minutes).isoformat()})
+    created_at = None if minutes is None else at(minutes).isoformat()
+    return json.dumps({"text": text, "created_at": created_at})
 
 
 def envelope(text, minutes=0, tags=(), **data):
@@ -78,7 +79,7 @@ def envelope(text, minutes=0, tags=(), **data):
 
 def numbered(payloads, first=1):
     """Payloads as rows of a line capture, arriving one a second."""
-    return [(line_id, at(seconds=line_id), payload) for line_id, payload in enumerate(payloads, first)]
+    return [(line, at(seconds=line), payload) for line, payload in enumerate(payloads, first)]
 
 
 def arrow_table(schema, rows):
@@ -126,7 +127,7 @@ class Inbox:
 
 
 def forget_last_batch(progress):
-    """Make a stream's progress look as if it had failed just before noting its last batch as done."""
+    """Make a stream's progress look as if it had failed just before noting its last batch."""
     commits = Path(progress) / "commits"
     last = max((entry.name for entry in commits.iterdir() if entry.name.isdigit()), key=int)
     (commits / last).unlink()
@@ -184,7 +185,8 @@ def assert_same_table(result, expected):
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert actual.num_rows == expected.num_rows
-    exact_first = sorted(actual.column_names, key=lambda name: pa.types.is_floating(actual[name].type))
+    floats = [column.name for column in actual.schema if pa.types.is_floating(column.type)]
+    exact_first = [name for name in actual.column_names if name not in floats] + floats
     for got, wanted in zip(rows_of(actual, *exact_first), rows_of(expected, *exact_first)):
         assert all(map(_same_value, got, wanted)), f"{exact_first}: {got} instead of {wanted}"
 

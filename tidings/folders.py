@@ -11,10 +11,14 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._spark = spark
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._location = self._to_path(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def child(self, name: str) -> "Folder":
+        return Folder(self._spark, f"{self.path}/{name}")
+
     def create(self) -> None:
         self._files.mkdirs(self._location)
 
@@ -53,6 +57,11 @@ class OwnFolder(Folder):
         self.name = f"{label}-{uuid4().hex}"
         super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
 
+    def move(self, child: str, to: Folder) -> None:
+        """Move one entry of the folder to a place that is still free."""
+        if not self._files.rename(self._to_path(self._location, child), self._to_path(to.path)):
+            raise OSError(f"{self.path}/{child} could not be moved to {to.path}")
+
     def delete(self, child: str = "") -> None:
         """Delete the folder, or one entry of it."""
         self._files.delete(self._to_path(f"{self.path}/{child}"), True)

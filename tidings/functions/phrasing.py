@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tidings.functions.evaluation import bind
-from tidings.functions.polarity import BOOSTER_DAMPING, NEGATION_FACTOR, Word
+from tidings.functions.polarity import BOOSTER_DAMPING, NEGATION_FACTOR, Word, without_noise
 
 # The method's fixed expressions, each with the valence that replaces that of its lexicon word.
 IDIOMS = {
@@ -30,7 +30,7 @@ IDIOMS = {
 TWO_WORD_MODIFIERS = {"just enough": -0.293, "kind of": -0.293, "sort of": -0.293}
 NEVER_SO_FACTOR = 1.25
 
-# Where an idiom may lie, as first and last offset from the word. The first span that holds one wins.
+# Where an idiom may lie, as first and last offset from the word. The first span with one wins.
 _IDIOM_SPANS = ((0, 2), (0, 1), (-1, 0), (-2, 0), (-2, -1), (-3, -1), (-3, -2))
 _MODIFIER_SPANS = ((-3, -2), (-2, -1))
 _REACH = max(BOOSTER_DAMPING)
@@ -43,7 +43,7 @@ def full_rules(word: Word) -> Column:
         value = _modified_from(word, distance, value)
     value = _with_phrases(word, value) * _effect_of_least(word)
     is_modifier = word.step.isNotNull() | (word.is_one_of("kind") & word.at(1).is_one_of("of"))
-    return F.when(is_modifier, 0.0).otherwise(value)
+    return F.when(is_modifier, 0.0).otherwise(without_noise(value))
 
 
 def _can_modify(word: Word) -> Column:

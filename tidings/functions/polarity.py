@@ -8,11 +8,13 @@ cleaning removes what they look for.
 import operator
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidings.functions.evaluation import bind
+
 # Constants of the published method.
 BOOSTER_DAMPING = {1: 1.0, 2: 0.95, 3: 0.9}
 NEGATION_FACTOR = -0.74
@@ -38,25 +40,31 @@ class Word:
         return Word(self.tokens, self.entries, self.position + offset)
 
     def is_one_of(self, *words: str) -> Column:
-        return F.coalesce(self.text.isin(*words), F.lit(False))
+        return self.text.isin(*words).eqNullSafe(True)
 
-    @property
+    @cached_property
     def text(self) -> Column:
         return F.get(self.tokens, self.position)
 
+    @cached_property
+    def entry(self) -> Column:
+        """What the word lists say of the word; null if it is in neither."""
+        return F.get(self.entries, self.position)
+
     @property
     def valence(self) -> Column:
         """The word's polarity in the lexicon; null if it is not listed."""
-        return F.get(self.entries, self.position)["valence"]
+        return self.entry["valence"]
 
     @property
     def step(self) -> Column:
         """By how much the word strengthens those after it; null unless it is a booster."""
-        return F.get(self.entries, self.position)["step"]
+        return self.entry["step"]
 
     @property
     def negates(self) -> Column:
-        return F.get(self.entries, self.position)["negates"].eqNullSafe(True)
+        """True for a negator, else null."""
+        return self.entry["negates"]
 
 
 WordRules = Callable[[Word], Column]
@@ -68,67 +76,71 @@ def basic_rules(word: Word) -> Column:
 
     A word that has a valence of its own never acts as a modifier.
     """
+    earlier = {distance: word.at(-distance) for distance in BOOSTER_DAMPING}
     boosts, flips = [], []
-    for distance, damping in BOOSTER_DAMPING.items():
-        earlier = word.at(-distance)
-        modifies = earlier.valence.isNull()
-        boosts.append(F.coalesce(F.when(modifies, earlier.step * damping), F.lit(0.0)))
-        flips.append(F.when(modifies & earlier.negates, NEGATION_FACTOR).otherwise(1.0))
-    boosted = word.valence + F.signum(word.valence) * reduce(operator.add, boosts)
-    return reduce(operator.mul, flips, boosted)
+    for distance, other in earlier.items():
+        boosts_it = other.step.isNotNull() & other.valence.isNull()
+        boosts.append(F.when(boosts_it, other.step * BOOSTER_DAMPING[distance]).otherwise(0.0))
+        flips.append(F.when(other.negates & other.valence.isNull(), NEGATION_FACTOR).otherwise(1.0))
+    boosted = without_noise(word.valence + F.signum(word.valence) * reduce(operator.add, boosts))
+    stands_alone = F.coalesce(*[other.entry for other in earlier.values()]).isNull()
+    return F.when(stands_alone, word.valence).otherwise(boosted * reduce(operator.mul, flips))
+
+
+def without_noise(value: Column) -> Column:
+    """A value cut to ``VALUE_DECIMALS``, so that a valence that boosters cancel is exactly 0."""
+    return F.rint(value * 10.0**VALUE_DECIMALS) / 10.0**VALUE_DECIMALS
 
 
 def contrast_position(tokens: Column) -> Column:
     """The index of the first 'but', or null if there is none."""
-    return F.nullif(F.array_position(tokens, CONTRAST_WORD), F.lit(0)) - 1
+    return F.nullif(F.array_position(tokens, CONTRAST_WORD).cast("int") - 1, F.lit(-1))
 
 
 def word_values(tokens: Column, entries: Column, contrast: Column, rules: WordRules) -> Column:
-    """The value of each word of a message: 0 outside the lexicon, else by ``rules`` and contrast.
+    """The value of each word of a message by ``rules`` and contrast; null outside the lexicon."""
 
-    Values are cut to ``VALUE_DECIMALS``, so that a valence that its boosters cancel is exactly 0.
-    """
-
-    def value(entry: Column, position: Column) -> Column:
+    def value(valence: Column, position: Column) -> Column:
         emphasis = (
-            F.when(position < contrast, BEFORE_CONTRAST)
-            .when(position > contrast, AFTER_CONTRAST)
+            F.when(contrast > position, BEFORE_CONTRAST)
+            .when(contrast < position, AFTER_CONTRAST)
             .otherwise(1.0)
         )
-        weighted = rules(Word(tokens, entries, position)) * emphasis
-        exact = F.rint(weighted * 10.0**VALUE_DECIMALS) / 10.0**VALUE_DECIMALS
-        return F.when(entry["valence"].isNull(), 0.0).otherwise(exact)
+        return F.when(valence.isNotNull(), rules(Word(tokens, entries, position)) * emphasis)
+
+    return F.transform(entries["valence"], value)
 
-    return F.transform(entries, value)
 
+def polarity_weights(values: Column) -> Column:
+    """A struct of the ``net`` sum of a message's word values, and the weight of each kind of word.
 
-def polarity_scores(values: Column) -> Column:
-    """A struct of ``neg``, ``neu``, ``pos`` and ``compound`` from the values of a message's words."""
+    A word weighs 1 plus the size of its value, and is ``neg``, ``neu`` or ``pos`` by its sign.
+    """
 
-    def totals(net: Column, neg: Column, neu: Column, pos: Column) -> Column:
-        return F.struct(net.alias("net"), neg.alias("neg"), neu.alias("neu"), pos.alias("pos"))
+    def weights(signed: Column) -> Column:
+        def total(term: Callable[[Column], Column]) -> Column:
+            return F.aggregate(signed, F.lit(0.0), lambda so_far, value: so_far + term(value))
 
-    def add(so_far: Column, value: Column) -> Column:
-        return totals(
-            net=so_far["net"] + value,
-            neg=so_far["neg"] + F.when(value < 0, 1 - value).otherwise(0.0),
-            neu=so_far["neu"] - 1,
-            pos=so_far["pos"] + F.when(value > 0, 1 + value).otherwise(0.0),
+        return F.struct(
+            total(lambda value: value).alias("net"),
+            total(lambda value: F.when(value < 0, 1 - value).otherwise(0.0)).alias("neg"),
+            (F.size(values) - F.size(signed)).alias("neu"),
+            total(lambda value: F.when(value > 0, 1 + value).otherwise(0.0)).alias("pos"),
         )
 
-    def finish(total: Column) -> Column:
-        # Every word weighs at least 1, so the floor only serves messages without words.
-        weight = F.greatest(total["neg"] + total["neu"] + total["pos"], F.lit(1.0))
-        shares = [
-            round_half_away(total[name] / weight, SHARE_DECIMALS).alias(name)
-            for name in ("neg", "neu", "pos")
-        ]
-        compound = total["net"] / F.sqrt(total["net"] * total["net"] + NORMALISATION)
-        return F.struct(*shares, round_half_away(compound, COMPOUND_DECIMALS).alias("compound"))
-
-    zero = F.lit(0.0)
-    all_neutral = totals(net=zero, neg=zero, neu=F.size(values), pos=zero)
-    return F.aggregate(F.filter(values, lambda value: value != 0), all_neutral, add, finish)
+    return bind(F.filter(values, lambda value: value != 0), weights)
+
+
+def polarity_scores(weights: Column) -> Column:
+    """A struct of ``neg``, ``neu``, ``pos`` and ``compound`` from ``polarity_weights``."""
+    # Every word weighs at least 1, so the floor only serves messages without words.
+    whole = F.greatest(weights["neg"] + weights["neu"] + weights["pos"], F.lit(1.0))
+    shares = [
+        round_half_away(weights[name] / whole, SHARE_DECIMALS).alias(name)
+        for name in ("neg", "neu", "pos")
+    ]
+    compound = weights["net"] / F.sqrt(weights["net"] * weights["net"] + NORMALISATION)
+    return F.struct(*shares, round_half_away(compound, COMPOUND_DECIMALS).alias("compound"))
 
 
 def round_half_away(score: Column, decimals: int) -> Column:

@@ -1,34 +1,42 @@
-"""Cleaning message text and picking words, hashtags and mentions out of it."""
+r"""Cleaning message text and picking words, hashtags and mentions out of it.
+
+Patterns are Java's, in which ``\w`` and ``\p{Alnum}`` cover ASCII only. Such named classes match
+about twice as fast as the same characters spelled out in brackets.
+"""
+
+import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The patterns that define cleaned text. After lower-casing, each in turn is replaced by a space.
 REPOST_PREFIX = r"RT @\w*:"
-HANDLE = r"@[A-Za-z0-9_]+"
-HASHTAG = r"#[A-Za-z0-9_]+"
+HANDLE = r"@\w+"
+HASHTAG = r"#\w+"
 LINK = r"https?://[A-Za-z0-9./]*"
-SPECIAL_CHARACTER = r"[^A-Za-z0-9 ]"
+SYMBOL = r"[^A-Za-z0-9 ]"
 LONE_LETTER = r"\s+[A-Za-z]\s+"
 SPACE_RUN = r" {2,}"
-CLEANING_PATTERNS = (REPOST_PREFIX, HANDLE, HASHTAG, LINK, SPECIAL_CHARACTER, LONE_LETTER, SPACE_RUN)
+CLEANING_PATTERNS = (REPOST_PREFIX, HANDLE, HASHTAG, LINK, SYMBOL, LONE_LETTER, SPACE_RUN)
 
-# Possessive, because Java matches a backtracking group recursively and overflows on long runs.
-_BETWEEN_WORDS = rf"(?:{HANDLE}|{HASHTAG}|{LINK}|[^a-z0-9])++"
+# Four scans that do to lower-case text what those seven do, in a fifth of the time.
+_COMBINED_PATTERNS = (r"[@#]\w+", LINK, r"\P{Alnum}+", r" \p{Lower} ")
 
 
 def clean_text(text: Column | str, drop_repost_prefix: bool = False) -> Column:
     """Lower-case words and digits, without handles, hashtags, links, symbols and lone letters.
 
-    The result equals that of applying ``CLEANING_PATTERNS`` one by one, but takes two scans instead
-    of seven. It is not trimmed. The repost prefix is spelled in capitals and the text is lowered
-    first, so 'RT @ann: hi' keeps its 'rt' unless ``drop_repost_prefix`` is set.
+    The result equals that of applying ``CLEANING_PATTERNS`` one by one, and is not trimmed. The
+    repost prefix is spelled in capitals and the text is lowered first, so 'RT @ann: hi' keeps its
+    'rt' unless ``drop_repost_prefix`` is set.
     """
-    lowered = F.lower(text)
+    cleaned = F.lower(text)
     if drop_repost_prefix:
-        lowered = F.regexp_replace(lowered, rf"(?i)\b{REPOST_PREFIX}", " ")
-    single_spaced = F.regexp_replace(lowered, _BETWEEN_WORDS, " ")
-    return F.regexp_replace(single_spaced, " [a-z] ", " ")
+        cleaned = F.regexp_replace(cleaned, rf"(?i)\b{REPOST_PREFIX}", " ")
+    for pattern in _COMBINED_PATTERNS:
+        cleaned = F.regexp_replace(cleaned, pattern, " ")
+    return cleaned
 
 
 def cleaning_step(text: Column | str, step: int) -> Column:
@@ -38,7 +46,7 @@ def cleaning_step(text: Column | str, step: int) -> Column:
     pattern = CLEANING_PATTERNS[step - 1]
     if pattern == LONE_LETTER:
         # Same matches, but a long run of spaces is tried once instead of from each of its spaces.
-        pattern = rf"(?<!\s){pattern}"
+        pattern = r"\s(?<!\s\s)\s*+\p{Alpha}\s+"
     return F.regexp_replace(text, pattern, " ")
 
 
@@ -49,7 +57,15 @@ def tokens(cleaned_text: Column | str) -> Column:
 
 def rule_words(text: Column | str) -> Column:
     """The lower-case words of raw text that filter rules compare their keywords with."""
-    return F.regexp_extract_all(F.lower(text), F.lit("[a-z0-9_]+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\w+"), 0)
+
+
+def has_rule_word(text: Column | str, keywords: Iterable[str]) -> Column:
+    """Whether one of the keywords, in any case, is among the ``rule_words`` of a text."""
+    words = [word for word in map(str.lower, keywords) if re.fullmatch(r"\w+", word, re.ASCII)]
+    # The word comes first in each pattern, so that the search can skip ahead to it.
+    whole_words = [rf"{word}(?!\w)(?<!\w{word})" for word in words]
+    return F.lower(text).rlike("|".join(whole_words)) if words else F.lit(False)
 
 
 def hashtags(text: Column | str) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidings.functions.evaluation import with_computed
 from tidings.functions.polarity import BOOSTER_DAMPING, contrast_position
 from tidings.functions.text import clean_text, tokens
-from tidings.operators.scoring import once_per_post
+from tidings.operators.posts import once_per_post, rated
 from tidings.scaling.scratch import store
 from tidings.schemas import SENTIMENTS
 
@@ -39,12 +39,12 @@ _ALWAYS_PRESENT = "<post>"
 
 def train(posts: DataFrame, labels: DataFrame, path: str) -> None:
     """Learn from the posts that are rated and not held out, and save the model to a new folder."""
-    rated = _with_terms(training_posts(posts, labels))
+    training = _with_terms(training_posts(posts, labels))
     label_index = F.array_position(F.lit(list(SENTIMENTS)), F.col("label")) - 1
     # One wordless example per sentiment keeps all three possible, whatever the raters have used.
     priors = posts.sparkSession.range(len(SENTIMENTS), numPartitions=1)
     examples = store(
-        rated.select("terms", label_index.alias("label")).union(
+        training.select("terms", label_index.alias("label")).union(
             priors.select(F.array(F.lit(_ALWAYS_PRESENT)), "id")
         ),
         "examples",
@@ -75,7 +75,7 @@ def predict(posts: DataFrame, path: str) -> DataFrame:
 
 
 def label_posts(posts: DataFrame, labels: DataFrame, path: str) -> tuple[DataFrame, float | None]:
-    """The predictions with each post's ``holdout`` flag, and their accuracy on the held-out posts."""
+    """The predictions with each post's ``holdout`` flag, and the accuracy on held-out posts."""
     is_right = (F.col("predicted") == F.col("label")).cast("int")
     compared = store(
         predict(posts, path).join(labels, "post_id", "left"),
@@ -90,8 +90,7 @@ def label_posts(posts: DataFrame, labels: DataFrame, path: str) -> tuple[DataFra
 
 def training_posts(posts: DataFrame, labels: DataFrame) -> DataFrame:
     """The ``text`` and ``label`` of each post that is rated and not held out, once."""
-    texts = once_per_post(posts.where(F.col("text").isNotNull()), "text")
-    return texts.join(labels.where(~F.col("holdout")).drop("holdout"), "post_id")
+    return rated(posts, labels.where(~F.col("holdout")))
 
 
 def _with_terms(posts: DataFrame) -> DataFrame:

@@ -20,8 +20,10 @@ from tidings.scaling.scratch import store
 MIN_DAY_ACTIVITY = 0.25
 
 
-def forecast_day(counts: DataFrame, day: date, limit: int = 20, history_days: int = 14) -> DataFrame:
-    """The ``forecast`` and ``actual`` count for each hour of a day and each hashtag leading until then.
+def forecast_day(
+    counts: DataFrame, day: date, limit: int = 20, history_days: int = 14
+) -> DataFrame:
+    """The ``forecast`` and ``actual`` count, per hour of a day, of the hashtags leading before.
 
     Nothing from ``day`` onwards affects a forecast.
     """

@@ -23,14 +23,16 @@ def induce(
     which all posts have is discounted, and the rest is trusted as far as it stands out from chance.
     Everyday words thus end near 0 and do not tilt every message they are in.
     """
-    vote = F.when(F.col("label") == "positive", 1).when(F.col("label") == "negative", -1).otherwise(0)
+    label = F.col("label")
+    vote = F.when(label == "positive", 1).when(label == "negative", -1).otherwise(0)
     words = F.array_distinct(tokens(clean_text("text")))
     training = store(
         training_posts(posts, labels).select(words.alias("words"), vote.alias("vote")),
         "rated-words",
         lean=F.avg("vote"),
     )
-    background = max(-_MAX_BACKGROUND_LEAN, min(training.measures["lean"] or 0.0, _MAX_BACKGROUND_LEAN))
+    overall_lean = training.measures["lean"] or 0.0
+    background = max(-_MAX_BACKGROUND_LEAN, min(overall_lean, _MAX_BACKGROUND_LEAN))
 
     lean = F.col("lean")
     shared = F.greatest(F.lit(min(background, 0.0)), F.least(lean, F.lit(max(background, 0.0))))

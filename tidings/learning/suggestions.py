@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions.text import clean_text, hashtags, tokens
-from tidings.operators.scoring import once_per_post
+from tidings.operators.posts import once_per_post
 from tidings.scaling.joins import lookup
 from tidings.scaling.ordering import top_per_group
 from tidings.scaling.scratch import store
@@ -25,7 +25,8 @@ _ANY_WORD = ""
 def learn(posts: DataFrame, limit: int = SUGGESTIONS) -> DataFrame:
     """The ``limit`` most confident rules of each word: ``word``, ``hashtag`` and ``confidence``."""
     tags = F.array_distinct(hashtags("text"))
-    tagged = once_per_post(posts.where(F.size(tags) > 0), _words().alias("words"), tags.alias("tags"))
+    with_tags = posts.where(F.size(tags) > 0)
+    tagged = once_per_post(with_tags, _words().alias("words"), tags.alias("tags"))
     uses = store(tagged, "tagged-words").rows.withColumn("word", F.explode("words"))
     pairs = uses.withColumn("hashtag", F.explode("tags")).groupBy("word", "hashtag").count()
     recurring = pairs.where((F.col("count") > 1) | (F.col("word") == _ANY_WORD))

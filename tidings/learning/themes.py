@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidings.operators import mood
 from tidings.operators.graphs import find_roots
-from tidings.operators.scoring import once_per_post
+from tidings.operators.posts import once_per_post
 from tidings.operators.word_lists import ENTRY, WordLists
 from tidings.scaling.joins import lookup
 from tidings.scaling.ordering import top_per_group
@@ -38,8 +38,9 @@ def discover(scored: DataFrame, word_lists: WordLists) -> DataFrame:
     """
     posts = store(_content_words(scored, word_lists), "content-words").rows
     members = store(theme_words(posts.select("words").distinct()), "theme-words")
+    words = posts.select("post_id", "compound", F.explode_outer("words").alias("word"))
     assigned = (
-        lookup(posts.select("post_id", "compound", F.explode_outer("words").alias("word")), members, ["word"], "left")
+        lookup(words, members, ["word"], "left")
         .groupBy("post_id", "compound", "topic")
         .agg(F.count("topic").alias("votes"), F.min("usage").alias("usage"))
         .groupBy("post_id", "compound")
@@ -55,7 +56,7 @@ def discover(scored: DataFrame, word_lists: WordLists) -> DataFrame:
 
 
 def theme_words(texts: DataFrame) -> DataFrame:
-    """The ``topic`` and ``usage`` of each ``word`` that belongs to a theme, from lists of ``words``."""
+    """The ``topic`` and ``usage`` of each ``word`` of a theme, from lists of ``words``."""
     pairs = store(_nearby_pairs(texts), "word-pairs", total=F.sum("weight"))
     ends = pairs.rows.select(F.explode(F.array("a", "b")).alias("word"), "weight")
     usage = store(ends.groupBy("word").agg(F.sum("weight").alias("usage")), "word-usage")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidings.functions.text import hashtags
 from tidings.functions.times import period_number, shifted
-from tidings.operators.scoring import once_per_post
+from tidings.operators.posts import once_per_post
 from tidings.scaling.joins import lookup
 from tidings.scaling.ordering import fill_forward
 from tidings.schemas import LONG, STRING, TIMESTAMP, struct

@@ -2,26 +2,22 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions.times import seconds_between
 from tidings.operators.graphs import find_roots, page_rank
-from tidings.operators.scoring import Scorer, once_per_post, score_all
+from tidings.operators.posts import is_reaction, once_per_post
+from tidings.operators.scoring import Scorer, score_all
 from tidings.scaling.joins import lookup
 from tidings.scaling.scratch import store
-from tidings.schemas import DOUBLE, LONG, QUOTE, REACTION_TYPES, REPLY, REPOST, STRING, struct
+from tidings.schemas import DOUBLE, LONG, QUOTE, REPLY, REPOST, STRING, struct
 
 EARLY_REACTIONS = struct(
     reaction_id=LONG, ref_type=STRING, post_id=LONG, author_id=LONG, delay_seconds=DOUBLE
 )
 
 
-def is_reaction() -> Column:
-    """Whether a post is a repost of, a reply to or a quote of some post."""
-    return F.col("ref_post_id").isNotNull() & F.col("ref_type").isin(*REACTION_TYPES)
-
-
 def reception(posts: DataFrame, scorer: Scorer) -> DataFrame:
     """For each post that is referred to, present or not: its reactions by kind and by mood."""
     labelled = store(
@@ -45,7 +41,7 @@ def reception(posts: DataFrame, scorer: Scorer) -> DataFrame:
 
 
 def early_reactions(reactions: DataFrame, posts: DataFrame, within: timedelta) -> DataFrame:
-    """Reactions paired with the other post they follow ``within`` a time. Neither side has copies."""
+    """Reactions paired with the other post they follow ``within`` a time. Give no copies."""
     asking = reactions.where(is_reaction()).selectExpr(
         "post_id AS reaction_id", "ref_type", "ref_post_id AS post_id", "created_at AS reacted_at"
     )
@@ -100,7 +96,6 @@ def influence(posts: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     return (
         page_rank(authors, arcs, iterations, damping)
         .join(received, "node", "left")
-        .selectExpr(
-            "node AS author_id", "score AS influence", "coalesce(received, 0) AS references_received"
-        )
+        .fillna(0, "received")
+        .toDF("author_id", "influence", "references_received")
     )

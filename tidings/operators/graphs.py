@@ -28,7 +28,7 @@ def find_roots(links: DataFrame) -> DataFrame:
         known = Sized.union([latest, *settled]).select(
             ancestor="node", next_ancestor="ancestor", next_depth="depth", next_settled="settled"
         )
-        jumped = lookup(latest.rows.where("NOT settled"), known, ["ancestor"], "left").selectExpr(
+        jumped = lookup(latest.where("NOT settled"), known, ["ancestor"], "left").selectExpr(
             "node",
             "coalesce(next_ancestor, ancestor) AS ancestor",
             "depth + coalesce(next_depth, 0) AS depth",
@@ -70,9 +70,9 @@ def _lowest_neighbours(edges: DataFrame, draw: int) -> DataFrame:
         return F.struct(F.xxhash64(node, F.lit(draw)).alias("lot"), F.col(node).alias("node"))
 
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(lot("a"), lot("b")).alias("lot"))
+        edges.withColumn("node", F.explode(F.array("a", "b")))
         .groupBy("node")
-        .agg(F.min("lot")["node"].alias("component"))
+        .agg(F.min(F.least(lot("a"), lot("b")))["node"].alias("component"))
     )
 
 
@@ -87,8 +87,8 @@ def shortest_hops(edges: DataFrame, start: str) -> DataFrame:
     """The nodes that undirected edges ``(a, b, weight)`` lead to from ``start``, breadth first.
 
     Each ``node`` has its ``hops`` and the heaviest edge that leads one hop back: its ``weight`` and
-    the neighbour it goes ``via``, ties to the smallest. A neighbour of the newest level lies in that
-    level, the one before or the next, so only two levels are needed to tell which nodes are new.
+    the neighbour it goes ``via``, ties to the smallest. A neighbour of the newest level lies in
+    that level, the one before or the next, so two levels are enough to tell which nodes are new.
     """
     both_ways = "inline(array(struct(a AS via, b AS node), struct(b AS via, a AS node)))"
     arcs = store(edges.selectExpr(both_ways, "weight").where(F.col("node") != start), "arcs").rows
@@ -121,7 +121,8 @@ def page_rank(nodes: DataFrame, arcs: DataFrame, iterations: int, damping: float
         salting.split(arcs)
         .repartition(*salting.keys)
         .join(salting.copy(outgoing), salting.keys)
-        .select(*salting.keys, "target", (damping * F.col("weight") / F.col("outgoing")).alias("share"))
+        .withColumn("share", damping * F.col("weight") / F.col("outgoing"))
+        .select(*salting.keys, "target", "share")
     )
 
     even_part = 1 / population

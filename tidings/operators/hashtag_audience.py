@@ -38,7 +38,7 @@ def author_concentration(posts: DataFrame, min_posts: int = 5) -> DataFrame:
 
 
 def reach_sketches(posts: DataFrame) -> DataFrame:
-    """A HyperLogLog sketch of the authors of each hashtag and day. Copies of posts do not matter."""
+    """A HyperLogLog sketch of the authors of each hashtag and day. Copies change nothing."""
     return (
         posts.dropna(subset=["author_id", "created_at"])
         .withColumn("hashtag", F.explode(hashtags("text")))
@@ -58,7 +58,8 @@ def reach(sketches: DataFrame) -> DataFrame:
 def topic_leaders(posts: DataFrame, rules: DataFrame, limit: int = 20) -> DataFrame:
     """The most used hashtags within each rule tag, with their ``share`` of all its hashtag uses."""
     tagged = posts.where(F.col("text").contains("#")).withColumn("hashtags", hashtags("text"))
-    uses = posts_by_tag(tagged, rules, "hashtags").withColumn("hashtag", F.explode_outer("hashtags"))
+    in_topics = posts_by_tag(tagged, rules, "hashtags")
+    uses = in_topics.withColumn("hashtag", F.explode_outer("hashtags"))
     counts = store(uses.dropna(subset="hashtag").groupBy("tag", "hashtag").count(), "uses").rows
     totals = counts.groupBy("tag").agg(F.sum("count").alias("total"))
     return (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidings import schemas
 from tidings.functions.text import hashtags
 from tidings.functions.times import DAY, HOUR, period_start, window_label, window_time
+from tidings.operators.posts import once_per_post
 from tidings.scaling.scratch import store
 from tidings.sinks.tables import KeyedTable
 from tidings.sinks.target import Load, Target
@@ -31,12 +32,19 @@ def occurrences(messages: DataFrame) -> DataFrame:
 
 def count_by_minute(messages: DataFrame) -> DataFrame:
     """The hashtag table of a table or stream of messages. Those without a time add nothing."""
-    return (
-        occurrences(messages)
-        .groupBy("hashtag", F.window("created_at", "1 minute"))
-        .count()
-        .select("hashtag", window_label("window.start").alias("window"), "count")
-    )
+    return _by_minute(occurrences(messages))
+
+
+def count_posts_by_minute(posts: DataFrame) -> DataFrame:
+    """The hashtag table of stored posts, among which the copies of a post count once."""
+    tagged = posts.where(F.col("text").contains("#"))
+    distinct = once_per_post(tagged, "created_at", hashtags("text").alias("hashtags"))
+    return _by_minute(distinct.withColumn("hashtag", F.explode("hashtags")))
+
+
+def _by_minute(uses: DataFrame) -> DataFrame:
+    counts = uses.groupBy("hashtag", F.window("created_at", "1 minute")).count()
+    return counts.select("hashtag", window_label("window.start").alias("window"), "count")
 
 
 def stacked_runs(archive: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidings.functions.text import hashtags, lower_all
 from tidings.operators.graphs import connected_components, shortest_hops
-from tidings.operators.scoring import once_per_post
+from tidings.operators.posts import once_per_post
 from tidings.scaling.joins import lookup
 from tidings.scaling.scratch import Stored, store
 from tidings.scaling.sizes import use_all_cores
@@ -37,8 +37,8 @@ def clusters(
 ) -> DataFrame:
     """Every hashtag with its ``cluster``, named by the first member, and the ``cluster_size``.
 
-    Two hashtags are linked if they share ``min_shared`` posts, and ``min_overlap`` of the posts that
-    have either. A cluster is all that chains of links join.
+    Two hashtags are linked if they share ``min_shared`` posts, and ``min_overlap`` of the posts
+    that have either. A cluster is all that chains of links join.
     """
     sets = _hashtag_sets(posts, hashtags("text"))
     usage = _usage(sets)

@@ -23,8 +23,8 @@ def trend_lines(
 ) -> DataFrame:
     """Unbroken series over the table's last ``minutes`` for the hashtags that lead in them.
 
-    Quiet minutes count 0. ``moving_mean`` spans ``smoothing`` minutes and so reaches back before the
-    period; ``running_total`` does not. A minute may have several rows in ``counts``.
+    Quiet minutes count 0. ``moving_mean`` spans ``smoothing`` minutes and so reaches back before
+    the period; ``running_total`` does not. A minute may have several rows in ``counts``.
     """
     latest = window_time(F.lit(counts.agg(F.max("window")).first()[0]).cast("string"))
     in_period = F.col("window") >= window_label(shifted(latest, MINUTE, 1 - minutes))
@@ -69,7 +69,8 @@ def hourly_leaders(counts: DataFrame, limit: int = 20) -> DataFrame:
     rivals = hour_before.withColumnsRenamed({"hashtag": "rival", "count": "rival_count"})
     earlier_ranks = (
         lookup(rivals, board, ["hour_start"])
-        .where("rival_count > previous_count OR (rival_count = previous_count AND rival <= hashtag)")
+        .where("rival_count >= previous_count")
+        .where("rival_count > previous_count OR rival <= hashtag")
         .groupBy("hour_start", "hashtag")
         .agg(F.count("*").cast("int").alias("previous_rank"))
     )

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tidings.functions.polarity import COMPOUND_UNITS, compound_units, sentiment_label
 from tidings.functions.text import hashtags, lower_all, mentions
 from tidings.functions.times import HOUR, period_start, utc_date
+from tidings.operators.posts import once_per_post
 from tidings.operators.rules import posts_by_tag
-from tidings.operators.scoring import once_per_post
 from tidings.scaling.joins import lookup
 from tidings.schemas import REPOST, SENTIMENTS
 

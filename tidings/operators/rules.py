@@ -5,13 +5,13 @@ post's, and the post's kind of reference is not among those it excludes. Matchin
 the word, so its cost does not grow with the number of rules that a post fails to match.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidings.functions.text import lower_all, rule_words
+from tidings.functions.text import has_rule_word, lower_all, rule_words
 from tidings.scaling.joins import lookup
 from tidings.schemas import REACTION_TYPES, RULES
 from tidings.sinks.target import Target
@@ -32,16 +32,15 @@ def select_topic(posts: DataFrame, topic: Topic) -> DataFrame:
     if topic.lang is not None:
         posts = posts.where(F.col("lang") == topic.lang)
     ref_type = F.col("ref_type")
-    keywords = F.lit([keyword.lower() for keyword in topic.keywords]).cast("array<string>")
     return (
         posts.where(ref_type.isNull() | ~ref_type.isin(list(topic.excluded_ref_types)))
-        .where(F.arrays_overlap(rule_words("text"), keywords))
+        .where(has_rule_word("text", topic.keywords))
         .withColumn("tag", F.lit(topic.tag))
     )
 
 
 def apply_changes(rules: DataFrame, changes: DataFrame) -> DataFrame:
-    """The rule set after all changes. The last change of an id decides whether and how it exists."""
+    """The rule set after all changes. An id's last change decides whether and how it exists."""
     change = F.struct("change_kind", *RULES.names)
     last = (
         changes.groupBy("rule_id")
@@ -57,6 +56,19 @@ def update_rule_table(table: Target, changes: DataFrame) -> None:
     table.replace(apply_changes(table.read(), changes))
 
 
+def add_rules(table: Target, topics: Mapping[str, Topic]) -> None:
+    """Store rules under their ids, wholly replacing any that have one of these ids."""
+    stored = table.read()
+    added = [{"rule_id": rule_id, **asdict(topic)} for rule_id, topic in topics.items()]
+    others = stored.where(~F.col("rule_id").isin(list(topics)))
+    table.replace(others.unionByName(stored.sparkSession.createDataFrame(added, RULES)))
+
+
+def delete_rules(table: Target, rule_ids: Iterable[str]) -> None:
+    """Remove stored rules. Unknown ids do no harm."""
+    table.replace(table.read().where(~F.col("rule_id").isin(list(rule_ids))))
+
+
 def rule_history(rules: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version of every rule, in force from ``valid_from`` up to ``valid_until``.
 
@@ -72,30 +84,31 @@ def rule_history(rules: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def keyword_hits(posts: DataFrame, rules: DataFrame) -> DataFrame:
+def keyword_hits(posts: DataFrame, rules: DataFrame, *carried: str) -> DataFrame:
     """One row per post row, rule and keyword they share, with the verdict of the other clauses.
 
     ``in_language`` tells whether the language clause holds too, and ``matches`` whether all do. The
-    other columns of both sides are kept, except for the text.
+    columns of the rule are kept, and of the post its id and those that are ``carried``.
     """
 
     def each_once(words: Column) -> Column:
         return F.explode(F.array_distinct(words))
 
     keywords = rules.withColumn("word", each_once(lower_all("keywords"))).drop("keywords")
-    words = posts.withColumn("word", each_once(rule_words("text"))).drop("text")
+    word = each_once(rule_words("text")).alias("word")
+    words = posts.select("post_id", "lang", "ref_type", *carried, word)
     hits = lookup(words, keywords.withColumnRenamed("lang", "rule_lang"), ["word"])
     in_language = F.col("rule_lang").isNull() | F.col("rule_lang").eqNullSafe(F.col("lang"))
     excluded = F.array_contains("excluded_ref_types", F.col("ref_type")).eqNullSafe(True)
     return hits.withColumns({"in_language": in_language, "matches": in_language & ~excluded})
 
 
-def tag_posts(posts: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each matched post once, with the number of its rules and their distinct tags in order."""
+def tag_posts(posts: DataFrame, rules: DataFrame, *carried: str) -> DataFrame:
+    """Each matched post once, with its ``carried`` columns, ``rule_count`` and sorted ``tags``."""
     return (
-        keyword_hits(_for_matching(posts), rules)
+        keyword_hits(posts, rules, *carried)
         .where("matches")
-        .groupBy("post_id")
+        .groupBy("post_id", *carried)
         .agg(
             F.size(F.collect_set("rule_id")).cast("long").alias("rule_count"),
             F.sort_array(F.collect_set("tag")).alias("tags"),
@@ -106,7 +119,7 @@ def tag_posts(posts: DataFrame, rules: DataFrame) -> DataFrame:
 def posts_by_tag(posts: DataFrame, rules: DataFrame, *carried: str) -> DataFrame:
     """One row per ``tag`` and ``post_id`` that belongs to it, with the ``carried`` post columns."""
     return (
-        keyword_hits(_for_matching(posts, *carried), rules.where(F.col("tag").isNotNull()))
+        keyword_hits(posts, rules.where(F.col("tag").isNotNull()), *carried)
         .where("matches")
         .select("tag", "post_id", *carried)
         .distinct()
@@ -116,7 +129,7 @@ def posts_by_tag(posts: DataFrame, rules: DataFrame, *carried: str) -> DataFrame
 def match_as_of(posts: DataFrame, rules: DataFrame, changes: DataFrame) -> DataFrame:
     """One row per post and each rule that matched it as the rules stood when it was received."""
     return (
-        keyword_hits(_for_matching(posts, "received_at"), rule_history(rules, changes))
+        keyword_hits(posts, rule_history(rules, changes), "received_at")
         .where("matches")
         .where("valid_from IS NULL OR valid_from <= received_at")
         .where("valid_until IS NULL OR received_at < valid_until")
@@ -136,7 +149,7 @@ def funnel(posts: DataFrame, rules: DataFrame) -> DataFrame:
         "sole_posts": F.col("matches") & (F.col("delivering_rules") == 1),
     }
     counts = (
-        keyword_hits(_for_matching(posts), rules)
+        keyword_hits(posts, rules)
         .groupBy("post_id")
         .agg(F.collect_set(verdict).alias("verdicts"))
         .withColumn("delivering_rules", delivering_rules)
@@ -145,7 +158,3 @@ def funnel(posts: DataFrame, rules: DataFrame) -> DataFrame:
         .agg(*[F.count_if(passes).alias(stage) for stage, passes in stages.items()])
     )
     return rules.select("rule_id", "tag").join(counts, "rule_id", "left").fillna(0, list(stages))
-
-
-def _for_matching(posts: DataFrame, *carried: str) -> DataFrame:
-    return posts.select("post_id", "text", "lang", "ref_type", *carried)

@@ -1,4 +1,4 @@
-"""Looking inside the scorer: what cleaning removes, which words decide, and how often it is right."""
+"""Looking inside the scorer: what cleaning removes, which words decide, how often it is right."""
 
 from collections.abc import Sequence
 
@@ -11,9 +11,10 @@ from tidings.functions.polarity import (
     compound_units,
     sentiment_label,
 )
-from tidings.functions.text import CLEANING_PATTERNS, clean_text, cleaning_step
+from tidings.functions.text import CLEANING_PATTERNS, cleaning_step
 from tidings.functions.times import utc_date
-from tidings.operators.scoring import LexiconScorer, Scorer, once_per_post, score
+from tidings.operators.posts import once_per_post, rated
+from tidings.operators.scoring import LexiconScorer, Scorer, score
 from tidings.scaling.ordering import top_per_group
 from tidings.schemas import SENTIMENTS
 
@@ -21,7 +22,7 @@ THRESHOLD_PERCENTS = tuple(range(5, 100, 5))
 
 
 def cleaning_effects(posts: DataFrame) -> DataFrame:
-    """For each cleaning step: the posts it changes, the characters it leaves, the texts it blanks."""
+    """Per cleaning step: the posts it changes, the characters it leaves, the texts it blanks."""
     texts = once_per_post(posts.where(F.col("text").isNotNull()), "text")
     before, effects = F.col("text"), []
     for step in range(len(CLEANING_PATTERNS) + 1):
@@ -39,7 +40,7 @@ def cleaning_effects(posts: DataFrame) -> DataFrame:
 
 
 def lexicon_coverage(posts: DataFrame, scorer: LexiconScorer) -> DataFrame:
-    """Per language, how much text the lexicon knows, and so how often 'neutral' means 'unknown'."""
+    """Per language, how much text the lexicon knows, and so how often 'neutral' means unknown."""
     known = F.filter("entries", lambda entry: entry["valence"].isNotNull())
     per_post = once_per_post(
         score(posts, scorer),
@@ -63,7 +64,7 @@ def weightiest_words(posts: DataFrame, scorer: LexiconScorer, limit: int = 20) -
 
     The values are added as decimals, so that ties and sums of zero are exact.
     """
-    dated = posts.dropna(subset=["text", "created_at"]).withColumn("cleaned_text", clean_text("text"))
+    scored = score(posts.where(F.col("created_at").isNotNull()), scorer)
     known = F.filter(
         F.arrays_zip("tokens", "entries", "values"),
         lambda word: word["entries"]["valence"].isNotNull(),
@@ -74,7 +75,7 @@ def weightiest_words(posts: DataFrame, scorer: LexiconScorer, limit: int = 20) -
     day = utc_date("created_at").alias("day")
     contribution = F.col("contribution")
     totals = (
-        once_per_post(scorer.weigh_words(dated), day, weighed.alias("words"))
+        once_per_post(scored, day, weighed.alias("words"))
         .select("day", F.inline_outer("words"))
         .groupBy("day", "word")
         .agg(
@@ -84,8 +85,8 @@ def weightiest_words(posts: DataFrame, scorer: LexiconScorer, limit: int = 20) -
         .where(contribution != 0)
         .withColumn("direction", F.when(contribution > 0, "positive").otherwise("negative"))
     )
-    leading = top_per_group(totals, ["day", "direction"], [F.abs(contribution).desc(), "word"], limit)
-    return leading.select(
+    weightiest_first = [F.abs(contribution).desc(), "word"]
+    return top_per_group(totals, ["day", "direction"], weightiest_first, limit).select(
         "day", "direction", "rank", "word", "occurrences", contribution.cast("double")
     )
 
@@ -98,17 +99,18 @@ def agreement(
 ) -> DataFrame:
     """Precision and recall against raters' labels for each width of the neutral band.
 
-    Posts are first counted by rating and compound, so only that small histogram is tried against
-    every threshold. A bin of no posts makes sure that every threshold and label gets its row.
+    Only rated posts are scored. They are counted by rating and compound, and just that histogram is
+    tried against every threshold. A bin of no posts gives every threshold and label its row.
     """
-    compounds = once_per_post(score(posts, scorer), compound_units(F.col("compound")).alias("units"))
     histogram = (
-        compounds.join(labels, "post_id").groupBy(F.col("label").alias("rating"), "units").count()
+        score(rated(posts, labels), scorer)
+        .groupBy(F.col("label").alias("rating"), compound_units(F.col("compound")).alias("units"))
+        .count()
     )
     empty_bin = posts.sparkSession.range(1).select(F.lit(0).alias("count"))
     call = sentiment_label(F.col("units") * 100, F.col("threshold_pct") * COMPOUND_UNITS)
-    rated, predicted = F.col("rating") == F.col("label"), call == F.col("label")
-    tallies = {"rated": rated, "predicted": predicted, "agreed": rated & predicted}
+    by_rater, by_scorer = F.col("rating") == F.col("label"), call == F.col("label")
+    tallies = {"rated": by_rater, "predicted": by_scorer, "agreed": by_rater & by_scorer}
     return (
         histogram.unionByName(empty_bin, allowMissingColumns=True)
         .withColumn("threshold_pct", F.explode(F.lit(list(threshold_percents))))

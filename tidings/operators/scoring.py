@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from tidings.functions.polarity import (
     basic_rules,
     contrast_position,
     polarity_scores,
+    polarity_weights,
     sentiment_label,
     word_values,
 )
@@ -21,9 +23,9 @@ from tidings.operators.word_lists import WordLists
 from tidings.schemas import DOUBLE, SCORES, struct
 
 Scorer = Callable[[DataFrame], DataFrame]
-"""Given rows with non-null ``cleaned_text``, adds ``scores``: a struct or map, or null for no result.
+"""Given rows with non-null ``cleaned_text``, adds a column ``scores``.
 
-Its members are called ``neg``, ``neu``, ``pos`` and ``compound``.
+That is a struct or map of ``neg``, ``neu``, ``pos`` and ``compound``, or null for no result.
 """
 
 
@@ -32,28 +34,28 @@ def score(messages: DataFrame, scorer: Scorer) -> DataFrame:
 
     Rows need no key, equal rows stay apart, and ``messages`` may be a table or a stream.
     """
-    cleaned = messages.where(F.col("text").isNotNull()).withColumn("cleaned_text", clean_text("text"))
-    return (
-        with_computed(scorer(cleaned), "scores", F.col("scores"))
-        .withColumns({name: F.col("scores")[name].cast("float") for name in SCORES})
-        .withColumn("sentiment", sentiment_label(F.col("compound")))
-        .drop("scores")
-    )
+    return _labelled(messages.where(F.col("text").isNotNull()), F.col("text"), scorer)
 
 
 def score_all(messages: DataFrame, scorer: Scorer) -> DataFrame:
-    """Like ``score``, but rows without text stay, with null in every new column."""
-    without_text = messages.where(F.col("text").isNull())
-    return score(messages, scorer).unionByName(without_text, allowMissingColumns=True)
+    """Like ``score``, but rows without text stay, with null in those six columns.
 
+    The scorer never gets a null: an empty text stands in, which saves a second scan for these rows.
+    """
+    scored = _labelled(messages, F.coalesce("text", F.lit("")), scorer)
+    results = ("cleaned_text", "sentiment", *SCORES)
+    has_text = F.col("text").isNotNull()
+    return scored.withColumns({name: F.when(has_text, F.col(name)) for name in results})
 
-def once_per_post(posts: DataFrame, *columns: Column | str) -> DataFrame:
-    """One row per ``post_id`` with the given columns, dropping the copies of a post.
 
-    Copies are equal in everything derived from them, so this is best done last: the shuffle then
-    carries a few small columns instead of the text, and every task first drops the copies it holds.
-    """
-    return posts.select("post_id", *columns).distinct()
+def _labelled(messages: DataFrame, text: Column, scorer: Scorer) -> DataFrame:
+    scored = scorer(messages.withColumn("cleaned_text", clean_text(text)))
+    return (
+        with_computed(scored, "scores", F.col("scores"))
+        .withColumns({name: F.col("scores")[name].cast("float") for name in SCORES})
+        .withColumn("sentiment", sentiment_label(F.col("compound")))
+        .drop("scores")
+    )
 
 
 @dataclass(frozen=True)
@@ -64,21 +66,25 @@ class LexiconScorer:
     rules: WordRules = basic_rules
 
     def __call__(self, messages: DataFrame) -> DataFrame:
-        return self.weigh_words(messages).withColumn("scores", polarity_scores(F.col("values")))
+        rows = self.word_lists.look_up(messages.withColumn("tokens", tokens("cleaned_text")))
+        for name, step in _scoring_steps(self.rules).items():
+            rows = rows.withColumn(name, step)
+        return rows.drop("contrast", "weights")
+
 
-    def weigh_words(self, messages: DataFrame) -> DataFrame:
-        """Add the ``tokens`` of ``cleaned_text`` and the ``values`` they have in their context."""
-        words = F.col("tokens")
-        return (
-            self.word_lists.look_up(messages.withColumn("tokens", tokens("cleaned_text")))
-            .withColumn("contrast", contrast_position(words))
-            .withColumn("values", word_values(words, F.col("entries"), F.col("contrast"), self.rules))
-            .drop("contrast")
-        )
+@cache
+def _scoring_steps(rules: WordRules) -> Mapping[str, Column]:
+    """The columns that lead from word entries to scores, built once and not for every batch."""
+    return {
+        "contrast": contrast_position(F.col("tokens")),
+        "values": word_values(F.col("tokens"), F.col("entries"), F.col("contrast"), rules),
+        "weights": polarity_weights(F.col("values")),
+        "scores": polarity_scores(F.col("weights")),
+    }
 
 
 def word_share_scorer(word_lists: WordLists) -> Scorer:
-    """A simple scorer: the shares of positive, negative and other words; no result without words."""
+    """A simple scorer: the shares of positive, negative and other words, if there are any."""
 
     def add_scores(messages: DataFrame) -> DataFrame:
         looked_up = word_lists.look_up(messages.withColumn("tokens", tokens("cleaned_text")))
@@ -103,13 +109,14 @@ def column_scorer(scores_of: Callable[[Column], Column]) -> Scorer:
 
 
 def python_scorer(load: Callable[[], Callable[[str], Mapping[str, float] | None]]) -> Scorer:
-    """A scorer from a Python model. ``load`` runs once per task and returns a function of a text."""
+    """A scorer from a Python model. ``load`` runs once per task and gives a function of a text."""
     names = list(SCORES)
 
     @F.pandas_udf(struct(**dict.fromkeys(names, DOUBLE)))
     def scores_of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = load()
         for texts in batches:
-            yield pd.DataFrame([model(text) or {} for text in texts], columns=names, dtype="float64")
+            results = [model(text) or {} for text in texts]
+            yield pd.DataFrame(results, columns=names, dtype="float64")
 
     return column_scorer(scores_of)

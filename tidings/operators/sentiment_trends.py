@@ -3,11 +3,12 @@
 import math
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions.times import DAY, HOUR, period_number, period_start
-from tidings.operators.scoring import Scorer, once_per_post, score
+from tidings.operators.posts import once_per_post
+from tidings.operators.scoring import Scorer, score
 from tidings.scaling.ordering import sum_preceding
 from tidings.scaling.scratch import Stored, store
 from tidings.scaling.sizes import use_all_cores
@@ -29,25 +30,26 @@ def shift_alerts(
     The baseline is the time just before the period. Too few messages on either side, or a baseline
     that is all or not at all negative, raise no alert.
     """
+    is_negative = F.col("sentiment") == "negative"
     periods = (
         messages.where(F.col("created_at").isNotNull())
         .groupBy(period_start("created_at", period).alias("period_start"))
-        .agg(F.count("*").alias("n"), F.count_if(F.col("sentiment") == "negative").alias("negative"))
+        .agg(F.count("*").alias("n"), F.count_if(is_negative).alias("negative"))
     )
     tick = period_number("period_start", period)
     compared = sum_preceding(periods, tick, baseline // period, base="n", base_negative="negative")
 
-    # With the share's denominator cleared, z is excess / sqrt(variance) in whole numbers.
+    # With the share's denominator cleared, z is excess / sqrt(variance) in whole numbers. These
+    # decide exactly; only beyond 38 digits does the floating-point z have to.
     n, negative, base, base_negative = (
         F.col(name).cast("decimal(18, 0)") for name in ("n", "negative", "base", "base_negative")
     )
     excess = negative * base - n * base_negative
-    variance = [n * base_negative, base - base_negative]
-    z = F.try_divide(excess.cast("double"), F.sqrt(variance[0].cast("double") * variance[1]))
-    exactly_beyond = F.try_multiply(excess, excess) >= _times(*variance, F.lit(min_z**2))
+    spread = base_negative * (base - base_negative)
+    z = F.try_divide(excess.cast("double"), F.sqrt(spread.cast("double") * n))
+    exactly_beyond = F.try_multiply(excess, excess) >= F.try_multiply(spread, n * min_z**2)
     return (
-        compared.where((n >= min_messages) & (base >= min_baseline))
-        .where((base_negative > 0) & (base_negative < base))
+        compared.where((n >= min_messages) & (base >= min_baseline) & (spread > 0))
         .where(F.coalesce(exactly_beyond, F.abs(z) >= min_z))
         .select(
             *periods.columns,
@@ -57,13 +59,8 @@ def shift_alerts(
     )
 
 
-def _times(first: Column, second: Column, third: Column) -> Column:
-    """An exact product, or null beyond 38 digits."""
-    return F.try_multiply(F.try_multiply(first, second), third)
-
-
 def compound_spread(messages: DataFrame) -> DataFrame:
-    """Quantiles of ``compound`` per hour, off by about ``COMPOUND_RANK_ERROR`` of its rows at most."""
+    """Quantiles of ``compound`` per hour, within about ``COMPOUND_RANK_ERROR`` of its rows."""
     quantiles = F.percentile_approx(
         "compound", list(COMPOUND_QUANTILES.values()), round(1 / COMPOUND_RANK_ERROR)
     )
@@ -77,7 +74,9 @@ def compound_spread(messages: DataFrame) -> DataFrame:
     )
 
 
-def sampled_shares(posts: DataFrame, scorer: Scorer, size: int = 20_000, seed: int = 0) -> DataFrame:
+def sampled_shares(
+    posts: DataFrame, scorer: Scorer, size: int = 20_000, seed: int = 0
+) -> DataFrame:
     """The share of each sentiment among ``size`` posts drawn at random; only those are scored."""
     with_text = posts.where(F.col("text").isNotNull())
     population = once_per_post(with_text).count()

@@ -1,14 +1,14 @@
-"""Upkeep of a stored table of scored messages with serial ids. Every job can be run again safely."""
+"""Upkeep of a stored table of scored messages with serial ids. Every job is safe to repeat."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings import schemas
 from tidings.functions.times import utc_date
 from tidings.operators import wire
-from tidings.operators.scoring import Scorer, score
+from tidings.operators.scoring import Scorer, score, score_all
 from tidings.scaling.ordering import number_rows
 from tidings.scaling.scratch import store
 from tidings.scaling.sizes import use_all_cores
@@ -18,7 +18,6 @@ from tidings.sinks.target import Load, Target
 EXPIRED_TOTALS = schemas.struct(
     added_in=schemas.LONG, day=schemas.DATE, sentiment=schemas.STRING, expired=schemas.LONG
 )
-EXPIRED_TOTALS_KEY = ("added_in", "day", "sentiment")
 
 
 def append_backlog(
@@ -46,25 +45,32 @@ def remove_replays(table: Target) -> DataFrame:
     messages = rows.groupBy(*[name for name in rows.columns if name != "row_id"]).agg(
         F.min("row_id").alias("row_id"), F.count("*").alias("copies")
     )
-    return _replace_and_report(table, messages)
+    kept = store(messages, "kept").rows
+    table.replace(kept)
+    return kept
 
 
-def rescore(table: Target, scorer: Scorer) -> DataFrame:
-    """Score every stored text anew. Rows without text, and all other columns, stay as they are.
+def rescore(table: Target, scorer: Scorer) -> None:
+    """Score every stored text anew. Rows without text, and all other columns, stay as they are."""
+    results = ("sentiment", *schemas.SCORES)
+    rows = use_all_cores(table.read()).withColumn("stored", F.struct(*results))
+    without_text = F.col("text").isNull()
+    kept = {
+        name: F.when(without_text, F.col("stored")[name]).otherwise(F.col(name)) for name in results
+    }
+    table.replace(score_all(rows, scorer).withColumns(kept))
 
-    Returns the new rows, each with its ``old_sentiment`` and whether that ``changed``.
-    """
-    rows = use_all_cores(table.read()).withColumn("old_sentiment", F.col("sentiment"))
-    updated = score(rows, scorer).select(*rows.columns).union(rows.where(F.col("text").isNull()))
+
+def label_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The later state of a table, with each row's ``old_sentiment`` and whether it ``changed``."""
+    old_labels = before.select("row_id", F.col("sentiment").alias("old_sentiment"))
     changed = F.col("sentiment") != F.col("old_sentiment")
-    return _replace_and_report(table, updated.withColumn("changed", changed))
+    return after.join(old_labels, "row_id").withColumn("changed", changed)
 
 
-def _replace_and_report(table: Target, rows: DataFrame) -> DataFrame:
-    """Make ``rows`` the table's content, and return them with the columns the table leaves out."""
-    report = store(rows, "report").rows
-    table.replace(report)
-    return report
+def expired_totals(spark: SparkSession, path: str) -> KeyedTable:
+    """The table in which ``expire`` keeps the counts of the messages it drops."""
+    return KeyedTable(spark, path, EXPIRED_TOTALS, ["added_in", "day", "sentiment"])
 
 
 def expire(table: DailyTable, totals: KeyedTable, before: date) -> None:
@@ -82,7 +88,8 @@ def expire(table: DailyTable, totals: KeyedTable, before: date) -> None:
 
 def retention_report(table: DailyTable, totals: KeyedTable) -> DataFrame:
     """Per day and sentiment, how many messages are still ``kept`` and how many have ``expired``."""
-    kept = table.read().select(utc_date("created_at").alias("day"), "sentiment", F.lit(1).alias("kept"))
+    day = utc_date("created_at").alias("day")
+    kept = table.read().select(day, "sentiment", F.lit(1).alias("kept"))
     return (
         kept.unionByName(totals.read(), allowMissingColumns=True)
         .fillna(0, ["kept", "expired"])

@@ -43,9 +43,14 @@ def rejected(sorted_out: DataFrame) -> DataFrame:
     return sorted_out.where(F.col("reason").isNotNull()).select("line_id", "reason", "payload")
 
 
+def encode(messages: DataFrame) -> DataFrame:
+    """One wire line (``value``) per message, from which ``decode`` gets back the same values."""
+    return messages.select(format_object("text", "created_at").alias("value"))
+
+
 def write_lines(messages: DataFrame, folder: str) -> None:
     """Write messages to a new folder of wire lines, which a stream can replay."""
-    messages.select(format_object("text", "created_at")).write.text(folder)
+    encode(messages).write.text(folder)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,13 +14,13 @@ from tidings.sinks.target import no_rows
 ENTRY = struct(valence=DOUBLE, step=DOUBLE, negates=BOOLEAN)
 MAX_EMBEDDED_WORDS = 50_000
 
-_WORDS_PER_BUCKET = 2
+_WORDS_PER_BUCKET = 6
 
 
 class WordLists:
     """A ``lexicon`` of word polarities and, optionally, the ``modifiers`` that boost or negate.
 
-    Lists of up to ``max_embedded`` rows are read once and travel with the query as a hash table, so
+    Lists of up to ``max_embedded`` rows are read once and travel with the query as a constant, so
     a lookup needs no shuffle, no message key and no state, and works on any stream. Longer lists
     are joined instead, which on a stream is possible only inside ``foreachBatch``.
     """
@@ -40,15 +40,11 @@ class WordLists:
         )
         self._listed = lexicon.select("tok", "valence").unionByName(roles, allowMissingColumns=True)
         head = self._listed.withColumn("hash", F.hash("tok")).take(max_embedded + 1)
-        self._buckets = _hash_table(head) if len(head) <= max_embedded else None
-
-    def words(self) -> DataFrame:
-        """The ``tok`` of every word in either list."""
-        return self._listed.select("tok")
+        self._embedded = _bucketed(head) if len(head) <= max_embedded else None
 
     def look_up(self, messages: DataFrame) -> DataFrame:
-        """Add ``entries``: for each of a message's ``tokens`` its ``ENTRY``, empty if unlisted."""
-        if self._buckets is not None:
+        """Add ``entries``: for each of a message's ``tokens`` its ``ENTRY``, null if unlisted."""
+        if self._embedded is not None:
             return messages.withColumn("entries", F.transform("tokens", self._embedded_entry))
         if messages.isStreaming:
             raise ValueError("word lists this long are joined; score the stream in foreachBatch")
@@ -56,16 +52,16 @@ class WordLists:
 
     def _embedded_entry(self, token: Column) -> Column:
         # Spark searches a map from its start, so the hash first picks a map of a few words.
-        table = F.from_json(F.lit(json.dumps(self._buckets)), ArrayType(MapType(STRING, ENTRY)))
-        bucket = F.get(table, F.pmod(F.hash(token), F.lit(len(self._buckets))))
-        return F.try_element_at(bucket, token)
+        buckets, count = self._embedded
+        return F.try_element_at(F.get(buckets, F.pmod(F.hash(token), F.lit(count))), token)
 
     def _joined(self, messages: DataFrame) -> DataFrame:
         # Generated keys change when a task is retried, so they are written down before any use.
         keyed = store(messages.withColumn("_key", F.monotonically_increasing_id()), "keyed").rows
-        entries = self._listed.groupBy("tok").agg(*[F.max(name).alias(name) for name in ENTRY.names])
+        entry = F.struct(*[F.max(name).alias(name) for name in ENTRY.names])
+        entries = self._listed.groupBy("tok").agg(entry.alias("entry"))
         words = keyed.select("_key", F.posexplode("tokens").alias("position", "tok"))
-        placed = F.struct("position", F.struct(*ENTRY.names).alias("entry"))
+        placed = F.struct("position", "entry")
         found = (
             lookup(words, entries, ["tok"], "left")
             .groupBy("_key")
@@ -75,9 +71,10 @@ class WordLists:
         return keyed.join(found, "_key", "left").withColumn("entries", or_none).drop("_key")
 
 
-def _hash_table(words: list[Row]) -> list[dict[str, dict]]:
+def _bucketed(words: list[Row]) -> tuple[Column, int]:
+    """The entries as a constant array of small maps, indexed by hash, and the number of maps."""
     buckets = [{} for _ in range(len(words) // _WORDS_PER_BUCKET + 1)]
     for token, *members, code in words:
-        entry = buckets[code % len(buckets)].setdefault(token, {})
-        entry.update((name, value) for name, value in zip(ENTRY.names, members) if value is not None)
-    return buckets
+        known = {name: value for name, value in zip(ENTRY.names, members) if value is not None}
+        buckets[code % len(buckets)].setdefault(token, {}).update(known)
+    return F.from_json(F.lit(json.dumps(buckets)), ArrayType(MapType(STRING, ENTRY))), len(buckets)

@@ -20,11 +20,22 @@ from tidings.plans import (
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_AREAS = (ingest, streams, dashboards, topics, sentiment, hashtags, people, upkeep, learning, recovery)
+AREAS = (
+    ingest,
+    streams,
+    dashboards,
+    topics,
+    sentiment,
+    hashtags,
+    people,
+    upkeep,
+    learning,
+    recovery,
+)
 
 JOBS: dict[str, Job] = {
     name: member
-    for area in _AREAS
+    for area in AREAS
     for name, member in vars(area).items()
     if inspect.isfunction(member) and member.__module__ == area.__name__ and name[0] != "_"
 }

@@ -2,7 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidings.operators.panels import HASHTAG_PANELS, SENTIMENT_PANELS, Dashboard, paged_messages
+from tidings.operators.panels import (
+    HASHTAG_PANELS,
+    SENTIMENT_PANELS,
+    Dashboard,
+    paged_messages,
+    recent_messages,
+)
 from tidings.plans.inputs import archived_counts, hashtag_table
 from tidings.sources.dataset import Dataset
 
@@ -33,10 +39,29 @@ def sentiment_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_messages_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve the three lists of messages, one per sentiment, newest first and numbered for paging."""
+    """Serve the three lists of messages, one per sentiment, newest first, numbered for paging."""
     return paged_messages(Dataset(spark, data_dir).table("scored_archive"))
 
 
+def recent_negative_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the list of negative messages alone, newest first."""
+    return _recent(Dataset(spark, data_dir), "negative")
+
+
+def recent_neutral_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the list of neutral messages alone, newest first."""
+    return _recent(Dataset(spark, data_dir), "neutral")
+
+
+def recent_positive_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the list of positive messages alone, newest first."""
+    return _recent(Dataset(spark, data_dir), "positive")
+
+
+def _recent(data: Dataset, sentiment: str) -> DataFrame:
+    return recent_messages(sentiment, serial="row_id").serve(data.table("scored_archive"))
+
+
 def _hashtag_dashboard(data: Dataset) -> Dashboard:
     return Dashboard(lambda: hashtag_table(data), HASHTAG_PANELS)
 

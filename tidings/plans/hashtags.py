@@ -16,6 +16,11 @@ def hashtag_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     return uses.select("post_id", "position", "hashtag", "created_at")
 
 
+def hashtag_counts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the hashtag table from stored posts in one batch. Copies of a post count once."""
+    return hashtag_counts.count_posts_by_minute(Dataset(spark, data_dir).table("posts"))
+
+
 def hashtag_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unite the hashtags that differ only in case, and name the usual spelling of each."""
     return hashtag_counts.spellings(archived_counts(Dataset(spark, data_dir)))

@@ -74,10 +74,12 @@ def rule_routing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.read_feeds(spark, folder)
 
 
-def envelope_dedup_stream(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+def envelope_dedup_stream(spark: SparkSession, data_dir: str, min_batches: int = 2) -> DataFrame:
     """Replay the feed in arrival order and keep only the first delivery of each message."""
     path, progress = target_and_progress(spark, "unique-messages")
     table = Table(spark, path, deduplication.UNIQUE_MESSAGES)
-    for feed in Replay(Dataset(spark, data_dir).texts("feed_envelopes")).in_batches(batches):
-        deduplication.start_unique_messages(spark, feed, table, progress, once=True).awaitTermination()
+    capture = Dataset(spark, data_dir).table("feed_envelopes")
+    for feed in Replay.in_arrival_order(capture, min_batches):
+        stream = deduplication.start_unique_messages(spark, feed, table, progress, once=True)
+        stream.awaitTermination()
     return table.read()

@@ -14,44 +14,49 @@ from tidings.sinks.tables import Table
 from tidings.sinks.target import Load
 from tidings.sources.dataset import Dataset
 from tidings.sources.replay import Replay
+from tidings.sources.streams import Source
 from tidings.streaming.application import Application
 
 
-class FailsAfterAppend(Table):
-    """A table whose writer fails at the worst moment: the batch is stored but not noted as done."""
+class _FailingTable(Table):
+    """A table whose writer fails at the worst moment: a batch is stored but not noted as done."""
 
-    has_failed = False
+    def __init__(self, spark: SparkSession, path: str, fatal_batch: int):
+        super().__init__(spark, path, SCORED_MESSAGES)
+        self._fatal_batch = fatal_batch
+        self.has_failed = False
 
     def append(self, rows: DataFrame, load: Load | None = None) -> bool:
-        super().append(rows, load)
-        self.has_failed = True
-        raise RuntimeError("recovery drill: failing on purpose after storing the batch")
+        applied = super().append(rows, load)
+        if load and load.number == self._fatal_batch:
+            self.has_failed = True
+            raise RuntimeError("recovery drill: failing on purpose after storing the batch")
+        return applied
 
 
 def sentiment_stream_resume(
     spark: SparkSession, data_dir: str, fail_at: datetime = datetime(2022, 12, 24, tzinfo=UTC)
 ) -> DataFrame:
-    """Fail the sentiment stream just after it stored a batch, and show that none is stored twice."""
+    """Fail the sentiment stream just after it stored a batch, and show that no line comes twice."""
     data = Dataset(spark, data_dir)
     folder, scorer = scratch_folder(spark, "sentiment-drill").path, lexicon_scorer(data)
-    replay = Replay(data.texts("wire_lines"))
+    application = Application(spark, folder, scorer)
+    replay = Replay.split_at(data.table("wire_lines"), fail_at)
+    releases = iter(replay)
 
-    replay.release(before=fail_at)
-    failing = FailsAfterAppend(spark, f"{folder}/messages", SCORED_MESSAGES)
-    first_run = Application(spark, folder, scorer, messages=failing)
+    early_lines = next(releases)
+    failing = _FailingTable(spark, application.messages.path, fatal_batch=replay.batches - 1)
+    doomed = Application(spark, folder, scorer, messages=failing)
     try:
-        first_run.start_sentiment(replay.source, once=True).awaitTermination()
+        doomed.start_sentiment(early_lines, once=True).awaitTermination()
     except StreamingQueryException:
         if not failing.has_failed:
             raise
-    at_stop = failing.read().groupBy("sentiment").agg(F.count("*").alias("n_at_stop"))
+    at_stop = application.messages.read().groupBy("sentiment").agg(F.count("*").alias("n_at_stop"))
 
-    replay.release()
-    table = Table(spark, failing.path, SCORED_MESSAGES)
-    second_run = Application(spark, folder, scorer, messages=table)
-    second_run.start_sentiment(replay.source, once=True).awaitTermination()
+    application.start_sentiment(next(releases), once=True).awaitTermination()
     return (
-        table.read()
+        application.messages.read()
         .groupBy("sentiment")
         .agg(F.count("*").alias("n_final"), F.count_distinct("line_id").alias("distinct_lines"))
         .join(at_stop, "sentiment", "left")
@@ -65,14 +70,13 @@ def hashtag_stream_resume(
 ) -> DataFrame:
     """Stop the hashtag stream and start it again, and show that its counts carry over."""
     application = Application(spark, scratch_folder(spark, "hashtag-drill").path)
-    replay = Replay(Dataset(spark, data_dir).texts("wire_lines"))
 
-    def counts_after_running(before: datetime | None) -> DataFrame:
-        replay.release(before)
-        application.start_hashtags(replay.source, once=True).awaitTermination()
+    def counts_after(lines: Source) -> DataFrame:
+        application.start_hashtags(lines, once=True).awaitTermination()
         return application.hashtag_counts.read()
 
-    at_stop = counts_after_running(stop_at)
-    return hashtag_counts.changes(at_stop, counts_after_running(None)).select(
+    replay = Replay.split_at(Dataset(spark, data_dir).texts("wire_lines"), stop_at)
+    at_stop, final = map(counts_after, replay)
+    return hashtag_counts.changes(at_stop, final).select(
         "hashtag", "window", F.coalesce("count_before", F.lit(0)).alias("count_at_stop"), "count"
     )

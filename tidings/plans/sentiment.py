@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tidings.functions import text
 from tidings.functions.phrasing import full_rules
 from tidings.operators import mood, scorer_audit, sentiment_trends
-from tidings.operators.scoring import Scorer, once_per_post, score_all, word_share_scorer
+from tidings.operators.posts import once_per_post
+from tidings.operators.scoring import Scorer, score_all, word_share_scorer
 from tidings.operators.word_lists import WordLists
 from tidings.plans.inputs import lexicon_scorer, scored_posts
 from tidings.schemas import SCORES
@@ -58,7 +59,7 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the scorer with raters at a range of thresholds, to choose the neutral band."""
     data = Dataset(spark, data_dir)
-    posts, labels = data.texts("posts"), data.table("post_labels")
+    posts, labels = data.table("posts"), data.table("post_labels")
     return scorer_audit.agreement(posts, labels, lexicon_scorer(data))
 
 

@@ -1,9 +1,2 @@
-WITH moods AS (
-    SELECT date_trunc('minute', created_at) AS minute_start, {{sentiment_split}}
-    FROM ({{scored_lines}})
-    GROUP BY ALL
-)
-SELECT minute_start, negative, neutral, positive, count(hashtag) AS hashtags,
-    coalesce(sum("count"), 0)::BIGINT AS occurrences
-FROM moods LEFT JOIN ({{wire_counts}}) ON "window"::TIMESTAMPTZ = minute_start
-GROUP BY ALL
+WITH messages AS ({{wire_messages}})
+{{minute_overview}}

@@ -53,7 +53,8 @@ def hashtag_feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     application = Application(spark, scratch_folder(spark, "hashtag-application").path)
     feed = Dataset(spark, data_dir).source("feed_envelopes")
     application.start(feed, once=True).await_termination()
-    return stack(application.hashtag_dashboard.refresh()).select("panel", "hashtag", "window", "count")
+    panels = application.hashtag_dashboard.refresh()
+    return stack(panels).select("panel", "hashtag", "window", "count")
 
 
 def sentiment_timeline_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,10 +66,12 @@ def sentiment_timeline_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.read_timeline(spark, path)
 
 
-def hashtag_stream_bounded_state(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def hashtag_stream_bounded_state(
+    spark: SparkSession, data_dir: str, min_batches: int = 3
+) -> DataFrame:
     """Replay the wire lines in arrival order and count hashtags, ten minutes late at most."""
     path, progress = target_and_progress(spark, "bounded-hashtags")
-    for lines in Replay(Dataset(spark, data_dir).texts("wire_lines")).in_batches(batches):
+    for lines in Replay.in_arrival_order(Dataset(spark, data_dir).table("wire_lines"), min_batches):
         hashtags.start_bounded_counting(spark, lines, path, progress, once=True).awaitTermination()
     return hashtags.counts_table(spark, path).read()
 

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidings.operators import hashtag_audience, hashtag_network, mood, rules
-from tidings.plans.inputs import scored_posts
+from tidings.plans.inputs import lexicon_scorer, scored_posts, target_and_progress
 from tidings.scaling.scratch import scratch_folder
 from tidings.schemas import RULES
 from tidings.sinks.tables import Table
 from tidings.sources.dataset import Dataset
+from tidings.sources.streams import Source
+from tidings.streaming import topics
+from tidings.streaming.application import Application
 
 DEFAULT_TOPIC = rules.Topic(tag="christmas", keywords=("christmas",))
 
@@ -20,11 +23,23 @@ def topic_rule_filter(
     return selected.select("post_id", "text", "created_at", "tag")
 
 
+def topic_overview_stream(
+    spark: SparkSession, data_dir: str, topic: rules.Topic = DEFAULT_TOPIC
+) -> DataFrame:
+    """Stream all posts through a topic's rule and both analyses, to its figures by the minute."""
+    data = Dataset(spark, data_dir)
+    feed, progress = target_and_progress(spark, "topic-feed")
+    posts = data.source("posts")
+    topics.start_topic_feed(spark, posts, feed, progress, topic, once=True).awaitTermination()
+    application = Application(spark, scratch_folder(spark, "topic").path, lexicon_scorer(data))
+    application.start_analyses(Source(feed), once=True).await_termination()
+    return application.minute_overview()
+
+
 def rule_set_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rule set, apply all requested adds and deletes to it, and list it."""
     data = Dataset(spark, data_dir)
-    table = Table(spark, scratch_folder(spark, "rules").path, RULES)
-    table.replace(data.table("stream_rules"))
+    table = _stored_rules(data)
     rules.update_rule_table(table, data.table("rule_changes"))
     return table.read()
 
@@ -35,6 +50,15 @@ def rule_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.tag_posts(data.texts("posts"), data.table("stream_rules"))
 
 
+def rule_delivery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream all posts past the stored rule set and keep those it delivers, with their tags."""
+    data = Dataset(spark, data_dir)
+    path, progress = target_and_progress(spark, "delivery")
+    posts, rule_table = data.source("posts"), _stored_rules(data)
+    topics.start_delivery(spark, posts, path, progress, rule_table, once=True).awaitTermination()
+    return topics.delivered_table(spark, path).read()
+
+
 def rule_tagging_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each post against the rules that were in force when it was received."""
     data = Dataset(spark, data_dir)
@@ -65,3 +89,9 @@ def topic_hashtag_expansion(
 ) -> DataFrame:
     """Suggest hashtags that could widen a topic, by their distance from its own hashtag."""
     return hashtag_network.neighbourhood(Dataset(spark, data_dir).texts("posts"), hashtag)
+
+
+def _stored_rules(data: Dataset) -> Table:
+    table = Table(data.spark, scratch_folder(data.spark, "rules").path, RULES)
+    table.replace(data.table("stream_rules"))
+    return table

@@ -9,7 +9,7 @@ from tidings.operators import hashtag_counts, upkeep, wire
 from tidings.plans.inputs import hashtag_table, lexicon_scorer
 from tidings.scaling.scratch import scratch_folder
 from tidings.schemas import QUARANTINE, SCORED_ARCHIVE, SCORES
-from tidings.sinks.tables import DailyTable, KeyedTable, Table
+from tidings.sinks.tables import DailyTable, Table
 from tidings.sinks.target import Load
 from tidings.sources.dataset import Dataset
 from tidings.streaming.hashtags import counts_table
@@ -30,7 +30,8 @@ def hashtag_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("count_before") == F.col("count"), "unchanged")
         .otherwise("updated")
     )
-    return hashtag_counts.changes(before, table.read()).withColumn("status", status).drop("count_before")
+    merged = hashtag_counts.changes(before, table.read())
+    return merged.withColumn("status", status).drop("count_before")
 
 
 def scored_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,10 @@ def archive_replay_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the stored messages again with today's word lists, and update the table."""
     data = Dataset(spark, data_dir)
-    updated = upkeep.rescore(_scored_table(data), lexicon_scorer(data))
+    table = _scored_table(data)
+    before = table.read()
+    upkeep.rescore(table, lexicon_scorer(data))
+    updated = upkeep.label_changes(before, table.read())
     return updated.select("row_id", "old_sentiment", "sentiment", *SCORES, "changed")
 
 
@@ -62,7 +66,7 @@ def archive_retention(
     """Store the scored table by day, and expire the old days into daily sentiment totals."""
     folder = scratch_folder(spark, "retention").path
     table = DailyTable(spark, f"{folder}/messages", SCORED_ARCHIVE, grace=timedelta(0))
-    totals = KeyedTable(spark, f"{folder}/expired", upkeep.EXPIRED_TOTALS, upkeep.EXPIRED_TOTALS_KEY)
+    totals = upkeep.expired_totals(spark, f"{folder}/expired")
     table.append(Dataset(spark, data_dir).table("scored_archive"))
     upkeep.expire(table, totals, keep_from)
     return upkeep.retention_report(table, totals)

@@ -6,61 +6,64 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidings.scaling.sizes import Sized, broadcast_limit
+from tidings.scaling.sizes import Sized
 
-HOT_SHARE = 0.005
+MAX_HOT_KEYS = 1000
 
 _SALT = "_salt"
-_TRACKED_KEYS = 4096
+_TRACKED_KEYS = 16 * MAX_HOT_KEYS
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame | Sized, on: Sequence[str], how: str = "inner"
+    rows: DataFrame | Sized, table: DataFrame | Sized, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner, left, semi or anti join in which no task gets all rows of a frequent key.
 
-    ``table`` must have few rows per key. It is broadcast if its measured size allows. Otherwise
-    both sides are shuffled, with the hot keys of ``rows`` salted. Measuring takes a pass over
-    ``table``, unless it is ``Sized``, and finding hot keys takes a pass over the keys of ``rows``.
+    ``table`` must have few rows per key. It is broadcast if its measured size allows. If instead
+    ``rows`` are known to be small, their keys pick from the table as it is read. Otherwise both
+    sides are shuffled, with the hot keys of ``rows`` salted. Measuring takes a pass over ``table``,
+    unless it is ``Sized``, and finding hot keys takes a pass over the keys of ``rows``.
     """
-    if not isinstance(table, Sized):
-        table = Sized.measure(table)
-    if table.size <= broadcast_limit(rows.sparkSession):
-        return rows.join(F.broadcast(table.rows), list(on), how)
-    salting = Salting.of(rows, on)
-    return salting.split(rows).join(salting.copy(table.rows), salting.keys, how).drop(_SALT)
+    keys = list(on)
+    left = rows.rows if isinstance(rows, Sized) else rows
+    right = table if isinstance(table, Sized) else Sized.measure(table)
+    if right.is_small:
+        return left.join(F.broadcast(right.rows), keys, how)
+    if isinstance(rows, Sized) and rows.is_small:
+        picked = right.rows.join(F.broadcast(left.select(keys)), keys, "left_semi")
+        return left.join(picked, keys, how)
+    salting = Salting.of(left, keys)
+    return salting.split(left).join(salting.copy(right.rows), salting.keys, how).drop(_SALT)
 
 
 @dataclass(frozen=True)
 class Salting:
-    """Spreads the rows of each hot key over all shuffle partitions; other keys stay whole."""
+    """Spreads the rows of each hot key over all shuffle partitions; other keys stay whole.
 
-    on: tuple[str, ...]
-    hot_hashes: tuple[int, ...]
-    ways: int
+    ``split`` rows are joined to a ``copy`` of the table on ``keys``.
+    """
+
+    keys: list[str]
+    ways: Column
 
     @classmethod
     def of(cls, rows: DataFrame, on: Sequence[str]) -> "Salting":
-        """Find the keys with ``HOT_SHARE`` of the rows or more, with a summary of fixed size."""
-        frequent = F.call_function(
-            "approx_top_k", F.xxhash64(*on), F.lit(int(1 / HOT_SHARE)), F.lit(_TRACKED_KEYS)
-        )
-        candidates, total = rows.agg(frequent, F.count("*")).first()
-        hot = tuple(key for key, count in candidates if count >= HOT_SHARE * total)
-        return cls(tuple(on), hot, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        """Find the keys that would fill half a shuffle partition, with a summary of fixed size.
 
-    @property
-    def keys(self) -> list[str]:
-        """The columns on which to join ``split`` rows to a ``copy`` of the table."""
-        return [*self.on, _SALT]
+        The ``MAX_HOT_KEYS`` most frequent of them are salted. Any others are joined as usual.
+        """
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        code = F.xxhash64(*on)
+        frequent = F.call_function("approx_top_k", code, F.lit(MAX_HOT_KEYS), F.lit(_TRACKED_KEYS))
+        candidates, total = rows.agg(frequent, F.count("*")).first()
+        hot = [key for key, count in candidates if 2 * count * partitions >= total]
+        return cls([*on, _SALT], F.when(code.isin(hot), partitions).otherwise(1))
 
     def split(self, rows: DataFrame) -> DataFrame:
-        """Salt each row by its content, so that a retried task sends it to the same place."""
-        return rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), self._ways_of_key()))
+        """Salt each row by its content and its partition, neither of which a retry changes."""
+        lot = F.hash(F.spark_partition_id(), *rows.columns)
+        return rows.withColumn(_SALT, F.pmod(lot, self.ways))
 
     def copy(self, table: DataFrame) -> DataFrame:
         """Repeat each row once for every salt that its key can have."""
-        return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._ways_of_key() - 1)))
-
-    def _ways_of_key(self) -> Column:
-        return F.when(F.xxhash64(*self.on).isin(list(self.hot_hashes)), self.ways).otherwise(1)
+        return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self.ways - 1)))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -32,6 +32,12 @@ class Sized:
         rows = reduce(DataFrame.unionByName, [part.rows for part in parts])
         return cls(rows, sum(part.size for part in parts))
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows are within ``BROADCAST_SETTING`` and may be sent to every executor."""
+        limit = self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        return self.size <= int(limit)
+
     def where(self, condition: Column | str) -> "Sized":
         return Sized(self.rows.where(condition), self.size)
 
@@ -40,11 +46,6 @@ class Sized:
         return Sized(self.rows.select(*columns.values()).toDF(*columns), self.size)
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that the library sends to every executor."""
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-
-
 def total_bytes(rows: DataFrame) -> Column:
     """An aggregate that gives the uncompressed size of ``rows``."""
     size = F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1)).cast("long")
@@ -54,11 +55,18 @@ def total_bytes(rows: DataFrame) -> Column:
     return F.coalesce(F.sum(size), F.lit(0))
 
 
+def split_count(rows: DataFrame) -> int:
+    """The number of tasks that read a scan or a batch of a stream. No row is read for this."""
+    return rows.rdd.getNumPartitions()
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out an input of fewer splits than there are cores, ahead of costly work on each row.
+    """Deal out an input that would leave half the cores idle, ahead of costly work on each row.
 
     Any large input has enough splits and is returned as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    splits = rows.rdd.getNumPartitions()
-    return rows.repartition(min(cores, splits * _TASKS_PER_SPLIT)) if 0 < splits < cores else rows
+    splits = split_count(rows)
+    if 0 < 2 * splits <= cores:
+        return rows.repartition(min(cores, splits * _TASKS_PER_SPLIT))
+    return rows

@@ -15,5 +15,5 @@ def build_session(
     name: str = "tidings", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, that of ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName(name).config(map=DEFAULT_SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

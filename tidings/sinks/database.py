@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from tidings.schemas import LONG, STRING, struct
 from tidings.sinks.target import Load, declared_columns, no_rows
 
+STAGING_ATTEMPTS = 4
+
 _LOADS = struct(load_name=STRING, load_number=LONG)
 _CREDENTIALS = ("user", "password")
 
@@ -59,14 +61,12 @@ class DatabaseTable:
     def _publish(self, rows: DataFrame, load: Load | None, keep_old: bool) -> bool:
         if load and self._has(load):
             return False
-        expected = self._stage(rows)
+        self._stage(rows)
         with self._transaction() as database:
-            columns = ", ".join(map(database.quote, self.schema.names))
+            names = ", ".join(map(database.quote, self.schema.names))
             if not keep_old:
                 database.change(f"DELETE FROM {self.name}")
-            copy = f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {self._staged}"
-            if (copied := database.change(copy)) != expected:
-                raise RuntimeError(f"a retried task staged rows twice: {copied} for {expected}")
+            database.change(f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {self._staged}")
             if load:
                 same_name = f"{database.quote('load_name')} = ?"
                 database.change(f"DELETE FROM {self._loads} WHERE {same_name}", load.name)
@@ -76,16 +76,22 @@ class DatabaseTable:
     def _has(self, load: Load) -> bool:
         with self._transaction() as database:
             name, number = map(database.quote, _LOADS.names)
-            applied = f"SELECT 1 FROM {self._loads} WHERE {name} = ? AND {number} >= ?"
-            return database.finds(applied, *load)
+            return database.count(f"{self._loads} WHERE {name} = ? AND {number} >= ?", *load) > 0
+
+    def _stage(self, rows: DataFrame) -> None:
+        """Fill the staging table, and do so again if it has more rows than Spark has counted.
 
-    def _stage(self, rows: DataFrame) -> int:
-        """Write the rows to the staging table and return how many there should be."""
-        observation = Observation()
+        That happens when an executor is lost between committing its rows and reporting so.
+        """
         staged = rows.select(*declared_columns(self.schema))
-        counted = staged.observe(observation, F.count("*").alias("rows"))
-        self._writer(counted, self._staged).mode("overwrite").save()
-        return observation.get["rows"]
+        for _ in range(STAGING_ATTEMPTS):
+            observation = Observation()
+            counted = staged.observe(observation, F.count("*").alias("rows"))
+            self._writer(counted, self._staged).mode("overwrite").save()
+            with self._transaction() as database:
+                if database.count(self._staged) == observation.get["rows"]:
+                    return
+        raise RuntimeError(f"retried tasks keep writing rows to {self._staged} twice")
 
     def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
         return rows.write.format("jdbc").options(**self._options, dbtable=table)
@@ -121,8 +127,10 @@ class _Statements:
     def change(self, sql: str, *values: object) -> int:
         return self._prepare(sql, values).executeLargeUpdate()
 
-    def finds(self, sql: str, *values: object) -> bool:
-        return self._prepare(sql, values).executeQuery().next()
+    def count(self, rows: str, *values: object) -> int:
+        result = self._prepare(f"SELECT COUNT(*) FROM {rows}", values).executeQuery()
+        result.next()
+        return result.getLong(1)
 
     def _prepare(self, sql: str, values: tuple) -> JavaObject:
         statement = self._connection.prepareStatement(sql)

@@ -13,7 +13,7 @@ from dataclasses import asdict, dataclass, field
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -170,10 +170,23 @@ class KeyedTable(Table):
     ):
         super().__init__(spark, path, schema, **upkeep)
         self.key = list(key)
-
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The rows as of now, or those that agree with a row of ``among`` in its key columns."""
-        rows = self._rows_of(self._current().folders, among)
+        self._stored_schema = StructType([*schema, *struct(_version=LONG, _removed=BOOLEAN)])
+
+    def read(self, among: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The rows as of now, or those that agree with a row of ``among`` in its key columns.
+
+        ``where`` is tested on the files themselves, so that those without such rows are skipped. It
+        must be a condition that stays true through all later upserts of a key once it is true.
+        """
+        folders = self._current().folders
+        writes = self._scan(folders, self._stored_schema)
+        if where is not None:
+            writes = writes.where(where | F.col("_removed"))
+        if among is not None and folders:
+            wanted = F.struct(*among.columns).alias("_wanted")
+            keys = among.select(wanted).distinct()
+            writes = lookup(writes.select("*", wanted), keys, ["_wanted"], "left_semi")
+        rows = self._latest(writes) if len(folders) > 1 else writes
         return rows.where(~F.col("_removed")).select(*self.schema.names)
 
     def upsert(
@@ -185,17 +198,13 @@ class KeyedTable(Table):
             rows = rows.unionByName(removals, allowMissingColumns=True)
         return self.append(rows, load)
 
-    def _rows_of(self, folders: Sequence[str], among: DataFrame | None = None) -> DataFrame:
-        stored_schema = StructType([*self.schema, *struct(_version=LONG, _removed=BOOLEAN)])
-        rows = self._scan(folders, stored_schema)
-        if among is not None and folders:
-            wanted = F.struct(*among.columns).alias("_wanted")
-            keys = among.select(wanted).distinct()
-            rows = lookup(rows.select("*", wanted), keys, ["_wanted"], "left_semi")
-        if len(folders) <= 1:
-            return rows
+    def _rows_of(self, folders: Sequence[str]) -> DataFrame:
+        return self._latest(self._scan(folders, self._stored_schema))
+
+    def _latest(self, writes: DataFrame) -> DataFrame:
         values = [name for name in (*self.schema.names, "_removed") if name not in self.key]
-        return rows.groupBy(*self.key).agg(*[F.max_by(name, "_version").alias(name) for name in values])
+        latest = [F.max_by(name, "_version").alias(name) for name in values]
+        return writes.groupBy(*self.key).agg(*latest)
 
     def _as_stored(self, rows: DataFrame, version: int) -> DataFrame:
         removed = F.col("_removed").eqNullSafe(True) if "_removed" in rows.columns else F.lit(False)

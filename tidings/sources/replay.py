@@ -1,43 +1,62 @@
-"""Playing a stored capture to a stream in the order in which it once arrived."""
+"""Playing a stored capture of lines to a stream as it once arrived.
 
+The files of a table are in no order, so a job to which arrival matters cannot stream them in place.
+"""
+
+import math
 from collections.abc import Iterator
-from datetime import UTC, datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.scaling.scratch import scratch_folder
-from tidings.sources.streams import Source
-
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-_ALL_FILES = str(2**31 - 1)
+from tidings.scaling.sizes import split_count
+from tidings.sources.streams import TASKS_PER_CORE_AND_BATCH, Source
 
 
 class Replay:
-    """Releases the rows of a capture, by ``received_at``, into a folder that a stream watches.
+    """A capture, written once in numbered parts that are released one by one to ``source``.
 
-    The files of a table are in no order, so a job to which arrival order matters cannot stream them
-    in place. A stream that runs after each release gets that release as one batch.
+    Iterating releases the next part. A stream that runs in between sees just the parts so far, and
+    takes ``batches`` batches for them in all.
     """
 
-    def __init__(self, capture: DataFrame):
-        self._pending = capture
-        folder = scratch_folder(capture.sparkSession, "replay").path
-        self.source = Source(folder, "parquet", {"maxFilesPerTrigger": _ALL_FILES})
-
-    def release(self, before: datetime | None = None) -> None:
-        """Release the pending rows received before a time, or all of them."""
-        is_due = F.lit(True) if before is None else F.col("received_at") < F.lit(before)
-        self._pending.where(is_due).write.mode("append").parquet(self.source.path)
-        self._pending = self._pending.where(~is_due)
-
-    def in_batches(self, batches: int) -> Iterator[Source]:
-        """Release everything in about even batches, yielding the source after each."""
-        fractions = [batch / batches for batch in range(1, batches)]
-        arrivals = self._pending.select(F.unix_micros("received_at").alias("micros"))
-        cuts = arrivals.approxQuantile("micros", fractions, 0.01 / batches) if fractions else []
-        for cut in sorted(set(cuts)):
-            self.release(_EPOCH + timedelta(microseconds=cut))
+    def __init__(self, capture: DataFrame, part: Column, parts: int):
+        self._parts = parts
+        self._files_per_batch = _files_per_batch(capture)
+        self._folder = scratch_folder(capture.sparkSession, "replay")
+        capture.withColumn("part", part).write.partitionBy("part").parquet(self._folder.path)
+        self._released = self._folder.child("released")
+        self._released.create()
+        options = {"maxFilesPerTrigger": str(self._files_per_batch), "recursiveFileLookup": "true"}
+        self.source = Source(self._released.path, "parquet", options)
+        self.batches = 0
+
+    @classmethod
+    def in_arrival_order(cls, capture: DataFrame, min_parts: int) -> "Replay":
+        """Parts of even size, and as many as it takes for each to fit in one batch."""
+        cores = capture.sparkSession.sparkContext.defaultParallelism
+        splits = split_count(capture)
+        parts = max(min_parts, math.ceil(splits / _files_per_batch(capture)))
+        files_per_part = max(cores, math.ceil(splits / parts))
+        in_order = capture.repartitionByRange(parts * files_per_part, "received_at", "line_id")
+        return cls(in_order, F.floor(F.spark_partition_id() / files_per_part), parts)
+
+    @classmethod
+    def split_at(cls, capture: DataFrame, time: datetime) -> "Replay":
+        """Two parts: the lines that were received before a time, and the rest."""
+        return cls(capture, (F.col("received_at") >= F.lit(time)).cast("int"), 2)
+
+    def __iter__(self) -> Iterator[Source]:
+        written = set(self._folder.names())
+        for number in range(self._parts):
+            if f"part={number}" in written:
+                part = self._released.child(str(number))
+                self._folder.move(f"part={number}", part)
+                self.batches += math.ceil(len(part.names()) / self._files_per_batch)
             yield self.source
-        self.release()
-        yield self.source
+
+
+def _files_per_batch(capture: DataFrame) -> int:
+    return capture.sparkSession.sparkContext.defaultParallelism * TASKS_PER_CORE_AND_BATCH

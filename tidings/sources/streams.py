@@ -13,7 +13,9 @@ from tidings import schemas
 RELAY_OUTPUT = schemas.struct(value=schemas.STRING, outcome=schemas.STRING)
 FORWARDED, REJECTED = "forwarded", "rejected"
 
-_BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
+TASKS_PER_CORE_AND_BATCH = 4
+
+_BYTES_PER_TASK = 128 * 1024 * 1024
 _BATCH_LIMITS = {"maxfilespertrigger", "maxbytespertrigger"}
 _OFFSET_BITS = 48
 
@@ -51,8 +53,8 @@ class Source:
         """Unless told otherwise, cut a backlog into batches of a few tasks for each core."""
         reader = spark.readStream.format(file_format).schema(schema).options(**self.options)
         if not _BATCH_LIMITS & {option.lower() for option in self.options}:
-            cores = spark.sparkContext.defaultParallelism
-            reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
+            tasks = spark.sparkContext.defaultParallelism * TASKS_PER_CORE_AND_BATCH
+            reader = reader.option("maxBytesPerTrigger", tasks * _BYTES_PER_TASK)
         return reader.load(self.path)
 
 

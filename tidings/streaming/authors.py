@@ -3,8 +3,10 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidings.functions.times import shifted
 from tidings.operators import authors
 from tidings.operators.scoring import Scorer, score_all
 from tidings.scaling.scratch import cached
@@ -13,7 +15,7 @@ from tidings.sinks.tables import KeyedTable
 from tidings.sinks.target import Load
 from tidings.sources.streams import Source
 from tidings.streaming.deduplication import rows_and_new_keys, with_key_verdicts
-from tidings.streaming.runtime import computed_first, start_batches
+from tidings.streaming.runtime import computed_first, earliest, start_batches
 
 
 def profiles_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -60,7 +62,8 @@ def start_sessions(
         posts, new_ids = rows_and_new_keys(batch, "post_id")
         singles = authors.single_posts(score_all(posts, scorer))
         with cached(singles.join(new_ids, "post_id", "left_semi")) as new_posts:
-            stored = table.read(among=new_posts.select("author_id"))
+            in_reach = F.col("last_at") >= shifted(earliest(new_posts, "first_at"), -gap)
+            stored = table.read(among=new_posts.select("author_id"), where=in_reach)
             changed, absorbed = authors.extend_sessions(stored, new_posts, gap)
             table.upsert(changed, load, remove=absorbed)
 

@@ -22,8 +22,9 @@ UNIQUE_MESSAGES = struct(line_id=LONG, message_id=STRING, text=STRING, created_a
 def with_key_verdicts(stream: DataFrame, key: str) -> DataFrame:
     """The stream, plus a row for each non-null key of a batch that says whether it is new.
 
-    Run it in update mode and part the two kinds of rows with ``rows_and_new_keys``. In a stream, the
-    current time is that of the batch, also when it is replayed; a key is new if it has only one.
+    Run it in update mode and part the two kinds of rows with ``rows_and_new_keys``. In a stream,
+    the current time is that of the batch, also when it is replayed. A key is new if it has been
+    seen at only one such time.
     """
     verdicts = (
         stream.where(F.col(key).isNotNull())
@@ -36,7 +37,8 @@ def with_key_verdicts(stream: DataFrame, key: str) -> DataFrame:
 
 def rows_and_new_keys(batch: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """A batch of ``with_key_verdicts`` as its own rows and the keys that no earlier batch had."""
-    return batch.where(F.col("_is_new").isNull()).drop("_is_new"), batch.where("_is_new").select(key)
+    rows = batch.where(F.col("_is_new").isNull()).drop("_is_new")
+    return rows, batch.where("_is_new").select(key)
 
 
 def start_unique_messages(
@@ -59,4 +61,5 @@ def start_unique_messages(
         table.append(firsts.union(without_id), load)
 
     decoded = envelopes.decode(feed.lines(spark)).select("received_at", *columns)
-    return start_batches(with_key_verdicts(decoded, "message_id"), store_batch, progress, once, "update")
+    judged = with_key_verdicts(decoded, "message_id")
+    return start_batches(judged, store_batch, progress, once, "update")

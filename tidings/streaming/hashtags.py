@@ -17,7 +17,7 @@ from tidings.schemas import HASHTAG_COUNTS, INT, LONG, STRING, TIMESTAMP, struct
 from tidings.sinks.tables import KeyedTable, Table, open_target
 from tidings.sinks.target import Load, Target
 from tidings.sources.streams import Source
-from tidings.streaming.runtime import start_batches
+from tidings.streaming.runtime import earliest, start_batches
 
 SLIDING_LEADERS = struct(window_start=TIMESTAMP, rank=INT, hashtag=STRING, count=LONG)
 HEAVY_HASHTAGS = struct(hashtag=STRING, estimate=LONG, total=LONG)
@@ -50,18 +50,20 @@ def start_bounded_counting(
     path: str,
     progress: str,
     once: bool = False,
-    lateness: timedelta = timedelta(minutes=10),
+    lateness: timedelta | None = timedelta(minutes=10),
 ) -> StreamingQuery:
     """Upsert the changed minutes into a ``counts_table``, and forget those that are over.
 
     A minute is over once messages from ``lateness`` after its end have been seen; lines that still
-    arrive for it are dropped. Lines must therefore come in about the order of their arrival.
+    arrive for it are dropped. Lines must therefore come in about the order of their arrival. With
+    a ``lateness`` of none, no minute is ever over: writes stay small, but the state keeps growing.
     """
     table = counts_table(spark, path)
     table.create()
-    delay = f"{micros(lateness)} microseconds"
     messages = wire.decode(source.lines(spark)).select("text", "created_at")
-    counts = hashtag_counts.count_by_minute(messages.withWatermark("created_at", delay))
+    if lateness is not None:
+        messages = messages.withWatermark("created_at", f"{micros(lateness)} microseconds")
+    counts = hashtag_counts.count_by_minute(messages)
     return start_batches(counts, table.upsert, progress, once, "update")
 
 
@@ -94,7 +96,8 @@ def start_sliding_leaders(
         return stepped.withColumn(to, shifted(column, direction * MINUTE, F.col("step")))
 
     def in_windows(counts: DataFrame) -> DataFrame:
-        return spread(counts.withColumn("minute", window_time("window")), "minute", "window_start", -1)
+        by_minute = counts.withColumn("minute", window_time("window"))
+        return spread(by_minute, "minute", "window_start", -1)
 
     def store_batch(lines: DataFrame, load: Load) -> None:
         if table.has(load):
@@ -105,7 +108,8 @@ def start_sliding_leaders(
             history.append(counts, load)
             covered = spread(windows, "window_start", "minute", 1).select("minute").distinct()
             labels = covered.select(window_label("minute").alias("window"))
-            nearby = lookup(history.read(), labels, ["window"], "left_semi")
+            in_reach = F.col("window") >= window_label(earliest(windows, "window_start"))
+            nearby = lookup(history.read().where(in_reach), labels, ["window"], "left_semi")
             totals = (
                 lookup(in_windows(nearby), windows, ["window_start"], "left_semi")
                 .groupBy("window_start", "hashtag")

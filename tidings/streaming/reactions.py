@@ -10,18 +10,18 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from tidings.operators.conversations import EARLY_REACTIONS, early_reactions, is_reaction
+from tidings.operators.conversations import EARLY_REACTIONS, early_reactions
+from tidings.operators.posts import is_reaction
 from tidings.scaling.joins import lookup
-from tidings.schemas import POSTS
+from tidings.schemas import LONG, POSTS, STRING, TIMESTAMP, struct
 from tidings.sinks.tables import Table, open_target
 from tidings.sinks.target import Load, Target
 from tidings.sources.streams import Source
-from tidings.streaming.runtime import computed_first, start_batches
+from tidings.streaming.runtime import computed_first, earliest, start_batches
 
 _FACTS = ("author_id", "created_at", "ref_type", "ref_post_id")
-_WAITING = StructType([POSTS[name] for name in ("post_id", "created_at", "ref_type", "ref_post_id")])
+_WAITING = struct(post_id=LONG, created_at=TIMESTAMP, ref_type=STRING, ref_post_id=LONG)
 
 
 def start_early_reactions(
@@ -41,7 +41,8 @@ def start_early_reactions(
         new = mentioned.where("is_new")
         is_seen = F.col("created_at").isNotNull()
         at_once = early_reactions(new, mentioned.where(is_seen), within)
-        table.append(at_once.union(early_reactions(waiting.read(), new, within)), load)
+        in_reach = waiting.read().where(F.col("created_at") >= earliest(new, "created_at"))
+        table.append(at_once.union(early_reactions(in_reach, new, within)), load)
         unseen = mentioned.where(~is_seen).select(F.col("post_id").alias("ref_post_id"))
         waiting.append(lookup(new.where(is_reaction()), unseen, ["ref_post_id"], "left_semi"), load)
 
@@ -50,7 +51,7 @@ def start_early_reactions(
 
 
 def _mentioned_posts(posts: DataFrame) -> DataFrame:
-    """In update mode: what is known of each post that a batch holds or refers to, and if it is new."""
+    """In update mode: the facts of each post that a batch holds or refers to, and if it is new."""
     dated = posts.where(F.col("created_at").isNotNull())
     arrived = dated.select("post_id", *_FACTS, F.current_timestamp().alias("batch_time"))
     referred_to = dated.where(is_reaction()).select(F.col("ref_post_id").alias("post_id"))

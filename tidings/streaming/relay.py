@@ -46,9 +46,10 @@ def start_relay(
     is_good = F.col("reason").isNull()
     record = format_object("envelope.data.text", "envelope.data.created_at")
     counter = _RunningCounts(spark, report)
+    counts = F.count_if(is_good).alias(FORWARDED), F.count("reason").alias(REJECTED)
     lines = (
         envelopes.parse(feed.lines(spark))
-        .observe(counter.name, F.count_if(is_good).alias(FORWARDED), F.count("reason").alias(REJECTED))
+        .observe(counter.name, *counts)
         .select(
             F.when(is_good, record).otherwise(format_object(*QUARANTINE.names)).alias("value"),
             F.when(is_good, FORWARDED).otherwise(REJECTED).alias("outcome"),
@@ -79,8 +80,8 @@ def read_rejected(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read(spark: SparkSession, folder: str, outcome: str, schema: StructType) -> DataFrame:
-    lines = spark.read.schema(RELAY_OUTPUT).text(folder).where(F.col("outcome") == outcome)
-    return lines.select(F.from_json("value", schema).alias("record")).select("record.*")
+    records = spark.read.schema(StructType([*schema, RELAY_OUTPUT["outcome"]])).json(folder)
+    return records.where(F.col("outcome") == outcome).drop("outcome")
 
 
 class _RunningCounts(StreamingQueryListener):

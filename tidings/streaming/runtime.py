@@ -3,7 +3,8 @@
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidings.scaling.scratch import cached
@@ -11,7 +12,7 @@ from tidings.sinks.target import Load
 
 TRIGGER_INTERVAL = "10 seconds"
 
-# State that never expires outgrows the heap, so it is kept on disk unless the session says otherwise.
+# State that never expires outgrows the heap, so it goes to disk unless the session says otherwise.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,7 +25,7 @@ _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 _POLL_SECONDS = 0.2
 
 StoreBatch = Callable[[DataFrame, Load], bool | None]
-"""Stores one batch. It returns false if it has skipped the batch as a replay without reading it."""
+"""Stores one batch. It returns false if it has skipped the batch, unread, as a replay."""
 
 
 def start_batches(
@@ -53,6 +54,12 @@ def computed_first(store_batch: StoreBatch) -> StoreBatch:
     return store_computed
 
 
+def earliest(batch: DataFrame, time: Column | str) -> Column:
+    """A batch's earliest time as a constant, by which a scan can skip the files of older rows."""
+    micros = batch.agg(F.min(F.unix_micros(time))).first()[0]
+    return F.timestamp_micros(F.lit(micros).cast("long"))
+
+
 def start_writer(
     spark: SparkSession, writer: DataStreamWriter, progress: str, once: bool
 ) -> StreamingQuery:

@@ -42,7 +42,12 @@ def start_scoring(
 
 
 def start_timeline(
-    spark: SparkSession, source: Source, path: str, progress: str, scorer: Scorer, once: bool = False
+    spark: SparkSession,
+    source: Source,
+    path: str,
+    progress: str,
+    scorer: Scorer,
+    once: bool = False,
 ) -> StreamingQuery:
     """Keep the messages per minute and sentiment current, so that dashboards need not count them.
 
