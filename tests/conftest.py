@@ -3,12 +3,11 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import LEXICON, MODIFIERS, frame, settings
+from tests.support import LEXICON, MODIFIERS, NO_BROADCASTS, frame, settings
 from tidings import schemas
 from tidings.operators.scoring import LexiconScorer
 from tidings.operators.word_lists import WordLists
 from tidings.scaling.scratch import CHECKPOINT_SETTING
-from tidings.scaling.sizes import BROADCAST_SETTING
 from tidings.session import build_session
 
 
@@ -49,8 +48,15 @@ def scorer(word_tables):
     return LexiconScorer(WordLists(*word_tables))
 
 
+@pytest.fixture(params=[{}, NO_BROADCASTS], ids=["broadcast", "shuffled"])
+def both_join_ways(spark, request):
+    """Runs a test as it is, and again with the joins that large tables get."""
+    with settings(spark, request.param):
+        yield
+
+
 @pytest.fixture
-def no_broadcasts(spark):
-    """Makes every join take the way that it takes when both its sides are large."""
-    with settings(spark, {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def few_partitions(spark):
+    """Every partition of a stream's state is saved in every batch, however few rows it has."""
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield

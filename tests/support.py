@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -13,10 +14,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidings import schemas
+from tidings.scaling.sizes import BROADCAST_SETTING
 from tidings.sources.dataset import TABLE_SCHEMAS
 from tidings.sources.streams import Source
 
 START = datetime(2022, 12, 24, 12, tzinfo=UTC)
+NO_BROADCASTS = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 LEXICON = {
     "love": 3.2,
@@ -93,6 +96,13 @@ def frame(spark, schema, rows):
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def evaluate(spark, expression_of, values, data_type="string"):
+    """What an expression of one column gives for each of the values."""
+    rows = frame(spark, f"place long, value {data_type}", enumerate(values))
+    results = rows.select("place", expression_of(rows["value"]).alias("result"))
+    return [result for _, result in rows_of(results)]
+
+
 def lines(spark, payloads):
     return frame(spark, schemas.LINES, numbered(payloads))
 
@@ -109,7 +119,7 @@ def write_dataset(folder, **tables):
 
 
 class Inbox:
-    """A folder into which a test drops files; a stream takes each file as one batch."""
+    """A folder into which a test drops files; a stream takes each file as one batch, in order."""
 
     def __init__(self, folder, schema=schemas.LINES):
         self._folder, self._schema, self._rows = Path(folder), schema, 0
@@ -119,6 +129,7 @@ class Inbox:
     def add(self, rows):
         hidden = self._folder / ".draft"
         pq.write_table(arrow_table(self._schema, rows), hidden)
+        os.utime(hidden, (at(seconds=self._rows).timestamp(),) * 2)
         hidden.rename(self._folder / f"{self._rows:06d}.parquet")
         self._rows += len(rows)
 
@@ -179,9 +190,8 @@ def run_sql(data_dir, sql):
         return pa.table(database.sql(sql))
 
 
-def assert_same_table(result, expected):
+def assert_same_table(actual, expected):
     """The same columns, types and rows in any order; floats may differ in their last digits."""
-    actual = result.toArrow()
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert actual.num_rows == expected.num_rows

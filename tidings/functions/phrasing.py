@@ -33,6 +33,7 @@ NEVER_SO_FACTOR = 1.25
 # Where an idiom may lie, as first and last offset from the word. The first span with one wins.
 _IDIOM_SPANS = ((0, 2), (0, 1), (-1, 0), (-2, 0), (-2, -1), (-3, -1), (-3, -2))
 _MODIFIER_SPANS = ((-3, -2), (-2, -1))
+_PHRASE_WORDS = sorted(set(" ".join([*IDIOMS, *TWO_WORD_MODIFIERS]).split()))
 _REACH = max(BOOSTER_DAMPING)
 
 
@@ -104,7 +105,9 @@ def _with_phrases(word: Word, value: Column) -> Column:
 
     idioms = [listed(IDIOMS, *span) for span in _IDIOM_SPANS]
     step = F.coalesce(*[listed(TWO_WORD_MODIFIERS, *span) for span in _MODIFIER_SPANS], F.lit(0.0))
-    in_reach = _can_modify(word.at(-_REACH))
+    # Every span covers the word itself or the second before it, which rules most words out cheaply.
+    in_phrase = word.is_one_of(*_PHRASE_WORDS) | word.at(-2).is_one_of(*_PHRASE_WORDS)
+    in_reach = in_phrase & _can_modify(word.at(-_REACH))
     return bind(
         value, lambda so_far: F.when(in_reach, F.coalesce(*idioms, so_far) + step).otherwise(so_far)
     )

@@ -45,7 +45,7 @@ def remove_replays(table: Target) -> DataFrame:
     messages = rows.groupBy(*[name for name in rows.columns if name != "row_id"]).agg(
         F.min("row_id").alias("row_id"), F.count("*").alias("copies")
     )
-    kept = store(messages, "kept").rows
+    kept = store(messages.select(*rows.columns, "copies"), "kept").rows
     table.replace(kept)
     return kept
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ STATE_SETTINGS = {
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 _POLL_SECONDS = 0.2
+_settings_lock = Lock()
 
 StoreBatch = Callable[[DataFrame, Load], bool | None]
 """Stores one batch. It returns false if it has skipped the batch, unread, as a replay."""
@@ -72,14 +74,15 @@ def start_writer(
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they can be taken back at once."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
+    with _settings_lock:
+        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, STATE_SETTINGS[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 class StreamGroup:
