@@ -1,4 +1,5 @@
 import json
+import random
 
 from tests.support import START, lines, rows_of
 from tidings.operators import envelopes
@@ -87,3 +88,62 @@ def test_details_come_from_the_first_matching_entry_of_the_same_line(spark):
         (2, None, None, None, None, None, None),
         (3, "1", None, None, "p", None, None),
     ]
+
+
+def mangled(value, chance):
+    """A made-up corruption of a JSON value: members go missing or take a value of another kind."""
+    if chance.random() < 0.08:
+        return chance.choice([None, "", "é\n", 7, 1.5, True, [], {}, ["x"], [[]], {"text": "inner"}])
+    if isinstance(value, list):
+        return [mangled(entry, chance) for entry in value]
+    if isinstance(value, dict):
+        keys = [key for key in chance.sample(list(value), len(value)) if chance.random() > 0.05]
+        return {key: mangled(value[key], chance) for key in keys}
+    return value
+
+
+def member(value, *keys):
+    for key in keys:
+        value = value.get(key) if isinstance(value, dict) else None
+    return value
+
+
+def text_at(value, *keys):
+    found = member(value, *keys)
+    is_text = found is None or isinstance(found, str)
+    return found if is_text else json.dumps(found, separators=(",", ":"))
+
+
+def entries_at(value, *keys):
+    found = member(value, *keys)
+    return found if isinstance(found, list) else []
+
+
+def test_mangled_envelopes_are_read_as_plain_python_reads_them(spark):
+    details = {"id": "9", "author_id": "1", "geo": {"place_id": "p"}}
+    intact = {
+        "data": {**MESSAGE, **details, "referenced_tweets": [{"type": "quoted", "id": "2"}] * 2},
+        "includes": {"users": [{"id": "1", "url": "first"}, {"id": "1", "url": "second"}]},
+        "matching_rules": [{"tag": "a"}, {"tag": "b"}],
+    }
+    chance = random.Random(11)
+    records = [mangled(intact, chance) for _ in range(3000)]
+    decoded, expanded = [], []
+    for line_id, record in enumerate(records, 1):
+        data = member(record, "data")
+        if not isinstance(data, dict) or not data.keys() >= MESSAGE.keys():
+            continue
+        texts = text_at(data, "id"), text_at(data, "text"), text_at(data, "geo", "place_id")
+        ref_ids = [text_at(entry, "id") for entry in entries_at(data, "referenced_tweets")]
+        tags = [text_at(entry, "tag") for entry in entries_at(record, "matching_rules")]
+        decoded.append((line_id, *texts, ref_ids, tags))
+        author = text_at(data, "author_id")
+        users = entries_at(record, "includes", "users") if author is not None else []
+        urls = [text_at(user, "url") for user in users if text_at(user, "id") == author]
+        expanded.append((line_id, next(iter(urls), None)))
+
+    table, columns = feed(spark, *records), ("line_id", "message_id", "text")
+    assert rows_of(envelopes.decode(table), *columns, "place_id", "ref_ids", "rule_tags") == decoded
+    assert rows_of(envelopes.identify(table), *columns) == [row[:3] for row in decoded]
+    assert rows_of(envelopes.expand(table), "line_id", "url") == expanded
+    assert envelopes.rejected(table).count() == len(records) - len(decoded)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import START, at, frame, rows_of
 from tidings.folders import Folder
+from tidings.scaling.sizes import Sized
 from tidings.schemas import LONG, STRING, TIMESTAMP, struct
 from tidings.sinks.tables import DailyTable, KeyedTable, Table
 from tidings.sinks.target import Load
@@ -81,11 +82,12 @@ def test_a_published_file_is_never_overwritten(spark, tmp_path):
 def test_upserts_replace_and_remove_by_key(spark, rows, tmp_path, merge_every):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], merge_every=merge_every)
     table.replace(rows(("kept", 1), ("nulled", 1), ("gone", 9), ("back", 1), (None, 1)))
-    table.upsert(rows(("nulled", None), (None, 2)), remove=rows(("gone", 0), ("back", 0)))
+    changes = rows(("nulled", None), (None, 2), ("gone", 0), ("back", 0))
+    table.upsert(changes, remove_if=F.col("value") == 0)
     table.upsert(rows(("back", 3)))
 
     assert rows_of(table.read()) == [(None, 2), ("back", 3), ("kept", 1), ("nulled", None)]
-    wanted = rows((None, 0), (None, 0), ("gone", 0), ("kept", 0)).select("key")
+    wanted = Sized.measure(rows((None, 0), (None, 0), ("gone", 0), ("kept", 0))).select("key")
     assert rows_of(table.read(among=wanted)) == [(None, 2), ("kept", 1)]
     assert rows_of(table.read(where=F.col("value") >= 2)) == [(None, 2), ("back", 3)]
 

@@ -5,10 +5,10 @@ good for a post as its most confident rule among the post's words. So the best t
 always among the best three of one of its words, and keeping only those per word loses nothing.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidings.functions.text import clean_text, hashtags, tokens
+from tidings.functions.text import HASHTAG, clean_text, hashtags, tokens
 from tidings.operators.posts import once_per_post
 from tidings.scaling.joins import lookup
 from tidings.scaling.ordering import top_per_group
@@ -18,40 +18,47 @@ SUGGESTIONS = 3
 # Imagined further posts of each word without the hashtag, which keep rare words modest.
 SMOOTHING_POSTS = 10
 
-# A word of every post, whose rules suggest the most used hashtags when nothing else does.
-_ANY_WORD = ""
+# Stands for a word and for a hashtag of every post. As a word, its rules suggest the most used
+# hashtags when nothing else does. As a hashtag, it counts the posts of each word.
+_ANY = ""
 
 
 def learn(posts: DataFrame, limit: int = SUGGESTIONS) -> DataFrame:
     """The ``limit`` most confident rules of each word: ``word``, ``hashtag`` and ``confidence``."""
-    tags = F.array_distinct(hashtags("text"))
-    with_tags = posts.where(F.size(tags) > 0)
-    tagged = once_per_post(with_tags, _words().alias("words"), tags.alias("tags"))
-    uses = store(tagged, "tagged-words").rows.withColumn("word", F.explode("words"))
-    pairs = uses.withColumn("hashtag", F.explode("tags")).groupBy("word", "hashtag").count()
-    recurring = pairs.where((F.col("count") > 1) | (F.col("word") == _ANY_WORD))
-    confidence = F.col("count") / (F.col("posts") + SMOOTHING_POSTS)
+    tags = F.array_union(hashtags("text"), F.array(F.lit(_ANY)))
+    recurring = (
+        _word_uses(posts.where(F.col("text").rlike(HASHTAG)), tags.alias("tags"))
+        .withColumn("hashtag", F.explode_outer("tags"))
+        .groupBy("word", "hashtag")
+        .count()
+        .where((F.col("count") > 1) | (F.col("word") == _ANY))
+    )
+    posts_of_word = F.max("count").over(Window.partitionBy("word"))
     return (
-        top_per_group(recurring, ["word"], [F.desc("count"), "hashtag"], limit)
-        .join(uses.groupBy("word").agg(F.count("*").alias("posts")), "word")
-        .select("word", "hashtag", confidence.alias("confidence"))
+        top_per_group(recurring, ["word"], [F.desc("count"), "hashtag"], limit + 1)
+        .withColumn("confidence", F.col("count") / (posts_of_word + SMOOTHING_POSTS))
+        .where(F.col("hashtag") != _ANY)
+        .select("word", "hashtag", "confidence")
     )
 
 
 def suggest(posts: DataFrame, rules: DataFrame, limit: int = SUGGESTIONS) -> DataFrame:
     """``limit`` different hashtags for each post with a text, by ``rank``, from its words alone."""
-    with_text = once_per_post(posts.where(F.col("text").isNotNull()), _words().alias("words"))
-    words = with_text.select("post_id", F.explode_outer("words").alias("word"))
     candidate = F.struct((-F.col("confidence")).alias("doubt"), "hashtag")
     best_first = F.array_distinct(F.sort_array(F.collect_list(candidate))["hashtag"])
+    # Grouped by the same columns as when its copies were dropped, a post needs no second shuffle.
     return (
-        lookup(words, store(rules, "rules"), ["word"])
-        .groupBy("post_id")
+        lookup(_word_uses(posts), store(rules, "rules"), ["word"])
+        .groupBy("post_id", "cleaned_text")
         .agg(F.slice(best_first, 1, limit).alias("best"))
         .select("post_id", F.posexplode("best").alias("rank", "hashtag"))
         .withColumn("rank", F.col("rank") + 1)
     )
 
 
-def _words() -> Column:
-    return F.array_union(tokens(clean_text("text")), F.array(F.lit(_ANY_WORD)))
+def _word_uses(posts: DataFrame, *carried: Column) -> DataFrame:
+    """A row for each distinct post with a text and each distinct ``word`` of it."""
+    with_text = posts.where(F.col("text").isNotNull())
+    distinct = once_per_post(with_text, clean_text("text").alias("cleaned_text"), *carried)
+    words = F.array_union(tokens("cleaned_text"), F.array(F.lit(_ANY)))
+    return distinct.withColumn("word", F.explode(words))

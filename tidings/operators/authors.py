@@ -67,42 +67,51 @@ def enrich(posts: DataFrame, sightings: DataFrame, places: DataFrame) -> DataFra
     return lookup(described, countries, ["place_id"], "left").drop("place_id")
 
 
-def single_posts(scored: DataFrame) -> DataFrame:
-    """Each post with an author and a time, once, as a session of its own with its ``post_id``."""
-    return once_per_post(
-        scored.dropna(subset=["author_id", "created_at"]),
-        "author_id",
-        F.col("created_at").alias("first_at"),
-        F.col("created_at").alias("last_at"),
-        F.lit(1).alias("posts"),
-        F.coalesce(F.array_size(hashtags("text")), F.lit(0)).alias("hashtags"),
-        F.col("sentiment").eqNullSafe("negative").cast("int").alias("negative"),
-        F.col("sentiment").eqNullSafe("positive").cast("int").alias("positive"),
-    )
+def post_tallies() -> dict[str, Column]:
+    """What one scored post adds to each count of its session."""
+    return {
+        "posts": F.lit(1),
+        "hashtags": F.coalesce(F.array_size(hashtags("text")), F.lit(0)),
+        "negative": F.col("sentiment").eqNullSafe("negative").cast("int"),
+        "positive": F.col("sentiment").eqNullSafe("positive").cast("int"),
+    }
+
+
+def session_pieces(posts: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Distinct posts with their ``post_tallies``, added up per author and slot of length ``gap``.
+
+    The posts of a slot always share a session, so even the busiest author comes down to one row per
+    slot before anything is sorted. Posts without an author or a time are left out.
+    """
+    dated = posts.dropna(subset=["author_id", "created_at"])
+    instants = dated.withColumns(dict.fromkeys(("first_at", "last_at"), F.col("created_at")))
+    return _sum_up(instants, period_number("created_at", gap)).select(*SESSIONS.names)
 
 
 def extend_sessions(
-    sessions: DataFrame, posts: DataFrame, gap: timedelta = SESSION_GAP
-) -> tuple[DataFrame, DataFrame]:
-    """Work new ``single_posts`` into existing sessions, which last while gaps are at most ``gap``.
+    sessions: DataFrame, pieces: DataFrame, gap: timedelta = SESSION_GAP
+) -> DataFrame:
+    """Work new ``session_pieces`` into existing sessions, which last while gaps are within ``gap``.
 
-    Returns the sessions that are new or changed, and the old ones that have become part of one with
-    an earlier start. The posts in one slot of length ``gap`` always share a session, so even the
-    busiest author comes down to one row per slot before anything is sorted.
+    Returns the sessions that are new or changed and, marked as ``absorbed``, the old ones that have
+    become part of one with an earlier start.
     """
-    slots = _sum_up(posts, period_number("first_at", gap)).select(*SESSIONS.names)
-    pieces = slots.withColumn("is_new", F.lit(True)).unionByName(
-        sessions.withColumn("is_new", F.lit(False))
-    )
+    old, new = sessions.withColumn("is_new", F.lit(False)), pieces.withColumn("is_new", F.lit(True))
     in_time = Window.partitionBy("author_id").orderBy("first_at")
     reached = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.col("reached").isNull() | (F.col("first_at") > shifted("reached", gap))
-    assigned = pieces.withColumn("reached", reached).withColumn(
-        "start", F.max(F.when(opens, F.col("first_at"))).over(in_time)
+    # An absorbed session counts towards the start of the joint one, and also stands for itself.
+    is_absorbed = ~F.col("is_new") & (F.col("first_at") != F.col("start"))
+    keys = F.when(is_absorbed, F.array("start", "first_at")).otherwise(F.array("start"))
+    keyed = (
+        old.unionByName(new)
+        .withColumn("reached", reached)
+        .withColumn("start", F.max(F.when(opens, F.col("first_at"))).over(in_time))
+        .withColumn("key", F.explode(keys))
     )
-    changed = _sum_up(assigned, "start", F.bool_or("is_new").alias("is_new")).where("is_new")
-    absorbed = assigned.where(~F.col("is_new") & (F.col("first_at") != F.col("start")))
-    return changed.select(*SESSIONS.names), absorbed.select(*SESSIONS.names)
+    absorbed = F.bool_or(F.col("key") != F.col("start")).alias("absorbed")
+    summed = _sum_up(keyed, "key", absorbed, F.bool_or("is_new").alias("is_new"))
+    return summed.where("is_new OR absorbed").select(*SESSIONS.names, "absorbed")
 
 
 def _sum_up(pieces: DataFrame, together: Column | str, *extra: Column) -> DataFrame:

@@ -11,6 +11,7 @@ from tidings.operators.posts import is_reaction, once_per_post
 from tidings.operators.scoring import Scorer, score_all
 from tidings.scaling.joins import lookup
 from tidings.scaling.scratch import store
+from tidings.scaling.sizes import Sized
 from tidings.schemas import DOUBLE, LONG, QUOTE, REPLY, REPOST, STRING, struct
 
 EARLY_REACTIONS = struct(
@@ -40,7 +41,7 @@ def reception(posts: DataFrame, scorer: Scorer) -> DataFrame:
     )
 
 
-def early_reactions(reactions: DataFrame, posts: DataFrame, within: timedelta) -> DataFrame:
+def early_reactions(reactions: DataFrame, posts: Sized, within: timedelta) -> DataFrame:
     """Reactions paired with the other post they follow ``within`` a time. Give no copies."""
     asking = reactions.where(is_reaction()).selectExpr(
         "post_id AS reaction_id", "ref_type", "ref_post_id AS post_id", "created_at AS reacted_at"

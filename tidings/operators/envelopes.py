@@ -15,6 +15,7 @@ from tidings.functions.times import parse_instant
 from tidings.schemas import ENVELOPE, STRING, WIRE_RECORD, struct
 
 TEXT_AND_TIME = struct(data=WIRE_RECORD)
+ID_TEXT_AND_TIME = struct(data=struct(id=STRING, text=STRING, created_at=STRING))
 MESSAGE_AND_RULES = StructType([ENVELOPE["data"], ENVELOPE["matching_rules"]])
 MESSAGE_AND_DETAILS = StructType([ENVELOPE["data"], ENVELOPE["includes"]])
 
@@ -73,6 +74,13 @@ def decode(lines: DataFrame) -> DataFrame:
     return accepted(lines, MESSAGE_AND_RULES).withColumns(message_fields()).drop("envelope")
 
 
+def identify(lines: DataFrame) -> DataFrame:
+    """Like ``decode``, but quicker, with only ``message_id``, ``text`` and ``created_at``."""
+    fields = message_fields()
+    wanted = {name: fields[name] for name in ("message_id", "text", "created_at")}
+    return accepted(lines, ID_TEXT_AND_TIME).withColumns(wanted).drop("envelope")
+
+
 def expand(lines: DataFrame) -> DataFrame:
     """Each accepted line's author and place, resolved from the details in the same envelope."""
     author_id, place_id = F.col("envelope.data.author_id"), F.col("envelope.data.geo.place_id")

@@ -70,9 +70,8 @@ def merge_counts(table: KeyedTable, new_counts: DataFrame, load: Load) -> None:
     """Add counts to a stored hashtag table, writing only the minutes they touch, once per load."""
     if table.has(load):
         return
-    new = store(new_counts, "counts")
-    table.upsert(add_up(table.read(among=new.rows.select(*KEY)).unionByName(new.rows)), load)
-    new.discard()
+    with store(new_counts, "counts") as new:
+        table.upsert(add_up(table.read(among=new.select(*KEY)).unionByName(new.rows)), load)
 
 
 def changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Trends in a hashtag table: chart-ready series, hourly rankings and bursts."""
+"""Trends in a hashtag table: chart-ready series, hourly and sliding rankings, and bursts."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from tidings.operators.hashtag_counts import add_up, leaders
 from tidings.scaling.joins import lookup
 from tidings.scaling.ordering import sum_preceding, top_per_group
 from tidings.scaling.scratch import store
+from tidings.scaling.sizes import Sized
 
 
 def trend_lines(
@@ -81,6 +82,34 @@ def hourly_leaders(counts: DataFrame, limit: int = 20) -> DataFrame:
     )
 
 
+def sliding_windows(counts: DataFrame, minutes: int) -> DataFrame:
+    """The ``window_start`` of every span of so many ``minutes`` that has a row in ``counts``."""
+    stored_minutes = counts.select("window").distinct()
+    return _in_each_window(stored_minutes, minutes).select("window_start").distinct()
+
+
+def sliding_leaders(counts: DataFrame, windows: Sized, minutes: int, limit: int) -> DataFrame:
+    """The leading hashtags, with ``count`` and ``rank``, of some ``sliding_windows``."""
+    minute = window_label(shifted("window_start", MINUTE, F.col("step"))).alias("window")
+    covered = _with_steps(windows.rows, minutes).select(minute).distinct()
+    needed = lookup(counts, covered, ["window"], "left_semi")
+    totals = (
+        lookup(_in_each_window(needed, minutes), windows, ["window_start"], "left_semi")
+        .groupBy("window_start", "hashtag")
+        .agg(F.sum("count").alias("count"))
+    )
+    return top_per_group(totals, ["window_start"], [F.desc("count"), "hashtag"], limit)
+
+
+def _in_each_window(counts: DataFrame, minutes: int) -> DataFrame:
+    stepped = _with_steps(counts.withColumn("minute", window_time("window")), minutes)
+    return stepped.withColumn("window_start", shifted("minute", -MINUTE, F.col("step")))
+
+
+def _with_steps(rows: DataFrame, count: int) -> DataFrame:
+    return rows.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+
+
 def bursts(
     counts: DataFrame, min_count: int = 10, min_lift: int = 10, prior_minutes: int = 60
 ) -> DataFrame:

@@ -50,7 +50,8 @@ class Dashboard:
             time.sleep(interval.total_seconds())
 
 
-# The hashtag panels read a table with one row per hashtag and minute: hashtag, window, count.
+# The hashtag panels read a table of hashtag, window and count. All but the snapshot add up the rows
+# of a minute that is stored more than once.
 def top_hashtags(limit: int = 20) -> Panel:
     """The hashtags with the highest totals; ties go to the first in byte order."""
     sql = """
@@ -66,8 +67,9 @@ def leaders_timeline(limit: int = 5) -> Panel:
     """Every stored minute of the leading hashtags."""
     leaders = top_hashtags(limit)
     sql = f"""
-        SELECT /*+ BROADCAST(leaders) */ hashtag, `window`, `count`
+        SELECT /*+ BROADCAST(leaders) */ hashtag, `window`, sum(`count`)
         FROM {{table}} LEFT SEMI JOIN ({leaders.sql}) AS leaders USING (hashtag)
+        GROUP BY hashtag, `window`
         ORDER BY hashtag, `window`
     """
     return Panel(sql, ["hashtag", "window", "count"], leaders.arguments)

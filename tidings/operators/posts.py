@@ -18,9 +18,9 @@ def once_per_post(posts: DataFrame, *columns: Column | str) -> DataFrame:
 
 def rated(posts: DataFrame, labels: DataFrame) -> DataFrame:
     """The ``text`` and ``label`` of each post that has both, once."""
-    texts = posts.where(F.col("text").isNotNull()).select("post_id", "text")
+    texts = posts.select("post_id", "text")
     labelled = lookup(texts, labels.select("post_id", "label"), ["post_id"])
-    return once_per_post(labelled, "text", "label")
+    return once_per_post(labelled.where(F.col("text").isNotNull()), "text", "label")
 
 
 def is_reaction() -> Column:

@@ -27,13 +27,12 @@ def append_backlog(
     table.create()
     if table.has(load):
         return
-    decoded = store(wire.sort_out(lines), "decoded")
-    quarantine.append(wire.rejected(decoded.rows), load)
-    last_id = table.read().agg(F.max("row_id")).first()[0] or 0
-    numbered = number_rows(wire.accepted(decoded.rows), "number", ["received_at", "line_id"])
-    scored = score(use_all_cores(numbered), scorer)
-    table.append(scored.withColumn("row_id", F.col("number") + last_id), load)
-    decoded.discard()
+    with store(wire.sort_out(lines), "decoded") as decoded:
+        quarantine.append(wire.rejected(decoded.rows), load)
+        last_id = table.read().agg(F.max("row_id")).first()[0] or 0
+        numbered = number_rows(wire.accepted(decoded.rows), "number", ["received_at", "line_id"])
+        scored = score(use_all_cores(numbered), scorer)
+        table.append(scored.withColumn("row_id", F.col("number") + last_id), load)
 
 
 def remove_replays(table: Target) -> DataFrame:

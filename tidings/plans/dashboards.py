@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tidings.operators.panels import (
     HASHTAG_PANELS,
     SENTIMENT_PANELS,
-    Dashboard,
     paged_messages,
     recent_messages,
 )
@@ -20,22 +19,22 @@ def top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_hashtag_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the minute counts of the five leading hashtags."""
-    return _hashtag_dashboard(Dataset(spark, data_dir)).panel("timeline")
+    return HASHTAG_PANELS["timeline"].serve(archived_counts(Dataset(spark, data_dir)))
 
 
 def hashtag_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the whole hashtag table, in order of hashtag and minute."""
-    return _hashtag_dashboard(Dataset(spark, data_dir)).panel("snapshot")
+    return HASHTAG_PANELS["snapshot"].serve(hashtag_table(Dataset(spark, data_dir)))
 
 
 def sentiment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the number and percentage of messages of each sentiment."""
-    return _sentiment_dashboard(Dataset(spark, data_dir)).panel("shares")
+    return SENTIMENT_PANELS["shares"].serve(Dataset(spark, data_dir).table("scored_archive"))
 
 
 def sentiment_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the number of messages per minute and sentiment, in order of time."""
-    return _sentiment_dashboard(Dataset(spark, data_dir)).panel("timeline")
+    return SENTIMENT_PANELS["timeline"].serve(Dataset(spark, data_dir).table("scored_archive"))
 
 
 def recent_messages_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,11 +59,3 @@ def recent_positive_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _recent(data: Dataset, sentiment: str) -> DataFrame:
     return recent_messages(sentiment, serial="row_id").serve(data.table("scored_archive"))
-
-
-def _hashtag_dashboard(data: Dataset) -> Dashboard:
-    return Dashboard(lambda: hashtag_table(data), HASHTAG_PANELS)
-
-
-def _sentiment_dashboard(data: Dataset) -> Dashboard:
-    return Dashboard(lambda: data.table("scored_archive"), SENTIMENT_PANELS)

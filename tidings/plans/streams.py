@@ -26,7 +26,8 @@ def hashtag_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     application = Application(spark, scratch_folder(spark, "hashtags").path)
     lines = Dataset(spark, data_dir).source("wire_lines")
     application.start_hashtags(lines, once=True).awaitTermination()
-    return application.hashtag_counts.read().orderBy(F.desc("count"))
+    # Most counts are 1, and a sort can spread tied rows over tasks only by further columns.
+    return application.hashtag_counts.read().orderBy(F.desc("count"), "hashtag", "window")
 
 
 def both_streams_together(spark: SparkSession, data_dir: str) -> DataFrame:

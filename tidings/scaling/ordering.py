@@ -74,8 +74,14 @@ def sum_preceding(
     """
     length = span * _SPANS_PER_STRETCH
     own, reached = F.floor(F.col("_tick") / length), F.floor((F.col("_tick") + span) / length)
-    preceding = Window.partitionBy(*group, "_stretch").orderBy("_tick").rangeBetween(-span, -1)
-    totals = {name: F.coalesce(F.sum(of).over(preceding), F.lit(0)) for name, of in sums.items()}
+    in_time = Window.partitionBy(*group, "_stretch").orderBy("_tick")
+
+    def up_to(offset: int, column: str) -> Column:
+        running = F.sum(column).over(in_time.rangeBetween(Window.unboundedPreceding, offset))
+        return F.coalesce(running, F.lit(0))
+
+    # Spark adds a sliding frame up anew for every row, but it carries a running sum along.
+    totals = {name: up_to(-1, column) - up_to(-span - 1, column) for name, column in sums.items()}
     return (
         rows.withColumn("_tick", tick)
         .withColumn("_stretch", F.explode(F.sequence(own, reached)))

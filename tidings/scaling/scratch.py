@@ -43,7 +43,10 @@ def _shared_folder(spark: SparkSession) -> str:
 
 @dataclass(frozen=True)
 class Stored(Sized):
-    """A written intermediate result, with what was measured while writing it."""
+    """A written intermediate result, with what was measured while writing it.
+
+    In a ``with`` statement, it is discarded at the end of the block.
+    """
 
     count: int
     measures: dict[str, Any]
@@ -53,6 +56,12 @@ class Stored(Sized):
         """Free the space early. ``rows`` must not be used afterwards."""
         self.folder.delete()
 
+    def __enter__(self) -> "Stored":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.discard()
+
 
 def store(rows: DataFrame, label: str, **measures: Column) -> Stored:
     """Compute ``rows`` once and write them, taking the given aggregates in the same pass."""

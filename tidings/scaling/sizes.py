@@ -41,9 +41,9 @@ class Sized:
     def where(self, condition: Column | str) -> "Sized":
         return Sized(self.rows.where(condition), self.size)
 
-    def select(self, **columns: str) -> "Sized":
-        """Some of the columns, each under the name of its keyword."""
-        return Sized(self.rows.select(*columns.values()).toDF(*columns), self.size)
+    def select(self, *kept: str, **renamed: str) -> "Sized":
+        """Some of the columns; one given by keyword gets the keyword as its name."""
+        return Sized(self.rows.select(*kept, *renamed.values()).toDF(*kept, *renamed), self.size)
 
 
 def total_bytes(rows: DataFrame) -> Column:

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from tidings.folders import Folder, OwnFolder
 from tidings.functions.times import utc_date
 from tidings.scaling.joins import lookup
+from tidings.scaling.sizes import Sized
 from tidings.schemas import BOOLEAN, LONG, struct
 from tidings.sinks.target import Load, Target, declared_columns, no_rows
 
@@ -172,7 +173,7 @@ class KeyedTable(Table):
         self.key = list(key)
         self._stored_schema = StructType([*schema, *struct(_version=LONG, _removed=BOOLEAN)])
 
-    def read(self, among: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+    def read(self, among: Sized | None = None, where: Column | None = None) -> DataFrame:
         """The rows as of now, or those that agree with a row of ``among`` in its key columns.
 
         ``where`` is tested on the files themselves, so that those without such rows are skipped. It
@@ -183,19 +184,18 @@ class KeyedTable(Table):
         if where is not None:
             writes = writes.where(where | F.col("_removed"))
         if among is not None and folders:
-            wanted = F.struct(*among.columns).alias("_wanted")
-            keys = among.select(wanted).distinct()
+            wanted = F.struct(*among.rows.columns).alias("_wanted")
+            keys = Sized(among.rows.select(wanted).distinct(), among.size)
             writes = lookup(writes.select("*", wanted), keys, ["_wanted"], "left_semi")
         rows = self._latest(writes) if len(folders) > 1 else writes
         return rows.where(~F.col("_removed")).select(*self.schema.names)
 
     def upsert(
-        self, rows: DataFrame, load: Load | None = None, remove: DataFrame | None = None
+        self, rows: DataFrame, load: Load | None = None, remove_if: Column | None = None
     ) -> bool:
-        """Insert or replace ``rows`` and drop the keys in ``remove``; no key may occur twice."""
-        if remove is not None:
-            removals = remove.select(*self.key, F.lit(True).alias("_removed"))
-            rows = rows.unionByName(removals, allowMissingColumns=True)
+        """Insert or replace rows, or drop their keys if ``remove_if``. No key may occur twice."""
+        if remove_if is not None:
+            rows = rows.withColumn("_removed", remove_if)
         return self.append(rows, load)
 
     def _rows_of(self, folders: Sequence[str]) -> DataFrame:

@@ -9,13 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tidings.functions.times import shifted
 from tidings.operators import authors
 from tidings.operators.scoring import Scorer, score_all
-from tidings.scaling.scratch import cached
+from tidings.scaling.scratch import store
 from tidings.schemas import AUTHOR_SIGHTINGS, POSTS
 from tidings.sinks.tables import KeyedTable
 from tidings.sinks.target import Load
 from tidings.sources.streams import Source
-from tidings.streaming.deduplication import rows_and_new_keys, with_key_verdicts
-from tidings.streaming.runtime import computed_first, earliest, start_batches
+from tidings.streaming.deduplication import with_key_verdicts
+from tidings.streaming.runtime import earliest, start_batches
 
 
 def profiles_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -55,17 +55,22 @@ def start_sessions(
     table = sessions_table(spark, path)
     table.create()
 
-    @computed_first
-    def store_batch(batch: DataFrame, load: Load) -> None:
+    def store_batch(batch: DataFrame, load: Load) -> bool:
         if table.has(load):
-            return
-        posts, new_ids = rows_and_new_keys(batch, "post_id")
-        singles = authors.single_posts(score_all(posts, scorer))
-        with cached(singles.join(new_ids, "post_id", "left_semi")) as new_posts:
-            in_reach = F.col("last_at") >= shifted(earliest(new_posts, "first_at"), -gap)
-            stored = table.read(among=new_posts.select("author_id"), where=in_reach)
-            changed, absorbed = authors.extend_sessions(stored, new_posts, gap)
-            table.upsert(changed, load, remove=absorbed)
+            return False
+        new_posts = _new_posts(score_all(batch, scorer))
+        with store(authors.session_pieces(new_posts, gap), "session-pieces") as pieces:
+            in_reach = F.col("last_at") >= shifted(earliest(pieces.rows, "first_at"), -gap)
+            stored = table.read(among=pieces.select("author_id"), where=in_reach)
+            changed = authors.extend_sessions(stored, pieces.rows, gap)
+            return table.upsert(changed, load, remove_if=F.col("absorbed"))
 
     posts = source.rows(spark, POSTS).select("post_id", "author_id", "created_at", "text")
     return start_batches(with_key_verdicts(posts, "post_id"), store_batch, progress, once, "update")
+
+
+def _new_posts(scored: DataFrame) -> DataFrame:
+    """Each post that no earlier batch had, once. Its copies agree, and its verdict adds nothing."""
+    facts = {name: F.col(name) for name in ("author_id", "created_at", "is_new")}
+    agreed = [F.max(fact).alias(name) for name, fact in (facts | authors.post_tallies()).items()]
+    return scored.groupBy("post_id").agg(*agreed).where("is_new")

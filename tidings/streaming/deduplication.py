@@ -5,7 +5,7 @@ the keys are held in state, through an aggregation that every task starts on, an
 picked within each batch by whatever rule the job needs.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,31 +14,34 @@ from tidings.schemas import LONG, STRING, TIMESTAMP, struct
 from tidings.sinks.tables import open_target
 from tidings.sinks.target import Load, Target
 from tidings.sources.streams import Source
-from tidings.streaming.runtime import computed_first, start_batches
+from tidings.streaming.runtime import start_batches
 
 UNIQUE_MESSAGES = struct(line_id=LONG, message_id=STRING, text=STRING, created_at=TIMESTAMP)
 
 
-def with_key_verdicts(stream: DataFrame, key: str) -> DataFrame:
-    """The stream, plus a row for each non-null key of a batch that says whether it is new.
+def with_batch_time(stream: DataFrame) -> DataFrame:
+    """Add ``batch_time``: in a stream, the current time is that of the batch, also in a replay."""
+    return stream.withColumn("batch_time", F.current_timestamp())
+
 
-    Run it in update mode and part the two kinds of rows with ``rows_and_new_keys``. In a stream,
-    the current time is that of the batch, also when it is replayed. A key is new if it has been
-    seen at only one such time.
+def first_seen_now() -> Column:
+    """An aggregate over ``with_batch_time``: whether no earlier batch had a row of the group.
+
+    Both ends are compared, because after a restart on another machine the clock may be behind.
     """
-    verdicts = (
-        stream.where(F.col(key).isNotNull())
-        .select(key, F.current_timestamp().alias("batch_time"))
-        .groupBy(key)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("_is_new"))
-    )
-    return stream.unionByName(verdicts, allowMissingColumns=True)
+    now = F.current_timestamp()
+    return (F.min("batch_time") == now) & (F.max("batch_time") == now)
+
 
+def with_key_verdicts(stream: DataFrame, key: str) -> DataFrame:
+    """The stream, plus a row for each non-null key of a batch that says whether it ``is_new``.
 
-def rows_and_new_keys(batch: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """A batch of ``with_key_verdicts`` as its own rows and the keys that no earlier batch had."""
-    rows = batch.where(F.col("_is_new").isNull()).drop("_is_new")
-    return rows, batch.where("_is_new").select(key)
+    Run it in update mode. In the stream's own rows ``is_new`` is null, and in the added ones all
+    but the key and ``is_new`` is, so grouping a batch by the key brings the two together.
+    """
+    keys = with_batch_time(stream.where(F.col(key).isNotNull()))
+    verdicts = keys.groupBy(key).agg(first_seen_now().alias("is_new"))
+    return stream.unionByName(verdicts, allowMissingColumns=True)
 
 
 def start_unique_messages(
@@ -46,20 +49,21 @@ def start_unique_messages(
 ) -> StreamingQuery:
     """Append the first accepted envelope of each message id. Those without an id are all kept."""
     table = open_target(spark, target, UNIQUE_MESSAGES)
-    columns = UNIQUE_MESSAGES.names
-
-    @computed_first
-    def store_batch(batch: DataFrame, load: Load) -> None:
-        messages, new_ids = rows_and_new_keys(batch, "message_id")
-        firsts = (
-            messages.groupBy("message_id")
-            .agg(F.min_by(F.struct(*columns), F.struct("received_at", "line_id")).alias("first"))
-            .join(new_ids, "message_id", "left_semi")
-            .select("first.*")
-        )
-        without_id = messages.where(F.col("message_id").isNull()).select(*columns)
-        table.append(firsts.union(without_id), load)
-
-    decoded = envelopes.decode(feed.lines(spark)).select("received_at", *columns)
-    judged = with_key_verdicts(decoded, "message_id")
+
+    def store_batch(batch: DataFrame, load: Load) -> bool:
+        return table.append(_first_deliveries(batch), load)
+
+    judged = with_key_verdicts(envelopes.identify(feed.lines(spark)), "message_id")
     return start_batches(judged, store_batch, progress, once, "update")
+
+
+def _first_deliveries(batch: DataFrame) -> DataFrame:
+    """Reads the batch once. Rows without an id are grouped with their equals, and all put back."""
+    message, has_no_id = F.struct(*UNIQUE_MESSAGES.names), F.col("message_id").isNull()
+    arrival = F.when(F.col("is_new").isNull(), F.struct("received_at", "line_id"))
+    times_kept = F.count_if(has_no_id | F.col("is_new")).cast("int")
+    return (
+        batch.groupBy("message_id", F.when(has_no_id, message))
+        .agg(F.array_repeat(F.min_by(message, arrival), times_kept).alias("kept"))
+        .select(F.inline("kept"))
+    )

@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidings.functions.times import MINUTE, micros, shifted, window_label, window_time
-from tidings.operators import hashtag_counts, wire
-from tidings.scaling.joins import lookup
-from tidings.scaling.ordering import top_per_group
-from tidings.scaling.scratch import cached
+from tidings.functions.times import micros, window_label
+from tidings.operators import hashtag_counts, hashtag_trends, wire
+from tidings.scaling.scratch import cached, store
 from tidings.scaling.sizes import use_all_cores
 from tidings.schemas import HASHTAG_COUNTS, INT, LONG, STRING, TIMESTAMP, struct
 from tidings.sinks.tables import KeyedTable, Table, open_target
@@ -90,33 +88,18 @@ def start_sliding_leaders(
     table.create()
     history = Table(spark, f"{progress}/minute_counts", HASHTAG_COUNTS)
 
-    def spread(rows: DataFrame, column: str, to: str, direction: int) -> DataFrame:
-        """A row for each window that holds a minute (-1), or each minute of a window (+1)."""
-        stepped = rows.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(minutes - 1))))
-        return stepped.withColumn(to, shifted(column, direction * MINUTE, F.col("step")))
-
-    def in_windows(counts: DataFrame) -> DataFrame:
-        by_minute = counts.withColumn("minute", window_time("window"))
-        return spread(by_minute, "minute", "window_start", -1)
-
     def store_batch(lines: DataFrame, load: Load) -> None:
         if table.has(load):
             return
         counts = hashtag_counts.count_by_minute(wire.decode(use_all_cores(lines)))
-        windows = in_windows(counts.select("window").distinct()).select("window_start").distinct()
-        with cached(counts), cached(windows):
+        with (
+            cached(counts),
+            store(hashtag_trends.sliding_windows(counts, minutes), "windows") as windows,
+        ):
             history.append(counts, load)
-            covered = spread(windows, "window_start", "minute", 1).select("minute").distinct()
-            labels = covered.select(window_label("minute").alias("window"))
-            in_reach = F.col("window") >= window_label(earliest(windows, "window_start"))
-            nearby = lookup(history.read().where(in_reach), labels, ["window"], "left_semi")
-            totals = (
-                lookup(in_windows(nearby), windows, ["window_start"], "left_semi")
-                .groupBy("window_start", "hashtag")
-                .agg(F.sum("count").alias("count"))
-            )
-            ranked = top_per_group(totals, ["window_start"], [F.desc("count"), "hashtag"], limit)
-            table.upsert(ranked, load)
+            in_reach = F.col("window") >= window_label(earliest(windows.rows, "window_start"))
+            known = history.read().where(in_reach)
+            table.upsert(hashtag_trends.sliding_leaders(known, windows, minutes, limit), load)
 
     return start_batches(source.lines(spark), store_batch, progress, once)
 

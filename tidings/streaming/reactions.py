@@ -14,11 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tidings.operators.conversations import EARLY_REACTIONS, early_reactions
 from tidings.operators.posts import is_reaction
 from tidings.scaling.joins import lookup
+from tidings.scaling.scratch import store
 from tidings.schemas import LONG, POSTS, STRING, TIMESTAMP, struct
 from tidings.sinks.tables import Table, open_target
 from tidings.sinks.target import Load, Target
 from tidings.sources.streams import Source
-from tidings.streaming.runtime import computed_first, earliest, start_batches
+from tidings.streaming.deduplication import first_seen_now, with_batch_time
+from tidings.streaming.runtime import earliest, start_batches
 
 _FACTS = ("author_id", "created_at", "ref_type", "ref_post_id")
 _WAITING = struct(post_id=LONG, created_at=TIMESTAMP, ref_type=STRING, ref_post_id=LONG)
@@ -36,29 +38,28 @@ def start_early_reactions(
     table = open_target(spark, target, EARLY_REACTIONS)
     waiting = Table(spark, f"{progress}/waiting_reactions", _WAITING)
 
-    @computed_first
-    def store_batch(mentioned: DataFrame, load: Load) -> None:
-        new = mentioned.where("is_new")
-        is_seen = F.col("created_at").isNotNull()
-        at_once = early_reactions(new, mentioned.where(is_seen), within)
-        in_reach = waiting.read().where(F.col("created_at") >= earliest(new, "created_at"))
-        table.append(at_once.union(early_reactions(in_reach, new, within)), load)
-        unseen = mentioned.where(~is_seen).select(F.col("post_id").alias("ref_post_id"))
-        waiting.append(lookup(new.where(is_reaction()), unseen, ["ref_post_id"], "left_semi"), load)
+    def store_batch(batch: DataFrame, load: Load) -> None:
+        with store(batch, "mentioned-posts") as mentioned:
+            new = mentioned.where("is_new")
+            in_reach = waiting.read().where(F.col("created_at") >= earliest(new.rows, "created_at"))
+            at_once = early_reactions(new.rows, mentioned, within)
+            table.append(at_once.union(early_reactions(in_reach, new, within)), load)
 
-    mentioned = _mentioned_posts(source.rows(spark, POSTS))
-    return start_batches(mentioned, store_batch, progress, once, "update")
+            unseen = mentioned.where("created_at IS NULL").select(ref_post_id="post_id")
+            too_soon = lookup(new.where(is_reaction()), unseen, ["ref_post_id"], "left_semi")
+            waiting.append(too_soon.hint("rebalance"), load)
+
+    posts = _mentioned_posts(source.rows(spark, POSTS))
+    return start_batches(posts, store_batch, progress, once, "update")
 
 
 def _mentioned_posts(posts: DataFrame) -> DataFrame:
     """In update mode: the facts of each post that a batch holds or refers to, and if it is new."""
     dated = posts.where(F.col("created_at").isNotNull())
-    arrived = dated.select("post_id", *_FACTS, F.current_timestamp().alias("batch_time"))
     referred_to = dated.where(is_reaction()).select(F.col("ref_post_id").alias("post_id"))
-    only_batch = F.when(F.min("batch_time") == F.max("batch_time"), F.max("batch_time"))
     return (
-        arrived.unionByName(referred_to, allowMissingColumns=True)
+        with_batch_time(dated.select("post_id", *_FACTS))
+        .unionByName(referred_to, allowMissingColumns=True)
         .groupBy("post_id")
-        .agg(*[F.max(fact).alias(fact) for fact in _FACTS], only_batch.alias("only_batch"))
-        .select("post_id", *_FACTS, (F.col("only_batch") == F.current_timestamp()).alias("is_new"))
+        .agg(*[F.max(fact).alias(fact) for fact in _FACTS], first_seen_now().alias("is_new"))
     )

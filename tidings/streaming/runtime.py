@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tidings.scaling.scratch import cached
 from tidings.sinks.target import Load
 
 TRIGGER_INTERVAL = "10 seconds"
@@ -33,7 +32,10 @@ StoreBatch = Callable[[DataFrame, Load], bool | None]
 def start_batches(
     stream: DataFrame, store_batch: StoreBatch, progress: str, once: bool, mode: str = "append"
 ) -> StreamingQuery:
-    """Hand each batch to ``store_batch``, with a load name that is the same if it is replayed."""
+    """Hand each batch to ``store_batch``, with a load name that is the same if it is replayed.
+
+    The batch of an aggregation should be read just once, since every read updates the state anew.
+    """
 
     def on_batch(batch: DataFrame, number: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
@@ -45,17 +47,6 @@ def start_batches(
     return start_writer(stream.sparkSession, writer, progress, once)
 
 
-def computed_first(store_batch: StoreBatch) -> StoreBatch:
-    """Compute each batch of an aggregation once, for a function that reads it several times."""
-
-    def store_computed(batch: DataFrame, load: Load) -> None:
-        with cached(batch):
-            batch.count()
-            store_batch(batch, load)
-
-    return store_computed
-
-
 def earliest(batch: DataFrame, time: Column | str) -> Column:
     """A batch's earliest time as a constant, by which a scan can skip the files of older rows."""
     micros = batch.agg(F.min(F.unix_micros(time))).first()[0]

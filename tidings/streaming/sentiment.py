@@ -8,7 +8,7 @@ from tidings.functions.polarity import COMPOUND_UNITS, compound_units
 from tidings.functions.times import MINUTE, period_start
 from tidings.operators import wire
 from tidings.operators.scoring import Scorer, score
-from tidings.scaling.scratch import cached
+from tidings.scaling.scratch import cached, store
 from tidings.scaling.sizes import use_all_cores
 from tidings.schemas import LONG, QUARANTINE, SCORED_MESSAGES, STRING, TIMESTAMP, struct
 from tidings.sinks.tables import KeyedTable, open_target
@@ -68,8 +68,9 @@ def start_timeline(
             F.lit(1).alias("n"),
             compound_units(F.col("compound")).alias("compound_units"),
         )
-        with cached(add_up(messages)) as minutes:
-            table.upsert(add_up(minutes.union(table.read(minutes.select(*_TIMELINE_KEY)))), load)
+        with store(add_up(messages), "minutes") as minutes:
+            stored = table.read(among=minutes.select(*_TIMELINE_KEY))
+            table.upsert(add_up(minutes.rows.union(stored)), load)
 
     return start_batches(source.lines(spark), store_batch, progress, once)
 
