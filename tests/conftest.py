@@ -1,5 +1,6 @@
 import os
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
@@ -10,6 +11,8 @@ from tidings.operators.word_lists import WordLists
 from tidings.scaling.scratch import CHECKPOINT_SETTING
 from tidings.session import build_session
 
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,7 +24,8 @@ def spark(tmp_path_factory):
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            # With so few rows, compiling code thoroughly takes longer than running it.
+            "spark.driver.extraJavaOptions": f"{_QUICK_JVM} -Dderby.system.home={home}",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
         },
     )
@@ -55,6 +59,12 @@ def both_join_ways(spark, request):
         yield
 
 
+@pytest.fixture
+def url():
+    """A fresh database of the Derby library that ships with Spark, in memory and without a port."""
+    return f"jdbc:derby:memory:{uuid4().hex};create=true"
+
+
 @pytest.fixture
 def few_partitions(spark):
     """Every partition of a stream's state is saved in every batch, however few rows it has."""

@@ -181,6 +181,13 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def execute(spark, url, sql):
+    """Run one statement in a JDBC database."""
+    connection = spark._jvm.java.sql.DriverManager.getConnection(url)
+    connection.createStatement().execute(sql)
+    connection.close()
+
+
 def run_sql(data_dir, sql):
     """The result of a DuckDB statement over a dataset."""
     with duckdb.connect() as database:

@@ -1,12 +1,13 @@
 import json
 import shlex
-from uuid import uuid4
+from pathlib import Path
 
 import pytest
 
-from tests.support import LEXICON, MODIFIERS, envelope, label, post, rows_of, write_dataset
+from tests.support import LEXICON, MODIFIERS, envelope, execute, label, post, rows_of, write_dataset
 from tidings.cli import main
 from tidings.plans.catalog import JOBS
+from tidings.schemas import SCORES
 from tidings.streaming.topics import delivered_table
 
 pytestmark = pytest.mark.usefixtures("few_partitions")
@@ -40,18 +41,25 @@ def test_one_command_runs_the_whole_application(tidings):
     assert f"#fir|{label()}" in tidings("dashboard hashtags --target ~/app/hashtags --once")
 
 
-def test_the_stages_run_apart_and_can_store_in_a_database(tidings, tmp_path):
-    url = f"jdbc:derby:memory:{uuid4().hex};create=true"
-    (tmp_path / "database.json").write_text(json.dumps({"url": url}))
-    lines, database = "--source ~/relayed --format relay --once", "--database ~/database.json"
+def test_the_stages_run_apart_and_can_store_in_a_database(spark, tidings, url, tmp_path):
+    texts = ", ".join(f'"{name}" CLOB' for name in ("text", "cleaned_text", "sentiment"))
+    scores = ", ".join(f'"{name}" REAL' for name in SCORES)
+    serial = "id INT GENERATED ALWAYS AS IDENTITY"
+    execute(spark, url, f'CREATE TABLE older ({serial}, {texts}, "created_at" TIMESTAMP, {scores})')
+    # Derby cannot compare columns of long text, so Spark has to apply the filters.
+    (tmp_path / "database.json").write_text(json.dumps({"url": url, "pushDownPredicate": "false"}))
+    counts = "--database ~/database.json --target counts"
+    messages = "--database ~/database.json --target older --serial id"
+
     feed = "--source ~/feed --option latestFirst=true --once"
     tidings(f"relay {feed} --target ~/relayed --progress ~/r")
-    tidings(f"hashtags {lines} {database} --target counts --progress ~/h")
+    lines = "--source ~/relayed --format relay --once"
+    tidings(f"hashtags {lines} {counts} --progress ~/h")
     scoring = "--lexicon ~/lexicon.parquet --full-rules --quarantine ~/bad"
-    tidings(f"sentiment {lines} {scoring} --target ~/messages --progress ~/s")
+    tidings(f"sentiment {lines} {scoring} {messages} --progress ~/s")
 
-    assert "#fir|    1" in tidings(f"dashboard hashtags {database} --target counts --once")
-    assert "positive|  1" in tidings("dashboard sentiment --target ~/messages --once")
+    assert "#fir|    1" in tidings(f"dashboard hashtags {counts} --once")
+    assert "positive|  1" in tidings(f"dashboard sentiment {messages} --once")
 
 
 def test_rules_are_managed_and_applied(spark, tidings, tmp_path):
@@ -70,6 +78,11 @@ def test_rules_are_managed_and_applied(spark, tidings, tmp_path):
     assert rows_of(delivered, "post_id", "tags") == [(1, ["trees"])]
 
 
+def test_the_documentation_describes_every_job():
+    documented = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    assert all(f"| `{name}` | {job.__doc__} |" in documented for name, job in JOBS.items())
+
+
 def test_jobs_are_listed_shown_and_written(spark, tidings, tmp_path):
     assert [line.split()[0] for line in tidings("jobs").splitlines()] == list(JOBS)
     assert "#stored" in tidings("run top_hashtags --data ~")

@@ -1,13 +1,10 @@
-"""JDBC targets, on the Derby library that ships with Spark. It runs in memory and opens no port."""
-
 from unittest.mock import patch
-from uuid import uuid4
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
-from tests.support import Inbox, forget_last_batch, frame, label, rows_of, wire_line
+from tests.support import Inbox, execute, forget_last_batch, frame, label, rows_of, wire_line
 from tidings.schemas import HASHTAG_COUNTS, LONG, SCORED_MESSAGES, struct
 from tidings.sinks.database import DatabaseTable
 from tidings.sinks.target import Load
@@ -16,21 +13,10 @@ from tidings.streaming.application import Application
 NUMBERS = struct(count=LONG)
 
 
-@pytest.fixture
-def url():
-    return f"jdbc:derby:memory:{uuid4().hex};create=true"
-
-
 def numbers(spark, *values):
     return frame(spark, NUMBERS, [(value,) for value in values])
 
 
-def execute(spark, url, sql):
-    connection = spark._jvm.java.sql.DriverManager.getConnection(url)
-    connection.createStatement().execute(sql)
-    connection.close()
-
-
 def test_loads_are_appended_and_replaced_once(spark, url):
     table = DatabaseTable(spark, url, "numbers", NUMBERS)
     table.create()

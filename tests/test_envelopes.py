@@ -93,7 +93,7 @@ def test_details_come_from_the_first_matching_entry_of_the_same_line(spark):
 def mangled(value, chance):
     """A made-up corruption of a JSON value: members go missing or take a value of another kind."""
     if chance.random() < 0.08:
-        return chance.choice([None, "", "é\n", 7, 1.5, True, [], {}, ["x"], [[]], {"text": "inner"}])
+        return chance.choice([None, "", "é\n", 7, 1.5, True, [], {}, ["x"], [[]], {"text": "in"}])
     if isinstance(value, list):
         return [mangled(entry, chance) for entry in value]
     if isinstance(value, dict):

@@ -2,7 +2,8 @@ import pytest
 
 from tests.support import at, frame, post, posts, reaction, rows_of
 from tidings import schemas
-from tidings.operators import authors, conversations
+from tidings.operators import authors, conversations, loud_accounts
+from tidings.operators.scoring import score
 
 
 def test_a_post_gets_the_details_known_on_its_arrival(spark):
@@ -72,3 +73,28 @@ def test_influence_ignores_references_to_oneself_and_to_nobody(spark):
         (1, pytest.approx(0.075 + 0.85 * 0.75), 1),
         (2, pytest.approx(0.075 + 0.85 * 0.25), 0),
     ]
+
+
+def test_accounts_that_never_sleep_or_post_too_fast_look_automated(spark):
+    midnight = -12 * 60
+    minutes = {
+        1: [midnight + 60 * hour for hour in range(22)],
+        2: [midnight + 60 * hour for hour in range(3, 40)],
+        3: list(range(60)),
+        4: list(range(1, 61)),
+        None: list(range(60)),
+    }
+    written = [(author, minute) for author, times in minutes.items() for minute in times]
+    rows = [post(n, author_id=who, created_at=at(when)) for n, (who, when) in enumerate(written)]
+    flagged = loud_accounts.automated(posts(spark, rows * 2))
+    assert rows_of(flagged) == [(1, 22, 22, 1), (3, 60, 1, 60)]
+
+
+def test_a_loud_author_has_one_vote(spark, scorer):
+    rows = [post(number, "bad") for number in range(8)] + [post(8, "bad", author_id=None)]
+    rows += [post(9, "good", author_id=2), post(10, "bad", author_id=2)] * 2
+    assert rows_of(loud_accounts.shares_by_author(score(posts(spark, rows), scorer))) == [
+        ("negative", 9, 90, 75),
+        ("neutral", 0, 0, 0),
+        ("positive", 1, 10, 25),
+    ]

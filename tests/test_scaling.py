@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, plan_of, rows_of, settings
 from tidings.scaling import ordering
 from tidings.scaling.joins import Salting, lookup
-from tidings.scaling.scratch import CHECKPOINT_SETTING, scratch_folder, store
+from tidings.scaling.scratch import CHECKPOINT_SETTING, scratch_folder, store, temporary_results
 from tidings.scaling.sizes import BROADCAST_SETTING, Sized, split_count, use_all_cores
 
 
@@ -122,6 +122,14 @@ def test_intermediate_results_go_to_the_shared_folder_of_the_session(spark, tmp_
     assert not folder.exists()
 
 
+def test_temporary_results_end_with_their_block_even_if_it_fails(spark):
+    with pytest.raises(RuntimeError), temporary_results():
+        inside = store(spark.range(0), "inside")
+        raise RuntimeError("on purpose")
+    outside = store(spark.range(0), "outside")
+    assert [Path(stored.folder.path).exists() for stored in (inside, outside)] == [False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(spark, master):
     with (

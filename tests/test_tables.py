@@ -53,12 +53,14 @@ def test_readers_keep_their_state_and_never_see_a_failed_write(spark, rows, tmp_
     assert (rows_of(reader), rows_of(table.read())) == ([("old", 1)], [("new", 2)])
 
 
-def test_many_small_appends_are_merged(spark, rows, tmp_path):
+@pytest.mark.parametrize(("limit", "folders"), [(10**6, 2), (100, 5)])
+def test_appends_are_merged_while_small(spark, rows, tmp_path, monkeypatch, limit, folders):
+    monkeypatch.setattr("tidings.sinks.tables.MAX_MERGED_BYTES", limit)
     table = Table(spark, str(tmp_path), SCHEMA, merge_every=2, grace=AT_ONCE)
     for value in range(5):
         table.append(rows(("a", value)))
     assert rows_of(table.read()) == [("a", value) for value in range(5)]
-    assert len(list(tmp_path.glob("v*"))) == 2
+    assert len(list(tmp_path.glob("v*"))) == folders
 
 
 def test_only_a_writers_own_folders_are_deleted(spark, rows, tmp_path):

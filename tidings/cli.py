@@ -13,7 +13,7 @@ from tidings import schemas
 from tidings.functions.phrasing import full_rules
 from tidings.functions.polarity import basic_rules
 from tidings.operators import rules
-from tidings.operators.panels import HASHTAG_PANELS, SENTIMENT_PANELS, Dashboard
+from tidings.operators.panels import Dashboard, hashtag_panels, sentiment_panels
 from tidings.operators.scoring import LexiconScorer
 from tidings.operators.word_lists import WordLists
 from tidings.plans.catalog import JOBS
@@ -29,10 +29,6 @@ from tidings.streaming.relay import start_relay
 from tidings.streaming.sentiment import start_scoring
 from tidings.streaming.topics import start_delivery
 
-_DASHBOARDS = {
-    "sentiment": (schemas.SCORED_MESSAGES, SENTIMENT_PANELS),
-    "hashtags": (schemas.HASHTAG_COUNTS, HASHTAG_PANELS),
-}
 _SHOWN_CHARACTERS = 80
 
 
@@ -63,7 +59,7 @@ def _sentiment(options: Namespace) -> None:
     stream = start_scoring(
         spark,
         _source(options),
-        _target(spark, options, schemas.SCORED_MESSAGES),
+        _messages(spark, options),
         options.progress,
         _scorer(spark, options),
         options.quarantine,
@@ -89,8 +85,12 @@ def _deliver(options: Namespace) -> None:
 
 def _dashboard(options: Namespace) -> None:
     """Print the panels of a stored table every ten seconds."""
-    schema, panels = _DASHBOARDS[options.dashboard]
-    dashboard = Dashboard(_target(build_session(), options, schema).read, panels)
+    spark = build_session()
+    if options.dashboard == "hashtags":
+        table, panels = _target(spark, options, schemas.HASHTAG_COUNTS), hashtag_panels()
+    else:
+        table, panels = _messages(spark, options), sentiment_panels(options.serial or "line_id")
+    dashboard = Dashboard(table.read, panels)
     for refreshed in [dashboard.refresh()] if options.once else dashboard.follow():
         for name, panel in refreshed.items():
             print(name)
@@ -141,6 +141,11 @@ def _target(spark: SparkSession, options: Namespace, schema: StructType) -> Targ
     return DatabaseTable(spark, settings.pop("url"), options.target, schema, settings)
 
 
+def _messages(spark: SparkSession, options: Namespace) -> Target:
+    schema = schemas.SCORED_TEXTS if options.serial else schemas.SCORED_MESSAGES
+    return _target(spark, options, schema)
+
+
 def _scorer(spark: SparkSession, options: Namespace) -> LexiconScorer:
     lexicon, modifiers = read_word_file(spark, options.lexicon, schemas.LEXICON), None
     if options.modifiers:
@@ -171,13 +176,14 @@ def _parser() -> ArgumentParser:
 
     stream = (_source_options, _location_options)
     command("relay", _relay, *stream)
-    sentiment = command("sentiment", _sentiment, *stream, _database_option, _scorer_options)
+    messages = (_database_option, _serial_option)
+    sentiment = command("sentiment", _sentiment, *stream, *messages, _scorer_options)
     sentiment.add_argument("--quarantine", required=True, help="folder for lines without text")
     command("hashtags", _hashtags, *stream, _database_option)
     command("deliver", _deliver, *stream, _rules_option).set_defaults(format="parquet")
 
-    dashboard = command("dashboard", _dashboard, _database_option, _rows_option)
-    dashboard.add_argument("dashboard", choices=_DASHBOARDS)
+    dashboard = command("dashboard", _dashboard, *messages, _rows_option)
+    dashboard.add_argument("dashboard", choices=["sentiment", "hashtags"])
     dashboard.add_argument("--target", required=True, help="the target of the stream")
     dashboard.add_argument("--once", action="store_true", help="print once and end")
 
@@ -232,6 +238,14 @@ def _database_option(parser: ArgumentParser) -> None:
     )
 
 
+def _serial_option(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--serial",
+        metavar="COLUMN",
+        help="for an existing database table that numbers its rows itself and has no line_id",
+    )
+
+
 def _rules_option(parser: ArgumentParser) -> None:
     parser.add_argument("--rules", required=True, help="folder of the rule set")
 

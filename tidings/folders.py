@@ -29,6 +29,15 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a pattern, without fetching the others from the JVM."""
+        in_order = self._files.globStatus(self._to_path(self._location, pattern))
+        return in_order[len(in_order) - 1].getPath().getName() if in_order else None
+
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._to_path(self._location, name))
         try:

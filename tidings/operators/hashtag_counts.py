@@ -9,7 +9,7 @@ from tidings import schemas
 from tidings.functions.text import hashtags
 from tidings.functions.times import DAY, HOUR, period_start, window_label, window_time
 from tidings.operators.posts import once_per_post
-from tidings.scaling.scratch import store
+from tidings.scaling.scratch import store, temporary_results
 from tidings.sinks.tables import KeyedTable
 from tidings.sinks.target import Load, Target
 
@@ -66,12 +66,13 @@ def leaders(counts: DataFrame, limit: int) -> DataFrame:
     return totals.orderBy(F.desc("total"), "hashtag").limit(limit).select("hashtag")
 
 
+@temporary_results()
 def merge_counts(table: KeyedTable, new_counts: DataFrame, load: Load) -> None:
     """Add counts to a stored hashtag table, writing only the minutes they touch, once per load."""
     if table.has(load):
         return
-    with store(new_counts, "counts") as new:
-        table.upsert(add_up(table.read(among=new.select(*KEY)).unionByName(new.rows)), load)
+    new = store(new_counts, "counts")
+    table.upsert(add_up(table.read(among=new.select(*KEY)).unionByName(new.rows)), load)
 
 
 def changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -105,7 +105,7 @@ SENTIMENT_TIMELINE = Panel(
 _LISTED_COLUMNS = ("text", "created_at", "sentiment", "compound")
 
 
-def recent_messages(sentiment: str, serial: str = "line_id") -> Panel:
+def recent_messages(sentiment: str, serial: str) -> Panel:
     """All messages of one sentiment: those without a time, then the newest, ties by ``serial``."""
     sql = f"""
         SELECT {", ".join(_LISTED_COLUMNS)} FROM {{table}}
@@ -124,16 +124,15 @@ def paged_messages(
     return number_rows(listed, "position", newest_first, ["sentiment"]).drop(serial)
 
 
-HASHTAG_PANELS = {
-    "top": top_hashtags(),
-    "timeline": leaders_timeline(),
-    "snapshot": HASHTAG_SNAPSHOT,
-}
-SENTIMENT_PANELS = {
-    "shares": SENTIMENT_SHARES,
-    "timeline": SENTIMENT_TIMELINE,
-    **{sentiment: recent_messages(sentiment) for sentiment in SENTIMENTS},
-}
+def sentiment_panels(serial: str = "line_id") -> dict[str, Panel]:
+    """The panels of the sentiment dashboard, for a table whose rows are numbered in ``serial``."""
+    lists = {sentiment: recent_messages(sentiment, serial) for sentiment in SENTIMENTS}
+    return {"shares": SENTIMENT_SHARES, "timeline": SENTIMENT_TIMELINE, **lists}
+
+
+def hashtag_panels() -> dict[str, Panel]:
+    """The panels of the hashtag dashboard."""
+    return {"top": top_hashtags(), "timeline": leaders_timeline(), "snapshot": HASHTAG_SNAPSHOT}
 
 
 def stack(panels: Mapping[str, DataFrame]) -> DataFrame:

@@ -10,7 +10,7 @@ from tidings.functions.times import utc_date
 from tidings.operators import wire
 from tidings.operators.scoring import Scorer, score, score_all
 from tidings.scaling.ordering import number_rows
-from tidings.scaling.scratch import store
+from tidings.scaling.scratch import store, temporary_results
 from tidings.scaling.sizes import use_all_cores
 from tidings.sinks.tables import DailyTable, KeyedTable, Table
 from tidings.sinks.target import Load, Target
@@ -20,6 +20,7 @@ EXPIRED_TOTALS = schemas.struct(
 )
 
 
+@temporary_results()
 def append_backlog(
     table: Table, lines: DataFrame, scorer: Scorer, quarantine: Target, load: Load
 ) -> None:
@@ -27,12 +28,12 @@ def append_backlog(
     table.create()
     if table.has(load):
         return
-    with store(wire.sort_out(lines), "decoded") as decoded:
-        quarantine.append(wire.rejected(decoded.rows), load)
-        last_id = table.read().agg(F.max("row_id")).first()[0] or 0
-        numbered = number_rows(wire.accepted(decoded.rows), "number", ["received_at", "line_id"])
-        scored = score(use_all_cores(numbered), scorer)
-        table.append(scored.withColumn("row_id", F.col("number") + last_id), load)
+    decoded = store(wire.sort_out(lines), "decoded")
+    quarantine.append(wire.rejected(decoded.rows), load)
+    last_id = table.read().agg(F.max("row_id")).first()[0] or 0
+    numbered = number_rows(wire.accepted(decoded.rows), "number", ["received_at", "line_id"])
+    scored = score(use_all_cores(numbered), scorer)
+    table.append(scored.withColumn("row_id", F.col("number") + last_id), load)
 
 
 def remove_replays(table: Target) -> DataFrame:

@@ -14,7 +14,7 @@ from tidings.sinks.target import no_rows
 ENTRY = struct(valence=DOUBLE, step=DOUBLE, negates=BOOLEAN)
 MAX_EMBEDDED_WORDS = 50_000
 
-_WORDS_PER_BUCKET = 6
+_WORDS_PER_BUCKET = 3
 
 
 class WordLists:
@@ -39,7 +39,7 @@ class WordLists:
             F.when(F.col("kind") == "negator", True).alias("negates"),
         )
         self._listed = lexicon.select("tok", "valence").unionByName(roles, allowMissingColumns=True)
-        head = self._listed.withColumn("hash", F.hash("tok")).take(max_embedded + 1)
+        head = self._listed.withColumn("hash", F.hash("tok")).coalesce(1).take(max_embedded + 1)
         self._embedded = _bucketed(head) if len(head) <= max_embedded else None
 
     def look_up(self, messages: DataFrame) -> DataFrame:

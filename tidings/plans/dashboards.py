@@ -2,60 +2,56 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidings.operators.panels import (
-    HASHTAG_PANELS,
-    SENTIMENT_PANELS,
-    paged_messages,
-    recent_messages,
-)
+from tidings.operators import panels
 from tidings.plans.inputs import archived_counts, hashtag_table
 from tidings.sources.dataset import Dataset
 
 
 def top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the twenty hashtags with the highest totals, highest first."""
-    return HASHTAG_PANELS["top"].serve(archived_counts(Dataset(spark, data_dir)))
+    return panels.top_hashtags().serve(archived_counts(Dataset(spark, data_dir)))
 
 
 def top_hashtag_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the minute counts of the five leading hashtags."""
-    return HASHTAG_PANELS["timeline"].serve(archived_counts(Dataset(spark, data_dir)))
+    return panels.leaders_timeline().serve(archived_counts(Dataset(spark, data_dir)))
 
 
 def hashtag_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the whole hashtag table, in order of hashtag and minute."""
-    return HASHTAG_PANELS["snapshot"].serve(hashtag_table(Dataset(spark, data_dir)))
+    return panels.HASHTAG_SNAPSHOT.serve(hashtag_table(Dataset(spark, data_dir)))
 
 
 def sentiment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the number and percentage of messages of each sentiment."""
-    return SENTIMENT_PANELS["shares"].serve(Dataset(spark, data_dir).table("scored_archive"))
+    return _sentiment_dashboard(spark, data_dir).panel("shares")
 
 
 def sentiment_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the number of messages per minute and sentiment, in order of time."""
-    return SENTIMENT_PANELS["timeline"].serve(Dataset(spark, data_dir).table("scored_archive"))
+    return _sentiment_dashboard(spark, data_dir).panel("timeline")
 
 
 def recent_messages_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the three lists of messages, one per sentiment, newest first, numbered for paging."""
-    return paged_messages(Dataset(spark, data_dir).table("scored_archive"))
+    return panels.paged_messages(Dataset(spark, data_dir).table("scored_archive"))
 
 
 def recent_negative_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the list of negative messages alone, newest first."""
-    return _recent(Dataset(spark, data_dir), "negative")
+    return _sentiment_dashboard(spark, data_dir).panel("negative")
 
 
 def recent_neutral_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the list of neutral messages alone, newest first."""
-    return _recent(Dataset(spark, data_dir), "neutral")
+    return _sentiment_dashboard(spark, data_dir).panel("neutral")
 
 
 def recent_positive_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the list of positive messages alone, newest first."""
-    return _recent(Dataset(spark, data_dir), "positive")
+    return _sentiment_dashboard(spark, data_dir).panel("positive")
 
 
-def _recent(data: Dataset, sentiment: str) -> DataFrame:
-    return recent_messages(sentiment, serial="row_id").serve(data.table("scored_archive"))
+def _sentiment_dashboard(spark: SparkSession, data_dir: str) -> panels.Dashboard:
+    data = Dataset(spark, data_dir)
+    return panels.Dashboard(lambda: data.table("scored_archive"), panels.sentiment_panels("row_id"))

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidings.operators import conversations
+from tidings.operators import conversations, loud_accounts
 from tidings.operators.authors import enrich
-from tidings.plans.inputs import lexicon_scorer, target_and_progress
+from tidings.plans.inputs import lexicon_scorer, scored_posts, target_and_progress
 from tidings.sinks.tables import Table
 from tidings.sources.dataset import Dataset
 from tidings.streaming import authors, reactions
@@ -32,6 +32,16 @@ def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversations.influence(Dataset(spark, data_dir).table("posts"))
 
 
+def automated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the accounts that post round the clock or faster than a person could."""
+    return loud_accounts.automated(Dataset(spark, data_dir).table("posts"))
+
+
+def sentiment_shares_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the sentiment percentages by post with those that give each author one vote."""
+    return loud_accounts.shares_by_author(scored_posts(Dataset(spark, data_dir)))
+
+
 def author_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the sightings of authors into a table of their current details."""
     path, progress = target_and_progress(spark, "profiles")

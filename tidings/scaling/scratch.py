@@ -7,7 +7,8 @@ optimiser true sizes. The application's scratch folder is deleted when the appli
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -20,6 +21,7 @@ from tidings.scaling.sizes import Sized, total_bytes
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
@@ -43,10 +45,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 @dataclass(frozen=True)
 class Stored(Sized):
-    """A written intermediate result, with what was measured while writing it.
-
-    In a ``with`` statement, it is discarded at the end of the block.
-    """
+    """A written intermediate result, with what was measured while writing it."""
 
     count: int
     measures: dict[str, Any]
@@ -56,17 +55,13 @@ class Stored(Sized):
         """Free the space early. ``rows`` must not be used afterwards."""
         self.folder.delete()
 
-    def __enter__(self) -> "Stored":
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        self.discard()
-
 
 def store(rows: DataFrame, label: str, **measures: Column) -> Stored:
     """Compute ``rows`` once and write them, taking the given aggregates in the same pass."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.delete)
     aggregates = {"_count": F.count("*"), "_size": total_bytes(rows), **measures}
     observation = Observation()
     observed = rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()])
@@ -76,6 +71,14 @@ def store(rows: DataFrame, label: str, **measures: Column) -> Stored:
     return Stored(written, measured.pop("_size"), measured.pop("_count"), measured, folder)
 
 
+@contextmanager
+def temporary_results() -> Iterator[None]:
+    """Discard, at the end of a block or function, whatever this thread has stored within it."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors within a block. Lost partitions are computed again."""

@@ -89,8 +89,7 @@ LEXICON = struct(tok=STRING, valence=DOUBLE)
 WORD_MODIFIERS = struct(tok=STRING, kind=STRING, b=DOUBLE)
 
 # Tables that several jobs write or serve.
-SCORED_MESSAGES = struct(
-    line_id=LONG, text=STRING, cleaned_text=STRING, created_at=TIMESTAMP, **_LABEL_AND_SCORES
-)
+SCORED_TEXTS = struct(text=STRING, cleaned_text=STRING, created_at=TIMESTAMP, **_LABEL_AND_SCORES)
+SCORED_MESSAGES = StructType([LINES["line_id"], *SCORED_TEXTS])
 HASHTAG_COUNTS = struct(hashtag=STRING, window=STRING, count=LONG)
 QUARANTINE = struct(line_id=LONG, reason=STRING, payload=STRING)

@@ -22,7 +22,9 @@ class DatabaseTable:
 
     Executors write each load in parallel to ``NAME_staged``. One transaction inside the database
     then copies it to the table and notes the load in ``NAME_loads``. ``options`` are those of
-    Spark's JDBC source, such as ``user``, ``password`` and ``numPartitions``.
+    Spark's JDBC source, such as ``user``, ``password`` and ``numPartitions``; give a
+    ``partitionColumn`` with its bounds to read a large table in parallel. An existing table may
+    have further columns that the database fills itself, such as a serial id.
     """
 
     def __init__(

@@ -26,6 +26,7 @@ from tidings.sinks.target import Load, Target, declared_columns, no_rows
 
 READER_GRACE = timedelta(minutes=30)
 MERGE_EVERY = 16
+MAX_MERGED_BYTES = 4 * 1024**3
 
 
 @dataclass(frozen=True)
@@ -49,9 +50,9 @@ class Table:
     """A table of a declared schema in a folder of a shared file system.
 
     So that a stream does not leave thousands of small folders, every ``merge_every`` appends are
-    merged into one, and so are those in turn. What has left the table is deleted once readers have
-    had ``grace`` to finish, provided this object wrote it. Folders of earlier runs are never
-    deleted; ``unused_folders`` lists them.
+    merged into one, and so are those in turn, up to ``MAX_MERGED_BYTES``. What has left the table
+    is deleted once readers have had ``grace`` to finish, provided this object wrote it. Folders of
+    earlier runs are never deleted; ``unused_folders`` lists them.
     """
 
     def __init__(
@@ -69,7 +70,8 @@ class Table:
         self.schema = schema
         self._merge_every = merge_every
         self._grace = grace
-        self._manifests = Folder(spark, f"{self.path}/_manifests")
+        self._folder = Folder(spark, self.path)
+        self._manifests = self._folder.child("_manifests")
         self._delete_own: dict[str, Callable[[], object]] = {}
         self._retired: deque[tuple[float, Callable[[], object]]] = deque()
 
@@ -112,11 +114,11 @@ class Table:
         return [f"{self.path}/{name}" for name in sorted(unused)]
 
     def _current(self) -> Manifest:
-        names = self._manifests.names()
-        return Manifest(**json.loads(self._manifests.read_text(names[-1]))) if names else Manifest()
+        name = self._manifests.last_name("[0-9]*.json")
+        return Manifest(**json.loads(self._manifests.read_text(name))) if name else Manifest()
 
     def _folders_on_disk(self) -> list[str]:
-        return Folder(self.spark, self.path).names()
+        return self._folder.names()
 
     def _rows_of(self, folders: Sequence[str]) -> DataFrame:
         return self._scan(folders, self.schema)
@@ -140,10 +142,15 @@ class Table:
         writes, every = current.appends, self._merge_every
         while every and writes % every == 0:
             older, newest = current.folders[:-every], current.folders[-every:]
+            if not self._worth_merging(newest):
+                return
             merged = self._write(self._rows_of(newest).hint("rebalance"), current.version + 1)
             current = self._commit(current, older + merged, appends=current.appends)
             writes //= every
 
+    def _worth_merging(self, folders: Sequence[str]) -> bool:
+        return sum(self._folder.child(name).size() for name in folders) <= MAX_MERGED_BYTES
+
     def _commit(
         self, previous: Manifest, folders: list[str], load: Load | None = None, appends: int = 0
     ) -> Manifest:
@@ -201,6 +208,10 @@ class KeyedTable(Table):
     def _rows_of(self, folders: Sequence[str]) -> DataFrame:
         return self._latest(self._scan(folders, self._stored_schema))
 
+    def _worth_merging(self, folders: Sequence[str]) -> bool:
+        """At any size, since a merge also drops the rows that later upserts have replaced."""
+        return True
+
     def _latest(self, writes: DataFrame) -> DataFrame:
         values = [name for name in (*self.schema.names, "_removed") if name not in self.key]
         latest = [F.max_by(name, "_version").alias(name) for name in values]
@@ -251,7 +262,7 @@ class DailyTable(Table):
         return [
             f"{name}/{day}"
             for name in super()._folders_on_disk()
-            for day in Folder(self.spark, f"{self.path}/{name}").names()
+            for day in self._folder.child(name).names()
         ]
 
     def _write(self, rows: DataFrame, version: int) -> list[str]:

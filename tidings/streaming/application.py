@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidings.functions.times import MINUTE, period_start, window_time
-from tidings.operators.panels import HASHTAG_PANELS, SENTIMENT_PANELS, Dashboard
+from tidings.operators.panels import Dashboard, hashtag_panels, sentiment_panels
 from tidings.operators.scoring import Scorer
 from tidings.schemas import HASHTAG_COUNTS, QUARANTINE, SCORED_MESSAGES, SENTIMENTS
 from tidings.sinks.tables import Table
@@ -43,8 +43,8 @@ class Application:
         self.messages = messages or Table(spark, f"{folder}/messages", SCORED_MESSAGES)
         self.hashtag_counts = hashtag_counts or Table(spark, f"{folder}/hashtags", HASHTAG_COUNTS)
         self.quarantine = Table(spark, f"{folder}/quarantine", QUARANTINE)
-        self.sentiment_dashboard = Dashboard(self.messages.read, SENTIMENT_PANELS)
-        self.hashtag_dashboard = Dashboard(self.hashtag_counts.read, HASHTAG_PANELS)
+        self.sentiment_dashboard = Dashboard(self.messages.read, sentiment_panels())
+        self.hashtag_dashboard = Dashboard(self.hashtag_counts.read, hashtag_panels())
 
     def start(self, feed: Source, once: bool = False) -> StreamGroup:
         """Start all stages on a feed of raw envelopes. With ``once``, the relay finishes first."""

@@ -59,11 +59,11 @@ def start_sessions(
         if table.has(load):
             return False
         new_posts = _new_posts(score_all(batch, scorer))
-        with store(authors.session_pieces(new_posts, gap), "session-pieces") as pieces:
-            in_reach = F.col("last_at") >= shifted(earliest(pieces.rows, "first_at"), -gap)
-            stored = table.read(among=pieces.select("author_id"), where=in_reach)
-            changed = authors.extend_sessions(stored, pieces.rows, gap)
-            return table.upsert(changed, load, remove_if=F.col("absorbed"))
+        pieces = store(authors.session_pieces(new_posts, gap), "session-pieces")
+        in_reach = F.col("last_at") >= shifted(earliest(pieces.rows, "first_at"), -gap)
+        stored = table.read(among=pieces.select("author_id"), where=in_reach)
+        changed = authors.extend_sessions(stored, pieces.rows, gap)
+        return table.upsert(changed, load, remove_if=F.col("absorbed"))
 
     posts = source.rows(spark, POSTS).select("post_id", "author_id", "created_at", "text")
     return start_batches(with_key_verdicts(posts, "post_id"), store_batch, progress, once, "update")

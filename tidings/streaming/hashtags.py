@@ -92,14 +92,12 @@ def start_sliding_leaders(
         if table.has(load):
             return
         counts = hashtag_counts.count_by_minute(wire.decode(use_all_cores(lines)))
-        with (
-            cached(counts),
-            store(hashtag_trends.sliding_windows(counts, minutes), "windows") as windows,
-        ):
+        with cached(counts):
             history.append(counts, load)
-            in_reach = F.col("window") >= window_label(earliest(windows.rows, "window_start"))
-            known = history.read().where(in_reach)
-            table.upsert(hashtag_trends.sliding_leaders(known, windows, minutes, limit), load)
+            windows = store(hashtag_trends.sliding_windows(counts, minutes), "windows")
+        in_reach = F.col("window") >= window_label(earliest(windows.rows, "window_start"))
+        known = history.read().where(in_reach)
+        table.upsert(hashtag_trends.sliding_leaders(known, windows, minutes, limit), load)
 
     return start_batches(source.lines(spark), store_batch, progress, once)
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tidings.scaling.scratch import temporary_results
 from tidings.sinks.target import Load
 
 TRIGGER_INTERVAL = "10 seconds"
@@ -37,6 +38,7 @@ def start_batches(
     The batch of an aggregation should be read just once, since every read updates the state anew.
     """
 
+    @temporary_results()
     def on_batch(batch: DataFrame, number: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
         if store_batch(batch, Load(query_id, number)) is False:

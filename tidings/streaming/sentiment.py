@@ -68,9 +68,9 @@ def start_timeline(
             F.lit(1).alias("n"),
             compound_units(F.col("compound")).alias("compound_units"),
         )
-        with store(add_up(messages), "minutes") as minutes:
-            stored = table.read(among=minutes.select(*_TIMELINE_KEY))
-            table.upsert(add_up(minutes.rows.union(stored)), load)
+        minutes = store(add_up(messages), "minutes")
+        stored = table.read(among=minutes.select(*_TIMELINE_KEY))
+        table.upsert(add_up(minutes.rows.union(stored)), load)
 
     return start_batches(source.lines(spark), store_batch, progress, once)
 
