@@ -11,21 +11,18 @@ from tidings.operators.word_lists import WordLists
 from tidings.scaling.scratch import CHECKPOINT_SETTING
 from tidings.session import build_session
 
-_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     session = build_session(
-        master="local[*]",
+        master="local[*,2]",
         settings={
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
-            # With so few rows, compiling code thoroughly takes longer than running it.
-            "spark.driver.extraJavaOptions": f"{_QUICK_JVM} -Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
         },
     )

@@ -106,11 +106,14 @@ _LISTED_COLUMNS = ("text", "created_at", "sentiment", "compound")
 
 
 def recent_messages(sentiment: str, serial: str) -> Panel:
-    """All messages of one sentiment: those without a time, then the newest, ties by ``serial``."""
+    """All messages of one sentiment: those without a time, then the newest, ties by ``serial``.
+
+    Lines from plain text have no serial, so the text decides last; a sort cannot split tied rows.
+    """
     sql = f"""
         SELECT {", ".join(_LISTED_COLUMNS)} FROM {{table}}
         WHERE sentiment = :sentiment
-        ORDER BY created_at DESC NULLS FIRST, IDENTIFIER(:serial) DESC
+        ORDER BY created_at DESC NULLS FIRST, IDENTIFIER(:serial) DESC, text
     """
     return Panel(sql, _LISTED_COLUMNS, {"sentiment": sentiment, "serial": serial})
 
