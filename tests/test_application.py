@@ -3,8 +3,9 @@ from queue import Queue
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import START, Inbox, envelope, frame, label, rows_of, wire_line
-from tidings.sources.streams import Source, kafka_lines
+from tests.support import START, Inbox, envelope, label, rows_of, settings, wire_line
+from tidings.session import PARTITIONS_SETTING
+from tidings.sources.streams import Source
 from tidings.streaming import relay, runtime
 from tidings.streaming.application import Application
 
@@ -66,6 +67,22 @@ def test_a_failing_stage_stops_the_others(spark, tmp_path):
     assert all(spark.conf.get(key, None) is None for key in runtime.STATE_SETTINGS)
 
 
+def test_state_has_a_partition_per_core_unless_the_session_chooses(spark, tmp_path):
+    inbox = Inbox(tmp_path / "in")
+    inbox.add_lines(wire_line("#a"))
+
+    def state_partitions(folder):
+        query = Application(spark, str(tmp_path / folder)).start_hashtags(inbox.source, once=True)
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0].numShufflePartitions
+
+    with settings(spark, {PARTITIONS_SETTING: "3"}):
+        assert state_partitions("chosen") == 3
+        spark.conf.unset(PARTITIONS_SETTING)
+        assert state_partitions("unset") == spark.sparkContext.defaultParallelism
+        assert spark.conf.get(PARTITIONS_SETTING, None) is None
+
+
 def test_the_relay_reports_its_running_counts(spark, tmp_path):
     inbox, reports = Inbox(tmp_path / "in"), Queue()
     inbox.add_lines(envelope("one"), "{")
@@ -80,9 +97,3 @@ def test_the_relay_reports_its_running_counts(spark, tmp_path):
     )
     query.awaitTermination()
     assert [reports.get(timeout=60) for _ in range(2)] == [(1, 1), (3, 1)]
-
-
-def test_kafka_records_get_ids_that_differ_across_partitions(spark):
-    schema = "partition int, offset long, timestamp timestamp, value binary"
-    records = frame(spark, schema, [(0, 5, START, "é".encode()), (1, 5, START, None)])
-    assert rows_of(kafka_lines(records)) == [(5, START, "é"), (2**48 + 5, START, None)]

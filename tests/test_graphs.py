@@ -5,6 +5,7 @@ import pytest
 
 from tests.support import frame, rows_of
 from tidings.operators import graphs
+from tidings.scaling.sizes import Sized
 
 pytestmark = pytest.mark.usefixtures("both_join_ways")
 
@@ -59,6 +60,6 @@ def test_page_rank_equals_plain_iteration(spark):
         scores = [0.15 / size + 0.85 * share for share in received]
 
     weighted = [(*arc, weight) for arc, weight in arcs.items()]
-    table = frame(spark, "source long, target long, weight long", weighted)
+    table = Sized.measure(frame(spark, "source long, target long, weight long", weighted))
     ranked = graphs.page_rank(spark.range(size).toDF("node"), table, passes, 0.85)
     assert [score for _, score in rows_of(ranked)] == pytest.approx(scores, rel=1e-12)

@@ -4,6 +4,7 @@ from tests.support import START, at, frame, rows_of
 from tidings import schemas
 from tidings.sources.dataset import Dataset
 from tidings.sources.replay import Replay
+from tidings.sources.streams import Source, kafka_lines
 from tidings.streaming.runtime import start_batches
 
 
@@ -45,3 +46,15 @@ def test_a_table_may_be_a_folder_of_files(spark, capture, tmp_path):
     assert rows_of(data.table("wire_lines")) == rows_of(capture)
     streamed = line_ids_by_batch(spark, [data.source("wire_lines")], tmp_path / "progress")
     assert streamed == [list(range(90))]
+
+
+def test_kafka_records_get_ids_that_differ_across_partitions(spark):
+    schema = "partition int, offset long, timestamp timestamp, value binary"
+    records = frame(spark, schema, [(0, 5, START, "é".encode()), (1, 5, START, None)])
+    assert rows_of(kafka_lines(records)) == [(5, START, "é"), (2**48 + 5, START, None)]
+
+
+def test_a_socket_is_declared_as_a_stream_of_lines(spark):
+    # The stream is never started, so nothing connects to the made-up address.
+    lines = Source(format="socket", options={"host": "relay.example", "port": "9"}).lines(spark)
+    assert lines.isStreaming and lines.columns == schemas.LINES.names

@@ -91,9 +91,9 @@ def influence(posts: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         .groupBy("source", "target")
         .agg(F.count("*").alias("weight")),
         "attention",
-    ).rows
+    )
     authors = distinct.rows.select(F.col("author_id").alias("node")).distinct()
-    received = arcs.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("received"))
+    received = arcs.rows.groupBy("target").sum("weight").toDF("node", "received")
     return (
         page_rank(authors, arcs, iterations, damping)
         .join(received, "node", "left")

@@ -107,26 +107,27 @@ def shortest_hops(edges: DataFrame, start: str) -> DataFrame:
         steps = lookup(arcs, levels[-1].select(via="node"), ["via"], "left_semi")
 
 
-def page_rank(nodes: DataFrame, arcs: DataFrame, iterations: int, damping: float) -> DataFrame:
+def page_rank(nodes: DataFrame, arcs: Sized, iterations: int, damping: float) -> DataFrame:
     """The ``score`` of each ``node`` after so many steps along ``(source, target, weight)``.
 
     Scores start even and add up to 1. A node without arcs spreads its score over all nodes. What is
     not passed along arcs is the same for everyone, so it is kept as one number, and a pass touches
-    only arcs. These are partitioned once and then stay where they are.
+    only arcs. These are partitioned and sorted once, and then stay where they are.
     """
     population = max(nodes.count(), 1)
-    outgoing = arcs.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    salting = Salting.of(arcs, ["source"])
+    outgoing = arcs.rows.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    salting = Salting.of(arcs.rows, ["source"])
     shares = (
-        salting.split(arcs)
-        .repartition(*salting.keys)
+        salting.split(arcs.rows)
         .join(salting.copy(outgoing), salting.keys)
         .withColumn("share", damping * F.col("weight") / F.col("outgoing"))
         .select(*salting.keys, "target", "share")
+        .repartition(arcs.partitions, *salting.keys)
+        .sortWithinPartitions(*salting.keys)
     )
 
     even_part = 1 / population
-    received = store(arcs.select("source", F.lit(0.0).alias("received")).limit(0), "scores")
+    received = store(arcs.rows.select("source", F.lit(0.0).alias("received")).limit(0), "scores")
     with cached(shares):
         for _ in range(iterations):
             score = even_part + F.coalesce("received", F.lit(0.0))

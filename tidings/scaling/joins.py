@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.scaling.sizes import Sized
+from tidings.session import PARTITIONS_SETTING
 
 MAX_HOT_KEYS = 1000
 
@@ -52,7 +53,7 @@ class Salting:
 
         The ``MAX_HOT_KEYS`` most frequent of them are salted. Any others are joined as usual.
         """
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = int(rows.sparkSession.conf.get(PARTITIONS_SETTING))
         code = F.xxhash64(*on)
         frequent = F.call_function("approx_top_k", code, F.lit(MAX_HOT_KEYS), F.lit(_TRACKED_KEYS))
         candidates, total = rows.agg(frequent, F.count("*")).first()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidings.folders import OwnFolder
 from tidings.scaling.sizes import Sized, total_bytes
+from tidings.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -38,7 +39,7 @@ def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return shared
-    if spark.sparkContext.master.partition("[")[0] == "local":
+    if is_local(spark):
         return tempfile.gettempdir()
     raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
 

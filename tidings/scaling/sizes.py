@@ -12,6 +12,7 @@ BROADCAST_SETTING = "spark.tidings.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
 
 _BYTES_PER_FIELD = 8
+_SMALLEST_PART, _LARGEST_PART = 1024 * 1024, 64 * 1024 * 1024
 _TASKS_PER_SPLIT = 8
 
 
@@ -38,6 +39,13 @@ class Sized:
         limit = self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
         return self.size <= int(limit)
 
+    @property
+    def partitions(self) -> int:
+        """How many partitions suit the rows: one per core, unless they would be tiny or huge."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        fewest, most = (self.size // part + 1 for part in (_LARGEST_PART, _SMALLEST_PART))
+        return max(fewest, min(cores, most))
+
     def where(self, condition: Column | str) -> "Sized":
         return Sized(self.rows.where(condition), self.size)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidings.scaling.scratch import temporary_results
+from tidings.session import PARTITIONS_SETTING, is_local
 from tidings.sinks.target import Load
 
 TRIGGER_INTERVAL = "10 seconds"
@@ -60,17 +61,25 @@ def start_writer(
 ) -> StreamingQuery:
     """Start a query that runs every ``TRIGGER_INTERVAL``, or ``once`` through its backlog."""
     trigger = {"availableNow": True} if once else {"processingTime": TRIGGER_INTERVAL}
-    with _state_on_disk(spark):
+    with _stream_defaults(spark):
         return writer.trigger(**trigger).option("checkpointLocation", progress).start()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they can be taken back at once."""
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in what the session leaves unset, just while a starting query copies the settings.
+
+    A stream keeps its number of partitions for good and saves each of them in every batch, so it
+    gets one per core. On a cluster, executors may be yet to come, so it gets no fewer than usual.
+    """
     with _settings_lock:
-        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        partitions = spark.sparkContext.defaultParallelism
+        if not is_local(spark):
+            partitions = max(partitions, int(spark.conf.get(PARTITIONS_SETTING)))
+        defaults = STATE_SETTINGS | {PARTITIONS_SETTING: str(partitions)}
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.set(key, STATE_SETTINGS[key])
+            spark.conf.set(key, defaults[key])
         try:
             yield
         finally:
