@@ -1,7 +1,7 @@
 r"""Cleaning message text and picking words, hashtags and mentions out of it.
 
 Patterns are Java's, in which ``\w`` and ``\p{Alnum}`` cover ASCII only. Such named classes match
-about twice as fast as the same characters spelled out in brackets.
+faster than the same characters spelled out in brackets.
 """
 
 import re
@@ -20,7 +20,7 @@ LONE_LETTER = r"\s+[A-Za-z]\s+"
 SPACE_RUN = r" {2,}"
 CLEANING_PATTERNS = (REPOST_PREFIX, HANDLE, HASHTAG, LINK, SYMBOL, LONE_LETTER, SPACE_RUN)
 
-# Four scans that do to lower-case text what those seven do, in a fifth of the time.
+# Four scans that do to lower-case text what those seven do, in much less time.
 _COMBINED_PATTERNS = (r"[@#]\w+", LINK, r"\P{Alnum}+", r" \p{Lower} ")
 
 

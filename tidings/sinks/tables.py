@@ -109,7 +109,7 @@ class Table:
         return True
 
     def unused_folders(self) -> list[str]:
-        """Data folders that are not part of the table now, for its owner to remove."""
+        """Folders that are not part of the table, for its owner to remove while nobody uses it."""
         unused = set(self._folders_on_disk()) - set(self._current().folders)
         return [f"{self.path}/{name}" for name in sorted(unused)]
 
