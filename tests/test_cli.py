@@ -4,7 +4,17 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import LEXICON, MODIFIERS, envelope, execute, label, post, rows_of, write_dataset
+from tests.support import (
+    LEXICON,
+    MODIFIERS,
+    envelope,
+    execute,
+    label,
+    post,
+    rows_of,
+    wire_line,
+    write_dataset,
+)
 from tidings.cli import main
 from tidings.plans.catalog import JOBS
 from tidings.schemas import SCORES
@@ -62,6 +72,14 @@ def test_the_stages_run_apart_and_can_store_in_a_database(spark, tidings, url, t
     assert "positive|  1" in tidings(f"dashboard sentiment {messages} --once")
 
 
+def test_the_dashboard_reads_counts_that_are_kept_by_upserts(tidings, tmp_path):
+    (tmp_path / "lines").mkdir()
+    for name in ("1.json", "2.json"):
+        (tmp_path / "lines" / name).write_text(wire_line("#fir"))
+        tidings("hashtags --source ~/lines --target ~/counts --progress ~/h --lateness 10 --once")
+    assert "#fir|    2" in tidings("dashboard hashtags --target ~/counts --once")
+
+
 def test_rules_are_managed_and_applied(spark, tidings, tmp_path):
     tidings("add-rule 1 --rules ~/rules --tag trees --keywords fir --lang en --exclude quoted")
     tidings("add-rule 2 --rules ~/rules --tag weather --keywords snow")

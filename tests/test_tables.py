@@ -9,7 +9,7 @@ from tests.support import START, at, frame, rows_of
 from tidings.folders import Folder
 from tidings.scaling.sizes import Sized
 from tidings.schemas import LONG, STRING, TIMESTAMP, struct
-from tidings.sinks.tables import DailyTable, KeyedTable, Table
+from tidings.sinks.tables import DailyTable, KeyedTable, Table, read_table
 from tidings.sinks.target import Load
 
 SCHEMA = struct(key=STRING, value=LONG)
@@ -94,6 +94,15 @@ def test_upserts_replace_and_remove_by_key(spark, rows, tmp_path, merge_every):
     assert rows_of(table.read(where=F.col("value") >= 2)) == [(None, 2), ("back", 3)]
 
 
+def test_a_keyed_table_cannot_be_mistaken_for_a_plain_one(spark, rows, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.upsert(rows(("a", 1)))
+    table.upsert(rows(("a", 2)))
+    assert rows_of(read_table(spark, str(tmp_path), SCHEMA)) == [("a", 2)]
+    with pytest.raises(ValueError, match="has the key"):
+        Table(spark, str(tmp_path), SCHEMA).read()
+
+
 def test_days_are_read_and_dropped_without_touching_others(spark, tmp_path):
     schema = struct(created_at=TIMESTAMP)
     table = DailyTable(spark, str(tmp_path), schema, grace=AT_ONCE)

@@ -4,6 +4,7 @@ import json
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -19,12 +20,12 @@ from tidings.operators.word_lists import WordLists
 from tidings.plans.catalog import JOBS
 from tidings.session import build_session
 from tidings.sinks.database import DatabaseTable
-from tidings.sinks.tables import Table, open_target
+from tidings.sinks.tables import Table, open_target, read_table
 from tidings.sinks.target import Target
 from tidings.sources.streams import Source
 from tidings.sources.word_files import read_word_file
 from tidings.streaming.application import Application
-from tidings.streaming.hashtags import start_counting
+from tidings.streaming.hashtags import start_bounded_counting, start_counting
 from tidings.streaming.relay import start_relay
 from tidings.streaming.sentiment import start_scoring
 from tidings.streaming.topics import start_delivery
@@ -59,7 +60,7 @@ def _sentiment(options: Namespace) -> None:
     stream = start_scoring(
         spark,
         _source(options),
-        _messages(spark, options),
+        _target(spark, options, _message_schema(options)),
         options.progress,
         _scorer(spark, options),
         options.quarantine,
@@ -71,8 +72,15 @@ def _sentiment(options: Namespace) -> None:
 def _hashtags(options: Namespace) -> None:
     """Keep a table of the hashtag counts by minute of two-field lines."""
     spark, lines = build_session(), _source(options)
-    table = _target(spark, options, schemas.HASHTAG_COUNTS)
-    start_counting(spark, lines, table, options.progress, options.once).awaitTermination()
+    if options.lateness is None:
+        table = _target(spark, options, schemas.HASHTAG_COUNTS)
+        stream = start_counting(spark, lines, table, options.progress, options.once)
+    else:
+        lateness = timedelta(minutes=options.lateness)
+        stream = start_bounded_counting(
+            spark, lines, options.target, options.progress, options.once, lateness
+        )
+    stream.awaitTermination()
 
 
 def _deliver(options: Namespace) -> None:
@@ -87,10 +95,13 @@ def _dashboard(options: Namespace) -> None:
     """Print the panels of a stored table every ten seconds."""
     spark = build_session()
     if options.dashboard == "hashtags":
-        table, panels = _target(spark, options, schemas.HASHTAG_COUNTS), hashtag_panels()
+        schema, panels = schemas.HASHTAG_COUNTS, hashtag_panels()
     else:
-        table, panels = _messages(spark, options), sentiment_panels(options.serial or "line_id")
-    dashboard = Dashboard(table.read, panels)
+        schema, panels = _message_schema(options), sentiment_panels(options.serial or "line_id")
+    if options.database:
+        dashboard = Dashboard(_target(spark, options, schema).read, panels)
+    else:
+        dashboard = Dashboard(lambda: read_table(spark, options.target, schema), panels)
     for refreshed in [dashboard.refresh()] if options.once else dashboard.follow():
         for name, panel in refreshed.items():
             print(name)
@@ -141,9 +152,8 @@ def _target(spark: SparkSession, options: Namespace, schema: StructType) -> Targ
     return DatabaseTable(spark, settings.pop("url"), options.target, schema, settings)
 
 
-def _messages(spark: SparkSession, options: Namespace) -> Target:
-    schema = schemas.SCORED_TEXTS if options.serial else schemas.SCORED_MESSAGES
-    return _target(spark, options, schema)
+def _message_schema(options: Namespace) -> StructType:
+    return schemas.SCORED_TEXTS if options.serial else schemas.SCORED_MESSAGES
 
 
 def _scorer(spark: SparkSession, options: Namespace) -> LexiconScorer:
@@ -179,7 +189,14 @@ def _parser() -> ArgumentParser:
     messages = (_database_option, _serial_option)
     sentiment = command("sentiment", _sentiment, *stream, *messages, _scorer_options)
     sentiment.add_argument("--quarantine", required=True, help="folder for lines without text")
-    command("hashtags", _hashtags, *stream, _database_option)
+    storage = command("hashtags", _hashtags, *stream).add_mutually_exclusive_group()
+    _database_option(storage)
+    storage.add_argument(
+        "--lateness",
+        type=float,
+        metavar="MINUTES",
+        help="drop later lines, forget old minutes and write only changed counts",
+    )
     command("deliver", _deliver, *stream, _rules_option).set_defaults(format="parquet")
 
     dashboard = command("dashboard", _dashboard, *messages, _rows_option)

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidings.operators import panels
+from tidings.operators.panels import Panel
 from tidings.plans.inputs import archived_counts, hashtag_table
 from tidings.sources.dataset import Dataset
 
 
-def top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve the twenty hashtags with the highest totals, highest first."""
-    return panels.top_hashtags().serve(archived_counts(Dataset(spark, data_dir)))
+def top_hashtags(spark: SparkSession, data_dir: str, panel: Panel | None = None) -> DataFrame:
+    """Serve the twenty hashtags with the highest totals, or another panel given as SQL."""
+    return (panel or panels.top_hashtags()).serve(archived_counts(Dataset(spark, data_dir)))
 
 
 def top_hashtag_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,9 +23,10 @@ def hashtag_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.HASHTAG_SNAPSHOT.serve(hashtag_table(Dataset(spark, data_dir)))
 
 
-def sentiment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve the number and percentage of messages of each sentiment."""
-    return _sentiment_dashboard(spark, data_dir).panel("shares")
+def sentiment_shares(spark: SparkSession, data_dir: str, panel: Panel | None = None) -> DataFrame:
+    """Serve each sentiment's number and percentage of messages, or another panel given as SQL."""
+    messages = Dataset(spark, data_dir).table("scored_archive")
+    return (panel or panels.SENTIMENT_SHARES).serve(messages)
 
 
 def sentiment_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,8 @@ READER_GRACE = timedelta(minutes=30)
 MERGE_EVERY = 16
 MAX_MERGED_BYTES = 4 * 1024**3
 
+_MANIFESTS = "_manifests"
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -37,6 +39,12 @@ class Manifest:
     folders: list[str] = field(default_factory=list)
     loads: dict[str, int] = field(default_factory=dict)
     appends: int = 0
+    key: list[str] = field(default_factory=list)
+
+    @classmethod
+    def newest(cls, manifests: Folder) -> "Manifest":
+        name = manifests.last_name("[0-9]*.json")
+        return cls(**json.loads(manifests.read_text(name))) if name else cls()
 
     @property
     def file_name(self) -> str:
@@ -68,10 +76,11 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.key: list[str] = []
         self._merge_every = merge_every
         self._grace = grace
         self._folder = Folder(spark, self.path)
-        self._manifests = self._folder.child("_manifests")
+        self._manifests = self._folder.child(_MANIFESTS)
         self._delete_own: dict[str, Callable[[], object]] = {}
         self._retired: deque[tuple[float, Callable[[], object]]] = deque()
 
@@ -114,8 +123,10 @@ class Table:
         return [f"{self.path}/{name}" for name in sorted(unused)]
 
     def _current(self) -> Manifest:
-        name = self._manifests.last_name("[0-9]*.json")
-        return Manifest(**json.loads(self._manifests.read_text(name))) if name else Manifest()
+        current = Manifest.newest(self._manifests)
+        if current.version and current.key != self.key:
+            raise ValueError(f"{self.path} has the key {current.key}, not {self.key}")
+        return current
 
     def _folders_on_disk(self) -> list[str]:
         return self._folder.names()
@@ -155,7 +166,7 @@ class Table:
         self, previous: Manifest, folders: list[str], load: Load | None = None, appends: int = 0
     ) -> Manifest:
         loads = previous.loads | ({load.name: load.number} if load else {})
-        manifest = Manifest(previous.version + 1, folders, loads, appends)
+        manifest = Manifest(previous.version + 1, folders, loads, appends, self.key)
         name = manifest.file_name
         self._delete_own[name] = self._manifests.publish_text(name, json.dumps(asdict(manifest)))
         self._retire({previous.file_name, *previous.folders} - set(folders))
@@ -282,6 +293,12 @@ class DailyTable(Table):
         )
 
 
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The current rows of the table at a path, whether or not it has a key."""
+    key = Manifest.newest(Folder(spark, path).child(_MANIFESTS)).key
+    return (KeyedTable(spark, path, schema, key) if key else Table(spark, path, schema)).read()
+
+
 def open_target(spark: SparkSession, target: str | Target, schema: StructType) -> Target:
     """The given target, or the Parquet table at the given path, created if it is absent."""
     table = Table(spark, target, schema) if isinstance(target, str) else target
