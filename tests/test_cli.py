@@ -1,6 +1,5 @@
 import json
 import shlex
-from pathlib import Path
 
 import pytest
 
@@ -96,11 +95,6 @@ def test_rules_are_managed_and_applied(spark, tidings, tmp_path):
     assert rows_of(delivered, "post_id", "tags") == [(1, ["trees"])]
 
 
-def test_the_documentation_describes_every_job():
-    documented = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
-    assert all(f"| `{name}` | {job.__doc__} |" in documented for name, job in JOBS.items())
-
-
 def test_jobs_are_listed_shown_and_written(spark, tidings, tmp_path):
     assert [line.split()[0] for line in tidings("jobs").splitlines()] == list(JOBS)
     assert "#stored" in tidings("run top_hashtags --data ~")

@@ -2,6 +2,7 @@
 
 import json
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -20,6 +21,9 @@ from tests.support import (
 )
 from tidings import schemas
 from tidings.operators import rules, wire
+from tidings.operators.scoring import LexiconScorer
+from tidings.operators.word_lists import WordLists
+from tidings.scaling.scratch import scratch_folder
 from tidings.sinks.tables import Table
 from tidings.streaming import (
     authors,
@@ -112,6 +116,17 @@ def test_scoring_stores_or_quarantines_every_line_once(spark, run, target, score
     assert rows_of(quarantine.read(), "line_id", "reason") == [(2, "no_text")]
 
 
+def test_long_word_lists_serve_a_stream_and_leave_no_scratch_data(spark, run, target, word_tables):
+    scorer = LexiconScorer(WordLists(*word_tables, max_embedded=0))
+    scratch = Path(scratch_folder(spark, "unused").path.removeprefix("file:")).parent
+    before = set(scratch.iterdir())
+    batches = [[wire_line("not good"), wire_line("not good"), wire_line("")]]
+    run(sentiment.start_scoring, schemas.LINES, batches, scorer=scorer, quarantine=f"{target}-bad")
+    stored = Table(spark, target, schemas.SCORED_MESSAGES).read()
+    assert rows_of(stored, "sentiment") == [("negative",), ("negative",), ("neutral",)]
+    assert set(scratch.iterdir()) == before
+
+
 def test_the_timeline_adds_each_batch_once(spark, run, target, scorer):
     batches = [
         [wire_line("good"), wire_line("bad", None), wire_line("day", 5), "{"],

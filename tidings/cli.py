@@ -17,7 +17,7 @@ from tidings.operators import rules
 from tidings.operators.panels import Dashboard, hashtag_panels, sentiment_panels
 from tidings.operators.scoring import LexiconScorer
 from tidings.operators.word_lists import WordLists
-from tidings.plans.catalog import JOBS
+from tidings.plans.catalog import JOBS, summary
 from tidings.session import build_session
 from tidings.sinks.database import DatabaseTable
 from tidings.sinks.tables import Table, open_target, read_table
@@ -138,7 +138,7 @@ def _list_jobs(options: Namespace) -> None:
     """List the ready-made jobs."""
     width = max(map(len, JOBS))
     for name, job in JOBS.items():
-        print(f"{name:{width}}  {job.__doc__}")
+        print(f"{name:{width}}  {summary(job)}")
 
 
 def _source(options: Namespace) -> Source:

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings.functions.text import HASHTAG, clean_text, hashtags, tokens
-from tidings.operators.posts import once_per_post
 from tidings.scaling.joins import lookup
 from tidings.scaling.ordering import top_per_group
 from tidings.scaling.scratch import store
@@ -46,10 +45,9 @@ def suggest(posts: DataFrame, rules: DataFrame, limit: int = SUGGESTIONS) -> Dat
     """``limit`` different hashtags for each post with a text, by ``rank``, from its words alone."""
     candidate = F.struct((-F.col("confidence")).alias("doubt"), "hashtag")
     best_first = F.array_distinct(F.sort_array(F.collect_list(candidate))["hashtag"])
-    # Grouped by the same columns as when its copies were dropped, a post needs no second shuffle.
     return (
         lookup(_word_uses(posts), store(rules, "rules"), ["word"])
-        .groupBy("post_id", "cleaned_text")
+        .groupBy("post_id")
         .agg(F.slice(best_first, 1, limit).alias("best"))
         .select("post_id", F.posexplode("best").alias("rank", "hashtag"))
         .withColumn("rank", F.col("rank") + 1)
@@ -57,8 +55,12 @@ def suggest(posts: DataFrame, rules: DataFrame, limit: int = SUGGESTIONS) -> Dat
 
 
 def _word_uses(posts: DataFrame, *carried: Column) -> DataFrame:
-    """A row for each distinct post with a text and each distinct ``word`` of it."""
+    """A row for each distinct post with a text and each distinct ``word`` of it.
+
+    Copies are dropped by id alone, so that grouping by post again needs no second shuffle.
+    """
     with_text = posts.where(F.col("text").isNotNull())
-    distinct = once_per_post(with_text, clean_text("text").alias("cleaned_text"), *carried)
+    cleaned = with_text.select("post_id", clean_text("text").alias("cleaned_text"), *carried)
     words = F.array_union(tokens("cleaned_text"), F.array(F.lit(_ANY)))
-    return distinct.withColumn("word", F.explode(words))
+    uses = cleaned.dropDuplicates(["post_id"]).withColumn("word", F.explode(words))
+    return uses.drop("cleaned_text")

@@ -85,14 +85,14 @@ def rule_history(rules: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def keyword_hits(posts: DataFrame, rules: DataFrame, *carried: str) -> DataFrame:
-    """One row per use of a rule's keyword in a post row, with the verdict of the other clauses.
+    """One row per post row, rule and keyword they share, with the verdict of the other clauses.
 
     ``in_language`` tells whether the language clause holds too, and ``matches`` whether all do. The
     columns of the rule are kept, and of the post its id and those that are ``carried``.
     """
     keyword = F.explode(F.array_distinct(lower_all("keywords")))
     keywords = rules.withColumn("word", keyword).drop("keywords")
-    word = F.explode(rule_words("text")).alias("word")
+    word = F.explode(F.array_distinct(rule_words("text"))).alias("word")
     words = posts.select("post_id", "lang", "ref_type", *carried, word)
     hits = lookup(words, keywords.withColumnRenamed("lang", "rule_lang"), ["word"])
     in_language = F.col("rule_lang").isNull() | F.col("rule_lang").eqNullSafe(F.col("lang"))

@@ -39,3 +39,8 @@ JOBS: dict[str, Job] = {
     for name, member in vars(area).items()
     if inspect.isfunction(member) and member.__module__ == area.__name__ and name[0] != "_"
 }
+
+
+def summary(job: Job) -> str:
+    """What a job does, in the one line with which its description starts."""
+    return (job.__doc__ or "").partition("\n")[0]

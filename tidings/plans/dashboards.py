@@ -9,33 +9,52 @@ from tidings.sources.dataset import Dataset
 
 
 def top_hashtags(spark: SparkSession, data_dir: str, panel: Panel | None = None) -> DataFrame:
-    """Serve the twenty hashtags with the highest totals, or another panel given as SQL."""
+    """Serve the twenty hashtags with the highest totals, or another panel given as SQL.
+
+    Case matters, the highest total comes first, and ties go by byte order.
+    """
     return (panel or panels.top_hashtags()).serve(archived_counts(Dataset(spark, data_dir)))
 
 
 def top_hashtag_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve the minute counts of the five leading hashtags."""
+    """Serve the minute counts of the five leading hashtags.
+
+    Rows come by hashtag and minute. Quiet minutes have none; ``top_hashtag_trend_lines`` fills
+    them.
+    """
     return panels.leaders_timeline().serve(archived_counts(Dataset(spark, data_dir)))
 
 
 def hashtag_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve the whole hashtag table, in order of hashtag and minute."""
+    """Serve the whole hashtag table, in order of hashtag and minute.
+
+    Where several runs have counted the same hashtag and minute, their counts are added.
+    """
     return panels.HASHTAG_SNAPSHOT.serve(hashtag_table(Dataset(spark, data_dir)))
 
 
 def sentiment_shares(spark: SparkSession, data_dir: str, panel: Panel | None = None) -> DataFrame:
-    """Serve each sentiment's number and percentage of messages, or another panel given as SQL."""
+    """Serve each sentiment's number and percentage of messages, or another panel given as SQL.
+
+    Every stored row counts. Percentages are rounded half up to two decimals.
+    """
     messages = Dataset(spark, data_dir).table("scored_archive")
     return (panel or panels.SENTIMENT_SHARES).serve(messages)
 
 
 def sentiment_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve the number of messages per minute and sentiment, in order of time."""
+    """Serve the number of messages per minute and sentiment, in order of time.
+
+    Messages without a time come last, under a null minute.
+    """
     return _sentiment_dashboard(spark, data_dir).panel("timeline")
 
 
 def recent_messages_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve the three lists of messages, one per sentiment, newest first, numbered for paging."""
+    """Serve the three lists of messages, one per sentiment, newest first, numbered for paging.
+
+    Messages without a time lead each list, and among equal times the one stored last comes first.
+    """
     return panels.paged_messages(Dataset(spark, data_dir).table("scored_archive"))
 
 

@@ -11,7 +11,10 @@ from tidings.sources.dataset import Dataset
 
 
 def hashtag_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every use of a hashtag in every row of posts, with its position and the post's time."""
+    """List every use of a hashtag in every row of posts, with its position and the post's time.
+
+    Repeats within a text and copies of a post all give rows. Positions count from 1.
+    """
     uses = hashtag_counts.occurrences(Dataset(spark, data_dir).table("posts"))
     return uses.select("post_id", "position", "hashtag", "created_at")
 
@@ -22,27 +25,43 @@ def hashtag_counts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hashtag_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unite the hashtags that differ only in case, and name the usual spelling of each."""
+    """Unite the hashtags that differ only in case, and name the usual spelling of each.
+
+    A row per lower-cased hashtag, called ``folded``.
+    """
     return hashtag_counts.spellings(archived_counts(Dataset(spark, data_dir)))
 
 
 def top_hashtag_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart the last day's five leading hashtags: every minute, a moving mean, a running total."""
+    """Chart the last day's five leading hashtags: every minute, a moving mean, a running total.
+
+    The day ends with the newest stored minute. Quiet minutes count 0, and the mean spans 15
+    minutes.
+    """
     return hashtag_trends.trend_lines(archived_counts(Dataset(spark, data_dir)))
 
 
 def hashtag_hourly_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each hour's top twenty hashtags and show where they stood the hour before."""
+    """Rank each hour's top twenty hashtags and show where they stood the hour before.
+
+    ``previous_rank`` may lie far beyond twenty, and is null for a hashtag that was not used then.
+    """
     return hashtag_trends.hourly_leaders(archived_counts(Dataset(spark, data_dir)))
 
 
 def hashtag_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the minutes in which a hashtag reaches ten times its level of the hour before."""
+    """Find the minutes in which a hashtag reaches ten times its level of the hour before.
+
+    A minute needs ten uses to count. ``lift`` is null if the hashtag was silent for that hour.
+    """
     return hashtag_trends.bursts(hashtag_table(Dataset(spark, data_dir)))
 
 
 def hashtag_counts_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the minute counts by hour and by day, with their peaks, for long-range charts."""
+    """Store the minute counts by hour and by day, with their peaks, for long-range charts.
+
+    Both stored tables are returned, told apart by ``grain``.
+    """
     folder = scratch_folder(spark, "rollup").path
     hourly = Table(spark, f"{folder}/hourly", hashtag_counts.ROLLUP)
     daily = Table(spark, f"{folder}/daily", hashtag_counts.ROLLUP)
@@ -52,22 +71,35 @@ def hashtag_counts_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hashtag_author_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell broad trends from hashtags that one account pushes."""
+    """Tell broad trends from hashtags that one account pushes.
+
+    A row per hashtag of five posts or more. A ``top_share`` near 1 means that one author wrote
+    most.
+    """
     return hashtag_audience.author_concentration(Dataset(spark, data_dir).table("posts"))
 
 
 def hashtag_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a small sketch of each hashtag's authors per day, and estimate its reach from those."""
+    """Store a small sketch of each hashtag's authors per day, and estimate its reach from those.
+
+    ``authors`` is within about 1% as a rule. The row with a null day covers all days together.
+    """
     sketches = Table(spark, scratch_folder(spark, "reach").path, hashtag_audience.REACH_SKETCHES)
     sketches.replace(hashtag_audience.reach_sketches(Dataset(spark, data_dir).table("posts")))
     return hashtag_audience.reach(sketches.read())
 
 
 def hashtag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the hashtags that are used together, and how much more often than by chance."""
+    """Find the hashtags that are used together, and how much more often than by chance.
+
+    A row per pair that shares two posts or more. A ``lift`` of 1 is what chance would give.
+    """
     return hashtag_network.pairs(Dataset(spark, data_dir).texts("posts"))
 
 
 def hashtag_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group hashtags into topics along chains of strong joint use."""
+    """Group hashtags into topics along chains of strong joint use.
+
+    Every hashtag has a row. One without a strong link is a cluster of its own.
+    """
     return hashtag_network.clusters(Dataset(spark, data_dir).texts("posts"))

@@ -14,52 +14,80 @@ from tidings.streaming.application import Application
 
 
 def wire_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode every wire line to text and time, marking those that are not one JSON object."""
+    """Decode every wire line to text and time, marking those that are not one JSON object.
+
+    Every line gives a row, so nothing is lost unseen. What cannot be read is null.
+    """
     lines = Dataset(spark, data_dir).texts("wire_lines")
     return wire.decode(lines).select("line_id", "well_formed", "text", "created_at")
 
 
 def wire_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all posts as wire lines that the streams can replay, and read them back."""
+    """Write all posts as wire lines that the streams can replay, and read them back.
+
+    The result equals the posts' texts and times, copies and nulls included, to the microsecond.
+    """
     folder = scratch_folder(spark, "export").path
     wire.write_lines(Dataset(spark, data_dir).texts("posts"), folder)
     return wire.read_lines(spark, folder)
 
 
 def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the accepted envelopes of the feed into typed messages."""
+    """Decode the accepted envelopes of the feed into typed messages.
+
+    A row per accepted line, so a message that was delivered twice has two.
+    """
     return envelopes.decode(Dataset(spark, data_dir).texts("feed_envelopes")).drop("received_at")
 
 
 def envelope_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the envelopes that cannot be forwarded in a quarantine table, each with its reason."""
+    """Store the envelopes that cannot be forwarded in a quarantine table, each with its reason.
+
+    The reasons, tried in this order, are blank, malformed, no_data, no_text and no_created_at.
+    """
     quarantine = Table(spark, scratch_folder(spark, "quarantine").path, QUARANTINE)
     quarantine.append(envelopes.rejected(Dataset(spark, data_dir).texts("feed_envelopes")))
     return quarantine.read()
 
 
 def envelope_expansions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve each message's author and place from the details in its own envelope."""
+    """Resolve each message's author and place from the details in its own envelope.
+
+    A row per accepted line. Details that the line itself lacks are null.
+    """
     return envelopes.expand(Dataset(spark, data_dir).texts("feed_envelopes"))
 
 
 def ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count received, forwarded and rejected envelopes by the minute, with a running total."""
+    """Count received, forwarded and rejected envelopes by the minute, with a running total.
+
+    Minutes are those of arrival, and only those with a line have a row.
+    """
     return feed_health.minute_counters(Dataset(spark, data_dir).texts("feed_envelopes"))
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the feed's silences of over two minutes, and the messages from them that came later."""
+    """Find the feed's silences of over two minutes, and the messages from them that came later.
+
+    Any line ends a silence, even a broken one. Few ``recovered`` messages mean that data was lost.
+    """
     return feed_health.outages(Dataset(spark, data_dir).texts("feed_envelopes"))
 
 
 def arrival_lag_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate, hour by hour, how late messages arrive, to choose a lateness for the streams."""
+    """Estimate, hour by hour, how late messages arrive, to choose a lateness for the streams.
+
+    Lags are in seconds and may be negative. ``late`` counts those of over ten minutes, exactly.
+    """
     return feed_health.arrival_lag(wire.decode(Dataset(spark, data_dir).texts("wire_lines")))
 
 
 def ingest_relay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed through the relay and return the records it has forwarded."""
+    """Stream the feed through the relay and return the records it has forwarded.
+
+    Both fields are text, as they were sent. Bad lines are quarantined beside the good ones, the
+    running counts are logged, and the tables of the later stages are created.
+    """
     application = Application(spark, scratch_folder(spark, "relay").path)
     feed = Dataset(spark, data_dir).source("feed_envelopes")
     application.start_relay(feed, once=True).awaitTermination()
@@ -67,7 +95,10 @@ def ingest_relay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_routing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into one folder per rule tag and return all of them."""
+    """Stream the feed into one folder per rule tag and return all of them.
+
+    A line has a row for each of its tags, or one as 'untagged'. Rejected lines are quarantined.
+    """
     folder, progress = target_and_progress(spark, "routing")
     feed = Dataset(spark, data_dir).source("feed_envelopes")
     routing.start_routing(spark, feed, folder, progress, once=True).awaitTermination()
@@ -75,7 +106,11 @@ def rule_routing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def envelope_dedup_stream(spark: SparkSession, data_dir: str, min_batches: int = 2) -> DataFrame:
-    """Replay the feed in arrival order and keep only the first delivery of each message."""
+    """Replay the feed in arrival order and keep only the first delivery of each message.
+
+    Messages are told apart by id alone. The stream is restarted for each batch and remembers the
+    ids.
+    """
     path, progress = target_and_progress(spark, "unique-messages")
     table = Table(spark, path, deduplication.UNIQUE_MESSAGES)
     capture = Dataset(spark, data_dir).table("feed_envelopes")

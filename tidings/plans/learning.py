@@ -14,7 +14,10 @@ from tidings.sources.dataset import Dataset
 
 
 def sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn a sentiment model from rated posts, save it, and label all posts with the saved one."""
+    """Learn a sentiment model from rated posts, save it, and label all posts with the saved one.
+
+    Held-out labels only serve to log the accuracy. ``holdout`` is null for posts that nobody rated.
+    """
     data = Dataset(spark, data_dir)
     labels, model = data.table("post_labels"), scratch_folder(spark, "sentiment-model").path
     classifier.train(data.table("posts"), labels, model)
@@ -23,7 +26,10 @@ def sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lexicon_induction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn valences for words that the lexicon lacks, and write the lexicon extended by them."""
+    """Learn valences for words that the lexicon lacks, and write the lexicon extended by them.
+
+    A row per new word of at least five rated posts. Held-out labels are not used.
+    """
     data = Dataset(spark, data_dir)
     lexicon = data.table("lexicon")
     known = lexicon.select("tok").union(data.table("word_modifiers").select("tok"))
@@ -35,7 +41,10 @@ def lexicon_induction(spark: SparkSession, data_dir: str) -> DataFrame:
 def hashtag_suggestions(
     spark: SparkSession, data_dir: str, new_from: datetime = datetime(2022, 12, 25, tzinfo=UTC)
 ) -> DataFrame:
-    """Learn from earlier posts which hashtags go with which words; suggest three per new post."""
+    """Learn from earlier posts which hashtags go with which words; suggest three per new post.
+
+    Suggestions rest on the cleaned text alone, never on a new post's own hashtags.
+    """
     posts = Dataset(spark, data_dir).texts("posts")
     is_new = F.col("received_at") >= F.lit(new_from)
     return suggestions.suggest(posts.where(is_new), suggestions.learn(posts.where(~is_new)))
@@ -44,12 +53,18 @@ def hashtag_suggestions(
 def hashtag_volume_forecast(
     spark: SparkSession, data_dir: str, day: date = date(2022, 12, 25)
 ) -> DataFrame:
-    """Forecast one day's hourly counts of the twenty leading hashtags, next to the true counts."""
+    """Forecast one day's hourly counts of the twenty leading hashtags, next to the true counts.
+
+    Only the time before that day is used, also for choosing the hashtags.
+    """
     return forecast.forecast_day(archived_counts(Dataset(spark, data_dir)), day)
 
 
 def message_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover the themes of the posts, each with its typical words, its size and its mood."""
+    """Discover the themes of the posts, each with its typical words, its size and its mood.
+
+    Each post with a text belongs to one theme, or to the row with a null topic if none fits.
+    """
     data = Dataset(spark, data_dir)
     scorer = lexicon_scorer(data)
     return themes.discover(score(data.texts("posts"), scorer), scorer.word_lists)

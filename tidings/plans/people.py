@@ -11,24 +11,37 @@ from tidings.streaming import authors, reactions
 
 
 def post_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to each post its country, and its author's details as they were known on arrival."""
+    """Attach to each post its country, and its author's details as they were known on arrival.
+
+    The latest sighting up to that moment decides, even where its details are null or empty.
+    """
     data = Dataset(spark, data_dir)
     return enrich(data.table("posts"), data.table("author_profiles"), data.table("places"))
 
 
 def post_reception(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how often each post was reposted, answered and quoted, and in what mood."""
+    """Show how often each post was reposted, answered and quoted, and in what mood.
+
+    A row per post that has reactions, even if the post itself is absent; its sentiment is then
+    null.
+    """
     data = Dataset(spark, data_dir)
     return conversations.reception(data.texts("posts"), lexicon_scorer(data))
 
 
 def conversation_threads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace every post back to the one that started its thread."""
+    """Trace every post back to the one that started its thread.
+
+    Chains may be of any length. Posts whose references run in a circle have no thread.
+    """
     return conversations.threads(Dataset(spark, data_dir).table("posts"))
 
 
 def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank authors by the attention they get, weighted by the standing of those who give it."""
+    """Rank authors by the attention they get, weighted by the standing of those who give it.
+
+    This is PageRank over reposts, replies and quotes, in twenty steps. The scores add up to 1.
+    """
     return conversations.influence(Dataset(spark, data_dir).table("posts"))
 
 
@@ -43,7 +56,10 @@ def sentiment_shares_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def author_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the sightings of authors into a table of their current details."""
+    """Stream the sightings of authors into a table of their current details.
+
+    The latest sighting wins, in whatever order the sightings arrive.
+    """
     path, progress = target_and_progress(spark, "profiles")
     sightings = Dataset(spark, data_dir).source("author_profiles")
     authors.start_profiles(spark, sightings, path, progress, once=True).awaitTermination()
@@ -51,7 +67,10 @@ def author_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def author_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the posts into each author's sittings, with their hashtag use and mood."""
+    """Stream the posts into each author's sittings, with their hashtag use and mood.
+
+    A sitting ends with a pause of over half an hour. A late post can join two sittings into one.
+    """
     data = Dataset(spark, data_dir)
     path, progress = target_and_progress(spark, "sessions")
     posts, scorer = data.source("posts"), lexicon_scorer(data)
@@ -60,7 +79,10 @@ def author_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def early_reactions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the posts and pair each reaction with its post if it came within half an hour."""
+    """Stream the posts and pair each reaction with its post if it came within half an hour.
+
+    The times of writing decide. Either of the two posts may arrive first, and arbitrarily late.
+    """
     path, progress = target_and_progress(spark, "reactions")
     table = Table(spark, path, conversations.EARLY_REACTIONS)
     posts = Dataset(spark, data_dir).source("posts")

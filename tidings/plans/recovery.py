@@ -37,7 +37,11 @@ class _FailingTable(Table):
 def sentiment_stream_resume(
     spark: SparkSession, data_dir: str, fail_at: datetime = datetime(2022, 12, 24, tzinfo=UTC)
 ) -> DataFrame:
-    """Fail the sentiment stream just after it stored a batch, and show that no line comes twice."""
+    """Fail the sentiment stream just after it stored a batch, and show that no line comes twice.
+
+    The first run gets the lines received before ``fail_at`` and the second all. The drill has
+    passed if ``n_final`` equals ``distinct_lines``.
+    """
     data = Dataset(spark, data_dir)
     folder, scorer = scratch_folder(spark, "sentiment-drill").path, lexicon_scorer(data)
     application = Application(spark, folder, scorer)
@@ -68,7 +72,11 @@ def sentiment_stream_resume(
 def hashtag_stream_resume(
     spark: SparkSession, data_dir: str, stop_at: datetime = datetime(2022, 12, 25, 0, 2, tzinfo=UTC)
 ) -> DataFrame:
-    """Stop the hashtag stream and start it again, and show that its counts carry over."""
+    """Stop the hashtag stream and start it again, and show that its counts carry over.
+
+    The first run gets the lines received before ``stop_at``. Late lines then still raise old
+    minutes.
+    """
     application = Application(spark, scratch_folder(spark, "hashtag-drill").path)
 
     def counts_after(lines: Source) -> DataFrame:

@@ -14,30 +14,45 @@ from tidings.sources.dataset import Dataset
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the text of every row of posts the way the scorer needs it."""
+    """Clean the text of every row of posts the way the scorer needs it.
+
+    Only lower-case words, digits and single spaces remain. Copies stay, and so do null texts.
+    """
     posts = Dataset(spark, data_dir).texts("posts")
     return posts.select("post_id", text.clean_text("text").alias("cleaned_text"))
 
 
 def cleaning_step_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure what each cleaning step changes and removes."""
+    """Measure what each cleaning step changes and removes.
+
+    Step 0 is the lower-casing, and steps 1 to 7 are the ``CLEANING_PATTERNS`` in their order.
+    """
     return scorer_audit.cleaning_effects(Dataset(spark, data_dir).table("posts"))
 
 
 def sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score and label each post by the lexicon, with boosters, negation and contrast."""
+    """Score and label each post by the lexicon, with boosters, negation and contrast.
+
+    A row per distinct post that has a text. One without words scores 0 throughout and is neutral.
+    """
     return once_per_post(scored_posts(Dataset(spark, data_dir)), "sentiment", *SCORES)
 
 
 def sentiment_scores_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score and label each post by all rules: also idioms, 'kind of', 'no', 'least', 'never so'."""
+    """Score and label each post by all rules: also idioms, 'kind of', 'no', 'least', 'never so'.
+
+    The rows and columns are those of ``sentiment_scores``.
+    """
     return once_per_post(scored_posts(Dataset(spark, data_dir), full_rules), "sentiment", *SCORES)
 
 
 def custom_scorer_labels(
     spark: SparkSession, data_dir: str, scorer: Scorer | None = None
 ) -> DataFrame:
-    """Label each post with any scorer, by default one of word shares; no result is 'neutral'."""
+    """Label each post with any scorer, by default one of word shares; no result is 'neutral'.
+
+    Every distinct post has a row. Its scores are null if it has no text or the scorer no result.
+    """
     data = Dataset(spark, data_dir)
     scorer = scorer or word_share_scorer(WordLists(data.table("lexicon")))
     scored = score_all(data.texts("posts"), scorer).fillna("neutral", "sentiment")
@@ -45,51 +60,79 @@ def custom_scorer_labels(
 
 
 def sentiment_driver_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List, for each day, the twenty words that lift the mood most and the twenty that sink it."""
+    """List, for each day, the twenty words that lift the mood most and the twenty that sink it.
+
+    A word's ``contribution`` adds up its values in context, so a negated 'good' weighs against it.
+    """
     data = Dataset(spark, data_dir)
     return scorer_audit.weightiest_words(data.texts("posts"), lexicon_scorer(data))
 
 
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each language how much of its text the lexicon knows."""
+    """Show for each language how much of its text the lexicon knows.
+
+    Posts without words, or without known ones, are neutral by default and are counted apart.
+    """
     data = Dataset(spark, data_dir)
     return scorer_audit.lexicon_coverage(data.texts("posts"), lexicon_scorer(data))
 
 
 def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the scorer with raters at a range of thresholds, to choose the neutral band."""
+    """Compare the scorer with raters at a range of thresholds, to choose the neutral band.
+
+    A row per label and threshold, from 5 to 95 hundredths of ``compound`` in steps of 5.
+    """
     data = Dataset(spark, data_dir)
     posts, labels = data.table("posts"), data.table("post_labels")
     return scorer_audit.agreement(posts, labels, lexicon_scorer(data))
 
 
 def sentiment_shares_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the share of each sentiment by scoring only 20,000 randomly drawn posts."""
+    """Estimate the share of each sentiment by scoring only 20,000 randomly drawn posts.
+
+    The draw depends on post ids alone, so it is repeatable. The standard error is at most 0.36
+    points.
+    """
     data = Dataset(spark, data_dir)
     return sentiment_trends.sampled_shares(data.table("posts"), lexicon_scorer(data))
 
 
 def sentiment_shift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the quarter hours whose negative share departs from that of the day before."""
+    """Flag the quarter hours whose negative share departs from that of the day before.
+
+    ``z`` is the departure in standard errors, against the preceding 24 hours. From 2 it is flagged.
+    """
     return sentiment_trends.shift_alerts(Dataset(spark, data_dir).table("scored_archive"))
 
 
 def compound_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each hour's spread of polarity, which shows a division that a mean would hide."""
+    """Estimate each hour's spread of polarity, which shows a division that a mean would hide.
+
+    ``n`` is exact, and each quantile is a stored value whose rank is off by about 0.1% at most.
+    """
     return sentiment_trends.compound_spread(Dataset(spark, data_dir).table("scored_archive"))
 
 
 def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the mood of the posts that use each hashtag."""
+    """Show the mood of the posts that use each hashtag.
+
+    A post counts once for each different hashtag in it. Case matters.
+    """
     return mood.by_hashtag(scored_posts(Dataset(spark, data_dir)))
 
 
 def mention_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how often, and in what mood, each account is mentioned."""
+    """Show how often, and in what mood, each account is mentioned.
+
+    Handles are lower-cased. Reposts are left out, since they only repeat someone else's words.
+    """
     return mood.by_mention(scored_posts(Dataset(spark, data_dir)))
 
 
 def country_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the daily mood of countries."""
+    """Compare the daily mood of countries.
+
+    Posts of unknown country or day are grouped under null, so each scored post counts once.
+    """
     data = Dataset(spark, data_dir)
     return mood.by_country_and_day(scored_posts(data), data.table("places"))

@@ -14,7 +14,10 @@ from tidings.streaming.application import Application
 
 
 def sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the wire lines into the table of scored messages."""
+    """Stream the wire lines into the table of scored messages.
+
+    Each line with a text is appended once, however late it is. The others are quarantined.
+    """
     data = Dataset(spark, data_dir)
     application = Application(spark, scratch_folder(spark, "sentiment").path, lexicon_scorer(data))
     application.start_sentiment(data.source("wire_lines"), once=True).awaitTermination()
@@ -22,7 +25,10 @@ def sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hashtag_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the wire lines into the table of hashtag counts by minute, highest count first."""
+    """Stream the wire lines into the table of hashtag counts by minute, highest count first.
+
+    Every use of a hashtag counts in the minute in which it was written, however late it arrives.
+    """
     application = Application(spark, scratch_folder(spark, "hashtags").path)
     lines = Dataset(spark, data_dir).source("wire_lines")
     application.start_hashtags(lines, once=True).awaitTermination()
@@ -31,7 +37,11 @@ def hashtag_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def both_streams_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run both streams side by side on the wire lines, and compare their tables by the minute."""
+    """Run both streams side by side on the wire lines, and compare their tables by the minute.
+
+    ``hashtags`` counts a minute's different hashtags and ``occurrences`` their uses. Messages
+    without a time share a row whose minute is null.
+    """
     data = Dataset(spark, data_dir)
     application = Application(spark, scratch_folder(spark, "streams").path, lexicon_scorer(data))
     application.start_analyses(data.source("wire_lines"), once=True).await_termination()
@@ -39,7 +49,11 @@ def both_streams_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the raw feed through relay and scoring to the shares and timeline panels."""
+    """Take the raw feed through relay and scoring to the shares and timeline panels.
+
+    All five panels are served from one state of the table. The two charts are returned, told apart
+    by ``panel``.
+    """
     data = Dataset(spark, data_dir)
     folder = scratch_folder(spark, "sentiment-application").path
     application = Application(spark, folder, lexicon_scorer(data), count_hashtags=False)
@@ -50,7 +64,10 @@ def sentiment_feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def hashtag_feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the raw feed through relay and counting to the three hashtag panels."""
+    """Take the raw feed through relay and counting to the three hashtag panels.
+
+    They come from one state of the table, so they agree, and are told apart by ``panel``.
+    """
     application = Application(spark, scratch_folder(spark, "hashtag-application").path)
     feed = Dataset(spark, data_dir).source("feed_envelopes")
     application.start(feed, once=True).await_termination()
@@ -59,7 +76,10 @@ def hashtag_feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_timeline_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the wire lines into a timeline of messages and mean polarity per minute."""
+    """Stream the wire lines into a timeline of messages and mean polarity per minute.
+
+    A dashboard can read this small table instead of counting all messages on every refresh.
+    """
     data = Dataset(spark, data_dir)
     path, progress = target_and_progress(spark, "timeline")
     lines, scorer = data.source("wire_lines"), lexicon_scorer(data)
@@ -70,7 +90,11 @@ def sentiment_timeline_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def hashtag_stream_bounded_state(
     spark: SparkSession, data_dir: str, min_batches: int = 3
 ) -> DataFrame:
-    """Replay the wire lines in arrival order and count hashtags, ten minutes late at most."""
+    """Replay the wire lines in arrival order and count hashtags, ten minutes late at most.
+
+    The state of older minutes is dropped, so the stream can run for ever. In return, lines that are
+    later than that may be missing from the counts.
+    """
     path, progress = target_and_progress(spark, "bounded-hashtags")
     for lines in Replay.in_arrival_order(Dataset(spark, data_dir).table("wire_lines"), min_batches):
         hashtags.start_bounded_counting(spark, lines, path, progress, once=True).awaitTermination()
@@ -78,7 +102,10 @@ def hashtag_stream_bounded_state(
 
 
 def hashtag_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the wire lines into the top five hashtags of every window of ten minutes."""
+    """Stream the wire lines into the top five hashtags of every window of ten minutes.
+
+    A window starts every minute. A late line changes the lists of the ten windows it belongs to.
+    """
     path, progress = target_and_progress(spark, "sliding-leaders")
     lines = Dataset(spark, data_dir).source("wire_lines")
     hashtags.start_sliding_leaders(spark, lines, path, progress, once=True).awaitTermination()
@@ -86,7 +113,11 @@ def hashtag_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heavy_hashtags_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the wire lines through a sketch of fixed size and list the most frequent hashtags."""
+    """Stream the wire lines through a sketch of fixed size and list the most frequent hashtags.
+
+    Listed are those estimated at 0.2% of all uses or more. ``total`` is exact, and no ``estimate``
+    is off by more than 0.05% of it.
+    """
     path, progress = target_and_progress(spark, "heavy-hashtags")
     table = Table(spark, path, hashtags.HEAVY_HASHTAGS)
     lines = Dataset(spark, data_dir).source("wire_lines")

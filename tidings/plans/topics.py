@@ -18,7 +18,10 @@ DEFAULT_TOPIC = rules.Topic(tag="christmas", keywords=("christmas",))
 def topic_rule_filter(
     spark: SparkSession, data_dir: str, topic: rules.Topic = DEFAULT_TOPIC
 ) -> DataFrame:
-    """Select the feed of one topic: by default, original English posts about Christmas."""
+    """Select the feed of one topic: by default, original English posts about Christmas.
+
+    A keyword must be a whole word, in any case. Copies of a post stay.
+    """
     selected = rules.select_topic(Dataset(spark, data_dir).table("posts"), topic)
     return selected.select("post_id", "text", "created_at", "tag")
 
@@ -26,7 +29,10 @@ def topic_rule_filter(
 def topic_overview_stream(
     spark: SparkSession, data_dir: str, topic: rules.Topic = DEFAULT_TOPIC
 ) -> DataFrame:
-    """Stream all posts through a topic's rule and both analyses, to its figures by the minute."""
+    """Stream all posts through a topic's rule and both analyses, to its figures by the minute.
+
+    The columns are those of ``both_streams_together``. Copies of a post count each time.
+    """
     data = Dataset(spark, data_dir)
     feed, progress = target_and_progress(spark, "topic-feed")
     posts = data.source("posts")
@@ -37,7 +43,10 @@ def topic_overview_stream(
 
 
 def rule_set_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the rule set, apply all requested adds and deletes to it, and list it."""
+    """Store the rule set, apply all requested adds and deletes to it, and list it.
+
+    Requests apply in order of time. An add replaces a rule of the same id in all its clauses.
+    """
     data = Dataset(spark, data_dir)
     table = _stored_rules(data)
     rules.update_rule_table(table, data.table("rule_changes"))
@@ -45,7 +54,10 @@ def rule_set_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match all posts against all rules and give each matched post its tags."""
+    """Match all posts against all rules and give each matched post its tags.
+
+    A post appears once. ``rule_count`` includes rules without a tag, which ``tags`` leaves out.
+    """
     data = Dataset(spark, data_dir)
     return rules.tag_posts(data.texts("posts"), data.table("stream_rules"))
 
@@ -60,26 +72,38 @@ def rule_delivery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_tagging_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match each post against the rules that were in force when it was received."""
+    """Match each post against the rules that were in force when it was received.
+
+    A row per post and rule, with the tag that the rule had at that time.
+    """
     data = Dataset(spark, data_dir)
     original, changes = data.table("stream_rules"), data.table("rule_changes")
     return rules.match_as_of(data.texts("posts"), original, changes)
 
 
 def rule_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many posts each clause of each rule lets through, and how many only it delivers."""
+    """Show how many posts each clause of each rule lets through, and how many only it delivers.
+
+    Every rule has a row, so rules that match nothing, or nothing of their own, stand out.
+    """
     data = Dataset(spark, data_dir)
     return rules.funnel(data.texts("posts"), data.table("stream_rules"))
 
 
 def rule_sentiment_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each tracked topic an hourly timeline of its mood."""
+    """Give each tracked topic an hourly timeline of its mood.
+
+    A topic is a rule tag. A post counts once in each of its topics.
+    """
     data = Dataset(spark, data_dir)
     return mood.by_topic_and_hour(scored_posts(data), data.table("stream_rules"))
 
 
 def rule_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the twenty most used hashtags within each tracked topic."""
+    """List the twenty most used hashtags within each tracked topic.
+
+    ``share`` is a hashtag's part of all hashtag uses in the topic, not just of the twenty listed.
+    """
     data = Dataset(spark, data_dir)
     return hashtag_audience.topic_leaders(data.texts("posts"), data.table("stream_rules"))
 
@@ -87,7 +111,11 @@ def rule_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_hashtag_expansion(
     spark: SparkSession, data_dir: str, hashtag: str = f"#{DEFAULT_TOPIC.tag}"
 ) -> DataFrame:
-    """Suggest hashtags that could widen a topic, by their distance from its own hashtag."""
+    """Suggest hashtags that could widen a topic, by their distance from its own hashtag.
+
+    A hop joins two hashtags that share two posts or more, ignoring case. ``via`` is the best-linked
+    neighbour on a shortest way back.
+    """
     return hashtag_network.neighbourhood(Dataset(spark, data_dir).texts("posts"), hashtag)
 
 

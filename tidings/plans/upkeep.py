@@ -18,7 +18,10 @@ WIRE_BACKLOG = Load("wire_lines")
 
 
 def hashtag_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the hashtag counts of new wire lines into the stored table, and say what changed."""
+    """Merge the hashtag counts of new wire lines into the stored table, and say what changed.
+
+    The whole table is returned, each row's ``status`` being inserted, updated or unchanged.
+    """
     data = Dataset(spark, data_dir)
     table = counts_table(spark, scratch_folder(spark, "hashtags").path)
     table.replace(hashtag_table(data))
@@ -35,7 +38,11 @@ def hashtag_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scored_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score a backlog of wire lines and append it to the scored table, continuing its ids."""
+    """Score a backlog of wire lines and append it to the scored table, continuing its ids.
+
+    Ids follow the order of arrival without gaps. Lines without text are quarantined. The whole
+    table is returned.
+    """
     data = Dataset(spark, data_dir)
     table = _scored_table(data)
     quarantine = Table(spark, scratch_folder(spark, "quarantine").path, QUARANTINE)
@@ -45,13 +52,19 @@ def scored_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_replay_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove the rows that replayed batches have left in the scored table."""
+    """Remove the rows that replayed batches have left in the scored table.
+
+    Of rows that differ only in their id the first stays, and ``copies`` tells how many there were.
+    """
     kept = upkeep.remove_replays(_scored_table(Dataset(spark, data_dir)))
     return kept.select("row_id", "text", "created_at", "sentiment", "compound", "copies")
 
 
 def archive_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the stored messages again with today's word lists, and update the table."""
+    """Score the stored messages again with today's word lists, and update the table.
+
+    Every row is returned with its old and new label. Rows without text keep what they had.
+    """
     data = Dataset(spark, data_dir)
     table = _scored_table(data)
     before = table.read()
@@ -63,7 +76,10 @@ def archive_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_retention(
     spark: SparkSession, data_dir: str, keep_from: date = date(2022, 12, 23)
 ) -> DataFrame:
-    """Store the scored table by day, and expire the old days into daily sentiment totals."""
+    """Store the scored table by day, and expire the old days into daily sentiment totals.
+
+    The report adds up to the original table. Messages without a time never expire.
+    """
     folder = scratch_folder(spark, "retention").path
     table = DailyTable(spark, f"{folder}/messages", SCORED_ARCHIVE, grace=timedelta(0))
     totals = upkeep.expired_totals(spark, f"{folder}/expired")
