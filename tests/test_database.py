@@ -4,8 +4,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
-from tests.support import Inbox, execute, forget_last_batch, frame, label, rows_of, wire_line
-from tidings.schemas import HASHTAG_COUNTS, LONG, SCORED_MESSAGES, struct
+from tests.support import Inbox, at, execute, forget_last_batch, frame, label, rows_of, wire_line
+from tidings.scaling.sizes import split_count
+from tidings.schemas import HASHTAG_COUNTS, LONG, SCORED_MESSAGES, TIMESTAMP, struct
 from tidings.sinks.database import DatabaseTable
 from tidings.sinks.target import Load
 from tidings.streaming.application import Application
@@ -41,6 +42,16 @@ def test_an_existing_table_keeps_its_serial_ids_and_survives_a_refused_load(spar
     assert table.replace(numbers(spark, 8), Load("swap"))
 
 
+@pytest.mark.parametrize(("minutes", "tasks"), [([], 1), ([5], 1), ([0, 30, 61, 90], 3)])
+def test_a_table_is_read_whole_in_spans_of_time(spark, url, minutes, tasks):
+    schema = struct(created_at=TIMESTAMP)
+    table = DatabaseTable(spark, url, "times", schema, {"numPartitions": "3"})
+    table.create()
+    rows = [(None,), *[(at(minute),) for minute in minutes]]
+    table.append(frame(spark, schema, rows))
+    assert (rows_of(table.read()), split_count(table.read())) == (rows, tasks)
+
+
 def test_rows_that_a_retried_task_staged_twice_are_stored_once(spark, url):
     table = DatabaseTable(spark, url, "numbers", NUMBERS)
     table.create()

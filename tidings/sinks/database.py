@@ -4,11 +4,11 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from tidings.schemas import LONG, STRING, struct
+from tidings.scaling.scratch import cached
+from tidings.schemas import LONG, STRING, TIMESTAMP, struct
 from tidings.sinks.target import Load, declared_columns, no_rows
 
 STAGING_ATTEMPTS = 4
@@ -22,8 +22,7 @@ class DatabaseTable:
 
     Executors write each load in parallel to ``NAME_staged``. One transaction inside the database
     then copies it to the table and notes the load in ``NAME_loads``. ``options`` are those of
-    Spark's JDBC source, such as ``user``, ``password`` and ``numPartitions``; give a
-    ``partitionColumn`` with its bounds to read a large table in parallel. An existing table may
+    Spark's JDBC source, such as ``user``, ``password`` and ``numPartitions``. An existing table may
     have further columns that the database fills itself, such as a serial id.
     """
 
@@ -49,8 +48,12 @@ class DatabaseTable:
         loads.option("createTableColumnTypes", "load_name VARCHAR(255)").mode("ignore").save()
 
     def read(self) -> DataFrame:
-        """The table; each action on the frame queries the database anew."""
-        return self.spark.read.format("jdbc").options(**self._options, dbtable=self.name).load()
+        """The table; each action on the frame queries the database anew.
+
+        With ``numPartitions``, a table that has a time column is read in so many spans of time.
+        """
+        reader = self.spark.read.format("jdbc").options(**self._options, **self._time_spans())
+        return reader.option("dbtable", self.name).load()
 
     def append(self, rows: DataFrame, load: Load | None = None) -> bool:
         """Add rows; false if the load was applied before."""
@@ -60,6 +63,15 @@ class DatabaseTable:
         """Swap all rows for new ones; false if the load was applied before."""
         return self._publish(rows, load, keep_old=False)
 
+    def _time_spans(self) -> dict[str, str]:
+        times = [column.name for column in self.schema if column.dataType == TIMESTAMP]
+        if not times or "numPartitions" not in self._options or "partitionColumn" in self._options:
+            return {}
+        with self._transaction() as database:
+            time = database.quote(times[0])
+            low, high = database.first_row(f"SELECT MIN({time}), MAX({time}) FROM {self.name}")
+        return {"partitionColumn": times[0], "lowerBound": low, "upperBound": high} if low else {}
+
     def _publish(self, rows: DataFrame, load: Load | None, keep_old: bool) -> bool:
         if load and self._has(load):
             return False
@@ -85,14 +97,13 @@ class DatabaseTable:
 
         That happens when an executor is lost between committing its rows and reporting so.
         """
-        staged = rows.select(*declared_columns(self.schema))
-        for _ in range(STAGING_ATTEMPTS):
-            observation = Observation()
-            counted = staged.observe(observation, F.count("*").alias("rows"))
-            self._writer(counted, self._staged).mode("overwrite").save()
-            with self._transaction() as database:
-                if database.count(self._staged) == observation.get["rows"]:
-                    return
+        with cached(rows.select(*declared_columns(self.schema))) as staged:
+            expected = staged.count()
+            for _ in range(STAGING_ATTEMPTS):
+                self._writer(staged, self._staged).mode("overwrite").save()
+                with self._transaction() as database:
+                    if database.count(self._staged) == expected:
+                        return
         raise RuntimeError(f"retried tasks keep writing rows to {self._staged} twice")
 
     def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
@@ -130,9 +141,13 @@ class _Statements:
         return self._prepare(sql, values).executeLargeUpdate()
 
     def count(self, rows: str, *values: object) -> int:
-        result = self._prepare(f"SELECT COUNT(*) FROM {rows}", values).executeQuery()
+        return int(self.first_row(f"SELECT COUNT(*) FROM {rows}", *values)[0])
+
+    def first_row(self, sql: str, *values: object) -> list[str | None]:
+        result = self._prepare(sql, values).executeQuery()
         result.next()
-        return result.getLong(1)
+        columns = range(1, result.getMetaData().getColumnCount() + 1)
+        return [result.getString(column) for column in columns]
 
     def _prepare(self, sql: str, values: tuple) -> JavaObject:
         statement = self._connection.prepareStatement(sql)
