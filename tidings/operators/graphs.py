@@ -14,6 +14,8 @@ from tidings.scaling.joins import Salting, lookup
 from tidings.scaling.scratch import Stored, cached, store
 from tidings.scaling.sizes import Sized
 
+_ORDERED_PASSES = 3
+
 
 def find_roots(links: DataFrame) -> DataFrame:
     """The ``root`` and ``depth`` of each ``node`` of a forest, given its ``parent``.
@@ -47,14 +49,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each pass, every node merges into the neighbour, or stays the node, that draws the lowest
     lot. Fresh lots shrink any graph, even one long chain, by a steady factor, so the passes are
-    logarithmic in number and ever cheaper (Bögeholz, Brand and Todor, ICDE 2020).
+    logarithmic in number and ever cheaper (Bögeholz, Brand and Todor, ICDE 2020). In the first
+    passes the smallest node wins, which at once closes the stars that callers tend to supply.
     """
     remaining, merges = store(edges.select("a", "b"), "edges"), []
     for draw in count():
-        merges.append(store(_lowest_neighbours(remaining.rows, draw), "merges"))
+        tasks = remaining.partitions
+        merges.append(store(_lowest_neighbours(remaining.rows, draw).coalesce(tasks), "merges"))
         merged = _renamed(_renamed(remaining.rows, "a", merges[-1]), "b", merges[-1])
         between = merged.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        previous, remaining = remaining, store(between.distinct(), "edges")
+        previous, remaining = remaining, store(between.distinct().coalesce(tasks), "edges")
         previous.discard()
         if not remaining.count:
             break
@@ -67,7 +71,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _lowest_neighbours(edges: DataFrame, draw: int) -> DataFrame:
     def lot(node: str) -> Column:
-        return F.struct(F.xxhash64(node, F.lit(draw)).alias("lot"), F.col(node).alias("node"))
+        drawn = F.lit(0) if draw < _ORDERED_PASSES else F.xxhash64(node, F.lit(draw))
+        return F.struct(drawn.alias("lot"), F.col(node).alias("node"))
 
     return (
         edges.withColumn("node", F.explode(F.array("a", "b")))

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from tidings.scaling.sizes import Sized
 from tidings.session import PARTITIONS_SETTING
 
-MAX_HOT_KEYS = 1000
-
 _SALT = "_salt"
-_TRACKED_KEYS = 16 * MAX_HOT_KEYS
+# Spark's frequency summary takes no more counters than this, enough for 500,000 partitions.
+_MOST_COUNTERS = 1_000_000
+_COUNTERS_PER_HOT_KEY = 16
 
 
 def lookup(
@@ -51,18 +51,24 @@ class Salting:
     def of(cls, rows: DataFrame, on: Sequence[str]) -> "Salting":
         """Find the keys that would fill half a shuffle partition, with a summary of fixed size.
 
-        The ``MAX_HOT_KEYS`` most frequent of them are salted. Any others are joined as usual.
+        There can be at most two of them for each partition, and the summary has room for all.
         """
         partitions = int(rows.sparkSession.conf.get(PARTITIONS_SETTING))
-        code = F.xxhash64(*on)
-        frequent = F.call_function("approx_top_k", code, F.lit(MAX_HOT_KEYS), F.lit(_TRACKED_KEYS))
+        code, most_hot = F.xxhash64(*on), 2 * partitions
+        counters = min(_COUNTERS_PER_HOT_KEY * most_hot, _MOST_COUNTERS)
+        frequent = F.call_function("approx_top_k", code, F.lit(most_hot), F.lit(counters))
         candidates, total = rows.agg(frequent, F.count("*")).first()
         hot = [key for key, count in candidates if 2 * count * partitions >= total]
         return cls([*on, _SALT], F.when(code.isin(hot), partitions).otherwise(1))
 
     def split(self, rows: DataFrame) -> DataFrame:
         """Salt each row by its content and its partition, neither of which a retry changes."""
-        lot = F.hash(F.spark_partition_id(), *rows.columns)
+        # Spark hashes neither maps nor variants.
+        content = [
+            F.col(name).cast("string") if "map<" in kind or "variant" in kind else name
+            for name, kind in rows.dtypes
+        ]
+        lot = F.hash(F.spark_partition_id(), *content)
         return rows.withColumn(_SALT, F.pmod(lot, self.ways))
 
     def copy(self, table: DataFrame) -> DataFrame:

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from tidings.folders import OwnFolder
 from tidings.scaling.sizes import Sized, total_bytes
-from tidings.session import is_local
+from tidings.session import is_local, setting_unless_set
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
@@ -58,7 +59,10 @@ class Stored(Sized):
 
 
 def store(rows: DataFrame, label: str, **measures: Column) -> Stored:
-    """Compute ``rows`` once and write them, taking the given aggregates in the same pass."""
+    """Compute ``rows`` once and write them, taking the given aggregates in the same pass.
+
+    The shuffle files on the way are freed at once, since nothing will be computed from them again.
+    """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
     if cleanup := _cleanup.get():
@@ -66,7 +70,8 @@ def store(rows: DataFrame, label: str, **measures: Column) -> Stored:
     aggregates = {"_count": F.count("*"), "_size": total_bytes(rows), **measures}
     observation = Observation()
     observed = rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()])
-    observed.write.parquet(folder.path)
+    with setting_unless_set(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+        observed.write.parquet(folder.path)
     measured = dict(observation.get)
     written = spark.read.schema(rows.schema).parquet(folder.path)
     return Stored(written, measured.pop("_size"), measured.pop("_count"), measured, folder)
