@@ -74,9 +74,9 @@ def test_only_a_writers_own_folders_are_deleted(spark, rows, tmp_path):
 
 def test_a_published_file_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
-    folder.publish_text("state", "first é")
+    folder.publish("state", "first é".encode())
     with pytest.raises(FileExistsError):
-        folder.publish_text("state", "second")
+        folder.publish("state", b"second")
     assert (folder.names(), folder.read_text("state")) == (["state"], "first é")
 
 

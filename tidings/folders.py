@@ -16,6 +16,11 @@ class Folder:
         self._location = self._to_path(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelled out."""
+        return self._files.makeQualified(self._location).toString()
+
     def child(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.path}/{name}")
 
@@ -45,13 +50,13 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> Callable[[], object]:
+    def publish(self, name: str, content: bytes) -> Callable[[], object]:
         """Write a new small file that readers see whole or not at all; the result deletes it."""
         draft = self._to_path(self._location, f"_{uuid4().hex}")
         final = self._to_path(self._location, name)
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(final) or not self._files.rename(draft, final):

@@ -168,7 +168,8 @@ class Table:
         loads = previous.loads | ({load.name: load.number} if load else {})
         manifest = Manifest(previous.version + 1, folders, loads, appends, self.key)
         name = manifest.file_name
-        self._delete_own[name] = self._manifests.publish_text(name, json.dumps(asdict(manifest)))
+        content = json.dumps(asdict(manifest)).encode()
+        self._delete_own[name] = self._manifests.publish(name, content)
         self._retire({previous.file_name, *previous.folders} - set(folders))
         return manifest
 
