@@ -16,6 +16,9 @@ REJECTED = {
     f'[{{"data": {json.dumps(MESSAGE)}}}]': "malformed",
     '{"errors": [{"title": "reconnecting"}]}': "no_data",
     '{"data": null}': "no_data",
+    '{"data":5,"k":1,"k":2}': "no_data",
+    json.dumps({"data": json.dumps(MESSAGE)}): "no_data",
+    f'{json.dumps({"data": MESSAGE})}],"x":[1': "malformed",
     '{"data": "text"}': "no_data",
     f'{{"data": [{json.dumps(MESSAGE)}]}}': "no_data",
     f'{{"Data": {json.dumps(MESSAGE)}}}': "no_data",
@@ -36,6 +39,22 @@ def test_each_rejected_line_gets_the_first_reason_that_applies(spark):
     assert envelopes.decode(bad).count() == 0
 
 
+def test_every_caller_accepts_the_same_lines_and_the_rest_are_rejected(spark):
+    awkward = [
+        '{"data":{"text":"a","created_at":"x","geo":5,"k":1,"k":2}}',
+        '{"data":{"text":{"z":1,"a":2},"created_at":null,"referenced_tweets":[7,{"id":"1"}]}}',
+        '{"includes":{"users":[[]],"places":"x"},"data":{"text":null,"created_at":1},"k":1,"k":2}',
+    ]
+    captured = lines(spark, [*awkward, *REJECTED])
+    relayed = envelopes.accepted(captured, envelopes.TEXT_AND_TIME)
+    texts = [(1, "a"), (2, '{"z":1,"a":2}'), (3, None)]
+    assert rows_of(relayed.select("line_id", "envelope.data.text")) == texts
+    assert rows_of(envelopes.decode(captured), "line_id", "text") == texts
+    assert rows_of(envelopes.identify(captured), "line_id", "text") == texts
+    assert rows_of(envelopes.expand(captured), "line_id") == [(1,), (2,), (3,)]
+    assert {payload for *_, payload in rows_of(envelopes.rejected(captured))} == REJECTED.keys()
+
+
 def test_null_values_and_bad_times_are_accepted(spark):
     accepted = feed(
         spark,

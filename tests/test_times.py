@@ -32,6 +32,7 @@ def test_iso_times_are_read_to_the_microsecond(spark):
 
 def test_unreadable_and_impossible_times_are_null(spark):
     bad = [None, "", "now", "2022", "15:42", "1671896526", "2022-02-30", "2022-12-24T25:00:00Z"]
+    bad += ["2022-1224", "202212-24", "2022-12-24T15:4206", "2022-12-24T15:42:06+01:"]
     assert evaluate(spark, times.parse_instant, bad) == [None] * len(bad)
 
 

@@ -35,6 +35,11 @@ NOT_ONE_OBJECT = [
     '{"text": "a"}, {"text": "b"}',
     "{'text': 'single quotes'}",
     '{"text": "comma",}',
+    '{"text":"a"}],"x":[1',
+    '{"text":"a"}],"closed":true} junk',
+    '{"text":"a"},{"_mark":""}]} junk',
+    '{}],"values":[{},{"text":"a"}',
+    r'{"text": "bad \q escape"}',
 ]
 
 

@@ -2,10 +2,10 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tidings.functions.evaluation import bind
-from tidings.schemas import BOOLEAN, STRING, struct
+from tidings.schemas import STRING, struct
 
 _READ_OPTIONS = {
     "allowSingleQuotes": "false",
@@ -22,27 +22,57 @@ _WRITE_OPTIONS = {
 def parse_object(line: Column, schema: StructType) -> Column:
     """The line as a struct of ``schema``, or null unless it is exactly one whole JSON object.
 
-    A member of the wrong shape becomes null and harms no other. A member declared as a string gives
-    the JSON text of any other value.
+    A member of the wrong shape becomes null and harms no other, so whether a line is an object
+    never depends on ``schema``. A member declared as a string gives the JSON text of any value.
 
-    Spark's parser stops after the first value and ignores what follows, so the line is parsed
-    inside a frame whose last member is only reached if nothing is missing or left over. The typed
-    parser can also lose its place after a member of the wrong shape; the few lines it complains
-    about are read again by the slower variant parser, which judges each member alone.
+    Spark's parser loses its place after a list entry of the wrong shape. So the few objects that
+    do not fit are read again with such entries as text, and these are then parsed one by one.
     """
-    framed = F.concat(F.lit('{"values":['), line, F.lit('],"closed":true}'))
-    members = {"values": ArrayType(schema), "closed": BOOLEAN}
-    typed = F.from_json(framed, struct(**members, unparsed=STRING), _READ_OPTIONS)
-    lenient = F.try_parse_json(framed).try_cast(struct(**members))
+    loose = bind(F.from_json(line, _with_text_entries(schema)), lambda read: _typed(read, schema))
+    is_object = _fitting_object(line, struct()).isNotNull()
+    fitting = _fitting_object(line, schema).dropFields("_mark")
+    return F.coalesce(fitting, F.when(is_object, loose))
 
-    def sole_value(frame: Column) -> Column:
-        return F.when(frame["closed"] & (F.size(frame["values"]) == 1), F.get(frame["values"], 0))
 
-    def typed_or_lenient(frame: Column) -> Column:
-        is_clean = frame["unparsed"].isNull()
-        return F.when(is_clean, sole_value(frame)).otherwise(bind(lenient, sole_value))
+def _fitting_object(line: Column, schema: StructType) -> Column:
+    """The line as a struct if it is one JSON object and every member fits ``schema``, else null.
 
-    return bind(typed, typed_or_lenient)
+    Spark's parser ignores what follows the first value, so the line is parsed as the middle of a
+    list of three. The other two hold its digest, which the line cannot contain: no line can close
+    the list early or open another without being found out.
+    """
+    marked = StructType([*schema, *struct(_mark=STRING)])
+    frame = struct(values=ArrayType(marked), unparsed=STRING)
+
+    def parse(mark: Column) -> Column:
+        def middle(parsed: Column) -> Column:
+            first, value, last = (F.get(parsed["values"], place) for place in range(3))
+            intact = (first["_mark"] == mark) & (last["_mark"] == mark)
+            return F.when(parsed["unparsed"].isNull() & intact, value)
+
+        before = F.lit('{"values":[{"_mark":"'), mark, F.lit('"},')
+        after = F.lit(',{"_mark":"'), mark, F.lit('"}]}')
+        return bind(F.from_json(F.concat(*before, line, *after), frame, _READ_OPTIONS), middle)
+
+    return bind(F.md5(line), parse)
+
+
+def _with_text_entries(kind: DataType) -> DataType:
+    if isinstance(kind, StructType):
+        return struct(**{member.name: _with_text_entries(member.dataType) for member in kind})
+    return ArrayType(STRING) if isinstance(kind, ArrayType) else kind
+
+
+def _typed(value: Column, kind: DataType) -> Column:
+    """A value that was read ``_with_text_entries``, with these parsed as flat objects."""
+    if isinstance(kind, StructType):
+        members = [_typed(value[one.name], one.dataType).alias(one.name) for one in kind]
+        return F.when(value.isNotNull(), F.struct(*members))
+    if isinstance(kind, ArrayType) and kind.elementType != STRING:
+        return F.transform(
+            value, lambda text: F.when(text.startswith("{"), F.from_json(text, kind.elementType))
+        )
+    return value
 
 
 def format_object(*members: Column | str) -> Column:

@@ -10,9 +10,11 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 _COMPLETE_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,9})?(?:Z|[+-]\d\d:\d\d)\z"
+# The date, and likewise the time of day, has all of its separators or none.
 _ISO_8601 = (
-    r"(?i)^(\d{4})-?(\d\d)-?(\d\d)"
-    r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d{1,6})\d*)?)?)?(?:Z|([+-]\d\d):?(\d\d)?)?)?\z"
+    r"(?i)^(?=\d{8}|\d{4}-\d\d-)(\d{4})-?(\d\d)-?(\d\d)"
+    r"(?:[T ](?!\d\d:\d{4}|\d{4}:)(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d{1,6})\d*)?)?)?"
+    r"(?:Z|([+-]\d\d)(?::?(\d\d))?)?)?\z"
 )
 # What stands in for each group of the pattern above where a time leaves it out.
 _ISO_8601_DEFAULTS = ("", "", "", "00", "00", "00", "0", "+00", "00")
