@@ -5,12 +5,22 @@ import re
 from decimal import ROUND_HALF_UP, Decimal
 
 from tests.support import LEXICON, MODIFIERS
-from tidings.functions.phrasing import IDIOMS, TWO_WORD_MODIFIERS
 from tidings.functions.text import CLEANING_PATTERNS
 
 BOOSTERS = {word: step for word, kind, step in MODIFIERS if kind == "booster"}
 NEGATORS = {word for word, kind, _ in MODIFIERS if kind == "negator"}
 DAMPING = {1: 1.0, 2: 0.95, 3: 0.9}
+# The idioms and two-word modifiers of the published method, stated apart from the library's.
+IDIOMS = {
+    **dict.fromkeys(["the bomb", "the shit", "to die for"], 3.0),
+    "bad ass": 1.5,
+    "beating heart": 3.1,
+    "broken heart": -2.9,
+    "bus stop": 0.0,
+    "kiss of death": -1.5,
+    "yeah right": -2.0,
+}
+TWO_WORD_MODIFIERS = dict.fromkeys(["just enough", "kind of", "sort of"], -0.293)
 
 
 def cleaning_steps(text):

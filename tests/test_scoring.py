@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import plain
+from tests.plain import IDIOMS, TWO_WORD_MODIFIERS
 from tests.support import LEXICON, MODIFIERS, Inbox, evaluate, frame, in_order, rows_of, wire_line
 from tidings import schemas
-from tidings.functions.phrasing import IDIOMS, TWO_WORD_MODIFIERS, full_rules
+from tidings.functions.phrasing import full_rules
 from tidings.functions.polarity import basic_rules, round_half_away, sentiment_label
 from tidings.operators import scoring, wire
 from tidings.operators.word_lists import WordLists
@@ -129,20 +130,37 @@ def test_a_scorer_may_return_a_map(spark):
     assert rows_of(scored, *RESULT) == [("positive", None, None, None, 2)]
 
 
-def test_a_stream_is_scored_without_state(spark, scorer, word_tables, tmp_path):
+@pytest.mark.parametrize("more_words", [0, 60_000])
+def test_a_stream_is_scored_like_a_table_without_state(
+    spark, scorer, word_tables, tmp_path, more_words
+):
+    lexicon, modifiers = word_tables
+    padding = spark.range(more_words).selectExpr("concat('w', id) AS tok", "1D AS valence")
+    padded = scoring.LexiconScorer(WordLists(lexicon.union(padding), modifiers))
+    texts = ["good", "good", None, "", "not very bad day"]
     inbox = Inbox(tmp_path / "in")
-    inbox.add_lines(wire_line("good"), wire_line("good"), wire_line(None))
+    inbox.add_lines(*map(wire_line, texts))
     stream = wire.decode(inbox.source.lines(spark))
-    writer = scoring.score(stream, scorer).select("sentiment").writeStream
+    writer = scoring.score(stream, padded).select(*RESULT).writeStream
     query = writer.trigger(availableNow=True).start(
         str(tmp_path / "out"), checkpointLocation=str(tmp_path / "progress")
     )
     query.awaitTermination()
 
-    assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [("positive",)] * 2
+    expected = rows_of(scoring.score(messages(spark, texts), scorer), *RESULT)
+    assert [label for label, *_ in expected] == ["neutral", *["positive"] * 3]
+    assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == expected
+    assert rows_of(scoring.score(messages(spark, texts), padded), *RESULT) == expected
     assert query.lastProgress.stateOperators == []
-    with pytest.raises(ValueError, match="foreachBatch"):
-        scoring.score(stream, scoring.LexiconScorer(WordLists(*word_tables, max_embedded=0)))
+
+
+def test_without_word_lists_the_built_in_ones_are_used(spark):
+    labels = {
+        **dict.fromkeys(["good", "love it", "not bad", "She smiled happily"], "positive"),
+        **dict.fromkeys(["bad", "hate it", "not good", "It isn't great"], "negative"),
+        **dict.fromkeys(["the train", "likely"], "neutral"),
+    }
+    assert dict(rows_of(scoring.score(messages(spark, labels)), "text", "sentiment")) == labels
 
 
 def test_a_published_lexicon_file_is_read_as_it_is(spark, tmp_path):

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from functools import cache
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.functions.evaluation import with_computed
@@ -29,15 +29,16 @@ That is a struct or map of ``neg``, ``neu``, ``pos`` and ``compound``, or null f
 """
 
 
-def score(messages: DataFrame, scorer: Scorer) -> DataFrame:
+def score(messages: DataFrame, scorer: Scorer | None = None) -> DataFrame:
     """The messages that have a ``text``, with ``cleaned_text``, four scores and a ``sentiment``.
 
-    Rows need no key, equal rows stay apart, and ``messages`` may be a table or a stream.
+    Rows need no key, equal rows stay apart, and ``messages`` may be a table or a stream. Without a
+    ``scorer``, the ``default_scorer`` is used.
     """
     return _labelled(messages.where(F.col("text").isNotNull()), F.col("text"), scorer)
 
 
-def score_all(messages: DataFrame, scorer: Scorer) -> DataFrame:
+def score_all(messages: DataFrame, scorer: Scorer | None = None) -> DataFrame:
     """Like ``score``, but rows without text stay, with null in those six columns.
 
     The scorer never gets a null: an empty text stands in, which saves a second scan for these rows.
@@ -48,7 +49,8 @@ def score_all(messages: DataFrame, scorer: Scorer) -> DataFrame:
     return scored.withColumns({name: F.when(has_text, F.col(name)) for name in results})
 
 
-def _labelled(messages: DataFrame, text: Column, scorer: Scorer) -> DataFrame:
+def _labelled(messages: DataFrame, text: Column, scorer: Scorer | None) -> DataFrame:
+    scorer = scorer or default_scorer(messages.sparkSession)
     scored = scorer(messages.withColumn("cleaned_text", clean_text(text)))
     return (
         with_computed(scored, "scores", F.col("scores"))
@@ -72,6 +74,11 @@ class LexiconScorer:
         return rows.drop("contrast", "weights")
 
 
+def default_scorer(spark: SparkSession) -> LexiconScorer:
+    """The built-in scorer with the English word lists that come with the library."""
+    return LexiconScorer(WordLists.english(spark))
+
+
 @cache
 def _scoring_steps(rules: WordRules) -> Mapping[str, Column]:
     """The columns that lead from word entries to scores, built once and not for every batch."""

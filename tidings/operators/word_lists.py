@@ -1,28 +1,32 @@
 """The caller's lexicon and modifier tables, and looking the words of messages up in them."""
 
 import json
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
 
-from tidings.scaling.joins import lookup
-from tidings.scaling.scratch import store
-from tidings.schemas import BOOLEAN, DOUBLE, STRING, WORD_MODIFIERS, struct
+from tidings.functions import english
+from tidings.schemas import BOOLEAN, DOUBLE, LEXICON, LONG, STRING, WORD_MODIFIERS, struct
 from tidings.sinks.target import no_rows
 
 ENTRY = struct(valence=DOUBLE, step=DOUBLE, negates=BOOLEAN)
 MAX_EMBEDDED_WORDS = 50_000
 
 _WORDS_PER_BUCKET = 3
+_FILTER_LONGS = 1 << 17
+_PARCELS_PER_TASK = 16
 
 
 class WordLists:
     """A ``lexicon`` of word polarities and, optionally, the ``modifiers`` that boost or negate.
 
-    Lists of up to ``max_embedded`` rows are read once and travel with the query as a constant, so
-    a lookup needs no shuffle, no message key and no state, and works on any stream. Longer lists
-    are joined instead, which on a stream is possible only inside ``foreachBatch``.
+    Lists of any length give the same entries to tables and to streams, without keys or state. Up to
+    ``max_embedded`` rows are read once and travel with the query as a constant, which needs no
+    shuffle. Longer lists stay distributed, and the words that they may hold are joined to them.
     """
 
     def __init__(
@@ -42,13 +46,18 @@ class WordLists:
         head = self._listed.withColumn("hash", F.hash("tok")).take(max_embedded + 1)
         self._embedded = _bucketed(head) if len(head) <= max_embedded else None
 
+    @classmethod
+    def english(cls, spark: SparkSession, modifiers: DataFrame | None = None) -> "WordLists":
+        """The library's own lists of general English, or its lexicon with other ``modifiers``."""
+        if modifiers is None:
+            modifiers = spark.createDataFrame(english.modifiers(), WORD_MODIFIERS)
+        return cls(spark.createDataFrame(english.lexicon(), LEXICON), modifiers)
+
     def look_up(self, messages: DataFrame) -> DataFrame:
         """Add ``entries``: for each of a message's ``tokens`` its ``ENTRY``, null if unlisted."""
-        if self._embedded is not None:
-            return messages.withColumn("entries", F.transform("tokens", self._embedded_entry))
-        if messages.isStreaming:
-            raise ValueError("word lists this long are joined; score the stream in foreachBatch")
-        return self._joined(messages)
+        if self._embedded is None:
+            return self._joined(messages)
+        return messages.withColumn("entries", F.transform("tokens", self._embedded_entry))
 
     def _embedded_entry(self, token: Column) -> Column:
         # Spark searches a map from its start, so the hash first picks a map of a few words.
@@ -56,19 +65,63 @@ class WordLists:
         return F.try_element_at(F.get(buckets, F.pmod(F.hash(token), F.lit(count))), token)
 
     def _joined(self, messages: DataFrame) -> DataFrame:
-        # Generated keys change when a task is retried, so they are written down before any use.
-        keyed = store(messages.withColumn("_key", F.monotonically_increasing_id()), "keyed").rows
+        """Each task cuts its messages into parcels, whose words fetch their entries and come back.
+
+        The parcel also salts the join, so a frequent word is spread over several tasks. Parcels are
+        put together again in Arrow, because a stream cannot aggregate without keeping state.
+        """
+
+        def with_entries(parcel: pa.Table) -> pa.Table:
+            rows, words = parcel["message"].drop_null(), parcel.filter(parcel["tok"].is_valid())
+            tokens = pc.struct_field(rows, "tokens").combine_chunks()
+            found = words["entry"].take(pc.index_in(tokens.values, words["tok"])).combine_chunks()
+            entries = pa.ListArray.from_arrays(tokens.offsets, found, mask=tokens.is_null())
+            return pa.table({"message": rows, "entries": entries})
+
         entry = F.struct(*[F.max(name).alias(name) for name in ENTRY.names])
-        entries = self._listed.groupBy("tok").agg(entry.alias("entry"))
-        words = keyed.select("_key", F.posexplode("tokens").alias("position", "tok"))
-        placed = F.struct("position", "entry")
-        found = (
-            lookup(words, entries, ["tok"], "left")
-            .groupBy("_key")
-            .agg(F.sort_array(F.collect_list(placed))["entry"].alias("entries"))
+        every_parcel = F.explode(F.sequence(F.lit(0), F.lit(_PARCELS_PER_TASK - 1)))
+        listed = self._listed.groupBy("tok").agg(entry.alias("entry"))
+        # The null that stands before a message's words carries the message itself.
+        sought = F.filter(F.array_distinct(F.coalesce("tokens", F.array())), self._may_be_listed)
+        is_message = F.col("tok").isNull()
+        parts = messages.select(
+            F.struct("*").alias("message"),
+            F.spark_partition_id().alias("task"),
+            F.pmod(F.hash("tokens"), _PARCELS_PER_TASK).alias("parcel"),
+            F.explode(F.array_prepend(sought, F.lit(None).cast(STRING))).alias("tok"),
+        ).withColumns(
+            {
+                "message": F.when(is_message, F.col("message")),
+                "salt": F.when(is_message, F.hash("task", "parcel")).otherwise(F.col("parcel")),
+            }
         )
-        or_none = F.coalesce("entries", F.array().cast(ArrayType(ENTRY)))
-        return keyed.join(found, "_key", "left").withColumn("entries", or_none).drop("_key")
+        result = struct(message=parts.schema["message"].dataType, entries=ArrayType(ENTRY))
+        return (
+            parts.join(listed.withColumn("salt", every_parcel), ["tok", "salt"], "left")
+            .where(is_message | F.col("entry").isNotNull())
+            .groupBy("task", "parcel")
+            .applyInArrow(with_entries, result)
+            .select("message.*", F.col("entries").alias("_entries"))
+            .drop("entries")
+            .withColumnRenamed("_entries", "entries")
+        )
+
+    def _may_be_listed(self, token: Column) -> Column:
+        cell, bit = _filter_place(token)
+        return F.get(self._filter, cell).bitwiseAND(bit) != 0
+
+    @cached_property
+    def _filter(self) -> Column:
+        """A Bloom filter of one MiB that keeps nearly all unlisted words out of the shuffle."""
+        cell, bit = _filter_place(F.col("tok"))
+        filled = dict(self._listed.groupBy(cell).agg(F.bit_or(bit)).take(_FILTER_LONGS))
+        cells = [filled.get(number, 0) for number in range(_FILTER_LONGS)]
+        return F.from_json(F.lit(json.dumps(cells)), ArrayType(LONG))
+
+
+def _filter_place(token: Column) -> tuple[Column, Column]:
+    bit = F.call_function("shiftleft", F.lit(1).cast(LONG), F.pmod(F.hash(token), 64))
+    return F.pmod(F.xxhash64(token), _FILTER_LONGS).cast("int"), bit
 
 
 def _bucketed(words: list[Row]) -> tuple[Column, int]:
