@@ -63,3 +63,11 @@ def test_page_rank_equals_plain_iteration(spark):
     table = Sized.measure(frame(spark, "source long, target long, weight long", weighted))
     ranked = graphs.page_rank(spark.range(size).toDF("node"), table, passes, 0.85)
     assert [score for _, score in rows_of(ranked)] == pytest.approx(scores, rel=1e-12)
+
+
+def test_wide_levels_give_the_same_hops_as_narrow_ones(spark, monkeypatch):
+    tree = [(str(node // 3), str(node), node) for node in range(1, 30)]
+    edges = frame(spark, "a string, b string, weight long", [*tree, ("4", "5", 1), ("2", "29", 1)])
+    narrow = rows_of(graphs.shortest_hops(edges, "0"))
+    monkeypatch.setattr(graphs, "_NAMED_NODES", 2)
+    assert rows_of(graphs.shortest_hops(edges, "0")) == narrow and len(narrow) == 29

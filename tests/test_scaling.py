@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, plan_of, rows_of, settings
 from tidings.scaling import ordering
 from tidings.scaling.joins import Salting, lookup
+from tidings.scaling.lists import spread_elements
 from tidings.scaling.scratch import CHECKPOINT_SETTING, scratch_folder, store, temporary_results
 from tidings.scaling.sizes import BROADCAST_SETTING, Sized, split_count, use_all_cores
 
@@ -139,3 +140,18 @@ def test_a_cluster_must_name_a_shared_folder(spark, master):
         pytest.raises(ValueError, match=CHECKPOINT_SETTING),
     ):
         scratch_folder(spark, "anything")
+
+
+def test_a_long_list_is_taken_apart_in_several_tasks(spark):
+    lists = frame(spark, "numbers array<int>", [(list(range(1000)),), ([7],)])
+    elements = spread_elements(lists, "numbers", "number")
+    found = rows_of(elements.selectExpr("index", "number", "spark_partition_id()"))
+    assert [row[:2] for row in found] == sorted([*enumerate(range(1000)), (0, 7)])
+    assert len({task for *_, task in found}) > 3
+
+
+def test_every_hot_key_is_salted_however_many_partitions_there_are(spark):
+    rows = spark.range(15_000).selectExpr("id % 1500 AS key")
+    with settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        ways = Salting.of(rows, ["key"]).ways
+    assert rows_of(rows.select(ways).distinct()) == [(1000,)]

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from tidings.functions.text import HASHTAG, clean_text, hashtags, tokens
 from tidings.scaling.joins import lookup
+from tidings.scaling.lists import spread_elements
 from tidings.scaling.ordering import top_per_group
 from tidings.scaling.scratch import store
 
 SUGGESTIONS = 3
 # Imagined further posts of each word without the hashtag, which keep rare words modest.
 SMOOTHING_POSTS = 10
+# Up to this many pairs of a word and a hashtag are made by the task that holds their post.
+NARROW_POST = 4096
 
 # Stands for a word and for a hashtag of every post. As a word, its rules suggest the most used
 # hashtags when nothing else does. As a hashtag, it counts the posts of each word.
@@ -25,8 +28,12 @@ _ANY = ""
 def learn(posts: DataFrame, limit: int = SUGGESTIONS) -> DataFrame:
     """The ``limit`` most confident rules of each word: ``word``, ``hashtag`` and ``confidence``."""
     tags = F.array_union(hashtags("text"), F.array(F.lit(_ANY)))
+    tagged = store(_words(posts.where(F.col("text").rlike(HASHTAG)), tags.alias("tags")), "tagged")
+    is_narrow = F.size("words").cast("long") * F.size("tags") <= NARROW_POST
+    narrow = tagged.rows.where(is_narrow).select(F.explode("words").alias("word"), "tags")
+    wide = spread_elements(tagged.rows.where(~is_narrow), "words", "word")
     recurring = (
-        _word_uses(posts.where(F.col("text").rlike(HASHTAG)), tags.alias("tags"))
+        narrow.union(wide.select("word", "tags"))
         .withColumn("hashtag", F.explode_outer("tags"))
         .groupBy("word", "hashtag")
         .count()
@@ -45,8 +52,9 @@ def suggest(posts: DataFrame, rules: DataFrame, limit: int = SUGGESTIONS) -> Dat
     """``limit`` different hashtags for each post with a text, by ``rank``, from its words alone."""
     candidate = F.struct((-F.col("confidence")).alias("doubt"), "hashtag")
     best_first = F.array_distinct(F.sort_array(F.collect_list(candidate))["hashtag"])
+    uses = _words(posts).select("post_id", F.explode("words").alias("word"))
     return (
-        lookup(_word_uses(posts), store(rules, "rules"), ["word"])
+        lookup(uses, store(rules, "rules"), ["word"])
         .groupBy("post_id")
         .agg(F.slice(best_first, 1, limit).alias("best"))
         .select("post_id", F.posexplode("best").alias("rank", "hashtag"))
@@ -54,13 +62,12 @@ def suggest(posts: DataFrame, rules: DataFrame, limit: int = SUGGESTIONS) -> Dat
     )
 
 
-def _word_uses(posts: DataFrame, *carried: Column) -> DataFrame:
-    """A row for each distinct post with a text and each distinct ``word`` of it.
+def _words(posts: DataFrame, *carried: Column) -> DataFrame:
+    """The distinct ``words`` of each distinct post with a text.
 
     Copies are dropped by id alone, so that grouping by post again needs no second shuffle.
     """
     with_text = posts.where(F.col("text").isNotNull())
     cleaned = with_text.select("post_id", clean_text("text").alias("cleaned_text"), *carried)
     words = F.array_union(tokens("cleaned_text"), F.array(F.lit(_ANY)))
-    uses = cleaned.dropDuplicates(["post_id"]).withColumn("word", F.explode(words))
-    return uses.drop("cleaned_text")
+    return cleaned.dropDuplicates(["post_id"]).withColumn("words", words).drop("cleaned_text")

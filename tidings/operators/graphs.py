@@ -15,6 +15,8 @@ from tidings.scaling.scratch import Stored, cached, store
 from tidings.scaling.sizes import Sized
 
 _ORDERED_PASSES = 3
+# Up to this many nodes are named in a filter that the scan can use, and more are joined.
+_NAMED_NODES = 256
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -94,9 +96,17 @@ def shortest_hops(edges: DataFrame, start: str) -> DataFrame:
     Each ``node`` has its ``hops`` and the heaviest edge that leads one hop back: its ``weight`` and
     the neighbour it goes ``via``, ties to the smallest. A neighbour of the newest level lies in
     that level, the one before or the next, so two levels are enough to tell which nodes are new.
+
+    The arcs are stored in the order of their origin, so a narrow level reads only the pages that
+    hold its own. A wide level has to scan them all, and takes the arcs that lead into it out.
     """
+
+    def by_origin(rows: DataFrame) -> DataFrame:
+        return store(rows.repartitionByRange("via", "node").sortWithinPartitions("via"), "arcs").rows
+
     both_ways = "inline(array(struct(a AS via, b AS node), struct(b AS via, a AS node)))"
-    arcs = store(edges.selectExpr(both_ways, "weight").where(F.col("node") != start), "arcs").rows
+    arcs = store(edges, "edges").rows.selectExpr(both_ways, "weight")
+    arcs = by_origin(arcs.where(F.col("node") != start))
     steps, levels = arcs.where(F.col("via") == start), []
     for hops in count(1):
         level = steps.groupBy("node").agg(
@@ -107,9 +117,18 @@ def shortest_hops(edges: DataFrame, start: str) -> DataFrame:
         for reached in levels[-2:]:
             level = level.join(reached.rows, "node", "left_anti")
         levels.append(store(level, "level"))
-        if not levels[-1].count:
-            return Sized.union(levels).rows
-        steps = lookup(arcs, levels[-1].select(via="node"), ["via"], "left_semi")
+        newest = levels[-1]
+        if not newest.count:
+            reader = edges.sparkSession.read.schema(newest.rows.schema)
+            return reader.parquet(*[stored.folder.path for stored in levels])
+        if newest.count <= _NAMED_NODES:
+            nodes = [row["node"] for row in newest.rows.take(newest.count)]
+            steps = arcs.where(F.col("via").isin(nodes))
+        else:
+            # Dropping rows from a broadcast join keeps their order; a shuffled one has to be redone.
+            onward = lookup(arcs, newest.select("node"), ["node"], "left_anti")
+            arcs = store(onward, "arcs").rows if newest.is_small else by_origin(onward)
+            steps = lookup(arcs, newest.select(via="node"), ["via"], "left_semi")
 
 
 def page_rank(nodes: DataFrame, arcs: Sized, iterations: int, damping: float) -> DataFrame:

@@ -9,6 +9,7 @@ from tidings.functions.text import hashtags, lower_all
 from tidings.operators.graphs import connected_components, shortest_hops
 from tidings.operators.posts import once_per_post
 from tidings.scaling.joins import lookup
+from tidings.scaling.lists import spread_elements
 from tidings.scaling.scratch import Stored, store
 from tidings.scaling.sizes import use_all_cores
 
@@ -91,13 +92,14 @@ def _shared_posts(sets: Stored, min_shared: int) -> DataFrame:
 
     Pairs are made within one set, never by joining the posts of a hashtag with each other, so a hot
     hashtag costs nothing extra. A wide set first loses the hashtags that are too rare to be in any
-    result, and its remaining pairs are dealt out over all tasks.
+    result, and is dealt out over several tasks before any of its pairs is made.
     """
     is_narrow = F.size("tags") <= NARROW_SET
-    rows = _with_later_partners(use_all_cores(sets.rows).where(is_narrow))
+    narrow = use_all_cores(sets.rows).where(is_narrow)
+    rows = _with_later_partners(narrow.select("*", F.posexplode("tags").alias("index", "a")))
     if (sets.measures["widest"] or 0) > NARROW_SET:
         wide = _without_rare_hashtags(sets.rows.where(~is_narrow), _usage(sets), min_shared)
-        rows = rows.union(_with_later_partners(wide).repartition("a", "partners"))
+        rows = rows.union(_with_later_partners(spread_elements(wide, "tags", "a")))
     return (
         rows.select("a", F.explode("partners").alias("b"), "posts")
         .groupBy("a", "b")
@@ -106,9 +108,8 @@ def _shared_posts(sets: Stored, min_shared: int) -> DataFrame:
     )
 
 
-def _with_later_partners(sets: DataFrame) -> DataFrame:
+def _with_later_partners(members: DataFrame) -> DataFrame:
     later = F.slice("tags", F.col("index") + 2, F.size("tags"))
-    members = sets.select("*", F.posexplode("tags").alias("index", "a"))
     return members.select("a", later.alias("partners"), "posts")
 
 
