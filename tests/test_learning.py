@@ -126,6 +126,32 @@ def test_the_forecast_beats_yesterday_and_never_looks_ahead(spark):
     assert [row[2] for row in surprised] == pytest.approx([row[2] for row in result])
 
 
+@pytest.mark.parametrize("days_ago", [0, 40])
+def test_neither_old_history_nor_a_day_of_strays_silences_the_forecast(spark, days_ago):
+    steady = [("#a", label(60 * (hour - 24 * days_ago)), 100) for hour in range(-84, 12)]
+    strays = [(f"#once{number}", label(-60 * 24 * 9), 1) for number in range(100)]
+    counts = frame(spark, schemas.HASHTAG_COUNTS, steady + strays)
+    coming = forecast.forecast_day(counts, START.date() + timedelta(days=1))
+    assert rows_of(coming.where("hashtag = '#a'"), "forecast") == [(pytest.approx(100),)] * 24
+
+
+def test_frequent_filler_phrases_neither_name_nor_form_a_theme(spark, scorer):
+    chance, phrases = random.Random(2), ["kadra lovel midra", "nuvel pedra", "lodra"]
+    rows = [post(row["post_id"], f"{chance.choice(phrases)} {row['text']}") for _, row in themed_posts(900)]
+    found = themes.discover(score(posts(spark, rows), scorer), scorer.word_lists)
+    discovered = rows_of(found, "topic", "typical_words")
+    assert sorted(sorted(words) for _, words in discovered) == sorted(map(sorted, THEMES.values()))
+    assert all(topic == words[0] for topic, words in discovered)
+
+
+def test_a_wide_post_gives_the_same_rules_in_several_tasks(spark, monkeypatch):
+    words = " ".join(f"word{number}" for number in range(200))
+    table = posts(spark, [post(number, f"{words} #a #b{number % 2}") for number in range(4)])
+    in_one_task = rows_of(suggestions.learn(table))
+    monkeypatch.setattr(suggestions, "NARROW_POST", 0)
+    assert rows_of(suggestions.learn(table)) == in_one_task
+
+
 def test_themes_are_discovered_with_their_words_size_and_mood(spark, scorer):
     hashtags, rows = zip(*themed_posts(600))
     table = posts(spark, [*rows, rows[0], post(-1, "good"), post(-2, ""), post(-3, None)])

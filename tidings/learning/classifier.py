@@ -8,7 +8,7 @@ import logging
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +27,10 @@ NEGATIONS = (
     "aint aren cannot cant didn didnt doesn doesnt don dont hardly isn isnt neither never no nor "
     "not wasn wasnt without wont"
 ).split()
-MAX_FEATURES = 2**18
-MIN_POSTS_PER_FEATURE = 2
+# Terms are hashed, so all of them count and no vocabulary is kept. They get about this many weights
+# each, which makes collisions rare, and share them once the model has reached its full size.
+WEIGHTS_PER_TERM = 4
+MODEL_BITS = range(12, 21)
 # The weight of the L2 penalty, in posts, so that it fades as the training set grows.
 PENALTY = 3.0
 MAX_ITERATIONS = 30
@@ -49,20 +51,17 @@ def train(posts: DataFrame, labels: DataFrame, path: str) -> None:
         ),
         "examples",
     )
-    vocabulary = CountVectorizer(
-        inputCol="terms",
-        outputCol="features",
-        vocabSize=MAX_FEATURES,
-        minDF=MIN_POSTS_PER_FEATURE,
-        binary=True,
-    ).fit(examples.rows)
+    terms = examples.rows.select(F.explode("terms").alias("term"))
+    wanted = WEIGHTS_PER_TERM * terms.agg(F.approx_count_distinct("term")).first()[0]
+    bits = min(max(wanted.bit_length(), MODEL_BITS[0]), MODEL_BITS[-1])
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << bits, binary=True)
     regression = LogisticRegression(
         family="multinomial",
         regParam=PENALTY / examples.count,
         standardization=False,
         maxIter=MAX_ITERATIONS,
-    ).fit(vocabulary.transform(examples.rows))
-    PipelineModel([vocabulary, regression]).save(path)
+    ).fit(hashing.transform(examples.rows))
+    PipelineModel([hashing, regression]).save(path)
 
 
 def predict(posts: DataFrame, path: str) -> DataFrame:

@@ -1,27 +1,26 @@
 """Forecasting a day of hourly hashtag counts.
 
-Counts are taken as ln(1 + count). A hashtag's typical day is the median of each hour over recent
-days, which ignores one-off bursts. The mean of all typical days is the feed's daily rhythm. The
-forecast is the hashtag's typical day regressed on that rhythm: two numbers per hashtag, its level
-and how strongly it follows the rhythm, in place of 24 noisy ones.
+Counts are taken as ln(1 + count). A hashtag's typical day is the weighted median of each hour over
+all earlier days, which ignores one-off bursts. The mean of all typical days is the feed's daily
+rhythm. The forecast is the hashtag's typical day regressed on that rhythm: two numbers per hashtag,
+its level and how strongly it follows the rhythm, in place of 24 noisy ones.
 """
 
 from datetime import UTC, date, datetime, time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidings.functions.times import DAY, HOUR, shifted, utc_date
+from tidings.functions.times import DAY, HOUR, period_number, period_start, shifted
 from tidings.operators.hashtag_counts import leaders
 from tidings.operators.hashtag_trends import hourly_totals
 from tidings.scaling.scratch import store
 
-# A day with less activity than this, next to the busiest, holds only strays and was not observed.
-MIN_DAY_ACTIVITY = 0.25
+_WEIGHT_UNITS = 1_000_000
 
 
 def forecast_day(
-    counts: DataFrame, day: date, limit: int = 20, history_days: int = 14
+    counts: DataFrame, day: date, limit: int = 20, half_life_days: float = 7.0
 ) -> DataFrame:
     """The ``forecast`` and ``actual`` count, per hour of a day, of the hashtags leading before.
 
@@ -29,11 +28,12 @@ def forecast_day(
     """
     hourly = store(hourly_totals(counts), "hourly").rows
     history = hourly.where(F.col("hour_start") < F.lit(_midnight(day)))
-    leading = store(leaders(history, limit), "leaders").rows
-    of_leading = hourly.join(F.broadcast(leading), "hashtag", "left_semi")
+    leading = [hashtag for (hashtag,) in leaders(history, limit).take(limit)]
+    of_leading = hourly.where(F.col("hashtag").isin(leading))
 
-    observed = _every_hour(leading, of_leading, _observed_days(history, day, history_days))
-    typical = observed.groupBy("hashtag", "hour").agg(F.median(F.log1p("count")).alias("typical"))
+    days = _weighted_days(history.where(F.col("hashtag").isin(leading)), half_life_days)
+    median = F.percentile(F.log1p("count"), 0.5, F.col("weight")).alias("typical")
+    typical = _every_hour(leading, of_leading, days).groupBy("hashtag", "hour").agg(median)
     typical = store(typical, "typical-days").rows
     rhythm = typical.groupBy("hour").agg(F.avg("typical").alias("rhythm"))
     slope = F.when(F.var_pop("rhythm") > 1e-12, F.regr_slope("typical", "rhythm")).otherwise(0.0)
@@ -43,25 +43,33 @@ def forecast_day(
         .agg(slope.alias("slope"), (F.avg("typical") - slope * F.avg("rhythm")).alias("level"))
     )
     forecast = F.expm1(F.greatest(F.col("level") + F.col("slope") * F.col("rhythm"), F.lit(0.0)))
+    coming = counts.sparkSession.range(1).select(F.lit(_midnight(day)).alias("midnight"))
     return (
-        _every_hour(leading, of_leading, [day])
+        _every_hour(leading, of_leading, coming)
         .join(rhythm, "hour")
         .join(fits, "hashtag")
         .select("hashtag", "hour_start", forecast.alias("forecast"), F.col("count").alias("actual"))
     )
 
 
-def _observed_days(history: DataFrame, before: date, history_days: int) -> list[date]:
-    recent = history.where(F.col("hour_start") >= F.lit(_midnight(before - history_days * DAY)))
-    activity = dict(recent.groupBy(utc_date("hour_start")).count().take(history_days))
-    enough = MIN_DAY_ACTIVITY * max(activity.values(), default=0)
-    return [day for day, rows in activity.items() if rows >= enough] or [before - DAY]
+def _weighted_days(history: DataFrame, half_life_days: float) -> DataFrame:
+    """The ``midnight`` and whole ``weight`` of every day, by its activity and how recent it is.
+
+    A day that only late messages reach back to, a few and in few of its hours, weighs little.
+    """
+    recency = period_number("midnight", DAY) / half_life_days
+    days = history.groupBy(period_start("hour_start", DAY).alias("midnight")).agg(
+        F.log2(F.sum(F.log1p("count")) * F.count_distinct("hour_start")).alias("activity")
+    )
+    log_weight = F.col("activity") + recency
+    relative = F.pow(2, log_weight - F.max(log_weight).over(Window.partitionBy()))
+    return days.select("midnight", F.ceil(_WEIGHT_UNITS * relative).alias("weight"))
 
 
-def _every_hour(hashtags: DataFrame, hourly: DataFrame, days: list[date]) -> DataFrame:
+def _every_hour(hashtags: list[str], hourly: DataFrame, days: DataFrame) -> DataFrame:
     """The ``count`` of each hashtag in each ``hour`` of some days, 0 where nothing is stored."""
     return (
-        hashtags.withColumn("midnight", F.explode(F.lit([_midnight(day) for day in days])))
+        days.withColumn("hashtag", F.explode(F.lit(hashtags).cast("array<string>")))
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(DAY // HOUR - 1))))
         .withColumn("hour_start", shifted("midnight", HOUR, F.col("hour")))
         .join(hourly, ["hashtag", "hour_start"], "left")

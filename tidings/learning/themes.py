@@ -1,10 +1,13 @@
 """Discovering what posts are about, without rules or hashtags.
 
-Two words are associated if they stand near each other far more often than chance allows. Each word
-follows the more common word that it is most surely associated with, and a theme is all the words
-whose chains end at the same head word. This finds the number of themes by itself, takes a fixed
-number of passes over the posts, and suits texts of a few words better than per-document topic
-models do, as those have almost nothing to go on in each document.
+Two words are associated if they stand near each other far more often than chance allows, and not
+just as parts of one set phrase. Each word follows the more common word that it is most surely
+associated with, and a theme is all the words whose chains end at the same head word. A first draft
+of the themes shows which words go with many of them; the themes are then found again without these.
+
+This finds the number of themes by itself, takes a fixed number of passes over the posts, and suits
+texts of a few words better than per-document topic models do, as those have almost nothing to go on
+in each document.
 """
 
 from pyspark.ml.feature import StopWordsRemover
@@ -17,12 +20,16 @@ from tidings.operators.posts import once_per_post
 from tidings.operators.word_lists import ENTRY, WordLists
 from tidings.scaling.joins import lookup
 from tidings.scaling.ordering import top_per_group
-from tidings.scaling.scratch import store
+from tidings.scaling.scratch import Stored, store
 
 CONTEXT_WORDS = 5
 MIN_LIFT = 2.0
 # How many standard errors a pair must lie above MIN_LIFT times chance: one-sided 95%.
 MIN_CERTAINTY = 1.645
+# A pair with this much of its weight at one and the same distance and order is a set phrase.
+SET_PHRASE_SHARE = 0.8
+# How far a word's neighbours must lean towards its theme, from chance (0) to nothing else (1).
+MIN_FOCUS = 0.25
 MIN_THEME_WORDS = 3
 TYPICAL_WORDS = 10
 
@@ -31,8 +38,9 @@ _WORD = r"\p{L}[\p{L}\p{M}]{2,}"
 
 
 def discover(scored: DataFrame, word_lists: WordLists) -> DataFrame:
-    """Each theme (``topic``, its head word) with its ``typical_words``, its posts and their mood.
+    """Each theme with its ``typical_words``, its posts and their mood.
 
+    A theme's ``topic`` is its most distinctive word, the one that most exceeds chance in its company.
     A post belongs to the theme that most of its words are from, ties going to the rarer words. The
     posts without any such word form a row with a null topic, so every scored post counts once.
     """
@@ -47,7 +55,7 @@ def discover(scored: DataFrame, word_lists: WordLists) -> DataFrame:
         .agg(F.min_by("topic", F.struct(-F.col("votes"), "usage", "topic")).alias("topic"))
     )
     typical = (
-        top_per_group(members.rows, ["topic"], [F.desc("usage"), "word"], TYPICAL_WORDS)
+        top_per_group(members.rows, ["topic"], [F.desc("excess"), "word"], TYPICAL_WORDS)
         .groupBy("topic")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("typical_words"))
     )
@@ -56,7 +64,7 @@ def discover(scored: DataFrame, word_lists: WordLists) -> DataFrame:
 
 
 def theme_words(texts: DataFrame) -> DataFrame:
-    """The ``topic`` and ``usage`` of each ``word`` of a theme, from lists of ``words``."""
+    """The ``topic``, ``usage`` and ``excess`` of each ``word`` of a theme, from lists of ``words``."""
     pairs = store(_nearby_pairs(texts), "word-pairs", total=F.sum("weight"))
     ends = pairs.rows.select(F.explode(F.array("a", "b")).alias("word"), "weight")
     usage = store(ends.groupBy("word").agg(F.sum("weight").alias("usage")), "word-usage")
@@ -66,21 +74,50 @@ def theme_words(texts: DataFrame) -> DataFrame:
     frequent = lookup(frequent, usage.select(a="word", usage_a="usage"), ["a"])
     frequent = lookup(frequent, usage.select(b="word", usage_b="usage"), ["b"])
     by_chance = F.col("usage_a") / (2.0 * (pairs.measures["total"] or 1)) * F.col("usage_b")
+    certainty = (F.col("weight") - MIN_LIFT * by_chance) / F.col("error")
+    sure = frequent.withColumn("certainty", certainty).where(F.col("certainty") >= MIN_CERTAINTY)
+    sure = store(sure, "associations").rows
+    is_phrase = F.col("peak") >= SET_PHRASE_SHARE * F.col("weight")
+    associated = sure.where(~is_phrase)
+    company = pairs.rows.join(sure.where(is_phrase).select("a", "b"), ["a", "b"], "left_anti")
+
+    focused = store(_focused_words(company, store(_chains(associated), "draft")), "focused-words")
+    for end in ("a", "b"):
+        associated = lookup(associated, focused.select(**{end: "word"}), [end], "left_semi")
+    members = store(_chains(associated).join(focused.rows, "word"), "members").rows
+    most_distinctive = F.min_by("word", F.struct(-F.col("excess"), "word")).alias("topic")
+    names = members.groupBy("head").agg(most_distinctive, F.count("*").alias("words"))
+    named = lookup(members, names.where(F.col("words") >= MIN_THEME_WORDS), ["head"])
+    return named.select("word", "topic", "excess").join(usage.rows, "word")
+
+
+def _chains(associated: DataFrame) -> DataFrame:
+    """The ``head`` at which the chain of each associated ``word`` ends."""
     a_leads = F.col("usage_a") >= F.col("usage_b")
     leaders = (
-        frequent.withColumn("certainty", (F.col("weight") - MIN_LIFT * by_chance) / F.col("error"))
-        .where(F.col("certainty") >= MIN_CERTAINTY)
-        .withColumn("leader", F.when(a_leads, F.col("a")).otherwise(F.col("b")))
+        associated.withColumn("leader", F.when(a_leads, F.col("a")).otherwise(F.col("b")))
         .groupBy(F.when(a_leads, F.col("b")).otherwise(F.col("a")).alias("node"))
         .agg(F.max_by("leader", F.struct("certainty", "leader")).alias("parent"))
     )
-
-    followers = find_roots(leaders).selectExpr("node AS word", "root AS topic")
-    heads = followers.groupBy("topic").count().where(F.col("count") + 1 >= MIN_THEME_WORDS)
+    both_ends = F.explode(F.array("node", "root")).alias("word")
+    return find_roots(leaders).select(both_ends, F.col("root").alias("head")).distinct()
+
+
+def _focused_words(pairs: DataFrame, draft: Stored) -> DataFrame:
+    """Each ``word`` that keeps to its draft theme, and the ``excess`` over chance of its weight there."""
+    both_ways = "inline(array(struct(a AS word, b AS other), struct(b AS word, a AS other)))"
+    met = lookup(pairs.selectExpr(both_ways, "weight"), draft, ["word"])
+    met = lookup(met, draft.select(other="word", other_head="head"), ["other"])
+    at_home = F.when(F.col("head") == F.col("other_head"), F.col("weight")).otherwise(0)
+    words = met.groupBy("word", "head").agg(F.sum(at_home).alias("home"), F.sum("weight").alias("all"))
+    words = store(words, "word-company", total=F.sum("all"))
+    shares = words.rows.groupBy("head").agg((F.sum("all") / (words.measures["total"] or 1)).alias("share"))
+    by_chance = F.col("share") * F.col("all")
     return (
-        followers.join(heads, "topic", "left_semi")
-        .unionByName(heads.selectExpr("topic AS word", "topic"))
-        .join(usage.rows, "word")
+        lookup(words.rows, shares, ["head"])
+        .withColumn("excess", F.col("home") - by_chance)
+        .where(F.col("excess") >= MIN_FOCUS * (F.col("all") - by_chance))
+        .select("word", "excess")
     )
 
 
@@ -102,6 +139,8 @@ def _content_words(scored: DataFrame, word_lists: WordLists) -> DataFrame:
 def _nearby_pairs(texts: DataFrame) -> DataFrame:
     """The ``weight`` of each pair ``a`` < ``b`` of nearby words, and its standard ``error``.
 
+    Its ``peak`` is the most weight that it has at any one signed distance.
+
     Each word shares a fixed weight among its neighbours, or the words of long texts would all seem
     associated. Weights are whole numbers, so that their sums do not depend on the order of rows.
     """
@@ -111,7 +150,18 @@ def _nearby_pairs(texts: DataFrame) -> DataFrame:
         texts.where(F.size("words") > 1)
         .withColumn("share", F.floor(1000 / neighbours))
         .select("*", F.posexplode("words").alias("index", "word"))
-        .select("share", "word", F.explode(following).alias("other"))
-        .groupBy(F.least("word", "other").alias("a"), F.greatest("word", "other").alias("b"))
-        .agg(F.sum("share").alias("weight"), F.sqrt(F.sum(F.pow("share", 2))).alias("error"))
+        .select("share", "word", F.posexplode(following).alias("between", "other"))
+        .groupBy(
+            F.least("word", "other").alias("a"),
+            F.greatest("word", "other").alias("b"),
+            F.col("word") < F.col("other"),
+            "between",
+        )
+        .agg(F.sum("share").alias("weight"), F.sum(F.pow("share", 2)).alias("variance"))
+        .groupBy("a", "b")
+        .agg(
+            F.sum("weight").alias("weight"),
+            F.sqrt(F.sum("variance")).alias("error"),
+            F.max("weight").alias("peak"),
+        )
     )
