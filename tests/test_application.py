@@ -3,7 +3,16 @@ from queue import Queue
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import START, Inbox, envelope, label, rows_of, settings, wire_line
+from tests.support import (
+    START,
+    Inbox,
+    envelope,
+    forget_last_batch,
+    label,
+    rows_of,
+    settings,
+    wire_line,
+)
 from tidings.session import PARTITIONS_SETTING
 from tidings.sources.streams import Source
 from tidings.streaming import relay, runtime
@@ -87,13 +96,18 @@ def test_the_relay_reports_its_running_counts(spark, tmp_path):
     inbox, reports = Inbox(tmp_path / "in"), Queue()
     inbox.add_lines(envelope("one"), "{")
     inbox.add_lines(envelope("two"), envelope("three"))
-    query = relay.start_relay(
-        spark,
-        inbox.source,
-        str(tmp_path / "out"),
-        str(tmp_path / "progress"),
-        once=True,
-        report=lambda *counts: reports.put(counts),
-    )
-    query.awaitTermination()
-    assert [reports.get(timeout=60) for _ in range(2)] == [(1, 1), (3, 1)]
+
+    def reported(batches):
+        folders = str(tmp_path / "out"), str(tmp_path / "progress")
+        relay.start_relay(
+            spark, inbox.source, *folders, once=True, report=lambda *counts: reports.put(counts)
+        ).awaitTermination()
+        return [reports.get(timeout=60) for _ in range(batches)]
+
+    assert reported(2) == [(1, 1), (3, 1)]
+    inbox.add_lines(envelope("four"), envelope("five"))
+    assert reported(1) == [(5, 1)]
+    forget_last_batch(tmp_path / "progress")
+    (tmp_path / "progress/counts/2").unlink()
+    inbox.add_lines(envelope("six"))
+    assert reported(1) == [(6, 1)]

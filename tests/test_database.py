@@ -5,8 +5,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
 from tests.support import Inbox, at, execute, forget_last_batch, frame, label, rows_of, wire_line
+from tidings.operators.panels import Dashboard, hashtag_panels, sentiment_panels
 from tidings.scaling.sizes import split_count
-from tidings.schemas import HASHTAG_COUNTS, LONG, SCORED_MESSAGES, TIMESTAMP, struct
+from tidings.schemas import HASHTAG_COUNTS, LONG, SCORED_MESSAGES, SCORED_TEXTS, TIMESTAMP, struct
 from tidings.sinks.database import DatabaseTable
 from tidings.sinks.target import Load
 from tidings.streaming.application import Application
@@ -87,3 +88,43 @@ def test_both_streams_and_dashboards_work_on_database_tables(spark, url, scorer,
     shares = application.sentiment_dashboard.panel("shares")
     assert rows_of(shares) == [("negative", 1, 50), ("positive", 1, 50)]
     assert rows_of(application.hashtag_dashboard.panel("snapshot")) == [("#a", label(), 2)]
+
+
+def test_all_options_reach_the_connection_that_commits(spark, url):
+    absent = url.removesuffix(";create=true")
+    with DatabaseTable(spark, absent, "numbers", NUMBERS, {"create": "true"})._transaction() as sql:
+        assert sql.first_row("VALUES 1") == ["1"]
+
+
+HASHTAG_ROWS = [(f"#{name}", label(minute), 2) for name in range(30) for minute in range(name % 4)]
+MESSAGE_ROWS = [
+    ("text", "text", at(seconds=25 * number) if number else None, sentiment)
+    for number, sentiment in enumerate(["negative", "positive", "positive"] * 4)
+]
+
+
+@pytest.mark.parametrize(
+    ("schema", "rows", "panels", "serial"),
+    [
+        (HASHTAG_COUNTS, HASHTAG_ROWS, hashtag_panels(), None),
+        (SCORED_TEXTS, MESSAGE_ROWS, sentiment_panels("id"), "id"),
+    ],
+    ids=["hashtags", "sentiment"],
+)
+def test_a_refresh_fetches_only_its_charts_and_keeps_one_state(
+    spark, url, schema, rows, panels, serial
+):
+    # Derby cannot compare columns of long text, so Spark has to apply the filters.
+    table = DatabaseTable(spark, url, "shown", schema, {"pushDownPredicate": "false"}, serial)
+    table.create()
+    table.append(frame(spark, schema, rows))
+    expected = {name: rows_of(panel.serve(table.read())) for name, panel in panels.items()}
+    charts = {name: panel.in_database for name, panel in panels.items() if panel.in_database}
+    fetched = {name: result.count() for name, result in table.read_together(charts).items()}
+    assert len(charts) == 2 and fetched == {name: len(expected[name]) for name in charts}
+
+    refreshed = Dashboard(table, panels).refresh()
+    table.append(frame(spark, schema, rows))
+    assert {name: rows_of(panel) for name, panel in refreshed.items()} == expected
+    if serial:
+        assert rows_of(table.read().select(serial)) == [(n + 1,) for n in range(2 * len(rows))]

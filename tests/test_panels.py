@@ -81,7 +81,7 @@ def test_any_sql_can_be_a_panel_with_its_own_column_names(counts):
 def test_a_refresh_shows_one_state_and_the_next_a_newer_one(spark, counts, tmp_path):
     table = Table(spark, str(tmp_path), schemas.HASHTAG_COUNTS)
     table.replace(counts)
-    refreshes = panels.Dashboard(table.read, panels.hashtag_panels()).follow(timedelta(0))
+    refreshes = panels.Dashboard(table, panels.hashtag_panels()).follow(timedelta(0))
     first = next(refreshes)
     table.replace(counts.where("hashtag = '#a'"))
 

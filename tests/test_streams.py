@@ -14,6 +14,7 @@ from tests.support import (
     forget_last_batch,
     label,
     numbered,
+    plan_of,
     post,
     reaction,
     rows_of,
@@ -98,11 +99,18 @@ def test_only_the_first_delivery_of_a_message_is_kept(spark, run, target):
         numbered([envelope("again", id="a"), envelope("first", id="b")], 6),
         numbered([envelope("once more", id="a"), envelope("again", id="b")], 8),
     ]
-    run(deduplication.start_unique_messages, schemas.LINES, batches)
+    query = run(deduplication.start_unique_messages, schemas.LINES, batches)
+    assert query.lastProgress.numInputRows == len(batches[-1])
     kept = Table(spark, target, deduplication.UNIQUE_MESSAGES).read()
     assert rows_of(kept, "line_id", "message_id") == [(2, "a"), (4, None), (5, None), (7, "b")]
 
 
+def test_equal_lines_without_any_id_are_all_kept(spark, run, target):
+    line = (None, START, envelope("no id"))
+    run(deduplication.start_unique_messages, schemas.LINES, [[line, line], [line]])
+    assert Table(spark, target, deduplication.UNIQUE_MESSAGES).read().count() == 3
+
+
 def test_scoring_stores_or_quarantines_every_line_once(spark, run, target, scorer, tmp_path):
     quarantine = Table(spark, str(tmp_path / "quarantine"), schemas.QUARANTINE)
     batches = [[wire_line("Good!"), wire_line(None)], [wire_line("Good!"), wire_line("", None)]]
@@ -237,6 +245,45 @@ def test_reactions_are_paired_once_whichever_post_comes_first(spark, run, target
         (13, "retweeted", 1, None, 0),
         (15, "replied_to", 2, 1, 1.5),
     ]
+    waiting = reactions.waiting_table(spark, str(Path(target).with_name("progress")))
+    assert rows_of(waiting.read(), "post_id") == [(18,)]
+
+
+@pytest.mark.parametrize(
+    ("start", "schema", "row_at"),
+    [
+        (authors.start_sessions, schemas.POSTS, lambda minute: post(minute, created_at=at(minute))),
+        (
+            reactions.start_early_reactions,
+            schemas.POSTS,
+            lambda minute: reaction(minute, 10**9, created_at=at(minute)),
+        ),
+        (hashtags.start_sliding_leaders, schemas.LINES, lambda minute: wire_line("#a", minute)),
+    ],
+    ids=["sessions", "reactions", "sliding leaders"],
+)
+def test_a_month_late_row_does_not_reread_the_month(run, monkeypatch, start, schema, row_at):
+    parts, scan = set(), Table._scan
+
+    def noting_scan(table, folders, columns):
+        parts.update(name.partition("=")[2] for name in folders)
+        return scan(table, folders, columns)
+
+    def batches():
+        yield [row_at(minute) for minute in range(-MONTH, 1, 24 * 60)]
+        yield [row_at(1)]
+        monkeypatch.setattr(Table, "_scan", noting_scan)
+        yield [row_at(2), row_at(2 - MONTH)]
+
+    run(start, schema, batches())
+    assert len(parts) == 2
+
+
+def test_a_late_post_finds_the_long_session_it_falls_into(spark, run, target):
+    days = [post(minute, created_at=at(minute)) for minute in range(0, 6001, 30)]
+    run(authors.start_sessions, schemas.POSTS, [days, [post(1, created_at=at(4001))]])
+    sessions = authors.sessions_table(spark, target).read()
+    assert rows_of(sessions, "first_at", "last_at", "posts") == [(at(0), at(6000), 202)]
 
 
 def test_a_topic_feed_holds_the_wire_lines_of_its_posts(spark, run, target):
@@ -256,8 +303,10 @@ def test_delivery_follows_changes_of_the_rule_set(spark, run, target, tmp_path):
         yield [post(1, "fir"), post(2, "ice"), post(3, "fog")]
         rules.add_rules(rule_set, {"fog": rules.Topic("fog", ["fog"])})
         rules.delete_rules(rule_set, ["ice"])
-        yield [post(1, "fir"), post(4, "ice"), post(5, "fog fir")]
+        rules.add_rules(rule_set, {"fir": rules.Topic("tree", ["fir"])})
+        yield [post(1, "fir"), post(3, "fog"), post(4, "ice"), post(5, "fog fir")]
 
     run(topics.start_delivery, schemas.POSTS, batches(), rules=rule_set)
     delivered = topics.delivered_table(spark, target).read().select("post_id", "tags")
-    assert rows_of(delivered) == [(1, ["fir"]), (2, ["ice"]), (5, ["fir", "fog"])]
+    assert rows_of(delivered) == [(1, ["fir"]), (2, ["ice"]), (5, ["fog", "tree"])]
+    assert "Exchange" not in plan_of(delivered)

@@ -1,4 +1,3 @@
-from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -13,7 +12,6 @@ from tidings.sinks.tables import DailyTable, KeyedTable, Table, read_table
 from tidings.sinks.target import Load
 
 SCHEMA = struct(key=STRING, value=LONG)
-AT_ONCE = timedelta(0)
 
 
 @pytest.fixture
@@ -53,20 +51,42 @@ def test_readers_keep_their_state_and_never_see_a_failed_write(spark, rows, tmp_
     assert (rows_of(reader), rows_of(table.read())) == ([("old", 1)], [("new", 2)])
 
 
-@pytest.mark.parametrize(("limit", "folders"), [(10**6, 2), (100, 5)])
-def test_appends_are_merged_while_small(spark, rows, tmp_path, monkeypatch, limit, folders):
-    monkeypatch.setattr("tidings.sinks.tables.MAX_MERGED_BYTES", limit)
-    table = Table(spark, str(tmp_path), SCHEMA, merge_every=2, grace=AT_ONCE)
-    for value in range(5):
+def test_appends_leave_old_files_alone_until_they_are_compacted(spark, rows, tmp_path):
+    table = Table(spark, str(tmp_path), SCHEMA, kept_versions=0)
+    table.append(spark.range(20_000).selectExpr("md5(string(id)) AS key", "-1 AS value"))
+    archive = set(table.read().inputFiles())
+    for value in range(20):
         table.append(rows(("a", value)))
-    assert rows_of(table.read()) == [("a", value) for value in range(5)]
-    assert len(list(tmp_path.glob("v*"))) == folders
+    table.compact(max_bytes=100)
+    assert len(list(tmp_path.glob("v*"))) == 21
+    table.compact()
+    assert len(list(tmp_path.glob("v*"))) == 2 and archive < set(table.read().inputFiles())
+    assert rows_of(table.read().where("value >= 0")) == [("a", value) for value in range(20)]
+
+
+def test_replaced_versions_are_bounded_and_a_restart_strands_one(spark, rows, tmp_path):
+    for run in range(2):
+        table = Table(spark, str(tmp_path), SCHEMA, kept_versions=2)
+        for value in range(5):
+            table.replace(rows(("a", value)))
+        assert len(list(tmp_path.glob("v*"))) == run + 3
+        table.clean_up()
+        assert len(table.unused_folders()) == run
+    assert len(list(tmp_path.glob("_manifests/*.json"))) == 2
+
+
+def test_serial_ids_go_on_across_writers_replays_and_empty_loads(spark, tmp_path):
+    for number, count in [(0, 5), (0, 5), (1, 0), (2, 7)]:
+        batch = spark.range(count, numPartitions=4).select(F.lit(str(number)).alias("key"))
+        table = Table(spark, str(tmp_path), SCHEMA, serial="value")
+        table.append(batch, Load("stream", number))
+    assert rows_of(table.read()) == [("0" if serial < 6 else "2", serial) for serial in range(1, 13)]
 
 
 def test_only_a_writers_own_folders_are_deleted(spark, rows, tmp_path):
     Table(spark, str(tmp_path), SCHEMA).replace(rows(("earlier run", 0)))
     [inherited] = tmp_path.glob("v*")
-    table = Table(spark, str(tmp_path), SCHEMA, grace=AT_ONCE)
+    table = Table(spark, str(tmp_path), SCHEMA, kept_versions=0)
     table.replace(rows(("a", 1)))
     table.replace(rows(("a", 2)))
     assert list(map(Path, table.unused_folders())) == [inherited]
@@ -80,18 +100,23 @@ def test_a_published_file_is_never_overwritten(spark, tmp_path):
     assert (folder.names(), folder.read_text("state")) == (["state"], "first é")
 
 
-@pytest.mark.parametrize("merge_every", [None, 2])
-def test_upserts_replace_and_remove_by_key(spark, rows, tmp_path, merge_every):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], merge_every=merge_every)
+@pytest.mark.parametrize("compacted", [False, True])
+@pytest.mark.parametrize("in_parts", [False, True])
+def test_upserts_replace_and_remove_by_key(spark, rows, tmp_path, compacted, in_parts):
+    part = F.coalesce(F.length("key"), F.lit(0)) if in_parts else None
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], part=part)
     table.replace(rows(("kept", 1), ("nulled", 1), ("gone", 9), ("back", 1), (None, 1)))
     changes = rows(("nulled", None), (None, 2), ("gone", 0), ("back", 0))
     table.upsert(changes, remove_if=F.col("value") == 0)
+    if compacted:
+        table.compact(min_folders=2)
     table.upsert(rows(("back", 3)))
 
     assert rows_of(table.read()) == [(None, 2), ("back", 3), ("kept", 1), ("nulled", None)]
     wanted = Sized.measure(rows((None, 0), (None, 0), ("gone", 0), ("kept", 0))).select("key")
     assert rows_of(table.read(among=wanted)) == [(None, 2), ("kept", 1)]
-    assert rows_of(table.read(where=F.col("value") >= 2)) == [(None, 2), ("back", 3)]
+    if in_parts:
+        assert rows_of(table.read({"4"})) == [("back", 3), ("kept", 1)]
 
 
 def test_a_keyed_table_cannot_be_mistaken_for_a_plain_one(spark, rows, tmp_path):
@@ -105,7 +130,7 @@ def test_a_keyed_table_cannot_be_mistaken_for_a_plain_one(spark, rows, tmp_path)
 
 def test_days_are_read_and_dropped_without_touching_others(spark, tmp_path):
     schema = struct(created_at=TIMESTAMP)
-    table = DailyTable(spark, str(tmp_path), schema, grace=AT_ONCE)
+    table = DailyTable(spark, str(tmp_path), schema, kept_versions=0)
     table.append(frame(spark, schema, [(at(-721),), (at(-720),), (None,)]))
     today, undated = table.read_day(START.date()), table.read_day(None)
     assert (rows_of(today), rows_of(undated)) == ([(at(-720),)], [(None,)])

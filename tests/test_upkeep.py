@@ -6,8 +6,11 @@ import pytest
 from tests.support import START, at, frame, rows_of, wire_line
 from tidings import schemas
 from tidings.operators import upkeep
+from tidings.operators.account_removal import remove_accounts
+from tidings.operators.hashtag_counts import count_by_minute
 from tidings.sinks.tables import DailyTable, Table
 from tidings.sinks.target import Load
+from tidings.streaming.hashtags import counts_table
 
 
 def archive(spark, *rows):
@@ -53,12 +56,27 @@ def test_replays_are_rows_equal_in_all_but_their_id(spark, table):
 def test_rescoring_keeps_rows_without_text_and_settles(spark, table, scorer):
     textless = (2, None, None, "positive", None, 0.5, None, 0.25)
     table.append(archive(spark, (1, "Day!", START, "negative", 1.0, 0.0, 0.0, -1.0), textless))
-    for changed in (True, False):
-        before = table.read()
-        upkeep.rescore(table, scorer)
+    with_history = Table(spark, table.path, upkeep.RESCORED_ARCHIVE)
+    for old_label in ("negative", "neutral"):
+        upkeep.rescore(with_history, scorer)
         assert rows_of(table.read()) == [(1, "Day!", START, "neutral", 0, 1, 0, 0), textless]
-        changes = upkeep.label_changes(before, table.read())
-        assert rows_of(changes, "row_id", "changed") == [(1, changed), (2, False)]
+        assert rows_of(with_history.read(), "old_sentiment") == [(old_label,), ("positive",)]
+
+
+def test_an_interrupted_removal_of_accounts_is_repeated_safely(spark, tmp_path, monkeypatch):
+    stored = Table(spark, str(tmp_path / "posts"), schemas.SCORED_POSTS)
+    counts = counts_table(spark, str(tmp_path / "counts"))
+    rows = [(1, 7, "#a #a #b", "", START), (2, 8, "#a", "", START), (3, None, "#a", "", START)]
+    stored.append(frame(spark, schemas.SCORED_POSTS, rows))
+    counts.replace(count_by_minute(stored.read()))
+    accounts = frame(spark, "author_id long", [(7,), (7,), (None,)])
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(stored, "replace", lambda rows: 1 / 0)
+        remove_accounts(stored, counts, accounts)
+    for _ in range(2):
+        remove_accounts(stored, counts, accounts)
+        assert rows_of(stored.read(), "post_id") == [(2,), (3,)]
+        assert rows_of(counts.read(), "hashtag", "count") == [("#a", 2)]
 
 
 def test_expiry_survives_an_interruption_and_takes_in_late_rows(spark, tmp_path):

@@ -20,13 +20,14 @@ from tidings.operators.word_lists import WordLists
 from tidings.plans.catalog import JOBS, summary
 from tidings.session import build_session
 from tidings.sinks.database import DatabaseTable
-from tidings.sinks.tables import Table, open_target, read_table
+from tidings.sinks.tables import Table, existing_table, open_target
 from tidings.sinks.target import Target
 from tidings.sources.streams import Source
 from tidings.sources.word_files import read_word_file
 from tidings.streaming.application import Application
 from tidings.streaming.hashtags import start_bounded_counting, start_counting
 from tidings.streaming.relay import start_relay
+from tidings.streaming.runtime import StreamGroup
 from tidings.streaming.sentiment import start_scoring
 from tidings.streaming.topics import start_delivery
 
@@ -44,8 +45,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _start(options: Namespace) -> None:
     """Run the relay and both streams on a feed of envelopes."""
     spark = build_session()
-    application = Application(spark, options.folder, _scorer(spark, options))
-    application.start(_source(options), options.once).await_termination()
+    application = Application(spark, options.folder, _scorer(spark, options), serial_ids=True)
+    try:
+        application.start(_source(options), options.once).await_termination()
+    finally:
+        application.clean_up()
 
 
 def _relay(options: Namespace) -> None:
@@ -60,7 +64,7 @@ def _sentiment(options: Namespace) -> None:
     stream = start_scoring(
         spark,
         _source(options),
-        _target(spark, options, _message_schema(options)),
+        _target(spark, options, _message_schema(options), options.serial),
         options.progress,
         _scorer(spark, options),
         options.quarantine,
@@ -75,12 +79,15 @@ def _hashtags(options: Namespace) -> None:
     if options.lateness is None:
         table = _target(spark, options, schemas.HASHTAG_COUNTS)
         stream = start_counting(spark, lines, table, options.progress, options.once)
+        try:
+            StreamGroup([stream]).await_termination()
+        finally:
+            table.clean_up()
     else:
         lateness = timedelta(minutes=options.lateness)
-        stream = start_bounded_counting(
+        start_bounded_counting(
             spark, lines, options.target, options.progress, options.once, lateness
-        )
-    stream.awaitTermination()
+        ).awaitTermination()
 
 
 def _deliver(options: Namespace) -> None:
@@ -99,9 +106,9 @@ def _dashboard(options: Namespace) -> None:
     else:
         schema, panels = _message_schema(options), sentiment_panels(options.serial or "line_id")
     if options.database:
-        dashboard = Dashboard(_target(spark, options, schema).read, panels)
+        dashboard = Dashboard(_target(spark, options, schema, options.serial), panels)
     else:
-        dashboard = Dashboard(lambda: read_table(spark, options.target, schema), panels)
+        dashboard = Dashboard(existing_table(spark, options.target, schema), panels)
     for refreshed in [dashboard.refresh()] if options.once else dashboard.follow():
         for name, panel in refreshed.items():
             print(name)
@@ -145,23 +152,29 @@ def _source(options: Namespace) -> Source:
     return Source(options.source, options.format, dict(options.option))
 
 
-def _target(spark: SparkSession, options: Namespace, schema: StructType) -> Target:
+def _target(
+    spark: SparkSession, options: Namespace, schema: StructType, serial: str | None = None
+) -> Target:
     if options.database is None:
-        return Table(spark, options.target, schema)
+        return Table(spark, options.target, schema, serial=serial)
     settings = json.loads(options.database.read_text(encoding="utf-8"))
-    return DatabaseTable(spark, settings.pop("url"), options.target, schema, settings)
+    return DatabaseTable(spark, settings.pop("url"), options.target, schema, settings, serial)
 
 
 def _message_schema(options: Namespace) -> StructType:
-    return schemas.SCORED_TEXTS if options.serial else schemas.SCORED_MESSAGES
+    number = schemas.struct(**{options.serial or "line_id": schemas.LONG})
+    return StructType([*number, *schemas.SCORED_TEXTS])
 
 
 def _scorer(spark: SparkSession, options: Namespace) -> LexiconScorer:
-    lexicon, modifiers = read_word_file(spark, options.lexicon, schemas.LEXICON), None
+    modifiers = None
     if options.modifiers:
         modifiers = read_word_file(spark, options.modifiers, schemas.WORD_MODIFIERS)
-    word_rules = full_rules if options.full_rules else basic_rules
-    return LexiconScorer(WordLists(lexicon, modifiers), word_rules)
+    if options.lexicon:
+        word_lists = WordLists(read_word_file(spark, options.lexicon, schemas.LEXICON), modifiers)
+    else:
+        word_lists = WordLists.english(spark, modifiers)
+    return LexiconScorer(word_lists, full_rules if options.full_rules else basic_rules)
 
 
 def _rule_set(options: Namespace) -> Target:
@@ -241,7 +254,9 @@ def _location_options(parser: ArgumentParser) -> None:
 
 
 def _scorer_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--lexicon", required=True, help="Parquet or tab-separated tok, valence")
+    parser.add_argument(
+        "--lexicon", help="Parquet or tab-separated tok, valence; replaces the built-in lists"
+    )
     parser.add_argument("--modifiers", help="Parquet or tab-separated tok, kind, b")
     parser.add_argument("--full-rules", action="store_true", help="also heed idioms and the like")
 
@@ -259,7 +274,7 @@ def _serial_option(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--serial",
         metavar="COLUMN",
-        help="for an existing database table that numbers its rows itself and has no line_id",
+        help="the table numbers its rows in this column and has no line_id",
     )
 
 

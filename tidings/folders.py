@@ -77,8 +77,10 @@ class OwnFolder(Folder):
             raise OSError(f"{self.path}/{child} could not be moved to {to.path}")
 
     def delete(self, child: str = "") -> None:
-        """Delete the folder, or one entry of it."""
+        """Delete the folder, or one entry of it. The folder goes with its last entry."""
         self._files.delete(self._to_path(f"{self.path}/{child}"), True)
+        if child and self.last_name("[^_.]*") is None:
+            self.delete()
 
     def delete_on_exit(self) -> None:
         """Create the folder and have it deleted when the application ends."""

@@ -10,6 +10,7 @@ from tidings.functions.times import period_number, shifted
 from tidings.operators.posts import once_per_post
 from tidings.scaling.joins import lookup
 from tidings.scaling.ordering import fill_forward
+from tidings.scaling.scratch import store
 from tidings.schemas import LONG, STRING, TIMESTAMP, struct
 
 PROFILES = struct(
@@ -67,6 +68,39 @@ def enrich(posts: DataFrame, sightings: DataFrame, places: DataFrame) -> DataFra
     return lookup(described, countries, ["place_id"], "left").drop("place_id")
 
 
+def home_countries(sightings: DataFrame, places: DataFrame) -> DataFrame:
+    """Each author's latest ``location``, the ``country_code`` that it names, and a ``status``.
+
+    Each distinct comma-separated part votes for every country that has a place or a name spelled
+    so, ignoring case and outer spaces. The status is 'resolved' for a sole winner, 'ambiguous' for
+    a tie and 'unknown' without votes. Each distinct location is resolved once.
+    """
+
+    def folded(name: Column) -> Column:
+        return F.trim(F.lower(name))
+
+    authors = store(current_profiles(sightings).select("author_id", "location"), "locations").rows
+    spellings = F.transform(F.array("full_name", "country"), folded)
+    names = places.select("country_code", F.explode(spellings).alias("name"))
+    names = store(names.where("country_code IS NOT NULL AND name <> ''").distinct(), "place-names")
+    parts = F.array_distinct(F.transform(F.split("location", ","), folded))
+    voters = authors.select("location").distinct().withColumn("name", F.explode(parts))
+    first = F.min(F.struct(-F.col("count"), "country_code"))["country_code"]
+    last = F.max(F.struct("count", "country_code"))["country_code"]
+    verdicts = (
+        lookup(voters, names, ["name"])
+        .groupBy("location", "country_code")
+        .count()
+        .groupBy("location")
+        .agg(
+            F.when(first == last, first).alias("country_code"),
+            F.when(first == last, "resolved").otherwise("ambiguous").alias("status"),
+        )
+    )
+    placed = lookup(authors, store(verdicts, "countries"), ["location"], "left")
+    return placed.select("author_id", "location", "country_code", "status").fillna("unknown", "status")
+
+
 def post_tallies() -> dict[str, Column]:
     """What one scored post adds to each count of its session."""
     return {
@@ -94,22 +128,25 @@ def extend_sessions(
     """Work new ``session_pieces`` into existing sessions, which last while gaps are within ``gap``.
 
     Returns the sessions that are new or changed and, marked as ``absorbed``, the old ones that have
-    become part of one with an earlier start.
+    become part of a longer one.
     """
     old, new = sessions.withColumn("is_new", F.lit(False)), pieces.withColumn("is_new", F.lit(True))
     in_time = Window.partitionBy("author_id").orderBy("first_at")
     reached = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.col("reached").isNull() | (F.col("first_at") > shifted("reached", gap))
-    # An absorbed session counts towards the start of the joint one, and also stands for itself.
-    is_absorbed = ~F.col("is_new") & (F.col("first_at") != F.col("start"))
-    keys = F.when(is_absorbed, F.array("start", "first_at")).otherwise(F.array("start"))
+    own = F.array("first_at", "last_at")
+    joint = F.array("start", F.max("last_at").over(Window.partitionBy("author_id", "start")))
+    # An absorbed session counts towards the joint one, and also stands for itself.
+    is_absorbed = ~F.col("is_new") & (own != F.col("joint"))
+    keys = F.when(is_absorbed, F.array("joint", own)).otherwise(F.array("joint"))
     keyed = (
         old.unionByName(new)
         .withColumn("reached", reached)
         .withColumn("start", F.max(F.when(opens, F.col("first_at"))).over(in_time))
+        .withColumn("joint", joint)
         .withColumn("key", F.explode(keys))
     )
-    absorbed = F.bool_or(F.col("key") != F.col("start")).alias("absorbed")
+    absorbed = F.bool_or(F.col("key") != F.col("joint")).alias("absorbed")
     summed = _sum_up(keyed, "key", absorbed, F.bool_or("is_new").alias("is_new"))
     return summed.where("is_new OR absorbed").select(*SESSIONS.names, "absorbed")
 

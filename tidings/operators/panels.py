@@ -1,7 +1,7 @@
 """The queries behind the two dashboards, and serving them from a stored table."""
 
 import time
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -9,44 +9,67 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidings.scaling.ordering import number_rows
+from tidings.scaling.scratch import temporary_results
 from tidings.schemas import SENTIMENTS
+from tidings.sinks.database import DatabaseTable
+from tidings.sinks.target import Target
 
 REFRESH_INTERVAL = timedelta(seconds=10)
 
+_MINUTES = "(SELECT {hashtag} AS hashtag, {window} AS start_label, {count} AS uses FROM {table}) minutes"
+_MESSAGES = """(
+    SELECT {sentiment} AS sentiment, {created_at} AS created_at,
+        SUBSTR(CAST({created_at} AS VARCHAR(40)), 1, 16) AS minute_label
+    FROM {table}
+) labelled"""
+
 
 @dataclass(frozen=True)
 class Panel:
-    """A SQL query over ``{table}``, with the names to give its columns, by position."""
+    """A SQL query over ``{table}``, with the names to give its columns, by position.
+
+    A chart also has a query ``in_database``, by which a database boils its table down to a row for
+    each row of the chart. Such a row says in ``messages`` how many it stands for, and ``{count}`` in
+    ``sql`` counts messages either way.
+    """
 
     sql: str
     columns: Sequence[str]
     arguments: Mapping[str, object] | None = None
+    in_database: str | None = None
 
-    def serve(self, table: DataFrame) -> DataFrame:
+    def serve(self, table: DataFrame, boiled_down: bool = False) -> DataFrame:
+        sql = self.sql.replace("{count}", "sum(messages)" if boiled_down else "count(*)")
         arguments = dict(self.arguments or {})
-        return table.sparkSession.sql(self.sql, arguments, table=table).toDF(*self.columns)
+        return table.sparkSession.sql(sql, arguments, table=table).toDF(*self.columns)
 
 
 @dataclass(frozen=True)
 class Dashboard:
-    """Named panels over one stored table, which ``read_table`` opens anew on every call."""
+    """Named panels over one stored table, which is read anew for every refresh."""
 
-    read_table: Callable[[], DataFrame]
+    table: Target
     panels: Mapping[str, Panel]
 
     def refresh(self, *names: str) -> dict[str, DataFrame]:
         """The named panels, or all, from one and the same state of the table."""
-        table = self.read_table()
-        return {name: self.panels[name].serve(table) for name in names or self.panels}
+        panels = {name: self.panels[name] for name in names or self.panels}
+        if isinstance(self.table, DatabaseTable):
+            queries = {name: panel.in_database for name, panel in panels.items()}
+            fetched = self.table.read_together(queries)
+            return {name: panel.serve(fetched[name], bool(queries[name])) for name, panel in panels.items()}
+        rows = self.table.read()
+        return {name: panel.serve(rows) for name, panel in panels.items()}
 
     def panel(self, name: str) -> DataFrame:
         """One panel, from the table as it is now."""
         return self.refresh(name)[name]
 
     def follow(self, interval: timedelta = REFRESH_INTERVAL) -> Iterator[dict[str, DataFrame]]:
-        """Refresh without end, with a pause after each refresh."""
+        """Refresh without end, with a pause after each refresh. Panels last until the next."""
         while True:
-            yield self.refresh()
+            with temporary_results():
+                yield self.refresh()
             time.sleep(interval.total_seconds())
 
 
@@ -60,7 +83,13 @@ def top_hashtags(limit: int = 20) -> Panel:
         ORDER BY total DESC, hashtag
         LIMIT :limit
     """
-    return Panel(sql, ["hashtag", "count"], {"limit": limit})
+    in_database = f"""
+        SELECT hashtag, CAST(SUM(uses) AS BIGINT) AS {{count}} FROM {_MINUTES}
+        GROUP BY hashtag
+        ORDER BY 2 DESC, 1
+        FETCH FIRST {limit:d} ROWS ONLY
+    """
+    return Panel(sql, ["hashtag", "count"], {"limit": limit}, in_database)
 
 
 def leaders_timeline(limit: int = 5) -> Panel:
@@ -72,7 +101,12 @@ def leaders_timeline(limit: int = 5) -> Panel:
         GROUP BY hashtag, `window`
         ORDER BY hashtag, `window`
     """
-    return Panel(sql, ["hashtag", "window", "count"], leaders.arguments)
+    in_database = f"""
+        SELECT minutes.hashtag, start_label AS "window", CAST(SUM(uses) AS BIGINT) AS {{count}}
+        FROM {_MINUTES} JOIN ({leaders.in_database}) leaders ON leaders.hashtag = minutes.hashtag
+        GROUP BY minutes.hashtag, start_label
+    """
+    return Panel(sql, ["hashtag", "window", "count"], leaders.arguments, in_database)
 
 
 HASHTAG_SNAPSHOT = Panel(
@@ -86,20 +120,25 @@ SENTIMENT_SHARES = Panel(
     """
     SELECT sentiment, n, CAST((20000 * n + total) DIV (2 * total) / 100 AS FLOAT)
     FROM (
-        SELECT sentiment, count(*) AS n, sum(count(*)) OVER () AS total
+        SELECT sentiment, {count} AS n, sum({count}) OVER () AS total
         FROM {table} GROUP BY sentiment
     )
     """,
     ["sentiment", "n", "percentage"],
+    in_database=f"SELECT sentiment, COUNT(*) AS messages FROM {_MESSAGES} GROUP BY sentiment",
 )
 
 SENTIMENT_TIMELINE = Panel(
     """
-    SELECT sentiment, count(*), date_trunc('MINUTE', created_at) AS minute FROM {table}
+    SELECT sentiment, {count}, date_trunc('MINUTE', created_at) AS minute FROM {table}
     GROUP BY ALL
     ORDER BY minute NULLS LAST, sentiment
     """,
     ["sentiment", "n", "truncated_created_at"],
+    in_database=f"""
+        SELECT sentiment, MIN(created_at) AS created_at, COUNT(*) AS messages FROM {_MESSAGES}
+        GROUP BY sentiment, minute_label
+    """,
 )
 
 _LISTED_COLUMNS = ("text", "created_at", "sentiment", "compound")

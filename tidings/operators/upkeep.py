@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidings import schemas
 from tidings.functions.times import utc_date
@@ -15,6 +16,7 @@ from tidings.scaling.sizes import use_all_cores
 from tidings.sinks.tables import DailyTable, KeyedTable, Table
 from tidings.sinks.target import Load, Target
 
+RESCORED_ARCHIVE = StructType(schemas.SCORED_ARCHIVE.fields.copy()).add("old_sentiment", "string")
 EXPIRED_TOTALS = schemas.struct(
     added_in=schemas.LONG, day=schemas.DATE, sentiment=schemas.STRING, expired=schemas.LONG
 )
@@ -51,21 +53,18 @@ def remove_replays(table: Target) -> DataFrame:
 
 
 def rescore(table: Target, scorer: Scorer) -> None:
-    """Score every stored text anew. Rows without text, and all other columns, stay as they are."""
+    """Score every stored text anew. Rows without text, and all other columns, stay as they are.
+
+    A table that declares ``old_sentiment``, as ``RESCORED_ARCHIVE`` does, keeps the former label there.
+    """
     results = ("sentiment", *schemas.SCORES)
     rows = use_all_cores(table.read()).withColumn("stored", F.struct(*results))
     without_text = F.col("text").isNull()
     kept = {
         name: F.when(without_text, F.col("stored")[name]).otherwise(F.col(name)) for name in results
     }
-    table.replace(score_all(rows, scorer).withColumns(kept))
-
-
-def label_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The later state of a table, with each row's ``old_sentiment`` and whether it ``changed``."""
-    old_labels = before.select("row_id", F.col("sentiment").alias("old_sentiment"))
-    changed = F.col("sentiment") != F.col("old_sentiment")
-    return after.join(old_labels, "row_id").withColumn("changed", changed)
+    old_label = {"old_sentiment": F.col("stored.sentiment")}
+    table.replace(score_all(rows, scorer).withColumns(kept | old_label))
 
 
 def expired_totals(spark: SparkSession, path: str) -> KeyedTable:

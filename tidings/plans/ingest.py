@@ -11,6 +11,7 @@ from tidings.sources.dataset import Dataset
 from tidings.sources.replay import Replay
 from tidings.streaming import deduplication, relay, routing
 from tidings.streaming.application import Application
+from tidings.streaming.runtime import StreamGroup, without_pauses
 
 
 def wire_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,13 +109,12 @@ def rule_routing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def envelope_dedup_stream(spark: SparkSession, data_dir: str, min_batches: int = 2) -> DataFrame:
     """Replay the feed in arrival order and keep only the first delivery of each message.
 
-    Messages are told apart by id alone. The stream is restarted for each batch and remembers the
-    ids.
+    Messages are told apart by id alone, however many batches lie between their deliveries.
     """
     path, progress = target_and_progress(spark, "unique-messages")
     table = Table(spark, path, deduplication.UNIQUE_MESSAGES)
-    capture = Dataset(spark, data_dir).table("feed_envelopes")
-    for feed in Replay.in_arrival_order(capture, min_batches):
-        stream = deduplication.start_unique_messages(spark, feed, table, progress, once=True)
-        stream.awaitTermination()
+    replay = Replay.in_arrival_order(Dataset(spark, data_dir).table("feed_envelopes"), min_batches)
+    with without_pauses():
+        stream = deduplication.start_unique_messages(spark, replay.source, table, progress)
+    StreamGroup([stream]).follow(replay)
     return table.read()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidings.operators import conversations, loud_accounts
-from tidings.operators.authors import enrich
+from tidings.operators.authors import enrich, home_countries
 from tidings.plans.inputs import lexicon_scorer, scored_posts, target_and_progress
 from tidings.sinks.tables import Table
 from tidings.sources.dataset import Dataset
@@ -19,6 +19,15 @@ def post_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich(data.table("posts"), data.table("author_profiles"), data.table("places"))
 
 
+def author_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place each author in a country by the free-text location of their latest profile.
+
+    ``status`` is resolved, ambiguous or unknown, and only a resolved author has a ``country_code``.
+    """
+    data = Dataset(spark, data_dir)
+    return home_countries(data.table("author_profiles"), data.table("places"))
+
+
 def post_reception(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often each post was reposted, answered and quoted, and in what mood.
 

@@ -88,3 +88,24 @@ def hashtag_stream_resume(
     return hashtag_counts.changes(at_stop, final).select(
         "hashtag", "window", F.coalesce("count_before", F.lit(0)).alias("count_at_stop"), "count"
     )
+
+
+def message_table_serial_ids(
+    spark: SparkSession, data_dir: str, stop_at: datetime = datetime(2022, 12, 24, tzinfo=UTC)
+) -> DataFrame:
+    """Relay and score the feed into a table with serial ids, and show that they outlast a restart.
+
+    The first run gets the lines received before ``stop_at``. The whole table is returned; its ids run
+    from 1 without gaps, and ``before_stop`` marks those that the first run had given.
+    """
+    data = Dataset(spark, data_dir)
+    folder, scorer = scratch_folder(spark, "numbered-messages").path, lexicon_scorer(data)
+
+    def messages_after(feed: Source) -> DataFrame:
+        application = Application(spark, folder, scorer, count_hashtags=False, serial_ids=True)
+        application.start(feed, once=True).await_termination()
+        return application.messages.read()
+
+    runs = map(messages_after, Replay.split_at(data.table("feed_envelopes"), stop_at))
+    last_id = next(runs).agg(F.max("id")).first()[0] or 0
+    return next(runs).withColumn("before_stop", F.col("id") <= last_id)

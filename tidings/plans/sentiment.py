@@ -6,7 +6,7 @@ from tidings.functions import text
 from tidings.functions.phrasing import full_rules
 from tidings.operators import mood, scorer_audit, sentiment_trends
 from tidings.operators.posts import once_per_post
-from tidings.operators.scoring import Scorer, score_all, word_share_scorer
+from tidings.operators.scoring import Scorer, score, score_all, word_share_scorer
 from tidings.operators.word_lists import WordLists
 from tidings.plans.inputs import lexicon_scorer, scored_posts
 from tidings.schemas import SCORES
@@ -46,6 +46,17 @@ def sentiment_scores_full_rules(spark: SparkSession, data_dir: str) -> DataFrame
     return once_per_post(scored_posts(Dataset(spark, data_dir), full_rules), "sentiment", *SCORES)
 
 
+def default_lexicon_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each post with the English word lists that come with the library, beside its rating.
+
+    The rows are those of ``sentiment_scores``. ``rated`` is the raters' label, null if there is none.
+    """
+    data = Dataset(spark, data_dir)
+    ratings = data.table("post_labels").selectExpr("post_id", "label AS rated")
+    scored = once_per_post(score(data.texts("posts")), "sentiment", *SCORES)
+    return scored.join(ratings, "post_id", "left")
+
+
 def custom_scorer_labels(
     spark: SparkSession, data_dir: str, scorer: Scorer | None = None
 ) -> DataFrame:

@@ -1,16 +1,23 @@
 """The sentiment and hashtag streams, each run once through the stored lines."""
 
+from collections.abc import Sequence
+from datetime import UTC, datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.operators.panels import stack
 from tidings.plans.inputs import lexicon_scorer, target_and_progress
-from tidings.scaling.scratch import scratch_folder
+from tidings.scaling.scratch import scratch_folder, store
 from tidings.sinks.tables import Table
 from tidings.sources.dataset import Dataset
 from tidings.sources.replay import Replay
 from tidings.streaming import hashtags, sentiment
 from tidings.streaming.application import Application
+from tidings.streaming.runtime import StreamGroup, without_pauses
+
+MIDNIGHTS = tuple(datetime(2022, 12, day, tzinfo=UTC) for day in (23, 24, 25))
 
 
 def sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,13 +75,33 @@ def hashtag_feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
     They come from one state of the table, so they agree, and are told apart by ``panel``.
     """
-    application = Application(spark, scratch_folder(spark, "hashtag-application").path)
+    folder = scratch_folder(spark, "hashtag-application").path
+    application = Application(spark, folder, score_messages=False)
     feed = Dataset(spark, data_dir).source("feed_envelopes")
     application.start(feed, once=True).await_termination()
     panels = application.hashtag_dashboard.refresh()
     return stack(panels).select("panel", "hashtag", "window", "count")
 
 
+def dashboard_live_refresh(
+    spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = MIDNIGHTS
+) -> DataFrame:
+    """Keep both streams running while the wire lines arrive in portions, and refresh after each.
+
+    Each ``refresh`` has the four charts over all lines so far, told apart by ``panel``. ``label`` is
+    the sentiment or hashtag. Late lines raise old minutes in later refreshes only.
+    """
+    data = Dataset(spark, data_dir)
+    application = Application(spark, scratch_folder(spark, "live").path, lexicon_scorer(data))
+    replay, refreshes = Replay.split_at(data.table("wire_lines"), *cuts), []
+    with without_pauses(), application.start_analyses(replay.source) as streams:
+        for number, _ in enumerate(replay, start=1):
+            streams.catch_up()
+            charts = application.charts().select(F.lit(number).alias("refresh"), "*")
+            refreshes.append(store(charts, "refresh").rows)
+    return reduce(DataFrame.union, refreshes)
+
+
 def sentiment_timeline_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the wire lines into a timeline of messages and mean polarity per minute.
 
@@ -96,8 +123,10 @@ def hashtag_stream_bounded_state(
     later than that may be missing from the counts.
     """
     path, progress = target_and_progress(spark, "bounded-hashtags")
-    for lines in Replay.in_arrival_order(Dataset(spark, data_dir).table("wire_lines"), min_batches):
-        hashtags.start_bounded_counting(spark, lines, path, progress, once=True).awaitTermination()
+    replay = Replay.in_arrival_order(Dataset(spark, data_dir).table("wire_lines"), min_batches)
+    with without_pauses():
+        stream = hashtags.start_bounded_counting(spark, replay.source, path, progress)
+    StreamGroup([stream]).follow(replay)
     return hashtags.counts_table(spark, path).read()
 
 

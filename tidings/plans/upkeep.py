@@ -1,14 +1,17 @@
 """Jobs that maintain stored tables. Each works on its own copy of an archive."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidings.functions.times import MINUTE, period_start, window_time
 from tidings.operators import hashtag_counts, upkeep, wire
-from tidings.plans.inputs import hashtag_table, lexicon_scorer
+from tidings.operators.account_removal import busiest, remove_accounts
+from tidings.operators.posts import once_per_post
+from tidings.plans.inputs import hashtag_table, lexicon_scorer, scored_posts
 from tidings.scaling.scratch import scratch_folder
-from tidings.schemas import QUARANTINE, SCORED_ARCHIVE, SCORES
+from tidings.schemas import QUARANTINE, SCORED_ARCHIVE, SCORED_POSTS, SCORES
 from tidings.sinks.tables import DailyTable, Table
 from tidings.sinks.target import Load
 from tidings.sources.dataset import Dataset
@@ -66,11 +69,10 @@ def archive_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     Every row is returned with its old and new label. Rows without text keep what they had.
     """
     data = Dataset(spark, data_dir)
-    table = _scored_table(data)
-    before = table.read()
+    table = Table(spark, _scored_table(data).path, upkeep.RESCORED_ARCHIVE)
     upkeep.rescore(table, lexicon_scorer(data))
-    updated = upkeep.label_changes(before, table.read())
-    return updated.select("row_id", "old_sentiment", "sentiment", *SCORES, "changed")
+    changed = (F.col("sentiment") != F.col("old_sentiment")).alias("changed")
+    return table.read().select("row_id", "old_sentiment", "sentiment", *SCORES, changed)
 
 
 def archive_retention(
@@ -81,13 +83,40 @@ def archive_retention(
     The report adds up to the original table. Messages without a time never expire.
     """
     folder = scratch_folder(spark, "retention").path
-    table = DailyTable(spark, f"{folder}/messages", SCORED_ARCHIVE, grace=timedelta(0))
+    table = DailyTable(spark, f"{folder}/messages", SCORED_ARCHIVE, kept_versions=0)
     totals = upkeep.expired_totals(spark, f"{folder}/expired")
     table.append(Dataset(spark, data_dir).table("scored_archive"))
     upkeep.expire(table, totals, keep_from)
     return upkeep.retention_report(table, totals)
 
 
+def account_removal(spark: SparkSession, data_dir: str, accounts: int = 10) -> DataFrame:
+    """Remove the ten busiest accounts from the stored messages and hashtag counts.
+
+    A row per ``label``, a sentiment or hashtag, and minute of the tables as they were, with its count
+    before and after. ``count_after`` is null where nothing remains.
+    """
+    folder = scratch_folder(spark, "removal").path
+    messages = Table(spark, f"{folder}/messages", SCORED_POSTS)
+    counts = counts_table(spark, f"{folder}/hashtags")
+    messages.append(once_per_post(scored_posts(Dataset(spark, data_dir)), *SCORED_POSTS.names[1:]))
+    counts.replace(hashtag_counts.count_by_minute(messages.read()))
+
+    def tallies(name: str) -> DataFrame:
+        minute = period_start("created_at", MINUTE)
+        moods = messages.read().select(F.lit("messages"), "sentiment", minute, F.lit(1))
+        tags = counts.read().select(F.lit("hashtags"), "hashtag", window_time("window"), "count")
+        return moods.union(tags).toDF("source", "label", "minute_start", name)
+
+    before = tallies("count_before")
+    remove_accounts(messages, counts, busiest(messages.read(), accounts))
+    return (
+        before.unionByName(tallies("count_after"), allowMissingColumns=True)
+        .groupBy("source", "label", "minute_start")
+        .agg(*[F.sum(name).alias(name) for name in ("count_before", "count_after")])
+    )
+
+
 def _scored_table(data: Dataset) -> Table:
     table = Table(data.spark, scratch_folder(data.spark, "messages").path, SCORED_ARCHIVE)
     table.append(data.table("scored_archive"))

@@ -37,6 +37,17 @@ def number_rows(rows: DataFrame, name: str, order: Order, group: Sequence[str] =
     return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
 
 
+def number_as_they_lie(rows: DataFrame, name: str, after: int = 0) -> tuple[DataFrame, int]:
+    """Number rows on from ``after`` without gaps and without a shuffle; also gives the last number."""
+    marks = {"_block": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    blocks = store(rows.withColumns(marks), "numbered")
+    sizes = blocks.rows.groupBy("_block").agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
+    shift = F.sum("size").over(Window.orderBy("_block")) - F.col("last") + after
+    shifts = sizes.select("_block", shift.alias("_shift"))
+    numbered = blocks.rows.join(F.broadcast(shifts), "_block").withColumn(name, F.expr("_serial + _shift"))
+    return numbered.drop(*marks, "_shift"), after + blocks.count
+
+
 def fill_forward(rows: DataFrame, column: str, group: Sequence[str], order: Order) -> DataFrame:
     """Replace each null in ``column`` by the last value before it in its group.
 

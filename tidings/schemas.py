@@ -91,5 +91,7 @@ WORD_MODIFIERS = struct(tok=STRING, kind=STRING, b=DOUBLE)
 # Tables that several jobs write or serve.
 SCORED_TEXTS = struct(text=STRING, cleaned_text=STRING, created_at=TIMESTAMP, **_LABEL_AND_SCORES)
 SCORED_MESSAGES = StructType([LINES["line_id"], *SCORED_TEXTS])
+NUMBERED_MESSAGES = StructType([*struct(id=LONG), *SCORED_TEXTS])
+SCORED_POSTS = StructType([POSTS["post_id"], POSTS["author_id"], *SCORED_TEXTS])
 HASHTAG_COUNTS = struct(hashtag=STRING, window=STRING, count=LONG)
 QUARANTINE = struct(line_id=LONG, reason=STRING, payload=STRING)

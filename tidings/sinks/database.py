@@ -5,16 +5,20 @@ from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from tidings.scaling.scratch import cached
+from tidings.scaling.scratch import cached, store
 from tidings.schemas import LONG, STRING, TIMESTAMP, struct
 from tidings.sinks.target import Load, declared_columns, no_rows
 
 STAGING_ATTEMPTS = 4
 
+_SPAN_OPTIONS = ("partitionColumn", "lowerBound", "upperBound")
 _LOADS = struct(load_name=STRING, load_number=LONG)
-_CREDENTIALS = ("user", "password")
+# The row of the list of loads that a writer, or a reader who needs the table to stand still, locks.
+_LOCK = Load("(lock)")
+# The longest text that every database can compare; Derby's is the shortest.
+_COMPARABLE_TEXT = "VARCHAR(32672)"
 
 
 class DatabaseTable:
@@ -22,8 +26,9 @@ class DatabaseTable:
 
     Executors write each load in parallel to ``NAME_staged``. One transaction inside the database
     then copies it to the table and notes the load in ``NAME_loads``. ``options`` are those of
-    Spark's JDBC source, such as ``user``, ``password`` and ``numPartitions``. An existing table may
-    have further columns that the database fills itself, such as a serial id.
+    Spark's JDBC source, such as ``user``, ``driver`` and ``numPartitions``, and hold for every
+    connection. An existing table may have further columns that the database fills itself. One of
+    them may be named as ``serial``; a table that is created here then gets it as an identity column.
     """
 
     def __init__(
@@ -33,10 +38,12 @@ class DatabaseTable:
         name: str,
         schema: StructType,
         options: Mapping[str, str] | None = None,
+        serial: str | None = None,
     ):
         self.spark = spark
         self.name = name
-        self.schema = schema
+        self.schema = StructType([column for column in schema if column.name != serial])
+        self._serial = serial
         self._options = {**(options or {}), "url": url}
         self._staged = f"{name}_staged"
         self._loads = f"{name}_loads"
@@ -46,14 +53,43 @@ class DatabaseTable:
         self._writer(no_rows(self.spark, self.schema), self.name).mode("ignore").save()
         loads = self._writer(no_rows(self.spark, _LOADS), self._loads)
         loads.option("createTableColumnTypes", "load_name VARCHAR(255)").mode("ignore").save()
+        if not self._has(_LOCK):
+            present = [name.lower() for name in self._query(self.name).columns]
+            with self._transaction() as database:
+                if self._serial and self._serial.lower() not in present:
+                    identity = f"{self._serial} BIGINT GENERATED ALWAYS AS IDENTITY"
+                    database.change(f"ALTER TABLE {self.name} ADD COLUMN {identity}")
+                database.change(f"INSERT INTO {self._loads} VALUES (?, ?)", *_LOCK)
 
     def read(self) -> DataFrame:
         """The table; each action on the frame queries the database anew.
 
-        With ``numPartitions``, a table that has a time column is read in so many spans of time.
+        It is read in ``numPartitions`` spans of its serial or time column, by default one per core.
         """
-        reader = self.spark.read.format("jdbc").options(**self._options, **self._time_spans())
-        return reader.option("dbtable", self.name).load()
+        return self._query(self.name, self._spans())
+
+    def read_together(self, queries: Mapping[str, str | None]) -> dict[str, DataFrame]:
+        """The results of queries that the database runs, all on one state of the table.
+
+        In a query, ``{table}`` is the table and ``{NAME}`` a column; none stands for all rows. A table
+        with a ``serial`` only grows, so its state is the rows up to the present last id, and nothing
+        is fetched until it is used. From any other, the results are fetched while writers wait.
+        """
+        with self._transaction() as database:
+            self._lock(database)
+            columns = {column.name: self._comparable(column, database) for column in self.schema}
+            rows = f"SELECT * FROM {self.name}"
+            if self._serial:
+                [last] = database.first_row(f"SELECT MAX({self._serial}) FROM {self.name}")
+                rows += f" WHERE {self._serial} <= {int(last or 0)}"
+
+            def fetch(sql: str | None) -> DataFrame:
+                query = sql.format(table=f"({rows}) stored", **columns) if sql else rows
+                result = self._query(f"({query}) fetched", {} if sql else self._spans())
+                return result if self._serial else store(result, "fetched").rows
+
+            results = {sql: fetch(sql) for sql in set(queries.values())}
+        return {name: results[sql] for name, sql in queries.items()}
 
     def append(self, rows: DataFrame, load: Load | None = None) -> bool:
         """Add rows; false if the load was applied before."""
@@ -63,20 +99,49 @@ class DatabaseTable:
         """Swap all rows for new ones; false if the load was applied before."""
         return self._publish(rows, load, keep_old=False)
 
-    def _time_spans(self) -> dict[str, str]:
+    def compact(self) -> None:
+        """The database looks after its own storage."""
+
+    def clean_up(self) -> None:
+        """The database keeps earlier states only as long as their readers need them."""
+
+    def _query(self, table: str, spans: Mapping[str, str] | None = None) -> DataFrame:
+        options = {key: value for key, value in self._options.items() if key not in _SPAN_OPTIONS}
+        reader = self.spark.read.format("jdbc").options(**options | dict(spans or {}))
+        return reader.option("dbtable", table).load()
+
+    def _spans(self) -> dict[str, str]:
+        """The options by which Spark reads all rows in parallel: the caller's, or else our own."""
+        if "partitionColumn" in self._options:
+            return {key: self._options[key] for key in _SPAN_OPTIONS}
         times = [column.name for column in self.schema if column.dataType == TIMESTAMP]
-        if not times or "numPartitions" not in self._options or "partitionColumn" in self._options:
+        if not (name := self._serial or next(iter(times), None)):
             return {}
         with self._transaction() as database:
-            time = database.quote(times[0])
-            low, high = database.first_row(f"SELECT MIN({time}), MAX({time}) FROM {self.name}")
-        return {"partitionColumn": times[0], "lowerBound": low, "upperBound": high} if low else {}
+            column = self._serial or database.quote(name)
+            low, high = database.first_row(f"SELECT MIN({column}), MAX({column}) FROM {self.name}")
+        tasks = self._options.get("numPartitions", str(self.spark.sparkContext.defaultParallelism))
+        return dict(zip(_SPAN_OPTIONS, (name, low, high)), numPartitions=tasks) if low else {}
+
+    def _comparable(self, column: StructField, database: "_Statements") -> str:
+        """A column as SQL that can be grouped by, and that sorts by code and not by language."""
+        name = database.quote(column.name)
+        if column.dataType != STRING:
+            return name
+        if self._options["url"].startswith("jdbc:postgresql:"):
+            return f'{name} COLLATE "C"'
+        return f"CAST({name} AS {_COMPARABLE_TEXT})"
+
+    def _lock(self, database: "_Statements") -> None:
+        name, number = map(database.quote, _LOADS.names)
+        database.change(f"UPDATE {self._loads} SET {number} = 0 WHERE {name} = ?", _LOCK.name)
 
     def _publish(self, rows: DataFrame, load: Load | None, keep_old: bool) -> bool:
         if load and self._has(load):
             return False
         self._stage(rows)
         with self._transaction() as database:
+            self._lock(database)
             names = ", ".join(map(database.quote, self.schema.names))
             if not keep_old:
                 database.change(f"DELETE FROM {self.name}")
@@ -111,11 +176,12 @@ class DatabaseTable:
 
     @contextmanager
     def _transaction(self) -> Iterator["_Statements"]:
-        java = self.spark._jvm.java
-        credentials = java.util.Properties()
-        for key in self._options.keys() & _CREDENTIALS:
-            credentials.setProperty(key, self._options[key])
-        connection = java.sql.DriverManager.getConnection(self._options["url"], credentials)
+        """A transaction on a connection that is opened just as Spark opens its own."""
+        jvm, spark_sql = self.spark._jvm, self.spark._jvm.org.apache.spark.sql
+        settings = jvm.PythonUtils.toScalaMap(self._options | {"dbtable": self.name})
+        options = spark_sql.execution.datasources.jdbc.JDBCOptions(settings)
+        dialect = spark_sql.jdbc.JdbcDialects.get(self._options["url"])
+        connection = dialect.createConnectionFactory(options).apply(-1)
         try:
             connection.setAutoCommit(False)
             yield _Statements(connection)

@@ -6,12 +6,12 @@ when a small numbered manifest lists that folder. A table has one writer at a ti
 """
 
 import json
-import time
-from collections import deque
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
-from datetime import date, timedelta
+from collections import defaultdict, deque
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, field, fields, replace
+from datetime import date
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,15 +20,19 @@ from pyspark.sql.types import StructType
 from tidings.folders import Folder, OwnFolder
 from tidings.functions.times import utc_date
 from tidings.scaling.joins import lookup
+from tidings.scaling.ordering import number_as_they_lie
+from tidings.scaling.scratch import temporary_results
 from tidings.scaling.sizes import Sized
 from tidings.schemas import BOOLEAN, LONG, struct
 from tidings.sinks.target import Load, Target, declared_columns, no_rows
 
-READER_GRACE = timedelta(minutes=30)
-MERGE_EVERY = 16
-MAX_MERGED_BYTES = 4 * 1024**3
+KEPT_VERSIONS = 12
+COMPACT_FOLDERS = 16
+COMPACT_BYTES = 512 * 1024**2
 
 _MANIFESTS = "_manifests"
+# The oldest folder of a merge may make it at most this many times as large.
+_GROWTH = 2.5
 
 
 @dataclass(frozen=True)
@@ -38,13 +42,14 @@ class Manifest:
     version: int = 0
     folders: list[str] = field(default_factory=list)
     loads: dict[str, int] = field(default_factory=dict)
-    appends: int = 0
     key: list[str] = field(default_factory=list)
+    last_id: int = 0
 
     @classmethod
     def newest(cls, manifests: Folder) -> "Manifest":
         name = manifests.last_name("[0-9]*.json")
-        return cls(**json.loads(manifests.read_text(name))) if name else cls()
+        saved = json.loads(manifests.read_text(name)) if name else {}
+        return cls(**{one.name: saved[one.name] for one in fields(cls) if one.name in saved})
 
     @property
     def file_name(self) -> str:
@@ -53,14 +58,19 @@ class Manifest:
     def has(self, load: Load | None) -> bool:
         return load is not None and self.loads.get(load.name, -1) >= load.number
 
+    def folders_of(self, parts: Collection[str] | None) -> list[str]:
+        return [name for name in self.folders if parts is None or _part_of(name) in parts]
+
 
 class Table:
     """A table of a declared schema in a folder of a shared file system.
 
-    So that a stream does not leave thousands of small folders, every ``merge_every`` appends are
-    merged into one, and so are those in turn, up to ``MAX_MERGED_BYTES``. What has left the table
-    is deleted once readers have had ``grace`` to finish, provided this object wrote it. Folders of
-    earlier runs are never deleted; ``unused_folders`` lists them.
+    With ``part``, rows are filed by the value of that expression, and parts can be read alone. With
+    ``serial``, the table fills that column itself, counting from 1 without gaps.
+
+    No write touches old rows; merging small folders is left to ``compact``. What has left the table
+    stays for its readers through ``kept_versions`` further writes or until ``clean_up``, and is then
+    deleted, provided this object wrote it. ``unused_folders`` lists what earlier runs have left.
     """
 
     def __init__(
@@ -68,21 +78,22 @@ class Table:
         spark: SparkSession,
         path: str,
         schema: StructType,
-        merge_every: int | None = MERGE_EVERY,
-        grace: timedelta = READER_GRACE,
+        part: Column | None = None,
+        serial: str | None = None,
+        kept_versions: int = KEPT_VERSIONS,
     ):
-        if merge_every is not None and merge_every < 2:
-            raise ValueError("merge_every must be at least 2")
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.key: list[str] = []
-        self._merge_every = merge_every
-        self._grace = grace
+        self._part = part
+        self._serial = serial
+        self._kept_versions = kept_versions
         self._folder = Folder(spark, self.path)
         self._manifests = self._folder.child(_MANIFESTS)
+        self._sizes: dict[str, int] = {}
         self._delete_own: dict[str, Callable[[], object]] = {}
-        self._retired: deque[tuple[float, Callable[[], object]]] = deque()
+        self._retired: deque[set[str]] = deque()
 
     def create(self) -> None:
         """Create the table if it is absent; existing rows stay."""
@@ -96,40 +107,78 @@ class Table:
         """Whether the load has been applied."""
         return self._current().has(load)
 
-    def read(self) -> DataFrame:
-        """The rows as of now, untouched by later writes."""
-        return self._rows_of(self._current().folders)
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows as of now, untouched by later writes; with ``parts``, only their files."""
+        return self._rows_of(self._current().folders_of(parts))
 
     def append(self, rows: DataFrame, load: Load | None = None) -> bool:
         """Add rows in a folder of their own; false if the load was applied before."""
-        current = self._current()
-        if current.has(load):
-            return False
-        folders = current.folders + self._write(rows, current.version + 1)
-        self._merge_newest(self._commit(current, folders, load, current.appends + 1))
-        return True
+        return self._add(rows, load, keep_old=True)
 
     def replace(self, rows: DataFrame, load: Load | None = None) -> bool:
         """Swap all rows for new ones, which may derive from the old; false if applied before."""
-        current = self._current()
-        if current.has(load):
-            return False
-        self._commit(current, self._write(rows, current.version + 1), load)
-        return True
+        return self._add(rows, load, keep_old=False)
+
+    def compact(self, min_folders: int = COMPACT_FOLDERS, max_bytes: float = COMPACT_BYTES) -> None:
+        """Merge the newest folders of each part that has ``min_folders`` of like size.
+
+        A call rewrites at most ``max_bytes``, so a stream can afford it between two batches. A row is
+        merged again only when the rows after it have grown to about the size of its folder.
+        """
+        current, by_part, chosen = self._current(), defaultdict(list), set()
+        for name in reversed(current.folders):
+            by_part[_part_of(name)].append(name)
+        for names in (names for names in by_part.values() if len(names) >= min_folders):
+            totals = [0, *accumulate(map(self._size, names))]
+            for count in range(len(names), min_folders - 1, -1):
+                if totals[count] <= min(max_bytes, _GROWTH * totals[count - 1]):
+                    chosen.update(names[:count])
+                    max_bytes -= totals[count]
+                    break
+        if chosen:
+            rows = self._rows_of(sorted(chosen)).hint("rebalance")
+            others = [name for name in current.folders if name not in chosen]
+            self._commit(current, others + self._write(rows, current.version + 1))
+
+    def clean_up(self, keep: int = 0) -> None:
+        """Delete what this object wrote and has superseded, but for the last ``keep`` versions."""
+        while len(self._retired) > keep:
+            for name in self._retired.popleft():
+                self._sizes.pop(name, None)
+                if delete := self._delete_own.pop(name, None):
+                    delete()
 
     def unused_folders(self) -> list[str]:
         """Folders that are not part of the table, for its owner to remove while nobody uses it."""
-        unused = set(self._folders_on_disk()) - set(self._current().folders)
+        on_disk = self._folder.names()
+        if self._part is not None:
+            on_disk = [f"{top}/{name}" for top in on_disk for name in self._folder.child(top).names()]
+        unused = set(on_disk) - set(self._current().folders)
         return [f"{self.path}/{name}" for name in sorted(unused)]
 
+    @temporary_results()
+    def _add(self, rows: DataFrame, load: Load | None, keep_old: bool) -> bool:
+        current = self._current()
+        if current.has(load):
+            return False
+        if self._serial:
+            given = rows.select([name for name in self.schema.names if name != self._serial])
+            rows, last_id = number_as_they_lie(given, self._serial, current.last_id)
+            current = replace(current, last_id=last_id)
+        written = self._write(rows, current.version + 1)
+        self._commit(current, current.folders + written if keep_old else written, load)
+        return True
+
     def _current(self) -> Manifest:
         current = Manifest.newest(self._manifests)
         if current.version and current.key != self.key:
             raise ValueError(f"{self.path} has the key {current.key}, not {self.key}")
         return current
 
-    def _folders_on_disk(self) -> list[str]:
-        return self._folder.names()
+    def _size(self, folder: str) -> int:
+        if folder not in self._sizes:
+            self._sizes[folder] = self._folder.child(folder).size()
+        return self._sizes[folder]
 
     def _rows_of(self, folders: Sequence[str]) -> DataFrame:
         return self._scan(folders, self.schema)
@@ -142,71 +191,53 @@ class Table:
     def _write(self, rows: DataFrame, version: int) -> list[str]:
         """Write rows where no reader looks yet, and return the names of the new folders."""
         folder = OwnFolder(self.spark, self.path, f"v{version:010d}")
-        self._as_stored(rows, version).write.parquet(folder.path)
-        self._delete_own[folder.name] = folder.delete
-        return [folder.name]
+        stored = self._as_stored(rows, version)
+        if self._part is None:
+            stored.write.parquet(folder.path)
+            written = {folder.name: folder.delete}
+        else:
+            # Rebalancing gathers each small part into one file and splits the large ones.
+            by_part = stored.withColumn("part", self._part).hint("rebalance", "part")
+            by_part.write.partitionBy("part").parquet(folder.path)
+            written = {f"{folder.name}/{one}": partial(folder.delete, one) for one in folder.names()}
+        self._delete_own.update(written)
+        return list(written)
 
     def _as_stored(self, rows: DataFrame, version: int) -> DataFrame:
         return rows.select(*declared_columns(self.schema))
 
-    def _merge_newest(self, current: Manifest) -> None:
-        writes, every = current.appends, self._merge_every
-        while every and writes % every == 0:
-            older, newest = current.folders[:-every], current.folders[-every:]
-            if not self._worth_merging(newest):
-                return
-            merged = self._write(self._rows_of(newest).hint("rebalance"), current.version + 1)
-            current = self._commit(current, older + merged, appends=current.appends)
-            writes //= every
-
-    def _worth_merging(self, folders: Sequence[str]) -> bool:
-        return sum(self._folder.child(name).size() for name in folders) <= MAX_MERGED_BYTES
-
-    def _commit(
-        self, previous: Manifest, folders: list[str], load: Load | None = None, appends: int = 0
-    ) -> Manifest:
+    def _commit(self, previous: Manifest, folders: list[str], load: Load | None = None) -> None:
         loads = previous.loads | ({load.name: load.number} if load else {})
-        manifest = Manifest(previous.version + 1, folders, loads, appends, self.key)
-        name = manifest.file_name
-        content = json.dumps(asdict(manifest)).encode()
+        manifest = Manifest(previous.version + 1, folders, loads, self.key, previous.last_id)
+        name, content = manifest.file_name, json.dumps(asdict(manifest)).encode()
         self._delete_own[name] = self._manifests.publish(name, content)
-        self._retire({previous.file_name, *previous.folders} - set(folders))
-        return manifest
-
-    def _retire(self, names: Iterable[str]) -> None:
-        now = time.monotonic()
-        for name in self._delete_own.keys() & names:
-            self._retired.append((now + self._grace.total_seconds(), self._delete_own.pop(name)))
-        while self._retired and self._retired[0][0] <= now:
-            _, delete = self._retired.popleft()
-            delete()
+        self._retired.append({previous.file_name, *previous.folders} - set(folders))
+        self.clean_up(self._kept_versions)
 
 
 class KeyedTable(Table):
-    """A table with one row per key. An upsert writes only the rows that changed."""
+    """A table with one row per key. An upsert writes only the rows that changed.
+
+    A ``part`` must be the same in every write of a key.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], **upkeep
+        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], **layout
     ):
-        super().__init__(spark, path, schema, **upkeep)
+        super().__init__(spark, path, schema, **layout)
         self.key = list(key)
         self._stored_schema = StructType([*schema, *struct(_version=LONG, _removed=BOOLEAN)])
 
-    def read(self, among: Sized | None = None, where: Column | None = None) -> DataFrame:
-        """The rows as of now, or those that agree with a row of ``among`` in its key columns.
-
-        ``where`` is tested on the files themselves, so that those without such rows are skipped. It
-        must be a condition that stays true through all later upserts of a key once it is true.
-        """
-        folders = self._current().folders
+    def read(self, parts: Collection[str] | None = None, among: Sized | None = None) -> DataFrame:
+        """The rows as of now, or those of ``parts`` that agree with a row of ``among`` in its keys."""
+        folders = self._current().folders_of(parts)
         writes = self._scan(folders, self._stored_schema)
-        if where is not None:
-            writes = writes.where(where | F.col("_removed"))
         if among is not None and folders:
             wanted = F.struct(*among.rows.columns).alias("_wanted")
             keys = Sized(among.rows.select(wanted).distinct(), among.size)
             writes = lookup(writes.select("*", wanted), keys, ["_wanted"], "left_semi")
-        rows = self._latest(writes) if len(folders) > 1 else writes
+        rewritten = len(folders) > len(set(map(_part_of, folders)))
+        rows = self._latest(writes) if rewritten else writes
         return rows.where(~F.col("_removed")).select(*self.schema.names)
 
     def upsert(
@@ -218,11 +249,10 @@ class KeyedTable(Table):
         return self.append(rows, load)
 
     def _rows_of(self, folders: Sequence[str]) -> DataFrame:
-        return self._latest(self._scan(folders, self._stored_schema))
-
-    def _worth_merging(self, folders: Sequence[str]) -> bool:
-        """At any size, since a merge also drops the rows that later upserts have replaced."""
-        return True
+        """The last write of each key. A removal is kept only while it has older rows to hide."""
+        rows = self._latest(self._scan(folders, self._stored_schema))
+        whole_parts = self._current().folders_of(set(map(_part_of, folders)))
+        return rows.where(~F.col("_removed")) if len(folders) == len(whole_parts) else rows
 
     def _latest(self, writes: DataFrame) -> DataFrame:
         values = [name for name in (*self.schema.names, "_removed") if name not in self.key]
@@ -239,65 +269,49 @@ class KeyedTable(Table):
 
 
 class DailyTable(Table):
-    """A table with folders by UTC day of ``created_at``, so a day can be read or dropped alone."""
+    """A table with parts by UTC day of ``created_at``, so a day can be read or dropped alone."""
 
+    # As text this sorts after every date, so it is never before a day.
     _UNDATED = "undated"
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, grace: timedelta = READER_GRACE
-    ):
-        super().__init__(spark, path, schema, merge_every=None, grace=grace)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, **upkeep):
+        day = F.coalesce(utc_date("created_at").cast("string"), F.lit(self._UNDATED))
+        super().__init__(spark, path, schema, part=day, **upkeep)
 
     def read_day(self, day: date | None) -> DataFrame:
         """The rows of one day, or those without a time. No other day's files are touched."""
-        return self._rows_of([name for name in self._current().folders if self._day(name) == day])
+        return self.read({str(day or self._UNDATED)})
 
     def read_before(self, day: date) -> DataFrame:
         """The rows of all earlier days, each with the ``_version`` of the table that added it."""
         stored_schema = StructType([*self.schema, *struct(_version=LONG)])
-        return self._scan(self._folders_before(self._current(), day), stored_schema)
+        earlier = [name for name in self._current().folders if _part_of(name) < str(day)]
+        return self._scan(earlier, stored_schema)
 
     def drop_before(self, day: date) -> None:
         """Remove all earlier days without rewriting the others. Rows without a time stay."""
         current = self._current()
-        if expired := set(self._folders_before(current, day)):
-            self._commit(current, [name for name in current.folders if name not in expired])
+        kept = [name for name in current.folders if _part_of(name) >= str(day)]
+        if kept != current.folders:
+            self._commit(current, kept)
 
-    def _folders_before(self, manifest: Manifest, day: date) -> list[str]:
-        return [name for name in manifest.folders if (self._day(name) or date.max) < day]
+    def _as_stored(self, rows: DataFrame, version: int) -> DataFrame:
+        return super()._as_stored(rows, version).withColumn("_version", F.lit(version).cast(LONG))
 
-    def _day(self, folder: str) -> date | None:
-        day = folder.rpartition("=")[2]
-        return None if day == self._UNDATED else date.fromisoformat(day)
 
-    def _folders_on_disk(self) -> list[str]:
-        return [
-            f"{name}/{day}"
-            for name in super()._folders_on_disk()
-            for day in self._folder.child(name).names()
-        ]
+def _part_of(folder: str) -> str:
+    return folder.partition("=")[2]
 
-    def _write(self, rows: DataFrame, version: int) -> list[str]:
-        folder = OwnFolder(self.spark, self.path, f"v{version:010d}")
-        # Rebalancing gathers each small day into one file and splits the large ones.
-        by_day = self._as_stored(rows, version).hint("rebalance", "day")
-        by_day.write.partitionBy("day").parquet(folder.path)
-        days = {f"{folder.name}/{day}": partial(folder.delete, day) for day in folder.names()}
-        self._delete_own.update(days)
-        return list(days)
 
-    def _as_stored(self, rows: DataFrame, version: int) -> DataFrame:
-        return rows.select(
-            *declared_columns(self.schema),
-            F.lit(version).cast(LONG).alias("_version"),
-            F.coalesce(utc_date("created_at").cast("string"), F.lit(self._UNDATED)).alias("day"),
-        )
+def existing_table(spark: SparkSession, path: str, schema: StructType) -> Table:
+    """The table at a path for reading, whether or not it has a key."""
+    key = Manifest.newest(Folder(spark, path).child(_MANIFESTS)).key
+    return KeyedTable(spark, path, schema, key) if key else Table(spark, path, schema)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The current rows of the table at a path, whether or not it has a key."""
-    key = Manifest.newest(Folder(spark, path).child(_MANIFESTS)).key
-    return (KeyedTable(spark, path, schema, key) if key else Table(spark, path, schema)).read()
+    """The current rows of the table at a path."""
+    return existing_table(spark, path, schema).read()
 
 
 def open_target(spark: SparkSession, target: str | Target, schema: StructType) -> Target:

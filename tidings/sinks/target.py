@@ -35,6 +35,12 @@ class Target(Protocol):
     def replace(self, rows: DataFrame, load: Load | None = None) -> bool:
         """Swap all rows for new ones."""
 
+    def compact(self) -> None:
+        """Do a bounded amount of work towards keeping many small writes quick to read."""
+
+    def clean_up(self) -> None:
+        """Free what this writer still keeps for the readers of earlier states."""
+
 
 def declared_columns(schema: StructType) -> list[Column]:
     """Selects the columns of ``schema``, in its order and with its types."""

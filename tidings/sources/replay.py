@@ -44,9 +44,10 @@ class Replay:
         return cls(in_order, F.floor(F.spark_partition_id() / files_per_part), parts)
 
     @classmethod
-    def split_at(cls, capture: DataFrame, time: datetime) -> "Replay":
-        """Two parts: the lines that were received before a time, and the rest."""
-        return cls(capture, (F.col("received_at") >= F.lit(time)).cast("int"), 2)
+    def split_at(cls, capture: DataFrame, *times: datetime) -> "Replay":
+        """Parts that are cut at the given times of arrival; a line at a cut is in the later one."""
+        passed = [(F.col("received_at") >= F.lit(time)).cast("int") for time in times]
+        return cls(capture, sum(passed, F.lit(0)), len(times) + 1)
 
     def __iter__(self) -> Iterator[Source]:
         written = set(self._folder.names())

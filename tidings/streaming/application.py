@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidings.functions.times import MINUTE, period_start, window_time
-from tidings.operators.panels import Dashboard, hashtag_panels, sentiment_panels
+from tidings.operators.panels import Dashboard, hashtag_panels, sentiment_panels, stack
 from tidings.operators.scoring import Scorer
-from tidings.schemas import HASHTAG_COUNTS, QUARANTINE, SCORED_MESSAGES, SENTIMENTS
+from tidings.schemas import (
+    HASHTAG_COUNTS,
+    NUMBERED_MESSAGES,
+    QUARANTINE,
+    SCORED_MESSAGES,
+    SENTIMENTS,
+)
 from tidings.sinks.tables import Table
 from tidings.sinks.target import Target
 from tidings.sources.streams import Source
@@ -22,8 +28,10 @@ from tidings.streaming.sentiment import start_scoring
 class Application:
     """Wires the stages together. Each keeps its own progress and can be restarted alone.
 
-    Messages are scored if there is a ``scorer``, and hashtags are counted if ``count_hashtags``.
-    Their tables lie in ``folder`` unless other targets, such as database tables, are given.
+    Messages are scored by the ``scorer``, by default with the built-in English word lists, and
+    hashtags are counted; either can be switched off. With ``serial_ids``, each stored message gets
+    an ``id`` that counts from 1, in place of the ``line_id`` that relayed lines do not have. The
+    tables lie in ``folder`` unless other targets, such as database tables, are given.
     """
 
     def __init__(
@@ -34,17 +42,21 @@ class Application:
         count_hashtags: bool = True,
         messages: Target | None = None,
         hashtag_counts: Target | None = None,
+        score_messages: bool = True,
+        serial_ids: bool = False,
     ):
+        schema, serial = (NUMBERED_MESSAGES, "id") if serial_ids else (SCORED_MESSAGES, None)
         self._spark = spark
         self._scorer = scorer
+        self._score_messages = score_messages
         self._count_hashtags = count_hashtags
         self._progress = f"{folder}/progress"
         self.relay_folder = f"{folder}/relayed"
-        self.messages = messages or Table(spark, f"{folder}/messages", SCORED_MESSAGES)
+        self.messages = messages or Table(spark, f"{folder}/messages", schema, serial=serial)
         self.hashtag_counts = hashtag_counts or Table(spark, f"{folder}/hashtags", HASHTAG_COUNTS)
         self.quarantine = Table(spark, f"{folder}/quarantine", QUARANTINE)
-        self.sentiment_dashboard = Dashboard(self.messages.read, sentiment_panels())
-        self.hashtag_dashboard = Dashboard(self.hashtag_counts.read, hashtag_panels())
+        self.sentiment_dashboard = Dashboard(self.messages, sentiment_panels(serial or "line_id"))
+        self.hashtag_dashboard = Dashboard(self.hashtag_counts, hashtag_panels())
 
     def start(self, feed: Source, once: bool = False) -> StreamGroup:
         """Start all stages on a feed of raw envelopes. With ``once``, the relay finishes first."""
@@ -68,8 +80,6 @@ class Application:
         return start_relay(self._spark, feed, self.relay_folder, progress, once, tables)
 
     def start_sentiment(self, source: Source, once: bool = False) -> StreamingQuery:
-        if self._scorer is None:
-            raise ValueError("the application was set up without a scorer")
         progress = f"{self._progress}/sentiment"
         return start_scoring(
             self._spark, source, self.messages, progress, self._scorer, self.quarantine, once
@@ -79,6 +89,24 @@ class Application:
         progress = f"{self._progress}/hashtags"
         return start_counting(self._spark, source, self.hashtag_counts, progress, once)
 
+    def clean_up(self) -> None:
+        """Free the earlier states of the tables, once the streams have stopped."""
+        for table in (self.messages, self.hashtag_counts, self.quarantine):
+            table.clean_up()
+
+    def charts(self) -> DataFrame:
+        """Both dashboards' charts as ``panel``, ``label``, ``minute_start``, ``n`` and ``percentage``."""
+        moods = self.sentiment_dashboard.refresh("shares", "timeline")
+        tags = self.hashtag_dashboard.refresh("top", "timeline")
+        tag_minutes = tags["timeline"].withColumn("window", window_time("window"))
+        charts = {
+            "sentiment_shares": moods["shares"].toDF("label", "n", "percentage"),
+            "sentiment_timeline": moods["timeline"].toDF("label", "n", "minute_start"),
+            "top_hashtags": tags["top"].toDF("label", "n"),
+            "top_hashtag_timeline": tag_minutes.toDF("label", "minute_start", "n"),
+        }
+        return stack(charts).select("panel", "label", "minute_start", "n", "percentage")
+
     def minute_overview(self) -> DataFrame:
         """Both tables side by side: each minute's messages by sentiment, and its hashtags."""
         moods = (
@@ -94,7 +122,7 @@ class Application:
         return moods.join(hashtags, "minute_start", "left").fillna(0, ["hashtags", "occurrences"])
 
     def _analyses(self, source: Source, once: bool) -> Iterator[StreamingQuery]:
-        if self._scorer is not None:
+        if self._score_messages:
             yield self.start_sentiment(source, once)
         if self._count_hashtags:
             yield self.start_hashtags(source, once)

@@ -8,14 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidings.functions.times import shifted
 from tidings.operators import authors
-from tidings.operators.scoring import Scorer, score_all
+from tidings.operators.scoring import Scorer, default_scorer, score_all
 from tidings.scaling.scratch import store
 from tidings.schemas import AUTHOR_SIGHTINGS, POSTS
 from tidings.sinks.tables import KeyedTable
 from tidings.sinks.target import Load
 from tidings.sources.streams import Source
 from tidings.streaming.deduplication import with_key_verdicts
-from tidings.streaming.runtime import earliest, start_batches
+from tidings.streaming.hours import span_part, spans_touching, touched_hours
+from tidings.streaming.runtime import start_batches
 
 
 def profiles_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -30,12 +31,13 @@ def start_profiles(
     table = profiles_table(spark, path)
     table.create()
     profiles = authors.current_profiles(source.rows(spark, AUTHOR_SIGHTINGS))
-    return start_batches(profiles, table.upsert, progress, once, "update")
+    return start_batches(profiles, table.upsert, progress, once, "update", [table])
 
 
 def sessions_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that ``start_sessions`` keeps."""
-    return KeyedTable(spark, path, authors.SESSIONS, ["author_id", "first_at"])
+    span = ("first_at", "last_at")
+    return KeyedTable(spark, path, authors.SESSIONS, ["author_id", *span], part=span_part(*span))
 
 
 def start_sessions(
@@ -43,15 +45,16 @@ def start_sessions(
     source: Source,
     path: str,
     progress: str,
-    scorer: Scorer,
+    scorer: Scorer | None = None,
     once: bool = False,
     gap: timedelta = authors.SESSION_GAP,
 ) -> StreamingQuery:
     """Keep every author's sessions, open ones too, current from a stream of posts.
 
     No post is too late: it may lengthen an old session or join two, which are then replaced. Only
-    the sessions that a batch changes are written.
+    the sessions around the hours of a batch are read, and only those that it changes are written.
     """
+    scorer = scorer or default_scorer(spark)
     table = sessions_table(spark, path)
     table.create()
 
@@ -60,13 +63,14 @@ def start_sessions(
             return False
         new_posts = _new_posts(score_all(batch, scorer))
         pieces = store(authors.session_pieces(new_posts, gap), "session-pieces")
-        in_reach = F.col("last_at") >= shifted(earliest(pieces.rows, "first_at"), -gap)
-        stored = table.read(among=pieces.select("author_id"), where=in_reach)
+        hours = touched_hours(pieces.rows, shifted("first_at", -gap), shifted("last_at", gap))
+        stored = table.read(spans_touching(hours), among=pieces.select("author_id"))
         changed = authors.extend_sessions(stored, pieces.rows, gap)
         return table.upsert(changed, load, remove_if=F.col("absorbed"))
 
     posts = source.rows(spark, POSTS).select("post_id", "author_id", "created_at", "text")
-    return start_batches(with_key_verdicts(posts, "post_id"), store_batch, progress, once, "update")
+    judged = with_key_verdicts(posts, "post_id")
+    return start_batches(judged, store_batch, progress, once, "update", [table])
 
 
 def _new_posts(scored: DataFrame) -> DataFrame:

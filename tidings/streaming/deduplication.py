@@ -1,23 +1,29 @@
 """Letting each key of a stream through only once, however late it comes again.
 
-Spark's ``dropDuplicates`` sends all rows of a key to one task, and keeps any one of them. Here only
-the keys are held in state, through an aggregation that every task starts on, and the rows are
-picked within each batch by whatever rule the job needs.
+On its own, Spark's ``dropDuplicates`` sends all rows of a key to one task and keeps any one of them.
+Here every task first reduces its own rows, and the row of a key is picked within each batch by
+whatever rule the job needs. Only the keys are held in state.
 """
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidings.functions.json_lines import format_object
 from tidings.operators import envelopes
 from tidings.schemas import LONG, STRING, TIMESTAMP, struct
+from tidings.session import PARTITIONS_SETTING
 from tidings.sinks.tables import open_target
-from tidings.sinks.target import Load, Target
+from tidings.sinks.target import Target
 from tidings.sources.streams import Source
 from tidings.streaming.runtime import start_batches
 
 UNIQUE_MESSAGES = struct(line_id=LONG, message_id=STRING, text=STRING, created_at=TIMESTAMP)
 
+_GROUPS_PER_PARTITION = 16
+
 
 def with_batch_time(stream: DataFrame) -> DataFrame:
     """Add ``batch_time``: in a stream, the current time is that of the batch, also in a replay."""
@@ -47,23 +53,42 @@ def with_key_verdicts(stream: DataFrame, key: str) -> DataFrame:
 def start_unique_messages(
     spark: SparkSession, feed: Source, target: str | Target, progress: str, once: bool = False
 ) -> StreamingQuery:
-    """Append the first accepted envelope of each message id. Those without an id are all kept."""
+    """Append the first accepted envelope of each message id. Those without an id are all kept.
+
+    Each line is read and parsed once.
+    """
     table = open_target(spark, target, UNIQUE_MESSAGES)
+    # Equal rows without an id share a key within their batch only, and are all put back at the end.
+    in_batch = F.sha2(format_object("line_id", "text", "created_at", "batch_time"), 256)
+    key = F.coalesce(F.concat(F.lit("id:"), "message_id"), in_batch)
+    messages = with_batch_time(envelopes.identify(feed.lines(spark)))
+    keyed = messages.withColumns({"key": key, "copies": F.lit(1).cast("long")})
+    kept = F.when(F.col("message_id").isNull(), F.col("copies")).otherwise(1)
+    firsts = _first_of_batch(keyed).dropDuplicates(["key"])
+    unique = firsts.withColumn("copy", F.explode(F.sequence(F.lit(1), kept)))
+    return start_batches(unique, table.append, progress, once, compact=[table])
 
-    def store_batch(batch: DataFrame, load: Load) -> bool:
-        return table.append(_first_deliveries(batch), load)
 
-    judged = with_key_verdicts(envelopes.identify(feed.lines(spark)), "message_id")
-    return start_batches(judged, store_batch, progress, once, "update")
+def _first_of_batch(messages: DataFrame) -> DataFrame:
+    """The earliest row of each ``key`` in a batch with the sum of its ``copies``, task by task first.
+
+    A stream may not sort, and would keep the texts of an aggregation in state, so Arrow does it.
+    """
+
+    def earliest(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("received_at", "ascending"), ("line_id", "ascending")])
+        keys = rows.group_by("key", use_threads=False).aggregate([("copies", "sum")])
+        firsts = rows.take(pc.index_in(keys["key"], rows["key"]))
+        place = rows.schema.get_field_index("copies")
+        return firsts.set_column(place, rows.field(place), keys["copies_sum"])
 
+    def within_task(batches):
+        for batch in batches:
+            yield from earliest(pa.table(batch)).to_batches()
 
-def _first_deliveries(batch: DataFrame) -> DataFrame:
-    """Reads the batch once. Rows without an id are grouped with their equals, and all put back."""
-    message, has_no_id = F.struct(*UNIQUE_MESSAGES.names), F.col("message_id").isNull()
-    arrival = F.when(F.col("is_new").isNull(), F.struct("received_at", "line_id"))
-    times_kept = F.count_if(has_no_id | F.col("is_new")).cast("int")
+    groups = _GROUPS_PER_PARTITION * int(messages.sparkSession.conf.get(PARTITIONS_SETTING))
     return (
-        batch.groupBy("message_id", F.when(has_no_id, message))
-        .agg(F.array_repeat(F.min_by(message, arrival), times_kept).alias("kept"))
-        .select(F.inline("kept"))
+        messages.mapInArrow(within_task, messages.schema)
+        .groupBy(F.pmod(F.xxhash64("key"), groups))
+        .applyInArrow(earliest, messages.schema)
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidings.functions.times import micros, window_label
+from tidings.functions.times import MINUTE, micros, shifted, window_time
 from tidings.operators import hashtag_counts, hashtag_trends, wire
 from tidings.scaling.scratch import cached, store
 from tidings.scaling.sizes import use_all_cores
@@ -15,7 +15,8 @@ from tidings.schemas import HASHTAG_COUNTS, INT, LONG, STRING, TIMESTAMP, struct
 from tidings.sinks.tables import KeyedTable, Table, open_target
 from tidings.sinks.target import Load, Target
 from tidings.sources.streams import Source
-from tidings.streaming.runtime import earliest, start_batches
+from tidings.streaming.hours import hour_part, touched_hours
+from tidings.streaming.runtime import start_batches
 
 SLIDING_LEADERS = struct(window_start=TIMESTAMP, rank=INT, hashtag=STRING, count=LONG)
 HEAVY_HASHTAGS = struct(hashtag=STRING, estimate=LONG, total=LONG)
@@ -62,7 +63,7 @@ def start_bounded_counting(
     if lateness is not None:
         messages = messages.withWatermark("created_at", f"{micros(lateness)} microseconds")
     counts = hashtag_counts.count_by_minute(messages)
-    return start_batches(counts, table.upsert, progress, once, "update")
+    return start_batches(counts, table.upsert, progress, once, "update", [table])
 
 
 def leaders_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -82,11 +83,12 @@ def start_sliding_leaders(
     """Keep the leading hashtags of every window of ``minutes``, one of which starts each minute.
 
     Counts are saved by the minute beside the progress, not once for each window. A batch, however
-    late, ranks anew just the windows it touches.
+    late, ranks anew just the windows it touches, and reads just their hours.
     """
     table = leaders_table(spark, path)
     table.create()
-    history = Table(spark, f"{progress}/minute_counts", HASHTAG_COUNTS)
+    by_hour = hour_part(window_time("window"))
+    history = Table(spark, f"{progress}/minute_counts", HASHTAG_COUNTS, part=by_hour)
 
     def store_batch(lines: DataFrame, load: Load) -> None:
         if table.has(load):
@@ -95,11 +97,11 @@ def start_sliding_leaders(
         with cached(counts):
             history.append(counts, load)
             windows = store(hashtag_trends.sliding_windows(counts, minutes), "windows")
-        in_reach = F.col("window") >= window_label(earliest(windows.rows, "window_start"))
-        known = history.read().where(in_reach)
+        last_minute = shifted("window_start", MINUTE, minutes - 1)
+        known = history.read(touched_hours(windows.rows, "window_start", last_minute))
         table.upsert(hashtag_trends.sliding_leaders(known, windows, minutes, limit), load)
 
-    return start_batches(source.lines(spark), store_batch, progress, once)
+    return start_batches(source.lines(spark), store_batch, progress, once, compact=[table, history])
 
 
 def start_heavy_hashtags(

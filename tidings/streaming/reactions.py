@@ -2,7 +2,8 @@
 
 A stream-to-stream join would keep all reactions to a popular post in one task's state. Here the
 state has one small row per post, and each batch draws from it just the posts it mentions. Only
-reactions whose post has not been seen yet are kept, in a table beside the progress.
+reactions whose post has not been seen yet are kept, by the hour in a table beside the progress,
+until they are paired.
 """
 
 from datetime import timedelta
@@ -11,21 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidings.functions.times import shifted
 from tidings.operators.conversations import EARLY_REACTIONS, early_reactions
 from tidings.operators.posts import is_reaction
 from tidings.scaling.joins import lookup
 from tidings.scaling.scratch import store
 from tidings.schemas import LONG, POSTS, STRING, TIMESTAMP, struct
-from tidings.sinks.tables import Table, open_target
+from tidings.sinks.tables import KeyedTable, open_target
 from tidings.sinks.target import Load, Target
 from tidings.sources.streams import Source
 from tidings.streaming.deduplication import first_seen_now, with_batch_time
-from tidings.streaming.runtime import earliest, start_batches
+from tidings.streaming.hours import hour_part, touched_hours
+from tidings.streaming.runtime import start_batches
 
 _FACTS = ("author_id", "created_at", "ref_type", "ref_post_id")
 _WAITING = struct(post_id=LONG, created_at=TIMESTAMP, ref_type=STRING, ref_post_id=LONG)
 
 
+def waiting_table(spark: SparkSession, progress: str) -> KeyedTable:
+    """The reactions that a stream holds back until their post arrives."""
+    path = f"{progress}/waiting_reactions"
+    return KeyedTable(spark, path, _WAITING, ["post_id"], part=hour_part("created_at"))
+
+
 def start_early_reactions(
     spark: SparkSession,
     source: Source,
@@ -36,21 +45,23 @@ def start_early_reactions(
 ) -> StreamingQuery:
     """Append each repost, reply and quote written ``within`` a time of its post, once."""
     table = open_target(spark, target, EARLY_REACTIONS)
-    waiting = Table(spark, f"{progress}/waiting_reactions", _WAITING)
+    waiting = waiting_table(spark, progress)
 
     def store_batch(batch: DataFrame, load: Load) -> None:
         mentioned = store(batch, "mentioned-posts")
         new = mentioned.where("is_new")
-        in_reach = waiting.read().where(F.col("created_at") >= earliest(new.rows, "created_at"))
+        in_reach = waiting.read(touched_hours(new.rows, "created_at", shifted("created_at", within)))
         at_once = early_reactions(new.rows, mentioned, within)
         table.append(at_once.union(early_reactions(in_reach, new, within)), load)
 
         unseen = mentioned.where("created_at IS NULL").select(ref_post_id="post_id")
         too_soon = lookup(new.where(is_reaction()), unseen, ["ref_post_id"], "left_semi")
-        waiting.append(too_soon.hint("rebalance"), load)
+        answered = lookup(in_reach, new.select(ref_post_id="post_id"), ["ref_post_id"], "left_semi")
+        changes = answered.withColumn("answered", F.lit(True)).unionByName(too_soon, True)
+        waiting.upsert(changes, load, remove_if=F.col("answered"))
 
     posts = _mentioned_posts(source.rows(spark, POSTS))
-    return start_batches(posts, store_batch, progress, once, "update")
+    return start_batches(posts, store_batch, progress, once, "update", [table, waiting])
 
 
 def _mentioned_posts(posts: DataFrame) -> DataFrame:

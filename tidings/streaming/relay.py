@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.types import StructType
 
+from tidings.folders import Folder
 from tidings.functions.json_lines import format_object
 from tidings.operators import envelopes
 from tidings.schemas import QUARANTINE, WIRE_RECORD
@@ -24,7 +25,7 @@ log = logging.getLogger(__name__)
 
 
 def log_counts(forwarded: int, rejected: int) -> None:
-    log.info("%d records forwarded and %d rejected since the relay started", forwarded, rejected)
+    log.info("%d records forwarded and %d rejected in all", forwarded, rejected)
 
 
 def start_relay(
@@ -39,13 +40,14 @@ def start_relay(
     """Forward each accepted envelope's ``text`` and ``created_at``, as sent, to ``folder``.
 
     The ``tables`` of the later stages are created first if absent, so that dashboards can open
-    before any message arrives. After each batch, ``report`` gets the running counts.
+    before any message arrives. After each batch, ``report`` gets the running counts of the
+    folder, which go on across restarts.
     """
     for table in tables:
         table.create()
     is_good = F.col("reason").isNull()
     record = format_object("envelope.data.text", "envelope.data.created_at")
-    counter = _RunningCounts(spark, report)
+    counter = _RunningCounts(spark, folder, progress, report)
     counts = F.count_if(is_good).alias(FORWARDED), F.count("reason").alias(REJECTED)
     lines = (
         envelopes.parse(feed.lines(spark))
@@ -85,24 +87,43 @@ def _read(spark: SparkSession, folder: str, outcome: str, schema: StructType) ->
 
 
 class _RunningCounts(StreamingQueryListener):
-    """Adds up what the query called ``name`` observes in each batch, until that query ends."""
+    """Adds up what the query called ``name`` observes in each batch, until that query ends.
 
-    def __init__(self, spark: SparkSession, report: Callable[[int, int], object]):
+    The totals are saved beside the progress under the number of their batch. If a failure came
+    between the sink's commit and that, the next start counts the folder instead.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, progress: str, report: Callable[[int, int], object]
+    ):
         self.name = f"relay_{uuid4().hex}"
         self._streams = spark.streams
         self._report = report
         self._run_id = None
-        self._forwarded = self._rejected = 0
+        self._saved = Folder(spark, f"{progress}/counts")
+        self._delete_previous: Callable[[], object] = lambda: None
+        committed = Folder(spark, f"{folder}/_spark_metadata").names()
+        self._batch = max((int(name.partition(".")[0]) for name in committed), default=-1)
+        self._totals = {FORWARDED: 0, REJECTED: 0}
+        if str(self._batch) in self._saved.names():
+            self._totals = json.loads(self._saved.read_text(str(self._batch)))
+        elif committed:
+            lines = spark.read.schema(RELAY_OUTPUT).text(folder)
+            self._totals.update(lines.groupBy("outcome").count().take(len(self._totals)))
 
     def onQueryStarted(self, event) -> None:
         if event.name == self.name:
             self._run_id = event.runId
 
     def onQueryProgress(self, event) -> None:
-        if counts := event.progress.observedMetrics.get(self.name):
-            self._forwarded += counts[FORWARDED]
-            self._rejected += counts[REJECTED]
-            self._report(self._forwarded, self._rejected)
+        batch, counts = event.progress.batchId, event.progress.observedMetrics.get(self.name)
+        if counts and batch > self._batch:
+            self._batch = batch
+            self._totals = {name: total + counts[name] for name, total in self._totals.items()}
+            delete = self._saved.publish(str(batch), json.dumps(self._totals).encode())
+            self._delete_previous()
+            self._delete_previous = delete
+            self._report(self._totals[FORWARDED], self._totals[REJECTED])
 
     def onQueryTerminated(self, event) -> None:
         if event.runId == self._run_id:

@@ -1,16 +1,16 @@
 """Starting streaming queries, and treating several as one."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidings.scaling.scratch import temporary_results
 from tidings.session import PARTITIONS_SETTING, is_local
-from tidings.sinks.target import Load
+from tidings.sinks.target import Load, Target
 
 TRIGGER_INTERVAL = "10 seconds"
 
@@ -26,17 +26,24 @@ STATE_SETTINGS = {
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 _POLL_SECONDS = 0.2
 _settings_lock = Lock()
+_interval: ContextVar[str] = ContextVar("interval")
 
 StoreBatch = Callable[[DataFrame, Load], bool | None]
 """Stores one batch. It returns false if it has skipped the batch, unread, as a replay."""
 
 
 def start_batches(
-    stream: DataFrame, store_batch: StoreBatch, progress: str, once: bool, mode: str = "append"
+    stream: DataFrame,
+    store_batch: StoreBatch,
+    progress: str,
+    once: bool,
+    mode: str = "append",
+    compact: Sequence[Target] = (),
 ) -> StreamingQuery:
     """Hand each batch to ``store_batch``, with a load name that is the same if it is replayed.
 
     The batch of an aggregation should be read just once, since every read updates the state anew.
+    The tables in ``compact`` are compacted after each batch, or they would gain a folder every time.
     """
 
     @temporary_results()
@@ -45,22 +52,29 @@ def start_batches(
         if store_batch(batch, Load(query_id, number)) is False:
             # The state of an aggregation advances only when its batch is computed.
             batch.write.format("noop").mode("append").save()
+        for table in compact:
+            table.compact()
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
     return start_writer(stream.sparkSession, writer, progress, once)
 
 
-def earliest(batch: DataFrame, time: Column | str) -> Column:
-    """A batch's earliest time as a constant, by which a scan can skip the files of older rows."""
-    micros = batch.agg(F.min(F.unix_micros(time))).first()[0]
-    return F.timestamp_micros(F.lit(micros).cast("long"))
+@contextmanager
+def without_pauses() -> Iterator[None]:
+    """Queries that this thread starts within the block take up new input as soon as it is there."""
+    token = _interval.set("50 milliseconds")
+    try:
+        yield
+    finally:
+        _interval.reset(token)
 
 
 def start_writer(
     spark: SparkSession, writer: DataStreamWriter, progress: str, once: bool
 ) -> StreamingQuery:
     """Start a query that runs every ``TRIGGER_INTERVAL``, or ``once`` through its backlog."""
-    trigger = {"availableNow": True} if once else {"processingTime": TRIGGER_INTERVAL}
+    interval = _interval.get(TRIGGER_INTERVAL)
+    trigger = {"availableNow": True} if once else {"processingTime": interval}
     with _stream_defaults(spark):
         return writer.trigger(**trigger).option("checkpointLocation", progress).start()
 
@@ -111,6 +125,12 @@ class StreamGroup:
         for query in self.queries:
             query.processAllAvailable()
 
+    def follow(self, releases: Iterable[object]) -> None:
+        """Catch up after each release of input, such as the parts of a replay, and then stop."""
+        with self:
+            for _ in releases:
+                self.catch_up()
+
     def await_termination(self) -> None:
         """Wait until all queries have ended, and raise the error of the first that fails."""
         with self:

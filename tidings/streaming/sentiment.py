@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidings.functions.polarity import COMPOUND_UNITS, compound_units
 from tidings.functions.times import MINUTE, period_start
 from tidings.operators import wire
-from tidings.operators.scoring import Scorer, score
+from tidings.operators.scoring import Scorer, default_scorer, score
 from tidings.scaling.scratch import cached, store
 from tidings.scaling.sizes import use_all_cores
 from tidings.schemas import LONG, QUARANTINE, SCORED_MESSAGES, STRING, TIMESTAMP, struct
@@ -25,20 +25,25 @@ def start_scoring(
     source: Source,
     target: str | Target,
     progress: str,
-    scorer: Scorer,
-    quarantine: str | Target,
+    scorer: Scorer | None = None,
+    quarantine: str | Target | None = None,
     once: bool = False,
 ) -> StreamingQuery:
-    """Append every line with a text, cleaned, scored and labelled; quarantine the others."""
+    """Append every line with a text, cleaned, scored and labelled; quarantine the others.
+
+    By default the built-in English word lists are used, and the quarantine lies in ``progress``.
+    """
+    scorer = scorer or default_scorer(spark)
     messages = open_target(spark, target, SCORED_MESSAGES)
-    rejects = open_target(spark, quarantine, QUARANTINE)
+    rejects = open_target(spark, quarantine or f"{progress}/quarantine", QUARANTINE)
 
     def store_batch(lines: DataFrame, load: Load) -> None:
         with cached(wire.sort_out(use_all_cores(lines))) as decoded:
             rejects.append(wire.rejected(decoded).hint("rebalance"), load)
             messages.append(score(wire.accepted(decoded), scorer), load)
 
-    return start_batches(source.lines(spark), store_batch, progress, once)
+    tables = [messages, rejects]
+    return start_batches(source.lines(spark), store_batch, progress, once, compact=tables)
 
 
 def start_timeline(
@@ -46,13 +51,14 @@ def start_timeline(
     source: Source,
     path: str,
     progress: str,
-    scorer: Scorer,
+    scorer: Scorer | None = None,
     once: bool = False,
 ) -> StreamingQuery:
     """Keep the messages per minute and sentiment current, so that dashboards need not count them.
 
     The stored totals are the only state: each batch is added to the minutes that it touches.
     """
+    scorer = scorer or default_scorer(spark)
     table = KeyedTable(spark, path, _TIMELINE, _TIMELINE_KEY)
     table.create()
 
@@ -72,7 +78,7 @@ def start_timeline(
         stored = table.read(among=minutes.select(*_TIMELINE_KEY))
         table.upsert(add_up(minutes.rows.union(stored)), load)
 
-    return start_batches(source.lines(spark), store_batch, progress, once)
+    return start_batches(source.lines(spark), store_batch, progress, once, compact=[table])
 
 
 def read_timeline(spark: SparkSession, path: str) -> DataFrame:

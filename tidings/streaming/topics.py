@@ -1,16 +1,19 @@
 """Applying filter rules to a stream of unfiltered posts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
 from tidings.operators import wire
 from tidings.operators.rules import Topic, select_topic, tag_posts
+from tidings.scaling.scratch import store
 from tidings.scaling.sizes import use_all_cores
 from tidings.schemas import LONG, POSTS, STRING, TIMESTAMP, struct
-from tidings.sinks.tables import KeyedTable
+from tidings.sinks.tables import Table
 from tidings.sinks.target import Load, Target
 from tidings.sources.streams import Source
+from tidings.streaming.deduplication import with_key_verdicts
 from tidings.streaming.runtime import start_batches, start_writer
 
 DELIVERED_POSTS = struct(post_id=LONG, text=STRING, created_at=TIMESTAMP, tags=ArrayType(STRING))
@@ -25,9 +28,9 @@ def start_topic_feed(
     return start_writer(spark, writer, progress, once)
 
 
-def delivered_table(spark: SparkSession, path: str) -> KeyedTable:
+def delivered_table(spark: SparkSession, path: str) -> Table:
     """The table that ``start_delivery`` keeps."""
-    return KeyedTable(spark, path, DELIVERED_POSTS, ["post_id"])
+    return Table(spark, path, DELIVERED_POSTS)
 
 
 def start_delivery(
@@ -35,12 +38,18 @@ def start_delivery(
 ) -> StreamingQuery:
     """Store each post that a stored rule matches, once, with the tags of all its rules.
 
-    The rules are read anew for every batch, so adding and deleting them needs no restart.
+    The rules are read anew for every batch, so adding and deleting them needs no restart. A post
+    meets the rules when it first arrives; a later copy changes nothing, so the table only grows.
     """
     table = delivered_table(spark, path)
     table.create()
 
+    facts = ("text", "created_at", "lang", "ref_type")
+
     def store_batch(batch: DataFrame, load: Load) -> None:
-        table.upsert(tag_posts(use_all_cores(batch), rules.read(), "text", "created_at"), load)
+        agreed = [F.max(name).alias(name) for name in (*facts, "is_new")]
+        new = store(batch.groupBy("post_id").agg(*agreed).where("is_new"), "new-posts").rows
+        table.append(tag_posts(use_all_cores(new), rules.read(), "text", "created_at"), load)
 
-    return start_batches(posts.rows(spark, POSTS), store_batch, progress, once)
+    judged = with_key_verdicts(posts.rows(spark, POSTS).select("post_id", *facts), "post_id")
+    return start_batches(judged, store_batch, progress, once, "update", [table])
