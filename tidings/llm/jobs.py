@@ -32,7 +32,7 @@ _PROCESS_KEY = secrets.token_hex(32)
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, on all cores even if there are few."""
-    return use_all_cores(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return use_all_cores(_table(spark, data_dir, "documents"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document the counts and a digest of the base rules' findings, and all ``spans``."""
-    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
 
     def of_kinds(*kinds: str) -> Column:
@@ -119,14 +119,14 @@ def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     that nobody learns, and other runs get other surrogates.
     """
     key = spark.conf.get(SURROGATE_KEY_SETTING, None) or _PROCESS_KEY
-    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     replaced = pii.replace_personal_data(docs, key.encode())
     return replaced.withColumn("n_replaced", F.size("replacements").cast("long"))
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors by inner product for every vector whose id is divisible by 20."""
-    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    embeddings = _table(spark, data_dir, "embeddings")
     queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
     return nearest_neighbours(embeddings, queries, NEIGHBOURS)
 
@@ -143,3 +143,7 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash of each document in hex, and the least id among its near duplicates."""
     in_hex = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return simhash.near_duplicates(read_documents(spark, data_dir)).withColumn("fingerprint", in_hex)
+
+
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")

@@ -3,11 +3,13 @@
 Positions count code points from 0, and an end is the first position after a span.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
+from tidings.functions.evaluation import bind
+
 _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 
@@ -51,10 +53,5 @@ def splice(text: Column, edits: Column) -> Column:
         rest = piece(F.element_at(edits, -1)["end"], F.length(text))
         return F.concat(F.array_join(F.transform(edits, up_to_end_of), ""), rest)
 
-    edited = once(F.encode(F.make_valid_utf8(text), "UTF-32"), rewritten)
+    edited = bind(F.encode(F.make_valid_utf8(text), "UTF-32"), rewritten)
     return F.when(F.size(edits) > 0, edited).otherwise(text)
-
-
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once however often ``use`` refers to it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -11,8 +11,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidings.functions.evaluation import bind
 from tidings.llm.person_names import FAMILY_ENDINGS, GIVEN_NAME_POOLS, SCRIPTS
-from tidings.llm.spans import once
 
 # After so many collisions the format of an identity is taken to be crowded, and is widened by a step.
 ATTEMPTS_PER_WIDTH = 4
@@ -52,7 +52,7 @@ def propose(key: bytes, kind: Column, original: Column, attempt: Column) -> Colu
             family_name=_family_stem(seed, original, widening),
         )
 
-    return once(_keyed(key, F.concat_ws("\0", kind, original, attempt.cast("string"))), from_seed)
+    return bind(_keyed(key, F.concat_ws("\0", kind, original, attempt.cast("string"))), from_seed)
 
 
 def render(kind: Column, value: Column, surrogate: Column) -> Column:
@@ -100,7 +100,7 @@ def _letter(seed: Column, place: Column, like: Column, vowel: Column) -> Column:
         F.when(like.rlike(rf"^\p{{Is{script.name}}}"), letters)
         for script, letters in zip(SCRIPTS, alphabets)
     ]
-    return once(
+    return bind(
         F.coalesce(*in_script, alphabets[0]),
         lambda letters: F.substring(letters, 1 + _draw(seed, place, F.length(letters)), 1),
     )
@@ -134,7 +134,7 @@ def _email(key: bytes, seed: Column, address: Column, widening: Column) -> Colum
     mailbox = F.concat(F.substring_index(address, "@", 1), F.repeat(F.lit("0"), widening))
     domain = F.substring_index(address, "@", -1)
     host = F.regexp_replace(domain, r"[^.]+$", "")
-    new_host = once(_keyed(key, domain), lambda host_seed: _respelled(host_seed, host))
+    new_host = bind(_keyed(key, domain), lambda host_seed: _respelled(host_seed, host))
     last_label = F.substring_index(domain, ".", -1)
     return F.concat(_respelled(seed, mailbox), F.lit("@"), new_host, last_label)
 
@@ -146,7 +146,7 @@ def _card(seed: Column, original: Column, digits: Column) -> Column:
         missing = F.pmod(_luhn_sum(original) - _luhn_sum(F.concat(body, F.lit("0"))), 10)
         return F.concat(body, missing.cast("string"))
 
-    return once(_scrambled(seed, F.left(digits, F.length(digits) - 1), 2), with_check_digit)
+    return bind(_scrambled(seed, F.left(digits, F.length(digits) - 1), 2), with_check_digit)
 
 
 def _luhn_sum(digits: Column) -> Column:
