@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests import plain
 from tests.plain import IDIOMS, TWO_WORD_MODIFIERS
-from tests.support import LEXICON, MODIFIERS, Inbox, evaluate, frame, in_order, rows_of, wire_line
+from tests.support import LEXICON, MODIFIERS, Inbox, evaluate, frame, in_order, rows_of, settings, wire_line
 from tidings import schemas
 from tidings.functions.phrasing import full_rules
 from tidings.functions.polarity import basic_rules, round_half_away, sentiment_label
@@ -142,10 +142,11 @@ def test_a_stream_is_scored_like_a_table_without_state(
     inbox.add_lines(*map(wire_line, texts))
     stream = wire.decode(inbox.source.lines(spark))
     writer = scoring.score(stream, padded).select(*RESULT).writeStream
-    query = writer.trigger(availableNow=True).start(
-        str(tmp_path / "out"), checkpointLocation=str(tmp_path / "progress")
-    )
-    query.awaitTermination()
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
+        query = writer.trigger(availableNow=True).start(
+            str(tmp_path / "out"), checkpointLocation=str(tmp_path / "progress")
+        )
+        query.awaitTermination()
 
     expected = rows_of(scoring.score(messages(spark, texts), scorer), *RESULT)
     assert [label for label, *_ in expected] == ["neutral", *["positive"] * 3]

@@ -29,7 +29,7 @@ MIN_CERTAINTY = 1.645
 # A pair with this much of its weight at one and the same distance and order is a set phrase.
 SET_PHRASE_SHARE = 0.8
 # How far a word's neighbours must lean towards its theme, from chance (0) to nothing else (1).
-MIN_FOCUS = 0.25
+MIN_FOCUS = 1 / 8
 MIN_THEME_WORDS = 3
 TYPICAL_WORDS = 10
 

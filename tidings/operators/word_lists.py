@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, MapType
 
 from tidings.functions import english
@@ -76,7 +77,8 @@ class WordLists:
             tokens = pc.struct_field(rows, "tokens").combine_chunks()
             found = words["entry"].take(pc.index_in(tokens.values, words["tok"])).combine_chunks()
             entries = pa.ListArray.from_arrays(tokens.offsets, found, mask=tokens.is_null())
-            return pa.table({"message": rows, "entries": entries})
+            # Times arrive in the session's zone, but have to be handed back in UTC.
+            return pa.table({"message": rows, "entries": entries}).cast(to_arrow_schema(result))
 
         entry = F.struct(*[F.max(name).alias(name) for name in ENTRY.names])
         every_parcel = F.explode(F.sequence(F.lit(0), F.lit(_PARCELS_PER_TASK - 1)))

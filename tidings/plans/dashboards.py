@@ -47,7 +47,7 @@ def sentiment_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Messages without a time come last, under a null minute.
     """
-    return _sentiment_dashboard(spark, data_dir).panel("timeline")
+    return _sentiment_panel(spark, data_dir, "timeline")
 
 
 def recent_messages_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,19 +60,18 @@ def recent_messages_by_sentiment(spark: SparkSession, data_dir: str) -> DataFram
 
 def recent_negative_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the list of negative messages alone, newest first."""
-    return _sentiment_dashboard(spark, data_dir).panel("negative")
+    return _sentiment_panel(spark, data_dir, "negative")
 
 
 def recent_neutral_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the list of neutral messages alone, newest first."""
-    return _sentiment_dashboard(spark, data_dir).panel("neutral")
+    return _sentiment_panel(spark, data_dir, "neutral")
 
 
 def recent_positive_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the list of positive messages alone, newest first."""
-    return _sentiment_dashboard(spark, data_dir).panel("positive")
+    return _sentiment_panel(spark, data_dir, "positive")
 
 
-def _sentiment_dashboard(spark: SparkSession, data_dir: str) -> panels.Dashboard:
-    data = Dataset(spark, data_dir)
-    return panels.Dashboard(lambda: data.table("scored_archive"), panels.sentiment_panels("row_id"))
+def _sentiment_panel(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return panels.sentiment_panels("row_id")[name].serve(Dataset(spark, data_dir).table("scored_archive"))

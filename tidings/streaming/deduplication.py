@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 
 from tidings.functions.json_lines import format_object
@@ -74,13 +75,15 @@ def _first_of_batch(messages: DataFrame) -> DataFrame:
 
     A stream may not sort, and would keep the texts of an aggregation in state, so Arrow does it.
     """
+    # Times arrive in the session's zone, but have to be handed back in UTC.
+    in_utc = to_arrow_schema(messages.schema)
 
     def earliest(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("received_at", "ascending"), ("line_id", "ascending")])
         keys = rows.group_by("key", use_threads=False).aggregate([("copies", "sum")])
         firsts = rows.take(pc.index_in(keys["key"], rows["key"]))
         place = rows.schema.get_field_index("copies")
-        return firsts.set_column(place, rows.field(place), keys["copies_sum"])
+        return firsts.set_column(place, rows.field(place), keys["copies_sum"]).cast(in_utc)
 
     def within_task(batches):
         for batch in batches:

@@ -4,6 +4,7 @@ Its folder has two parts, ``outcome=forwarded`` and the quarantine ``outcome=rej
 sink commits both together, so they add up to the input at every moment.
 """
 
+import json
 import logging
 from collections.abc import Callable, Iterable
 from uuid import uuid4
