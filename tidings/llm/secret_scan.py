@@ -9,6 +9,8 @@ is done by Spark's own functions.
 import hashlib
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,12 +32,21 @@ class Rule:
 
     Matches are taken leftmost and without overlap. Those whose secret is shorter than ``min_length``
     are then dropped. A finding spans the secret alone.
+
+    Few texts hold a secret, so a rule may name cheaper tests that every text with a finding passes:
+    it contains one of the ``keywords``, and it matches the pattern ``hint``.
     """
 
     kind: str
     secret: str
     lead: str = ""
     min_length: int = 1
+    keywords: tuple[str, ...] = ()
+    hint: str = ""
+
+    def may_find(self, text: Column) -> Column:
+        has_keyword = reduce(or_, map(text.contains, self.keywords or ("",)))
+        return has_keyword & text.rlike(self.hint) if self.hint else has_keyword
 
     @property
     def pattern(self) -> str:
@@ -54,9 +65,11 @@ BASE_RULES = (
         r"[A-Za-z0-9+/_.=-]+",
         lead=r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""",
         min_length=12,
+        hint=r"""[:=]\x20*+["']?[A-Za-z0-9+/_.=-]{12}""",
     ),
-    Rule("access", r"AKIA[A-Z0-9]{14,}"),
-    Rule("hex", r"[0-9a-f]{16,}"),
+    Rule("access", r"AKIA[A-Z0-9]{14,}", keywords=("AKIA",)),
+    # Java looks listed characters up in a table, but tests ranges one after the other.
+    Rule("hex", r"[0-9a-f]{16,}", hint="[0123456789abcdef]{16,}"),
 )
 # Published formats: PEM private keys, JSON web tokens, prefixed service tokens, URL passwords.
 FORMAT_RULES = (
@@ -64,10 +77,15 @@ FORMAT_RULES = (
         "private_key",
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]{32,}+"
         r"-----END [A-Z ]{0,20}PRIVATE KEY-----",
+        keywords=("PRIVATE KEY",),
+    ),
+    Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}", keywords=(".eyJ",)),
+    Rule(
+        "service_token",
+        r"(?=[gxs])(?:gh[pousr]_|github_pat_|xox[abprs]-|sk_live_)[\w-]{20,}",
+        keywords=("_", "xox"),
     ),
-    Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
-    Rule("service_token", r"(?=[gxs])(?:gh[pousr]_|github_pat_|xox[abprs]-|sk_live_)[\w-]{20,}"),
-    Rule("url_password", r"[^\s/@]{3,}+(?=@)", lead=r"://[^\s/:@]*+:"),
+    Rule("url_password", r"[^\s/@]{3,}+(?=@)", lead=r"://[^\s/:@]*+:", keywords=("://",)),
 )
 RULES = BASE_RULES + FORMAT_RULES
 
@@ -124,7 +142,8 @@ class Ledger:
         """The ledger's entry for each ``blob`` with a ``text`` and the rule versions ``due``."""
 
         def search(rule: Rule) -> Column:
-            found = matches(F.col("text"), rule.pattern, lead=1)
+            text = F.col("text")
+            found = F.when(rule.may_find(text), matches(text, rule.pattern, lead=1))
             return F.struct(
                 F.lit(rule.version).alias("rule_version"),
                 F.lit(rule.min_length).alias("min_length"),
