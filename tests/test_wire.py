@@ -2,7 +2,7 @@ import json
 from datetime import timedelta
 
 from tests.support import START, frame, in_order, lines, rows_of
-from tidings.operators import wire
+from tidings.operators import envelopes, wire
 
 # Made-up lines, most of them broken on purpose, with what they decode to.
 DECODED = {
@@ -56,6 +56,18 @@ def test_anything_but_one_object_gives_nulls(spark):
     assert decoded(spark, NOT_ONE_OBJECT) == [(False, None, None)] * len(NOT_ONE_OBJECT)
 
 
+def test_numbers_given_as_text_keep_their_digits(spark):
+    written = ["1.50", "-0", "1e3", "1E999", "12345678901234567890.123", r'{"k\"1":[2.0e-1,"3.10",true]}']
+    strings = ["1.50", '[a "1.0" \\]']
+    records = [f'{{"n": 0.10, "text": {text}, "created_at": ""}}' for text in written]
+    records += [json.dumps({"text": text, "created_at": "", "n": 1.5}) for text in strings]
+    expected = [(text,) for text in written + strings]
+
+    assert [(text,) for _, text, _ in decoded(spark, records)] == expected
+    enveloped = envelopes.decode(lines(spark, [f'{{"data": {record}}}' for record in records]))
+    assert in_order(enveloped.orderBy("line_id"), "text") == expected
+
+
 def test_lines_without_text_are_sorted_out_with_a_reason(spark):
     sorted_out = wire.sort_out(lines(spark, ['{"text": ""}', "{}", " ", "{", None]))
     assert rows_of(wire.accepted(sorted_out), "line_id", "text") == [(1, "")]

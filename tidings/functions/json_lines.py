@@ -1,5 +1,8 @@
 """Reading and writing lines that hold one JSON object each."""
 
+from functools import reduce
+from operator import getitem
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
@@ -17,6 +20,8 @@ _WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
 }
+_MAY_HOLD_NUMBER = r'^(?:[-\d.E]+|"-?Infinity"|(?s:[\[{].*[\]}]))$'
+_UP_TO_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([-\d][\d.eE+-]*+)'
 
 
 def parse_object(line: Column, schema: StructType) -> Column:
@@ -75,6 +80,21 @@ def _typed(value: Column, kind: DataType) -> Column:
     return value
 
 
+def with_numbers_as_written(text: Column, line: Column, *path: str) -> Column:
+    """The ``text`` that ``parse_object`` gave for the member at ``path``, with the line's own digits.
+
+    Spark passes numbers through a double, which shortens ``1.50`` and rounds long ones. The few
+    texts that may hold a number are read again, from a line in which each is a marked string.
+    """
+    mark, schema = F.md5(line), STRING
+    for name in reversed(path):
+        schema = struct(**{name: schema})
+    quoted = F.regexp_replace(line, _UP_TO_NEXT_NUMBER, F.concat(F.lit('$1"'), mark, F.lit('$2"')))
+    marked = reduce(getitem, path, F.from_json(quoted, schema))
+    exact = F.regexp_replace(marked, F.concat(F.lit('"?'), mark, F.lit('([^"]*)"?')), "$1")
+    return F.when(text.rlike(_MAY_HOLD_NUMBER), exact).otherwise(text)
+
+
 def format_object(*members: Column | str) -> Column:
     """One line of JSON with the given members. Nulls are written, and times keep microseconds."""
     return F.to_json(F.struct(*members), _WRITE_OPTIONS)

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
-from tidings.functions.evaluation import with_computed
-from tidings.functions.json_lines import is_blank, parse_object
+from tidings.functions.evaluation import bind, with_computed
+from tidings.functions.json_lines import is_blank, parse_object, with_numbers_as_written
 from tidings.functions.times import parse_instant
 from tidings.schemas import ENVELOPE, STRING, WIRE_RECORD, struct
 
@@ -22,7 +22,8 @@ MESSAGE_AND_DETAILS = StructType([ENVELOPE["data"], ENVELOPE["includes"]])
 
 def parse(lines: DataFrame, members: StructType = TEXT_AND_TIME) -> DataFrame:
     """Add the parsed ``envelope`` and the ``reason`` to reject it, which is null for a good one."""
-    parsed = with_computed(lines, "envelope", parse_object(F.col("payload"), members))
+    envelope = bind(parse_object(F.col("payload"), members), _with_exact_text)
+    parsed = with_computed(lines, "envelope", envelope)
     reason = (
         F.when(is_blank(F.col("payload")), "blank")
         .when(F.col("envelope").isNull(), "malformed")
@@ -33,6 +34,11 @@ def parse(lines: DataFrame, members: StructType = TEXT_AND_TIME) -> DataFrame:
     return with_computed(parsed, "reason", reason)
 
 
+def _with_exact_text(envelope: Column) -> Column:
+    text = with_numbers_as_written(envelope["data"]["text"], F.col("payload"), "data", "text")
+    return envelope.withField("data.text", text)
+
+
 def _data_lacks(key: str) -> Column:
     """A struct cannot tell a missing key from JSON null, so those few lines are read as a map."""
     data = parse_object(F.col("payload"), struct(data=MapType(STRING, STRING)))["data"]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.functions.evaluation import with_computed
-from tidings.functions.json_lines import format_object, is_blank, parse_object
+from tidings.functions.json_lines import format_object, is_blank, parse_object, with_numbers_as_written
 from tidings.functions.times import parse_instant
 from tidings.schemas import WIRE_RECORD
 
@@ -17,7 +17,8 @@ def decode(lines: DataFrame) -> DataFrame:
     """
     record = F.col("_record")
     parsed = with_computed(lines, "_record", parse_object(F.col("payload"), WIRE_RECORD))
-    members = parsed.withColumns({"well_formed": record.isNotNull(), "text": record["text"]})
+    text = with_numbers_as_written(record["text"], F.col("payload"), "text")
+    members = with_computed(parsed.withColumn("well_formed", record.isNotNull()), "text", text)
     return with_computed(members, "created_at", parse_instant(record["created_at"])).drop("_record")
 
 
