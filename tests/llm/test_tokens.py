@@ -2,6 +2,7 @@
 
 import os
 import random
+from dataclasses import fields
 
 import pyarrow as pa
 import pytest
@@ -70,6 +71,14 @@ def test_any_ids_are_decoded_like_the_library_does(spark, vocabulary, library):
     assert decoded == [library.decode(ids, skip_special_tokens=False) for ids in lists] + [""] * 3
 
 
+def test_a_vocabulary_is_broadcast_once_and_without_its_caches(spark, vocabulary):
+    ids = vocabulary.encode("fills the cache").tolist()
+    assert vocabulary.shared(spark) is vocabulary.shared(spark)
+    received = vocabulary.shared(spark).value
+    assert set(vars(received)) == {field.name for field in fields(vocabulary)}
+    assert received.encode("fills the cache").tolist() == ids
+
+
 def test_other_kinds_of_vocabulary_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         bpe.Vocabulary.load("word_bpe_49k.json")

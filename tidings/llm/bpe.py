@@ -1,16 +1,18 @@
 """Byte-level byte-pair encoding and decoding with the vocabulary of a ``tokenizers`` JSON file."""
 
-import heapq
 import json
 import os
 from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,11 +47,15 @@ class WorkerCache(dict):
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The bytes of each id, the id of each byte, and the rank and result of each pair that merges."""
+    """The bytes of each id, the id of each byte, and the merges.
+
+    ``merge_ranks[left][right]`` counts from 1, and ``merged_ids[rank]`` is what that pair becomes.
+    """
 
     tokens: list[bytes]
     byte_ids: list[int]
-    merges: dict[tuple[int, int], tuple[int, int]]
+    merge_ranks: list[dict[int, int]]
+    merged_ids: list[int]
     special_ids: dict[str, int]
     splitter: Splitter
 
@@ -68,41 +74,58 @@ class Vocabulary:
             for token, number in ids.items()
             if token not in special_ids
         }
-        merges = {}
-        for rank, merge in enumerate(description["model"]["merges"]):
-            left, right = merge.split(" ") if isinstance(merge, str) else merge
-            merges[ids[left], ids[right]] = (rank, ids[left + right])
         tokens = [spelled.get(number, b"") for number in range(max(spelled) + 1)]
+        # The extra last table is that of ``_MERGED_AWAY``, which has no partners.
+        merge_ranks, merged_ids = [{} for _ in range(len(tokens) + 1)], [_MERGED_AWAY]
+        for rank, merge in enumerate(description["model"]["merges"], 1):
+            left, right = merge.split(" ") if isinstance(merge, str) else merge
+            merge_ranks[ids[left]][ids[right]] = rank
+            merged_ids.append(ids[left + right])
         byte_ids = [ids[letter] for letter in alphabet]
-        return cls(tokens, byte_ids, merges, special_ids, Splitter(special_ids))
+        return cls(tokens, byte_ids, merge_ranks, merged_ids, special_ids, Splitter(special_ids))
+
+    def shared(self, spark: SparkSession) -> Broadcast:
+        """The application's one broadcast of this vocabulary.
+
+        A worker forgets every broadcast that its next task does not use. With separate copies for
+        encoding and decoding it would lose its cache whenever it went from one to the other.
+        """
+        context = spark.sparkContext
+        if context.applicationId not in self._broadcasts:
+            self._broadcasts[context.applicationId] = context.broadcast(self)
+        return self._broadcasts[context.applicationId]
 
     def encode_pretoken(self, pretoken: str) -> list[int]:
         """Merge neighbours, the lowest rank first and then the leftmost, in O(n log n).
 
         The symbols form a doubly linked list, and every pair that could merge waits in a heap. An
-        entry is stale, and skipped, if the pair at its place is no longer the one it was made for.
+        entry is stale, and skipped, if the pair at its place no longer has the rank it was made for.
         """
         if pretoken in self.special_ids:
             return [self.special_ids[pretoken]]
-        merge_of, byte_ids = self.merges.get, self.byte_ids
+        merge_ranks, merged_ids, byte_ids = self.merge_ranks, self.merged_ids, self.byte_ids
         # The extra last symbol merges with nothing, and as index -1 it also precedes the first.
         symbols = [byte_ids[byte] for byte in pretoken.encode()] + [_MERGED_AWAY]
-        before, after = list(range(-1, len(symbols))), list(range(1, len(symbols)))
-        pairs = map(merge_of, zip(symbols, symbols[1:]))
-        queue = [(merge, left) for left, merge in enumerate(pairs) if merge]
-        heapq.heapify(queue)
+        places = len(symbols)
+        before, after = list(range(-1, places)), list(range(1, places))
+        ranks = [merge_ranks[left].get(right) for left, right in pairwise(symbols)]
+        # Rank and place make up one number, which is compared much faster than a tuple.
+        queue = [rank * places + left for left, rank in enumerate(ranks) if rank]
+        heapify(queue)
         while queue:
-            merge, left = heapq.heappop(queue)
-            right = after[left]
-            if merge_of((symbols[left], symbols[right])) is not merge:
+            rank, left = divmod(heappop(queue), places)
+            if ranks[left] != rank:
                 continue
-            symbols[left], symbols[right] = merge[1], _MERGED_AWAY
+            right, merged = after[left], merged_ids[rank]
+            symbols[left], symbols[right], ranks[right] = merged, _MERGED_AWAY, None
             previous, following = before[left], after[right]
             after[left], before[following] = following, left
-            if on_left := merge_of((symbols[previous], merge[1])):
-                heapq.heappush(queue, (on_left, previous))
-            if on_right := merge_of((merge[1], symbols[following])):
-                heapq.heappush(queue, (on_right, left))
+            ranks[previous] = on_left = merge_ranks[symbols[previous]].get(merged)
+            ranks[left] = on_right = merge_ranks[merged].get(symbols[following])
+            if on_left:
+                heappush(queue, on_left * places + previous)
+            if on_right:
+                heappush(queue, on_right * places + left)
         return [symbol for symbol in symbols if symbol != _MERGED_AWAY]
 
     def encode(self, text: str) -> np.ndarray:
@@ -121,6 +144,10 @@ class Vocabulary:
     def _packed_ids(self) -> WorkerCache:
         return WorkerCache(lambda pretoken: array("i", self.encode_pretoken(pretoken)).tobytes())
 
+    @cached_property
+    def _broadcasts(self) -> dict[str, Broadcast]:
+        return {}
+
     @cached_property
     def _spellings(self) -> pa.Array:
         return pa.array([*self.tokens, b""], pa.binary())
@@ -137,7 +164,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     string of a special token becomes its id. A null text has no ids. Each row stands alone, so there
     is no shuffle and repeated rows stay. ``ids`` replaces a column of that name.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = vocabulary.shared(docs.sparkSession)
 
     def compute(texts: pa.Array) -> pa.Array:
         return pa.array(map(shared.value.encode, texts.to_pylist()), pa.list_(pa.int32()))
@@ -147,7 +174,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The text of a list of ids, special tokens included. Null lists and null ids give nothing."""
-    shared = SparkSession.active().sparkContext.broadcast(vocabulary)
+    shared = vocabulary.shared(SparkSession.active())
 
     def compute(lists: pa.Array) -> pa.Array:
         return pa.array(shared.value.decode(lists), pa.string())
