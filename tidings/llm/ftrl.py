@@ -31,7 +31,7 @@ class Ftrl:
     ) -> None:
         """Update ``state`` by each example of distinct features, their values and a class."""
         for features, values, label in examples:
-            pull, squares = touched = state[:, features]
+            pull, squares = touched = state.take(features, axis=1)
             weights = self.weights(touched)
             error = softmax(values @ weights)
             error[label] -= 1

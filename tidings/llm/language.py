@@ -52,7 +52,7 @@ class Features:
 
     def of(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         features, counts = gram_counts(text, self.longest_gram, self.bits)
-        values = (1 + np.log(counts, dtype=np.float32)) * self.idf[features]
+        values = (1 + np.log(counts, dtype=np.float32)) * self.idf.take(features)
         return features, values / np.linalg.norm(values)
 
 
@@ -67,7 +67,7 @@ class LanguageModel:
 
     def logits(self, text: str) -> np.ndarray:
         features, values = self.features.of(text)
-        return (values[:, None] * self.weights[features]).sum(axis=0, dtype=np.float64)
+        return values.astype(np.float64) @ self.weights.take(features, axis=0)
 
     def predict(self, text: str) -> tuple[str, float]:
         if not self.languages or not has_letter(text):
