@@ -16,7 +16,7 @@ from tidings.llm.character_grams import gram_counts, has_letter
 from tidings.llm.frames import pack, unpack, whole_text
 from tidings.llm.ftrl import Ftrl, fit_temperature, softmax
 from tidings.llm.workers import batch_column, sparse_cells, sum_batches, sum_cells
-from tidings.scaling.ordering import top_per_group
+from tidings.scaling.ordering import number_rows
 from tidings.scaling.scratch import Stored, store, temporary_results
 
 UNDETERMINED = "und"
@@ -93,7 +93,8 @@ def train(labelled: DataFrame, training: Training = Training()) -> LanguageModel
     if not languages:
         return LanguageModel([], features, np.zeros((len(features.idf), 0), np.float32))
 
-    drawn = top_per_group(lots, ["lang"], ["lot"], training.sample_size // len(languages))
+    ranked = number_rows(lots, "rank", ["lot"], ["lang"])
+    drawn = ranked.where(F.col("rank") <= training.sample_size // len(languages))
     sample = examples.join(F.broadcast(drawn), ["lang", "lot"]).dropDuplicates(["lang", "lot"])
     sample = sample.select(
         "text",
