@@ -6,6 +6,7 @@
 
 import math
 import secrets
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,9 +49,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document the counts and a digest of the base rules' findings, and all ``spans``."""
+    """For each document the counts and a digest of the base rules' findings, and all ``spans``.
+
+    A base rule's span is its whole match, so that of an assignment begins with the name.
+    """
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+    base_rules = [replace(rule, spans_lead=True) for rule in secret_scan.BASE_RULES]
+    base_kinds = [rule.kind for rule in base_rules]
+    ledger = secret_scan.Ledger(spark, rules=[*base_rules, *secret_scan.FORMAT_RULES])
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
@@ -59,7 +65,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         spans = F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
         return F.array_join(spans, ",")
 
-    return secret_scan.scan(docs, secret_scan.Ledger(spark)).select(
+    return secret_scan.scan(docs, ledger).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds],
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
