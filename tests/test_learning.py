@@ -2,9 +2,11 @@
 
 import math
 import random
+import timeit
 from datetime import timedelta
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from tests.support import START, frame, label, post, posts, rows_of
 from tidings import schemas
@@ -64,6 +66,46 @@ def test_the_classifier_learns_negation_and_ignores_held_out_labels(spark, tmp_p
     assert misled == [pytest.approx(prediction, abs=1e-3) for prediction in predictions]
 
 
+@pytest.fixture(scope="module")
+def saved_models(spark, tmp_path_factory):
+    """The folders of a model of 300 words and one of 150,000, both briefly trained."""
+
+    def saved(words):
+        texts = [" ".join(f"w{number + 300 * place}" for place in range(words)) for number in range(300)]
+        table = posts(spark, [post(number, text) for number, text in enumerate(texts)])
+        verdicts = [(number, schemas.SENTIMENTS[number % 3], False) for number in range(300)]
+        path = str(tmp_path_factory.mktemp("sentiment") / "model")
+        classifier.train(table, frame(spark, schemas.POST_LABELS, verdicts), path)
+        return path
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(classifier, "MAX_ITERATIONS", 2)
+        return saved(1), saved(500)
+
+
+def test_labelling_takes_no_longer_with_a_large_vocabulary(spark, saved_models):
+    table = spark.range(40_000, numPartitions=1).selectExpr("id AS post_id", "'w1 w2 w' || id AS text")
+
+    def seconds(path):
+        writer = classifier.predict(table, path).write.format("noop").mode("overwrite")
+        return min(timeit.repeat(writer.save, number=1, repeat=3))
+
+    small, large = map(seconds, saved_models)
+    assert large < 4 * small
+
+
+def test_labels_and_confidences_are_those_of_the_saved_model(spark, saved_models):
+    texts = ["", "unheard of", "w0", "w1 w1", "w2 w302 w149999", "w0 w300 w1", "w4 w7 w10 w2 new"]
+    table = posts(spark, [post(number, text) for number, text in enumerate(texts)] * 2)
+    terms = [[*text.split(), "<post>"] for text in texts]
+    examples = frame(spark, "post_id long, terms array<string>", enumerate(terms))
+    for path in saved_models:
+        assert rows_of(classifier.predict(table, path)) == [
+            (row.post_id, schemas.SENTIMENTS[int(row.prediction)], pytest.approx(max(row.probability)))
+            for row in PipelineModel.load(path).transform(examples).orderBy("post_id").collect()
+        ]
+
+
 def test_slang_gets_the_sign_of_its_posts_and_fillers_stay_flat(spark, word_tables):
     lexicon, _ = word_tables
     chance = random.Random(9)

@@ -6,11 +6,12 @@ feature of its own, and the words after a 'but' count a second time.
 
 import logging
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.functions.evaluation import with_computed
@@ -67,9 +68,13 @@ def train(posts: DataFrame, labels: DataFrame, path: str) -> None:
 def predict(posts: DataFrame, path: str) -> DataFrame:
     """Each post with a text, with the saved model's ``predicted`` label and its ``confidence``."""
     with_text = posts.where(F.col("text").isNotNull())
-    classified = PipelineModel.load(path).transform(_with_terms(with_text))
-    predicted = F.get(F.lit(list(SENTIMENTS)), F.col("prediction").cast("int"))
-    confidence = F.array_max(vector_to_array(F.col("probability")))
+    hashing, regression = PipelineModel.load(path).stages
+    classified = hashing.transform(_with_terms(with_text)).select(
+        "post_id", _margins(posts.sparkSession, regression, F.col("features")).alias("margins")
+    )
+    margins, best = F.col("margins"), F.array_max("margins")
+    predicted = F.get(F.lit(list(SENTIMENTS)), F.array_position(margins, best).cast("int") - 1)
+    confidence = 1 / sum(F.exp(margins[place] - best) for place in range(len(SENTIMENTS)))
     return once_per_post(classified, predicted.alias("predicted"), confidence.alias("confidence"))
 
 
@@ -92,6 +97,25 @@ def training_posts(posts: DataFrame, labels: DataFrame) -> DataFrame:
     return rated(posts, labels.where(~F.col("holdout")))
 
 
+def _margins(spark: SparkSession, regression: LogisticRegressionModel, features: Column) -> Column:
+    """For each sentiment its intercept plus the weights of a post's binary ``features``.
+
+    The model's own ``transform`` walks through all its sparse weights for every post, so its cost is
+    posts times vocabulary. Here a post looks up only its own terms; ``MODEL_BITS`` bounds the table.
+    """
+    shared = spark.sparkContext.broadcast(regression.coefficientMatrix.toArray())
+    intercepts = regression.interceptVector.toArray()
+
+    @F.arrow_udf("array<double>")
+    def add_up(present: pa.Array) -> pa.Array:
+        owners = np.repeat(np.arange(len(present)), present.value_lengths().to_numpy())
+        weights = shared.value[:, present.flatten().to_numpy()]
+        sums = np.column_stack([np.bincount(owners, row, len(present)) for row in weights]) + intercepts
+        return pa.ListArray.from_arrays(np.arange(len(present) + 1) * len(intercepts), sums.ravel())
+
+    return add_up(F.unwrap_udt(features)["indices"])
+
+
 def _with_terms(posts: DataFrame) -> DataFrame:
     def marked_if_negated(word: Column, position: Column) -> Column:
         negations = [F.get("negates", position - distance) for distance in BOOSTER_DAMPING]
