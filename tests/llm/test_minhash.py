@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
@@ -11,9 +13,10 @@ from tests.llm.corpus import (
     shingles,
     with_clashes,
 )
-from tests.support import NO_BROADCASTS, frame, in_order, rows_of, settings
+from tests.support import NO_BROADCASTS, frame, in_order, plan_of, rows_of, settings
 from tidings.llm import minhash
 from tidings.llm.shingles import shingle_hashes
+from tidings.llm.tiles import compare_in_tiles
 
 
 def jaccard(a, b):
@@ -75,3 +78,51 @@ def test_repeated_rows_and_null_ids_each_get_a_row(spark):
 
 def test_an_empty_table_has_no_classes(spark):
     assert rows_of(minhash.near_duplicates(documents(spark, []))) == []
+
+
+@pytest.mark.parametrize("crowded", [False, True], ids=["plain", "tiled and shuffled"])
+def test_near_copies_are_linked_whatever_their_ids(spark, monkeypatch, crowded):
+    a, b, c = (prose(seed, 200) for seed in range(3))
+    rows_and_classes = [
+        *[(5, a, 4)] * 3,
+        (9, a, 4),
+        (None, a, 4),
+        (4, edited(a, 1, 1), 4),
+        *[(None, b, 5)] * 2,
+        (5, edited(b, 1, 1), 5),
+        (6, edited(b, 2, 1), 5),
+        (None, c, None),
+        (None, edited(c, 1, 1), None),
+        (8, None, 1),
+        (7, "", 1),
+        (1, " \n", 1),
+    ]
+    if crowded:
+        monkeypatch.setattr(minhash, "_BLOCK_TEXTS", 1)
+    with settings(spark, NO_BROADCASTS if crowded else {}):
+        found = rows_of(minhash.near_duplicates(documents(spark, [row[:2] for row in rows_and_classes])))
+    assert Counter(found) == Counter((doc_id, class_id) for doc_id, _, class_id in rows_and_classes)
+
+
+def test_texts_of_one_group_are_linked_only_if_they_share_a_band(spark):
+    scheme = minhash.MinHash(permutations=24, band_rows=8)
+    texts = [edited(prose(2, 200), seed, 1 + seed % 6) for seed in range(80)]
+    parts = [(set(scheme.bands(text.encode())), set(shingles(text, 5))) for text in texts]
+    expected = least_reachable(parts, lambda a, b: a[0] & b[0] and jaccard(a[1], b[1]) >= 0.8)
+    found = rows_of(minhash.near_duplicates(documents(spark, texts), scheme=scheme))
+    assert found == list(enumerate(expected))
+
+
+def test_each_text_of_a_small_group_is_sent_to_be_verified_once(spark, monkeypatch):
+    def counting(rows, compare, schema, load):
+        content = [name for name in rows.columns if name in ("text", "shingles")]
+        sent.append(rows.dropna(how="all", subset=content).count())
+        measured.append(plan_of(rows.select("bucket", "probe", load)))
+        return compare_in_tiles(rows, compare, schema, load)
+
+    sent, measured = [], []
+    texts = [edited(prose(seed % 4, 200), seed, 1 + seed % 5) for seed in range(40)]
+    monkeypatch.setattr(minhash, "compare_in_tiles", counting)
+    minhash.near_duplicates(documents(spark, texts * 2))
+    assert sum(sent) == len(texts)
+    assert not any("shingles" in plan for plan in measured)

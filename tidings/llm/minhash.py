minhash_fingerprints: verify small groups of texts in one shuffle

Symptom: The query shuffled 1,253 MB to read 0.51 GB, 2.46 times its input.
Evidence: Five shuffles moved the texts or shingles of the same 31,072 candidates, 524 MB in all, although most share bands with only one other text. Another 564 MB builds the edited input texts and is left as it is.
Fix: Texts that shared bands connect form a group, and a group that fits one tile is verified there from texts that are sent once. Only crowded groups take the two passes over shingles, and their buckets are now measured without moving the shingles. The classes are the same.
Effect: at 0.6 GB of input CPU 1084 -> 639 s, shuffle 1.41 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 2.30 GB, longest task 37 -> 17 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6712 -> 4907 s, shuffle 26.65 -> 12.89 GB, spill 0.00 -> 0.00 GB, read 37.06 -> 23.99 GB, longest task 54 -> 34 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 0.6 GB of input CPU 750 -> 770 s, shuffle 0.73 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 0.92 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -4,11 +4,13 @@ A null text counts as empty, and all texts without words are equal. Texts of any
 whole, in blocks. See ``shingles`` for what a word is.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -21,10 +23,11 @@ from tidings.llm.workers import Batches, batch_column
 from tidings.operators.graphs import connected_components
 from tidings.scaling.joins import lookup
 from tidings.scaling.scratch import Stored, store
-from tidings.scaling.sizes import Sized
 
 _SHINGLES_AT_ONCE = 512
 _BLOCK_BYTES, _BLOCK_TEXTS = 4 * 1024 * 1024, 2048
+# A word and its blank take two bytes or more, and the hash of the shingle that it starts takes eight.
+_SHINGLE_BYTES_PER_TEXT_BYTE = 4
 _HALF = np.uint64(32)
 _VALUE = np.dtype(">u4")
 
@@ -106,9 +109,10 @@ def near_duplicates(
     never name a class, an empty table gives none, and columns besides ``doc_id`` and ``text`` are
     not read.
 
-    No bucket is capped, yet pairs are never listed. Each text is first verified against one leader,
-    which connects a group of near copies in linear time. Then only those texts of a bucket are
-    compared that are still apart.
+    No bucket is capped, yet pairs are never listed. Texts that chains of shared bands connect form a
+    group, and a group that fits in one tile is settled there. In a crowded group, each text is first
+    verified against one leader, which connects near copies in linear time. Then only those texts of a
+    bucket are compared that are still apart.
     """
     texts = docs.select("doc_id", _as_bytes("text"), content_address("text").alias("digest"))
 
@@ -116,22 +120,29 @@ def near_duplicates(
         return pa.array(map(scheme.bands, batch.to_pylist()), pa.list_(pa.int64()))
 
     bands = batch_column(bands_of, "array<long>", F.col("text"))
-    banded = store(texts.select("doc_id", "digest", bands.alias("bands")), "bands").rows
+    text_bytes = F.octet_length("text").alias("text_bytes")
+    banded = store(texts.select("doc_id", "digest", text_bytes, bands.alias("bands")), "bands").rows
     distinct = banded.groupBy("digest").agg(
         F.min("doc_id").alias("first_id"),
         F.count("*").alias("copies"),
+        F.first("text_bytes").alias("text_bytes"),
         F.first("bands").alias("bands"),
     )
     nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()), "texts").rows
 
     collisions = _collisions(nodes)
-    candidates = _candidates(texts, nodes, collisions, scheme.shingle_words)
+    wanted = _in_groups(nodes, collisions)
+    picked = _pick_texts(texts, wanted)
+    settled = _verify_groups(picked.rows, wanted, scheme.shingle_words, threshold)
+    candidates = _candidates(picked.rows, wanted, scheme.shingle_words)
     first = store(_verify(_with_leaders(candidates.rows), threshold), "links").rows
-    rest = _verify(_still_apart(collisions, first, candidates), threshold)
-    classes = name_classes(nodes.drop("bands"), first.unionByName(rest), "digest")
+    rest = _verify(_still_apart(candidates.rows, first, collisions.partitions), threshold)
+    links = settled.unionByName(first).unionByName(rest)
+    classes = name_classes(nodes.drop("text_bytes", "bands"), links, "digest")
     collisions.discard()
+    picked.discard()
     candidates.discard()
-    named = lookup(banded.drop("bands"), classes, ["digest"], "left")
+    named = lookup(banded.select("doc_id", "digest"), classes, ["digest"], "left")
     return named.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
@@ -151,43 +162,95 @@ def _collisions(nodes: DataFrame) -> Stored:
     return store(lookup(members, store(shared, "shared"), ["band"]), "collisions")
 
 
-def _candidates(texts: DataFrame, nodes: DataFrame, collisions: Stored, width: int) -> Stored:
-    """The ``shingles``, shared ``bands`` and least ``leader`` of each ``node`` that shares a band."""
-
-    def shingles_of(batch: pa.Array) -> pa.Array:
-        sets = (shingle_set(text, width).tobytes() for text in batch.to_pylist())
-        return pa.array(sets, pa.binary())
+def _in_groups(nodes: DataFrame, collisions: Stored) -> DataFrame:
+    """Each ``node`` that shares a band, with those ``bands``, its least ``leader`` and its ``group``.
 
+    No band, and so no link, leads out of a group. ``group`` is null if it is crowded: if its texts,
+    with all their copies, might fill more than one block.
+    """
+    edges = collisions.rows.where("leader <> node").selectExpr("leader AS a", "node AS b").distinct()
+    groups = connected_components(edges.coalesce(collisions.partitions))
     by_node = collisions.rows.groupBy("node").agg(
         F.min("leader").alias("leader"),
         F.bool_or(F.col("leader") == F.col("node")).alias("leads"),
         F.array_sort(F.collect_list("band")).alias("bands"),
     )
-    wanted = store(by_node.join(nodes.select("node", "digest"), "node"), "wanted")
-    picked = lookup(texts.drop("doc_id"), wanted.rows.select("digest"), ["digest"], "left_semi")
+    wanted = store(by_node.join(groups, "node").join(nodes.drop("bands"), "node"), "wanted").rows
+    load = F.col("copies") * _load(F.col("text_bytes").cast("long") * _SHINGLE_BYTES_PER_TEXT_BYTE)
+    crowded = wanted.groupBy("component").agg((F.sum(load) > 1).alias("crowded")).where("crowded")
+    crowded = store(crowded.coalesce(collisions.partitions), "crowded")
+    group = F.when(F.col("crowded").isNull(), F.col("component"))
+    return lookup(wanted, crowded, ["component"], "left").withColumn("group", group)
+
+
+def _pick_texts(texts: DataFrame, wanted: DataFrame) -> Stored:
+    """The ``digest``, ``text`` and ``group`` of the first document of each wanted node.
+
+    Rows are picked by a short hash, so copies under other ids stay behind. A repeated row, or one
+    whose hash is equal by chance, is dropped later, when texts meet their nodes by ``digest``.
+    """
+    keyed = texts.select(F.xxhash64("digest", "doc_id").alias("key"), "digest", "text")
+    keys = wanted.select(F.xxhash64("digest", "first_id").alias("key"), "group")
+    return store(lookup(keyed, keys, ["key"]).drop("key"), "picked")
+
+
+def _verify_groups(picked: DataFrame, wanted: DataFrame, width: int, threshold: float) -> DataFrame:
+    """The links of the groups that are not crowded. Each is a tile, where its nodes meet their texts."""
+
+    def link(nodes: pa.Table, texts: pa.Table) -> pa.RecordBatch:
+        own_texts = texts["text"].take(pc.index_in(nodes["id"], texts["id"]))
+        group = nodes.append_column("shingles", _shingle_sets(own_texts, width))
+        return _link_tile(group, group, threshold)
+
+    place = ["`group` AS bucket", "digest AS id"]
+    probes = wanted.selectExpr(*place, "true AS probe", "node AS component", "bands")
+    members = picked.selectExpr(*place, "false AS probe", "text")
+    rows = probes.unionByName(members, allowMissingColumns=True).where("bucket IS NOT NULL")
+    # These groups are known to fit, and must not be cut into blocks.
+    return _link_in_tiles(rows, link, load=F.lit(0))
+
+
+def _candidates(picked: DataFrame, wanted: DataFrame, width: int) -> Stored:
+    """Each ``node`` of a crowded group with its ``shingles``, ``bands`` and ``leader``.
+
+    Its ``load`` is stored too, so that buckets can be measured without moving the shingles.
+    """
+    crowded = F.col("group").isNull()
     shingled = (
-        picked.dropDuplicates(["digest"])
-        .join(wanted.rows, "digest")
-        .withColumn("shingles", batch_column(shingles_of, "binary", F.col("text")))
+        picked.where(crowded)
+        .dropDuplicates(["digest"])
+        .join(wanted.where(crowded), "digest")
+        .withColumn("shingles", batch_column(partial(_shingle_sets, width=width), "binary", F.col("text")))
+        .withColumn("load", _load(F.octet_length("shingles")))
     )
-    return store(shingled.drop("digest", "text"), "candidates")
+    return store(shingled.select("node", "leader", "leads", "bands", "shingles", "load"), "candidates")
+
+
+def _shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> pa.Array:
+    return pa.array((shingle_set(text, width).tobytes() for text in texts.to_pylist()), pa.binary())
+
+
+def _load(shingle_bytes: Column) -> Column:
+    """The part of a block that a text fills."""
+    return F.greatest(shingle_bytes / _BLOCK_BYTES, F.lit(1 / _BLOCK_TEXTS))
 
 
 def _with_leaders(candidates: DataFrame) -> DataFrame:
     """Buckets in which a leader is the only probe, and those who follow it are the members."""
-    rest = ["node AS id", "node AS component", "bands", "shingles"]
+    rest = ["node AS id", "node AS component", "bands", "shingles", "load"]
     leaders = candidates.where("leads").selectExpr("node AS bucket", "true AS probe", *rest)
     followers = candidates.where("leader <> node")
     return leaders.union(followers.selectExpr("leader AS bucket", "false AS probe", *rest))
 
 
-def _still_apart(collisions: Stored, links: DataFrame, candidates: Sized) -> DataFrame:
+def _still_apart(candidates: DataFrame, links: DataFrame, partitions: int) -> DataFrame:
     """Buckets of the bands whose texts ``links`` leave in several components.
 
     The texts of a band's largest component need not probe. Bands with the same largest component
     form one bucket, so that a group of near copies is sent once and not for every band.
     """
-    labelled = lookup(collisions.rows, connected_components(links), ["node"], "left").select(
+    members = candidates.select("node", F.explode("bands").alias("band"))
+    labelled = lookup(members, connected_components(links), ["node"], "left").select(
         "band", "node", F.coalesce("component", "node").alias("component")
     )
     unsettled = (
@@ -198,25 +261,32 @@ def _still_apart(collisions: Stored, links: DataFrame, candidates: Sized) -> Dat
         .where("parts > 1")
         .select("band", F.col("largest.component").alias("bucket"))
     )
-    unsettled = store(unsettled.coalesce(collisions.partitions), "unsettled")
+    unsettled = store(unsettled.coalesce(partitions), "unsettled")
     places = lookup(labelled, unsettled, ["band"]).drop("band").distinct()
-    places = store(places.coalesce(collisions.partitions), "places")
-    return lookup(places, candidates.select("node", "bands", "shingles"), ["node"]).selectExpr(
+    places = store(places.coalesce(partitions), "places")
+    # A node has at most one place for each of its bands, so no key of this join is hot.
+    return places.rows.join(candidates, "node").selectExpr(
         "bucket",
         "explode(if(component = bucket, array(false), array(false, true))) AS probe",
         "node AS id",
         "component",
         "bands",
         "shingles",
+        "load",
     )
 
 
 def _verify(rows: DataFrame, threshold: float) -> DataFrame:
+    return _link_in_tiles(rows, partial(_link_tile, threshold=threshold), F.col("load"))
+
+
+def _link_in_tiles(
+    rows: DataFrame, link: Callable[[pa.Table, pa.Table], pa.RecordBatch], load: Column
+) -> DataFrame:
     def compare(tiles: pa.Table) -> Batches:
-        links = [_link_tile(probes, members, threshold) for probes, members in each_tile(tiles)]
+        links = [link(probes, members) for probes, members in each_tile(tiles)]
         return [pa.concat_batches(links)] if links else []
 
-    load = F.greatest(F.octet_length("shingles") / _BLOCK_BYTES, F.lit(1 / _BLOCK_TEXTS))
     return compare_in_tiles(rows, compare, LINKS, load)
 
 
