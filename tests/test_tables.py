@@ -138,3 +138,18 @@ def test_days_are_read_and_dropped_without_touching_others(spark, tmp_path):
     table.drop_before(START.date())
     assert sorted(table.read().inputFiles()) == sorted(today.inputFiles() + undated.inputFiles())
     assert table.unused_folders() == []
+
+
+def test_upserts_since_a_state_are_read_without_the_older_rows(spark, rows, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.replace(rows(("a", 1), ("b", 1), ("c", 1)))
+    start, old_files = table.state(), set(table.read().inputFiles())
+    assert rows_of(table.upserts_since(start)) == []
+    table.upsert(rows(("a", 2), (None, 2)))
+    table.upsert(rows(("a", 3), ("b", 0)), remove_if=F.col("value") == 0)
+    upserts = table.upserts_since(start)
+    assert rows_of(upserts) == [(None, 2, False), ("a", 3, False), ("b", 0, True)]
+    assert old_files.isdisjoint(upserts.inputFiles())
+    table.replace(rows(("a", 4)))
+    with pytest.raises(ValueError, match="rewritten"):
+        table.upserts_since(start)

@@ -2,12 +2,14 @@ from datetime import timedelta
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import START, at, frame, rows_of, wire_line
+from tests.support import START, at, frame, label, plan_of, post, rows_of, wire_line, write_dataset
 from tidings import schemas
 from tidings.operators import upkeep
 from tidings.operators.account_removal import remove_accounts
 from tidings.operators.hashtag_counts import count_by_minute
+from tidings.plans.upkeep import account_removal
 from tidings.sinks.tables import DailyTable, Table
 from tidings.sinks.target import Load
 from tidings.streaming.hashtags import counts_table
@@ -79,6 +81,64 @@ def test_an_interrupted_removal_of_accounts_is_repeated_safely(spark, tmp_path,
         assert rows_of(counts.read(), "hashtag", "count") == [("#a", 2)]
 
 
+@pytest.mark.usefixtures("both_join_ways")
+def test_a_removal_corrects_only_the_counts_of_the_accounts_hashtags(spark, tmp_path):
+    stored = Table(spark, str(tmp_path / "posts"), schemas.SCORED_POSTS)
+    counts = counts_table(spark, str(tmp_path / "counts"))
+    leaving = [*[(1, 7, "#a #b", "", START)] * 2, (2, 7, None, None, at(1)), (3, 7, "#a", "", None)]
+    staying = [*[(4, None, "#a #c", "", START)] * 2, (5, 8, "#a", "", at(1)), (6, 8, "#b", "", None)]
+    stored.append(frame(spark, schemas.SCORED_POSTS, leaving + staying))
+    theirs = [("#a", label(), 4), ("#b", label(), 2)]
+    others = [("#a", label(1), 50), ("#c", label(), 60), ("#d", label(), 70)]
+    counts.replace(frame(spark, schemas.HASHTAG_COUNTS, theirs + others))
+    accounts = frame(spark, "author_id long", [(7,), (7,), (None,)])
+    remove_accounts(stored, counts, accounts)
+    assert rows_of(stored.read(), "post_id") == [(4,), (4,), (5,), (6,)]
+    assert rows_of(counts.read()) == [("#a", label(), 2), *others]
+    files = {*stored.read().inputFiles(), *counts.read().inputFiles()}
+    remove_accounts(stored, counts, accounts)
+    assert {*stored.read().inputFiles(), *counts.read().inputFiles()} == files
+
+
+def test_a_removal_tallies_the_old_messages_without_a_further_pass(spark, tmp_path, monkeypatch):
+    def counting(author_id):
+        reads.add(1)
+        return author_id
+
+    reads = spark.sparkContext.accumulator(0)
+    stored = Table(spark, str(tmp_path / "posts"), schemas.SCORED_POSTS)
+    counts = counts_table(spark, str(tmp_path / "counts"))
+    stored.append(frame(spark, schemas.SCORED_POSTS, [(1, 7, "#a", "", START, "neutral")]))
+    watched = stored.read().withColumn("author_id", F.udf(counting, "long").asNondeterministic()("author_id"))
+    monkeypatch.setattr(stored, "read", lambda: watched)
+    before = remove_accounts(stored, counts, frame(spark, "author_id long", [(7,)]))
+    assert rows_of(before) == [("neutral", START, 1)]
+    assert reads.value == 3
+
+
+def test_the_removal_report_reads_no_stored_row_twice(spark, tmp_path):
+    rows = [
+        *[post(1, "#a #b", author_id=7)] * 2,
+        post(2, "#a", author_id=7, created_at=None),
+        post(3, "", author_id=7, created_at=at(1)),
+        post(4, "#a #c", author_id=None),
+        post(5, "#b", author_id=8, created_at=None),
+        post(6, None, author_id=8),
+    ]
+    report = account_removal(spark, write_dataset(tmp_path, posts=rows), accounts=1)
+    scans = [line for line in plan_of(report).splitlines() if "FileScan" in line]
+    assert sum("created_at" in scan for scan in scans) == 1
+    assert all("(1 paths)" in scan for scan in scans)
+    assert rows_of(report) == [
+        ("hashtags", "#a", START, 2, 1),
+        ("hashtags", "#b", START, 1, None),
+        ("hashtags", "#c", START, 1, 1),
+        ("messages", "neutral", None, 2, 1),
+        ("messages", "neutral", START, 2, 1),
+        ("messages", "neutral", at(1), 1, None),
+    ]
+
+
 def test_expiry_survives_an_interruption_and_takes_in_late_rows(spark, tmp_path):
     table = DailyTable(spark, str(tmp_path / "messages"), schemas.SCORED_ARCHIVE)
     totals = upkeep.expired_totals(spark, str(tmp_path / "totals"))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidings.functions.times import MINUTE, period_start, window_time
+from tidings.functions.text import hashtags
+from tidings.functions.times import MINUTE, period_start
 from tidings.operators import hashtag_counts
 from tidings.scaling.joins import lookup
 from tidings.scaling.scratch import store, temporary_results
@@ -17,23 +18,39 @@ def busiest(messages: DataFrame, limit: int) -> DataFrame:
     return totals.orderBy(F.desc("count"), "author_id").limit(limit).select("author_id")
 
 
-@temporary_results()
-def remove_accounts(messages: Target, counts: KeyedTable, accounts: DataFrame) -> None:
+def remove_accounts(messages: Target, counts: KeyedTable, accounts: DataFrame) -> DataFrame:
     """Delete the messages of each ``author_id`` in ``accounts``, and correct their hashtag counts.
 
     The minutes in which they used a hashtag are counted anew from the messages that stay, and the
     messages go last. So a run that was interrupted, or has finished, can be repeated without
     subtracting anything twice. A count that reaches 0 leaves the table.
+
+    The pass that finds those minutes also takes the ``count`` of all messages per ``sentiment`` and
+    ``minute``. That is returned, as a record of what the table held before.
     """
     stored, unwanted = messages.read(), store(accounts.select("author_id").distinct(), "accounts")
-    leaving = lookup(stored, unwanted, ["author_id"], "left_semi")
-    if leaving.isEmpty():
-        return
-    staying = lookup(stored, unwanted, ["author_id"], "left_anti")
-    affected = store(hashtag_counts.count_by_minute(leaving).drop("count"), "affected").rows
-    minutes = store(affected.select(window_time("window").alias("minute")).distinct(), "minutes")
-    dated = staying.select("text", "created_at", period_start("created_at", MINUTE).alias("minute"))
-    recounted = hashtag_counts.count_by_minute(lookup(dated, minutes, ["minute"], "left_semi"))
-    corrected = affected.join(recounted, list(hashtag_counts.KEY), "left")
-    counts.upsert(corrected, remove_if=F.col("count").isNull())
-    messages.replace(staying)
+    minute = period_start("created_at", MINUTE).alias("minute")
+    dated = stored.select("author_id", "sentiment", "text", "created_at", minute)
+    found = lookup(dated, unwanted.select("author_id", listed="author_id"), ["author_id"], "left")
+    marked = found.withColumn("leaves", F.col("listed").isNotNull())
+    by_minute = marked.groupBy("sentiment", "minute").agg(
+        F.count("*").alias("count"),
+        F.count_if("leaves").alias("leaving"),
+        F.bool_or(F.col("leaves") & (F.size(hashtags("text")) > 0)).alias("affected"),
+    )
+    timeline = store(by_minute, "timeline", leaving=F.sum("leaving"))
+    if timeline.measures["leaving"]:
+        _correct_counts(counts, marked, timeline.rows.where("affected"))
+        messages.replace(lookup(stored, unwanted, ["author_id"], "left_anti"))
+    unwanted.discard()
+    return timeline.rows.select("sentiment", "minute", "count")
+
+
+@temporary_results()
+def _correct_counts(counts: KeyedTable, marked: DataFrame, affected: DataFrame) -> None:
+    """Recount each affected ``minute``, and write the hashtags used there by a message that ``leaves``."""
+    minutes = store(affected.select("minute").distinct(), "minutes")
+    in_minutes = lookup(marked, minutes, ["minute"], "left_semi")
+    recounted = hashtag_counts.count_by_minute(in_minutes, leaving=F.count_if("leaves"))
+    corrected = recounted.where("leaving > 0").withColumn("count", F.col("count") - F.col("leaving"))
+    counts.upsert(corrected, remove_if=F.col("count") == 0)

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings import schemas
@@ -30,9 +30,12 @@ def occurrences(messages: DataFrame) -> DataFrame:
     return uses.withColumn("position", F.col("position") + 1)
 
 
-def count_by_minute(messages: DataFrame) -> DataFrame:
-    """The hashtag table of a table or stream of messages. Those without a time add nothing."""
-    return _by_minute(occurrences(messages))
+def count_by_minute(messages: DataFrame, **measures: Column) -> DataFrame:
+    """The hashtag table of a table or stream of messages. Those without a time add nothing.
+
+    ``measures`` are further aggregates over each row's occurrences, taken in the same pass.
+    """
+    return _by_minute(occurrences(messages), **measures)
 
 
 def count_posts_by_minute(posts: DataFrame) -> DataFrame:
@@ -42,9 +45,11 @@ def count_posts_by_minute(posts: DataFrame) -> DataFrame:
     return _by_minute(distinct.withColumn("hashtag", F.explode("hashtags")))
 
 
-def _by_minute(uses: DataFrame) -> DataFrame:
-    counts = uses.groupBy("hashtag", F.window("created_at", "1 minute")).count()
-    return counts.select("hashtag", window_label("window.start").alias("window"), "count")
+def _by_minute(uses: DataFrame, **measures: Column) -> DataFrame:
+    counts = uses.groupBy("hashtag", F.window("created_at", "1 minute")).agg(
+        F.count("*").alias("count"), *[value.alias(name) for name, value in measures.items()]
+    )
+    return counts.select("hashtag", window_label("window.start").alias("window"), "count", *measures)
 
 
 def stacked_runs(archive: DataFrame) -> DataFrame:

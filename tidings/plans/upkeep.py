@@ -102,18 +102,24 @@ def account_removal(spark: SparkSession, data_dir: str, accounts: int = 10) -> D
     messages.append(once_per_post(scored_posts(Dataset(spark, data_dir)), *SCORED_POSTS.names[1:]))
     counts.replace(hashtag_counts.count_by_minute(messages.read()))
 
-    def tallies(name: str) -> DataFrame:
-        minute = period_start("created_at", MINUTE)
-        moods = messages.read().select(F.lit("messages"), "sentiment", minute, F.lit(1))
-        tags = counts.read().select(F.lit("hashtags"), "hashtag", window_time("window"), "count")
+    def tallies(name: str, moods: DataFrame, tags: DataFrame) -> DataFrame:
+        moods = moods.select(F.lit("messages"), "sentiment", "minute", "count")
+        tags = tags.select(F.lit("hashtags"), "hashtag", window_time("window"), "count")
         return moods.union(tags).toDF("source", "label", "minute_start", name)
 
-    before = tallies("count_before")
-    remove_accounts(messages, counts, busiest(messages.read(), accounts))
+    tags_before, start = counts.read(), counts.state()
+    moods_before = remove_accounts(messages, counts, busiest(messages.read(), accounts))
+    minute = period_start("created_at", MINUTE)
+    moods_after = messages.read().withColumns({"minute": minute, "count": F.lit(1)})
+    corrected = counts.upserts_since(start).withColumn("count", F.expr("if(_removed, 0, `count`)"))
+    # A hashtag row that was not written again still has the count that it had before.
+    uncorrected = F.when(F.col("source") == "hashtags", F.col("count_before"))
     return (
-        before.unionByName(tallies("count_after"), allowMissingColumns=True)
+        tallies("count_before", moods_before, tags_before)
+        .unionByName(tallies("count_after", moods_after, corrected), allowMissingColumns=True)
         .groupBy("source", "label", "minute_start")
         .agg(*[F.sum(name).alias(name) for name in ("count_before", "count_after")])
+        .withColumn("count_after", F.nullifzero(F.coalesce("count_after", uncorrected)))
     )
 
 

@@ -248,6 +248,20 @@ class KeyedTable(Table):
             rows = rows.withColumn("_removed", remove_if)
         return self.append(rows, load)
 
+    def state(self) -> Manifest:
+        """The table's state as of now, from which to ask for ``upserts_since`` later."""
+        return self._current()
+
+    def upserts_since(self, earlier: Manifest) -> DataFrame:
+        """The last write of each key since an earlier ``state``, and whether it ``_removed`` the key.
+
+        Older rows are not read. The table must not have been replaced or compacted meanwhile.
+        """
+        folders, known = set(self._current().folders), set(earlier.folders)
+        if not known <= folders:
+            raise ValueError(f"{self.path} was rewritten after version {earlier.version}")
+        return self._latest(self._scan(sorted(folders - known), self._stored_schema))
+
     def _rows_of(self, folders: Sequence[str]) -> DataFrame:
         """The last write of each key. A removal is kept only while it has older rows to hide."""
         rows = self._latest(self._scan(folders, self._stored_schema))
